@@ -11,37 +11,35 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadledger.functions.text import trim
+from roadledger.functions.text import WHITESPACE, trim
 
 # Spark's casts accept much more, such as a bare year or the suffix in "1.5d".
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_NO_NUMBER = r"\A(?:[+-]?(?i:nan))?\z"
+_TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NOT_A_NUMBER = r"[+-]?(?i:nan)"
 
 _STEPS_PER_DEGREE = 100_000.0
 
 
 def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as wall-clock time. ``T`` may replace the space."""
-    bare = trim(text)
-    return F.when(bare.rlike(_TIMESTAMP), bare.try_cast("timestamp_ntz"))
+    return _cast_if_matches(text, _TIMESTAMP, "timestamp_ntz")
 
 
-def is_junk_timestamp(text: Column) -> Column:
-    """The text is neither missing nor a real time. Never null."""
-    return parse_timestamp(text).isNull() & text.isNotNull() & (trim(text) != "")
+def is_junk_timestamp(text: Column, parsed: Column) -> Column:
+    """The text was parsed to null although it is not missing. Never null."""
+    return parsed.isNull() & text.isNotNull() & ~_matches(text, "")
 
 
 def parse_double(text: Column) -> Column:
     """Read a finite decimal number. NaN counts as missing."""
-    bare = trim(text)
-    number = F.when(bare.rlike(_DECIMAL), bare.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    number = _cast_if_matches(text, _DECIMAL, "double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def is_junk_double(text: Column) -> Column:
-    """The text is neither missing nor a finite decimal number. Never null."""
-    return parse_double(text).isNull() & text.isNotNull() & ~trim(text).rlike(_NO_NUMBER)
+def is_junk_double(text: Column, parsed: Column) -> Column:
+    """The text was parsed to null although it is neither missing nor NaN. Never null."""
+    return parsed.isNull() & text.isNotNull() & ~_matches(text, f"(?:{_NOT_A_NUMBER})?")
 
 
 def round_coordinate(degrees: Column) -> Column:
@@ -63,3 +61,13 @@ def format_coordinate(degrees: Column) -> Column:
     # The decimal cast is several times faster than the formatter, which serves absurdly large values.
     fixed = degrees.try_cast("decimal(18,5)").cast("string")
     return F.when(degrees.isNotNull() & ~F.isnan(degrees), F.coalesce(fixed, F.format_string("%.5f", degrees)))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """The whole text fits, apart from outer white space. Trying without any first is faster."""
+    return text.rlike(rf"\A(?:{pattern}\z|[{WHITESPACE}]*+{pattern}[{WHITESPACE}]*+\z)")
+
+
+def _cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
+    # The cast skips ASCII padding by itself, so the costly trim is left for the rare other kinds.
+    return F.when(_matches(text, pattern), F.coalesce(text.try_cast(data_type), trim(text).try_cast(data_type)))

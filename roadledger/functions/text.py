@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character; the last is U+3000. Spark's own trim knows only U+0020.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space and the four ASCII separators, for a character class and spelled out. The last is
+# U+3000. Spark's own trim knows only U+0020.
+WHITESPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+_WHITESPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # How a missing part reads inside composed text. Existing archives hold it, so it must not change.
 MISSING_PART = "None"
@@ -16,7 +18,7 @@ MISSING_PART = "None"
 
 def trim(text: Column) -> Column:
     """Remove outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    return F.btrim(text, F.lit(_WHITESPACE_CHARACTERS))
 
 
 def normalize_text(text: Column) -> Column:
@@ -24,28 +26,36 @@ def normalize_text(text: Column) -> Column:
     return trim(F.lower(text))
 
 
+def normalize_field(field: Column) -> Column:
+    """``normalize_text`` for a plain column: it is read several times, to skip the costly trim if possible."""
+    last_byte = F.substring(field.cast("binary"), -1, 1)
+    has_plain_ends = field.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.lower(F.when(has_plain_ends, field).otherwise(trim(field)))
+
+
 def normalize_key(label: Column) -> Column:
     """Turn a label such as ``Fecha Reporte:`` into a column name. Outer spaces survive as ``_``."""
     return normalize_text(F.translate(label, " :", "_"))
 
 
-def default_if_blank(text: Column) -> Column:
-    """Normalised text, or the empty string where there is none."""
-    return F.coalesce(normalize_text(text), F.lit(""))
+def or_empty(text: Column) -> Column:
+    """The text, or the empty string where there is none."""
+    return F.coalesce(text, F.lit(""))
 
 
 def format_template(template: str, *fields: Column) -> Column:
     """Fill each ``{}`` of ``template`` with the next field. The result is never null."""
     head, *tails = template.split("{}")
-    parts = [F.lit(head)]
+    parts = [F.lit(head)] if head else []
     for field, tail in zip(fields, tails, strict=True):
-        parts += [F.coalesce(field.cast("string"), F.lit(MISSING_PART)), F.lit(tail)]
+        parts.append(F.coalesce(field.cast("string"), F.lit(MISSING_PART)))
+        parts += [F.lit(tail)] if tail else []
     return F.concat(*parts)
 
 
 def join_labels(first: Column, second: Column) -> Column:
-    """``first - second``, normalised. A missing side reads ``none``."""
-    return normalize_text(format_template("{} - {}", first, second))
+    """``first - second``, in which a missing side is spelled out."""
+    return format_template("{} - {}", first, second)
 
 
 def classify_in_set(value: Column, members: Sequence[str], inside: str, outside: str) -> Column:

@@ -88,12 +88,6 @@ def format_timestamp(moment: Column) -> Column:
     return F.substring_index(moment.cast("string"), ".", 1)
 
 
-def format_iso(moment: Column, zone: str) -> Column:
-    """ISO 8601 with the clock unshifted and the offset of ``zone``, as in ``2024-03-01T06:00:00-04:00``."""
-    offset = whole_seconds(localize_zone(moment, zone), moment)
-    offset_as_clock = format_timestamp(add_seconds(wall_clock(EPOCH), F.abs(offset)))
-    return F.concat(
-        F.translate(format_timestamp(moment), " ", "T"),
-        F.when(offset < 0, "-").otherwise("+"),
-        F.substring(offset_as_clock, len("yyyy-MM-dd ") + 1, len("HH:mm")),
-    )
+def format_iso(moment: Column, offset: str) -> Column:
+    """ISO 8601 with the clock unshifted and a fixed offset, as in ``2024-03-01T06:00:00-04:00``."""
+    return F.concat(F.replace(format_timestamp(moment), F.lit(" "), F.lit("T")), F.lit(offset))

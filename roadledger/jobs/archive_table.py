@@ -32,7 +32,7 @@ def upsert_polls(seed: DataFrame, capture: Capture, landed: DataFrame, output: S
         polls = admit_polls(draft, capture, landed)
         is_new_table = "incidents" not in draft
         if is_new_table or polls.first is not None:
-            replayed = checkpoint(lifetimes.replay(capture.sightings(landed), polls, INCIDENT, capture.order))
+            replayed = checkpoint(capture.replay(landed, polls))
             if is_new_table:
                 draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
                 stored = seed
@@ -71,7 +71,7 @@ def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
     with output.commit() as draft:
         verdicts = checkpoint(capture.verdicts(landed))
         polls = accepted_polls(verdicts)
-        replayed = lifetimes.replay(capture.sightings(landed), polls, INCIDENT, capture.order)
+        replayed = capture.replay(landed, polls)
         draft.write("incidents", replayed.select(F.lit(None).cast("long").alias("row_id"), "*"), _partition())
         draft.set_aside("rejected_polls", rejected_polls(verdicts), replacing=every_partition)
         draft.notes.clear()

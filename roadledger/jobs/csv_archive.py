@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
 from roadledger.operators.hints import broadcast_if_small
-from roadledger.operators.lifetimes import Polls, apply_polls
+from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
 from roadledger.session import checkpoint
 from roadledger.sources import archive_csv
@@ -69,7 +69,7 @@ def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame,
         archive = checkpoint(archive_csv.good_rows(archive_csv.parse_records(archive_records(draft))))
     else:
         return False
-    updated = apply_polls(archive, capture.sightings(landed).select(*capture.order, *ARCHIVE_COLUMNS), polls, INCIDENT, capture.order)
+    updated = apply_replayed(archive, checkpoint(capture.replay(landed, polls)), polls, INCIDENT)
     archive_csv.write_archive(updated, draft.export("archive"))
     return True
 

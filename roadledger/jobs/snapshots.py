@@ -1,7 +1,6 @@
 """The table of clean ``snapshots``, with a record of the ``rejected_polls``.
 
-Each poll is stored together and in published order. A run replaces the polls that it is given and
-leaves the others, so a rerun never doubles one.
+A run replaces the polls that it is given and leaves the others, so a rerun never doubles one.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_date, format_timestamp
-from roadledger.operators import lifetimes
 from roadledger.schema import INCIDENT, SEEN
 from roadledger.session import checkpoint
 from roadledger.sources.archive_csv import published_order
@@ -24,21 +22,28 @@ from roadledger.sources.store import Store, Version, among, every_partition, par
 def build_snapshots(capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Store the first row of each incident in each accepted poll, in one partition per date."""
     verdicts = checkpoint(capture.verdicts(landed))
-    rows = lifetimes.snapshots(capture.sightings(landed), accepted_polls(verdicts), INCIDENT, capture.order)
-    return _store(rows, verdicts, capture.order, format_date, output)
+    return _store(capture.snapshots(landed, accepted_polls(verdicts)), verdicts, output, format_date)
 
 
 def build_popup_snapshots(pages: DataFrame, output: Store) -> Version:
-    """Store every popup of each accepted poll of map pages, repeats included, in one partition per poll."""
+    """Store every popup of each accepted poll of map pages, repeats included, in one sorted partition per poll."""
     popups = checkpoint(MAP_PAGES.decode(pages))
     verdicts = checkpoint(judge_polls(popups.withColumnRenamed(SEEN, "poll_ts")))
-    sightings = popups.where("has_record").drop(*FLAGS)
+    sightings = popups.where("has_record").drop("landed_at", *FLAGS)
     rows = accepted_polls(verdicts).attach(sightings, INCIDENT).select(sightings.columns)
-    return _store(rows, verdicts, MAP_PAGES.order, lambda poll: F.translate(format_timestamp(poll), " -:", "T"), output)
+    return _store(rows, verdicts, output, _poll_name, published_order(MAP_PAGES.order))
+
+
+def _poll_name(poll_ts: Column) -> Column:
+    return F.translate(format_timestamp(poll_ts), " -:", "T")
 
 
 def _store(
-    rows: DataFrame, verdicts: DataFrame, order: Sequence[str], partition_of: Callable[[Column], Column], output: Store
+    rows: DataFrame,
+    verdicts: DataFrame,
+    output: Store,
+    partition_of: Callable[[Column], Column],
+    order: Sequence[Column] = (),
 ) -> Version:
     rejected, touched = rejected_polls(verdicts), every_partition
     with output.commit() as draft:
@@ -47,6 +52,6 @@ def _store(
             stored = draft.read("snapshots", touched)
             rows = rows.unionByName(stored.join(verdicts, F.col(SEEN) == F.col("poll_ts"), "left_anti"))
             rejected = rejected.unionByName(draft.read("rejected_polls").join(verdicts, "poll_ts", "left_anti"))
-        draft.write("snapshots", rows, partition_of(F.col(SEEN)), touched, order=[SEEN, *published_order(order)])
+        draft.write("snapshots", rows, partition_of(F.col(SEEN)), touched, order)
         draft.set_aside("rejected_polls", rejected, replacing=every_partition)
     return draft

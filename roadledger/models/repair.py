@@ -16,8 +16,8 @@ from roadledger.session import checkpoint
 _PEER_GROUPS = {
     "cause_and_road": ("evento", "tipo_de_carretera"),
     "cause": ("evento",),
-    "all": (),
 }
+_EVERYTHING = "all"
 _MIN_PEERS = 20
 
 
@@ -63,18 +63,20 @@ def estimate_ends(archive: DataFrame) -> DataFrame:
         .join(broadcast_if_small(fault_days, fault_days.count()), "day")
     )
 
-    sound = archive.where(~has_impossible_end()).withColumn("peers", F.explode(F.array(*map(_peers, _PEER_GROUPS))))
+    every_group = F.array(*(_peers(basis) for basis in (*_PEER_GROUPS, _EVERYTHING)))
+    is_overall = F.col("peers.basis") == _EVERYTHING
+    sound = archive.where(~has_impossible_end()).withColumn("peers", F.explode(every_group))
     medians = checkpoint(
         distribution(sound, ["peers"], whole_seconds(F.col(SEEN), F.col(END)), SECONDS_PER_DAY)
-        .where((F.col("rank_total") >= _MIN_PEERS) | (F.col("peers.basis") == "all"))
+        .where(is_overall | (F.col("rank_total") >= _MIN_PEERS))
         .groupBy("peers")
-        .agg(discrete_quantile(0.5).alias("seconds"))
+        .agg(F.struct("peers.basis", discrete_quantile(0.5).alias("seconds")).alias("typical"))
     )
     for basis in _PEER_GROUPS:
-        typical = medians.select("peers", F.struct("peers.basis", "seconds").alias(basis))
-        faulty = join_on_key(faulty.withColumn("peers", _peers(basis)), typical, ["peers"], "left")
+        matched = faulty.withColumn("peers", _peers(basis))
+        faulty = join_on_key(matched, medians.withColumnRenamed("typical", basis), ["peers"], "left")
 
-    closest = F.coalesce(*_PEER_GROUPS)
+    closest = F.coalesce(*_PEER_GROUPS, medians.where(is_overall).select("typical").scalar())
     return faulty.select(
         "row_id",
         "fault_first_day",
@@ -94,5 +96,5 @@ def apply_estimates(archive: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _peers(basis: str) -> Column:
-    shared = F.array(*_PEER_GROUPS[basis]).cast("array<string>")
+    shared = F.array(*_PEER_GROUPS.get(basis, ())).cast("array<string>")
     return F.struct(F.lit(basis).alias("basis"), shared.alias("shared"))

@@ -114,11 +114,8 @@ def advance_open_rows(open_rows: DataFrame, replayed: DataFrame, polls: Polls, l
     return ended.drop("_shown", "_gone")
 
 
-def apply_polls(
-    archive: DataFrame, sightings: DataFrame, polls: Polls, layout: Layout, order: Sequence[str]
-) -> DataFrame:
-    """The archive after all the polls. Columns that only the archive has are null in new rows."""
-    replayed = checkpoint(replay(sightings, polls, layout, order))
+def apply_replayed(archive: DataFrame, replayed: DataFrame, polls: Polls, layout: Layout) -> DataFrame:
+    """The archive after the polls whose ``replay`` is given. Columns that only it has are null in new rows."""
     is_open = F.col(layout.end).isNull()
     stored = archive.where(~is_open).unionByName(advance_open_rows(archive.where(is_open), replayed, polls, layout))
     return stored.unionByName(match_new(archive, replayed, layout), allowMissingColumns=True)

@@ -75,15 +75,15 @@ def audit(archive: DataFrame) -> DataFrame:
     return join_on_key(archive, repeated, KEY, "left").select("row_id", F.explode(names_where(problems)).alias("problem"))
 
 
-def localize_times(archive: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def localize_times(archive: DataFrame, offset: str = LOCAL_ZONE) -> DataFrame:
     """Each row's times as UTC showed them, and its start with an explicit offset."""
     start = F.col(START)
     return archive.select(
         "row_id",
-        localize_zone(F.col(SEEN), zone).alias("consulta_utc"),
-        localize_zone(start, zone).alias("reporte_utc"),
-        localize_zone(F.col(END), zone).alias("fin_utc"),
-        format_iso(start, zone).alias("reporte_iso"),
+        localize_zone(F.col(SEEN), offset).alias("consulta_utc"),
+        localize_zone(start, offset).alias("reporte_utc"),
+        localize_zone(F.col(END), offset).alias("fin_utc"),
+        format_iso(start, offset).alias("reporte_iso"),
         at_midnight(start).alias("local_midnight"),
         at_noon(start).alias("local_noon"),
     )

@@ -14,7 +14,7 @@ from roadledger.operators.ordering import number_rows
 from roadledger.schema import FEED_FIELDS, KEY, LOCAL_ZONE, SEEN
 from roadledger.sources.feed import FEED_PAYLOADS, distinct_payloads, with_records
 from roadledger.sources.popups import MAP_PAGES
-from roadledger.sources.sightings import Capture, is_invalid
+from roadledger.sources.sightings import Capture, is_invalid, normalize_texts
 
 POLL_INTERVAL = timedelta(hours=2)
 
@@ -83,7 +83,7 @@ def distinct_reports(records: DataFrame) -> DataFrame:
 
 def _comparable(capture: Capture, landed: DataFrame) -> DataFrame:
     place = F.array(*capture.order).alias("place")
-    return capture.decode(landed).select(
+    return normalize_texts(capture.decode(landed)).select(
         F.col(SEEN).alias("poll_ts"),
         *KEY,
         "has_record",

@@ -8,7 +8,7 @@ from roadledger.jobs import intake, snapshots
 from roadledger.plans import feed_health
 from roadledger.queries import sql
 from roadledger.queries.common import new_store, table
-from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, FEED_OBJECTS, FEED_PLAIN_FIELDS
+from roadledger.schema import FEED_FIELDS, FEED_OBJECTS, FEED_PLAIN_FIELDS
 from roadledger.sources.feed import FEED_RECORDS
 
 _DESCRIPTIONS = [leaves[0] for name, leaves in FEED_OBJECTS.items() if name != "estado"]
@@ -82,7 +82,7 @@ QUARANTINE_BAD_RECORDS_SQL = f"""
 
 def flatten_event(spark: SparkSession, tables: str) -> DataFrame:
     """Every valid feed record as the fifteen cleaned and typed archive columns."""
-    return FEED_RECORDS.sightings(table(spark, tables, "feed_records")).select("record_id", *ARCHIVE_COLUMNS)
+    return FEED_RECORDS.sightings(table(spark, tables, "feed_records"))
 
 
 FLATTEN_EVENT_SQL = f"SELECT record_id, {sql.COLUMNS} FROM ({TYPED_RECORDS}) WHERE len(reasons) = 0"
@@ -112,7 +112,7 @@ ACCEPTED_PAYLOAD_RECORDS = f"""
 def build_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Store and return the clean snapshots: accepted polls only, with one row per incident in each."""
     version = snapshots.build_snapshots(FEED_RECORDS, table(spark, tables, "feed_records"), new_store(spark, "snapshots"))
-    return version.read("snapshots").select("record_id", *ARCHIVE_COLUMNS)
+    return version.read("snapshots")
 
 
 BUILD_SNAPSHOTS_SQL = f"""

@@ -35,8 +35,7 @@ def _earliest_snapshot(spark: SparkSession, tables: str) -> tuple[DataFrame, dat
 def _snapshots(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, lifetimes.Polls]:
     records = table(spark, tables, "feed_records")
     polls = accepted_polls(FEED_RECORDS.verdicts(records))
-    sightings = FEED_RECORDS.sightings(records).select(*FEED_RECORDS.order, SEEN, *KEY, *columns)
-    return lifetimes.snapshots(sightings, polls, INCIDENT, FEED_RECORDS.order), polls
+    return FEED_RECORDS.snapshots(records, polls, (SEEN, *KEY, *columns)), polls
 
 
 def _stacked(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _starts(spark: SparkSession, tables: str) -> DataFrame:
 def normalize_text(spark: SparkSession, tables: str) -> DataFrame:
     """Each reported cause, lower-cased and trimmed."""
     causes = _record_fields(spark, tables, "evento.descripcion_evento")
-    return causes.withColumn("evento", text.normalize_text(F.col("descripcion_evento")))
+    return causes.withColumn("evento", text.normalize_field(F.col("descripcion_evento")))
 
 
 NORMALIZE_TEXT_SQL = f"""
@@ -52,7 +52,7 @@ NORMALIZE_KEY_SQL = rf"""
 def join_labels(spark: SparkSession, tables: str) -> DataFrame:
     """The two places of each record, joined into the name of a section."""
     places = _record_fields(spark, tables, "inicio_seccion", "fin_seccion")
-    return places.withColumn("seccion", text.join_labels(F.col("inicio_seccion"), F.col("fin_seccion")))
+    return places.withColumn("seccion", text.normalize_text(text.join_labels(F.col("inicio_seccion"), F.col("fin_seccion"))))
 
 
 JOIN_LABELS_SQL = f"""
@@ -62,7 +62,8 @@ JOIN_LABELS_SQL = f"""
 
 def default_if_blank(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's free text, normalised, and empty where there is none."""
-    return _record_fields(spark, tables, "descr_sector").withColumn("sector", text.default_if_blank(F.col("descr_sector")))
+    sector = text.or_empty(text.normalize_field(F.col("descr_sector")))
+    return _record_fields(spark, tables, "descr_sector").withColumn("sector", sector)
 
 
 DEFAULT_IF_BLANK_SQL = f"""
@@ -72,9 +73,8 @@ DEFAULT_IF_BLANK_SQL = f"""
 def parse_timestamp(spark: SparkSession, tables: str) -> DataFrame:
     """Each reported start as a time, with junk told apart from blanks."""
     start = F.col("fecha_registro_hora")
-    return _record_fields(spark, tables, "fecha_registro_hora").withColumns(
-        {"parsed": parsing.parse_timestamp(start), "junk": parsing.is_junk_timestamp(start)}
-    )
+    parsed = _record_fields(spark, tables, "fecha_registro_hora").withColumn("parsed", parsing.parse_timestamp(start))
+    return parsed.withColumn("junk", parsing.is_junk_timestamp(start, F.col("parsed")))
 
 
 PARSE_TIMESTAMP_SQL = f"""
@@ -86,9 +86,8 @@ PARSE_TIMESTAMP_SQL = f"""
 def parse_double(spark: SparkSession, tables: str) -> DataFrame:
     """Each reported latitude as a number, with junk told apart from blanks."""
     latitude = F.col("latitud_inicio_seccion")
-    return _record_fields(spark, tables, "latitud_inicio_seccion").withColumns(
-        {"parsed": parsing.parse_double(latitude), "junk": parsing.is_junk_double(latitude)}
-    )
+    parsed = _record_fields(spark, tables, "latitud_inicio_seccion").withColumn("parsed", parsing.parse_double(latitude))
+    return parsed.withColumn("junk", parsing.is_junk_double(latitude, F.col("parsed")))
 
 
 PARSE_DOUBLE_SQL = f"""

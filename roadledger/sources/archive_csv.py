@@ -7,6 +7,7 @@ and the archive columns as text. Header lines are left out wherever they stand.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Records from a table that holds one CSV ``line`` per row."""
     data = lines.where(~F.col("line").startswith(f"{SEEN},"))
     split = computed_once(data, fields=split_csv_record(F.col("line"), len(ARCHIVE_COLUMNS)))
-    fields = [unquote_csv_field(F.col("fields")[at]).alias(name) for at, name in enumerate(ARCHIVE_COLUMNS)]
-    return split.select("line_no", "line", F.col("fields").isNotNull().alias("well_formed"), *fields)
+    return split.select("line_no", "line", F.col("fields").isNotNull().alias("well_formed"), *_unquoted_fields())
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,14 +54,15 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     file_path = F.col("_metadata.file_path").alias("file")
     listing = spark.read.format("binaryFile").load(path)
-    file_numbers = listing.select(file_path).withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
+    file_numbers = listing.select(file_path).distinct().withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
 
     schema = declare((*ARCHIVE_COLUMNS, "malformed"), "string")
     place = (F.monotonically_increasing_id() % _LINES_PER_FILE).alias("place")
     parsed = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path).select("*", file_path, place)
+    # An outer join to distinct keys is one that Spark drops when nobody asks for the line numbers.
     return (
         parsed.where(~F.col(SEEN).eqNullSafe(SEEN))
-        .join(broadcast_if_small(file_numbers, len(listing.inputFiles())), "file")
+        .join(broadcast_if_small(file_numbers, len(listing.inputFiles())), "file", "left")
         .select(
             (F.col("file_no") * _LINES_PER_FILE + F.col("place") + 1).alias("line_no"),
             F.coalesce("malformed", F.to_csv(F.struct(*ARCHIVE_COLUMNS), _WRITE_OPTIONS)).alias("line"),
@@ -78,18 +79,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("bad_time"), "bad_time")
         .when(F.col("bad_coordinate"), "bad_coordinate")
     )
-    good = F.col("problem").isNull()
-    return (
-        coerce_schema(records, TIME_COLUMNS)
-        .withColumn("problem", problem)
-        .select(
-            "line_no",
-            "problem",
-            F.when(~good, F.col("line")).alias("line"),
-            *(F.when(good, F.col(name)).alias(name) for name in (*TIME_COLUMNS, *POSITION)),
-            *(F.when(good & (F.col(name) != ""), F.col(name)).alias(name) for name in TEXT_COLUMNS),
-        )
-    )
+    judged = coerce_schema(records, TIME_COLUMNS).withColumn("problem", problem)
+    return judged.select("line_no", "problem", *_trusted_fields())
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
@@ -118,10 +109,26 @@ def write_archive(rows: DataFrame, folder: str) -> None:
     rows.orderBy(*order).select(*_published_fields()).write.options(**_WRITE_OPTIONS).csv(folder, header=True)
 
 
-def _published_fields() -> list[Column]:
+@cache
+def _unquoted_fields() -> tuple[Column, ...]:
+    return tuple(unquote_csv_field(F.col("fields")[at]).alias(name) for at, name in enumerate(ARCHIVE_COLUMNS))
+
+
+@cache
+def _trusted_fields() -> tuple[Column, ...]:
+    good = F.col("problem").isNull()
+    return (
+        F.when(~good, F.col("line")).alias("line"),
+        *(F.when(good, F.col(name)).alias(name) for name in (*TIME_COLUMNS, *POSITION)),
+        *(F.when(good & (F.col(name) != ""), F.col(name)).alias(name) for name in TEXT_COLUMNS),
+    )
+
+
+@cache
+def _published_fields() -> tuple[Column, ...]:
     fields = [
         *(format_timestamp(F.col(name)) for name in TIME_COLUMNS),
         *(format_coordinate(F.col(name)) for name in POSITION),
         *map(F.col, TEXT_COLUMNS),
     ]
-    return [field.alias(published_name(name)) for field, name in zip(fields, ARCHIVE_COLUMNS)]
+    return tuple(field.alias(published_name(name)) for field, name in zip(fields, ARCHIVE_COLUMNS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.formats import parse_json
-from roadledger.functions.text import default_if_blank, join_labels, normalize_text
+from roadledger.functions.text import join_labels, or_empty
 from roadledger.functions.times import EPOCH, wall_clock, whole_seconds
 from roadledger.operators.hints import computed_once
 from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, FEED_OBJECTS, FEED_PLAIN_FIELDS, FEED_SCHEMA, START
@@ -90,23 +90,26 @@ def leaf_fields() -> list[Column]:
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
-    """Replace the feed's fields by the cleaned archive columns and the record's faults."""
-    descriptions = {column: F.col(name)[FEED_OBJECTS[name][0]] for column, name in _DESCRIBED_BY.items()}
+    """Replace the feed's fields by the archive columns, their text still as reported, and the faults."""
     carried = [name for name in records.columns if name not in (*FEED_FIELDS, "poll_ts")]
-    flat = records.select(
-        *carried,
-        "poll_ts",
+    flat = records.select(*carried, "poll_ts", *_flat_columns())
+    return coerce_schema(stamp_poll(flat)).select(*carried, *ARCHIVE_COLUMNS, *RECORD_FAULTS)
+
+
+@cache
+def _flat_columns() -> tuple[Column, ...]:
+    descriptions = {column: F.col(f"{name}.{FEED_OBJECTS[name][0]}") for column, name in _DESCRIBED_BY.items()}
+    return (
         F.col("fecha_registro_hora").alias(START),
         F.col("latitud_inicio_seccion").alias("latitud"),
         F.col("longitud_inicio_seccion").alias("longitud"),
         join_labels(F.col("estado.codigo_estado"), F.col("estado.descripcion_estado")).alias("estado"),
         join_labels(F.col("inicio_seccion"), F.col("fin_seccion")).alias("seccion"),
-        default_if_blank(F.col("descr_sector")).alias("sector"),
-        *(normalize_text(description).alias(column) for column, description in descriptions.items()),
+        or_empty(F.col("descr_sector")).alias("sector"),
+        *(description.alias(column) for column, description in descriptions.items()),
         reduce(or_, (description.isNull() for description in descriptions.values())).alias("null_description"),
         F.col("estado").isNull().alias("null_status"),
     )
-    return coerce_schema(stamp_poll(flat)).select(*carried, *ARCHIVE_COLUMNS, *RECORD_FAULTS)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

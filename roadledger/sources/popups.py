@@ -76,7 +76,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     typed = coerce_schema(stamp_poll(popup_records(pages, keep_empty_pages=True)))
     never = {flag: F.lit(False) for flag in ("unreadable", "null_description", "null_status")}
     flagged = typed.withColumns({"has_record": F.col("pos").isNotNull(), **never})
-    return flagged.select("page_id", "pos", *ARCHIVE_COLUMNS, *FLAGS)
+    landed_at = F.lit(None).cast("timestamp_ltz").alias("landed_at")
+    return flagged.select("page_id", "pos", landed_at, *ARCHIVE_COLUMNS, *FLAGS)
 
 
 MAP_PAGES = Capture("map_pages", decode_pages, order=("page_id", "pos"))

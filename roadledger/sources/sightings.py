@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.parsing import is_junk_double, is_junk_timestamp, parse_coordinate, parse_timestamp
-from roadledger.functions.text import names_where
+from roadledger.functions.text import names_where, normalize_field
 from roadledger.functions.times import wall_clock
+from roadledger.operators import lifetimes
 from roadledger.operators.hints import computed_once
 from roadledger.operators.lifetimes import Polls
-from roadledger.schema import END, POSITION, SEEN, START
+from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, POSITION, SEEN, START, TEXT_COLUMNS
 
 ACCEPTED = "accepted"
 
@@ -32,8 +33,9 @@ FLAGS = ("has_record", "unreadable", *RECORD_FAULTS)
 class Capture:
     """One form in which polls land.
 
-    ``decode`` turns landed rows into the archive columns, the ``FLAGS`` and the columns of ``order``,
-    which give the order of a poll's records.
+    ``decode`` turns landed rows into the archive columns, ``landed_at``, the ``FLAGS`` and the columns
+    of ``order``, which give the order of a poll's records. It may leave the text as reported: cleaning
+    it is the costliest step, and is put off until the rows that will be kept are known.
     """
 
     table: str
@@ -46,7 +48,29 @@ class Capture:
 
     def sightings(self, landed: DataFrame) -> DataFrame:
         """The sound records, whatever the verdict on their polls."""
-        return self.decode(landed).where(is_sound()).drop(*FLAGS)
+        return normalize_texts(self._sound_records(landed))
+
+    def snapshots(self, landed: DataFrame, polls: Polls, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
+        """The first record of each key in each of ``polls``."""
+        sightings = self.sightings(landed).select(*self.order, *columns)
+        return lifetimes.snapshots(sightings, polls, INCIDENT, self.order)
+
+    def replay(self, landed: DataFrame, polls: Polls) -> DataFrame:
+        """The archive that ``polls`` give on their own."""
+        return normalize_texts(lifetimes.replay(self._sound_records(landed), polls, INCIDENT, self.order))
+
+    def _sound_records(self, landed: DataFrame) -> DataFrame:
+        return self.decode(landed).where(is_sound()).select(*self.order, *ARCHIVE_COLUMNS)
+
+
+def normalize_texts(rows: DataFrame) -> DataFrame:
+    """Lower-case and trim those of the archive's text columns that ``rows`` has."""
+    return rows.withColumns({name: _normalized(name) for name in rows.columns if name in TEXT_COLUMNS})
+
+
+@cache
+def _normalized(column: str) -> Column:
+    return normalize_field(F.col(column))
 
 
 def stamp_poll(rows: DataFrame) -> DataFrame:
@@ -56,13 +80,19 @@ def stamp_poll(rows: DataFrame) -> DataFrame:
 
 def coerce_schema(rows: DataFrame, times: Sequence[str] = (START,)) -> DataFrame:
     """Parse the text in ``times`` and in the coordinates, adding ``bad_time`` and ``bad_coordinate``."""
-    return computed_once(
-        rows,
-        **{name: parse_timestamp(F.col(name)) for name in times},
-        **{name: parse_coordinate(F.col(name)) for name in POSITION},
-        bad_time=reduce(or_, (is_junk_timestamp(F.col(name)) for name in times)),
-        bad_coordinate=reduce(or_, (is_junk_double(F.col(name)) for name in POSITION)),
-    )
+    texts, values, flags = _coercions(tuple(times))
+    return computed_once(rows.withColumns(texts).withColumns(values), **flags).drop(*texts)
+
+
+@cache
+def _coercions(times: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
+    texts = {f"{name}_text": F.col(name) for name in (*times, *POSITION)}
+    values = {name: parse_timestamp(F.col(name)) for name in times}
+    values |= {name: parse_coordinate(F.col(name)) for name in POSITION}
+    flags = {name: F.col(name) for name in values}
+    flags["bad_time"] = reduce(or_, (is_junk_timestamp(F.col(f"{name}_text"), F.col(name)) for name in times))
+    flags["bad_coordinate"] = reduce(or_, (is_junk_double(F.col(f"{name}_text"), F.col(name)) for name in POSITION))
+    return texts, values, flags
 
 
 def is_invalid() -> Column:

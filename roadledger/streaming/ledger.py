@@ -22,7 +22,7 @@ from roadledger.operators import lifetimes
 from roadledger.operators.lifetimes import Polls
 from roadledger.schema import END, INCIDENT, KEY, SEEN
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import ACCEPTED, FLAGS, accepted_polls, judge_polls
+from roadledger.sources.sightings import ACCEPTED, FLAGS, accepted_polls, judge_polls, normalize_texts
 from roadledger.sources.store import Draft, Version, no_partition, onwards
 
 
@@ -73,7 +73,7 @@ def follow_polls(
 
     polls = accepted_polls(verdicts.where(F.col("poll_ts") >= turning_point))
     sightings = draft.read("sightings", recent).where("has_record").select(*order, *base.columns)
-    replayed = checkpoint(lifetimes.replay(sightings, polls, INCIDENT, order))
+    replayed = checkpoint(normalize_texts(lifetimes.replay(sightings, polls, INCIDENT, order)))
     new = lifetimes.match_new(settled.union(rewound.select(*KEY)), replayed, INCIDENT)
     after = (
         rewound.where(F.col(END).isNotNull())

@@ -13,7 +13,7 @@ from roadledger.plans.activity import six_hour_grid
 from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, INCIDENT, KEY, SEEN, is_conflict
 from roadledger.session import checkpoint
 from roadledger.sources import feed
-from roadledger.sources.sightings import Capture, is_invalid, is_sound, reasons
+from roadledger.sources.sightings import Capture, is_invalid, is_sound, normalize_texts, reasons
 from roadledger.sources.store import Draft, Version, among, no_partition, partitions_of
 from roadledger.streaming.batches import StreamRun
 
@@ -40,7 +40,7 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
             "payload_id", F.lit(None).cast("int").alias("pos"), "poll_ts", F.lit(["unreadable"]).alias("reasons"), "body"
         )
         invalid = decoded.where(is_invalid()).select("payload_id", "pos", SEEN, reasons(), F.to_json("record"))
-        sound = decoded.where(is_sound()).select("payload_id", "pos", *ARCHIVE_COLUMNS)
+        sound = normalize_texts(decoded.where(is_sound()).select("payload_id", "pos", *ARCHIVE_COLUMNS))
         draft.write("sightings", sound, format_date(F.col(SEEN)), no_partition)
         draft.set_aside("quarantine", unreadable.union(invalid))
         draft.write("payloads", fresh.select("payload_id", "poll_ts"), poll_date, no_partition)
