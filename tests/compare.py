@@ -39,6 +39,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"first unmatched row: {max(actual, expected, key=len)[min(len(actual), len(expected))]}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; the final one if ``rows`` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
