@@ -18,7 +18,7 @@ from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
 from roadledger.session import checkpoint
 from roadledger.sources import archive_csv
-from roadledger.sources.sightings import ACCEPTED, Capture, rejected_polls
+from roadledger.sources.sightings import ACCEPTED, Capture, accepted_polls, rejected_polls
 from roadledger.sources.store import Draft, Store, Version, every_partition
 
 
@@ -75,12 +75,15 @@ def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame,
 
 
 def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
-    """Judge the polls after the last one applied, set the rejected aside, and return those to apply now."""
+    """Assess the polls after the last one applied, set the rejected aside, and return those to apply now."""
     if last_poll := draft.noted_time("last_poll"):
         landed = landed.where(F.col("poll_ts") > wall_clock(last_poll))
-    verdicts = checkpoint(capture.verdicts(landed))
-    accepted = verdicts.where(F.col("verdict") == ACCEPTED).select("poll_ts")
-    polls = Polls.of(accepted if max_polls is None else accepted.orderBy("poll_ts").limit(max_polls))
+    if max_polls is None:
+        verdicts = checkpoint(capture.verdicts(landed))
+        polls = accepted_polls(verdicts)
+    else:
+        verdicts = capture.earliest_verdicts(landed, max_polls)
+        polls = accepted_polls(verdicts.where(F.col("verdict") == ACCEPTED).orderBy("poll_ts").limit(max_polls))
     draft.note_time("last_poll", polls.last)
 
     quarantine, rejected = f"rejected_{capture.table}", rejected_polls(verdicts)

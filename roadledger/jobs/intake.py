@@ -51,7 +51,7 @@ def screen_polls(payloads: DataFrame, output: Store) -> DataFrame:
     """The verdict on every poll. The payloads of the rejected ones go to ``rejected_payloads``."""
     polls = checkpoint(feed.guard_polls(payloads))
     rejected = polls.where(F.col("verdict") != ACCEPTED).select("poll_ts", "verdict")
-    their_payloads = payloads.join(broadcast_if_small(rejected, rejected.count()), "poll_ts")
+    their_payloads = payloads.join(broadcast_if_small(rejected), "poll_ts")
     _quarantine(output, "rejected_payloads", feed.distinct_payloads(their_payloads))
     return polls
 

@@ -15,7 +15,7 @@ from roadledger.schema import INCIDENT, SEEN
 from roadledger.session import checkpoint
 from roadledger.sources.archive_csv import published_order
 from roadledger.sources.popups import MAP_PAGES
-from roadledger.sources.sightings import FLAGS, Capture, accepted_polls, judge_polls, rejected_polls
+from roadledger.sources.sightings import FLAGS, Capture, accepted_polls, assess_polls, rejected_polls
 from roadledger.sources.store import Store, Version, among, every_partition, partitions_of
 
 
@@ -28,7 +28,7 @@ def build_snapshots(capture: Capture, landed: DataFrame, output: Store) -> Versi
 def build_popup_snapshots(pages: DataFrame, output: Store) -> Version:
     """Store every popup of each accepted poll of map pages, repeats included, in one sorted partition per poll."""
     popups = checkpoint(MAP_PAGES.decode(pages))
-    verdicts = checkpoint(judge_polls(popups.withColumnRenamed(SEEN, "poll_ts")))
+    verdicts = checkpoint(assess_polls(popups.withColumnRenamed(SEEN, "poll_ts")))
     sightings = popups.where("has_record").drop("landed_at", *FLAGS)
     rows = accepted_polls(verdicts).attach(sightings, INCIDENT).select(sightings.columns)
     return _store(rows, verdicts, output, _poll_name, published_order(MAP_PAGES.order))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import SECONDS_PER_DAY, add_seconds, whole_seconds
+from roadledger.functions.times import SECONDS_PER_HOUR, add_seconds, whole_seconds
 from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.keys import join_on_key
 from roadledger.operators.quantiles import discrete_quantile, distribution
@@ -60,14 +60,14 @@ def estimate_ends(archive: DataFrame) -> DataFrame:
     faulty = (
         archive.where(has_impossible_end())
         .withColumn("day", F.unix_date(F.col(SEEN).cast("date")))
-        .join(broadcast_if_small(fault_days, fault_days.count()), "day")
+        .join(broadcast_if_small(fault_days), "day")
     )
 
     every_group = F.array(*(_peers(basis) for basis in (*_PEER_GROUPS, _EVERYTHING)))
     is_overall = F.col("peers.basis") == _EVERYTHING
     sound = archive.where(~has_impossible_end()).withColumn("peers", F.explode(every_group))
     medians = checkpoint(
-        distribution(sound, ["peers"], whole_seconds(F.col(SEEN), F.col(END)), SECONDS_PER_DAY)
+        distribution(sound, ["peers"], whole_seconds(F.col(SEEN), F.col(END)), SECONDS_PER_HOUR)
         .where(is_overall | (F.col("rank_total") >= _MIN_PEERS))
         .groupBy("peers")
         .agg(F.struct("peers.basis", discrete_quantile(0.5).alias("seconds")).alias("typical"))

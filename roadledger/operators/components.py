@@ -40,6 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         links = labels.where(F.col("leader") != F.col("component")).select("leader", "component").distinct()
         remaining = checkpoint(links.toDF("a", "b"))
 
+    # What remains has just been counted, and is no more than one task's share.
     components = _label_within_tasks(remaining.coalesce(1))
     for layer in reversed(layers):
         merged = layer.join(components.withColumnRenamed("node", "leader"), "leader", "left")

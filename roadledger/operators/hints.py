@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A million rows of a few fixed-width columns make a hash table of about a hundred megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# This many rows of a few fixed-width columns make a hash table of about 64 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -19,6 +19,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast rows of fixed width whose count is known to be small; leave more to a shuffled join."""
+def broadcast_if_small(narrow_rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Broadcast rows of fixed width if they are few; leave more to a shuffled join.
+
+    The rows are counted unless the caller knows a bound, so they should be cheap to read. Adaptive
+    execution would find out too, but only after it has shuffled the other, large side.
+    """
+    n_rows = narrow_rows.count() if at_most is None else at_most
     return F.broadcast(narrow_rows) if n_rows <= MAX_BROADCAST_ROWS else narrow_rows

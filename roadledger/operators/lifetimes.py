@@ -3,6 +3,9 @@
 A row keeps the values it was first seen with, and a closed row never reopens. Any number of polls is
 applied in one pass, with the result of applying them one by one. Whatever is gathered per key here
 holds one entry per poll at most, so it grows with the calendar and not with the number of rows.
+
+A snapshot or replay that is matched with an archive is read more than once, and should be checkpointed.
+Its keys are broadcast when they are few, so that the archive is not shuffled for a small change.
 """
 
 from __future__ import annotations
@@ -50,19 +53,20 @@ class Polls:
 
 def match_persisting(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     """Archive rows whose key is in the snapshot."""
-    return join_on_key(archive, snapshot.select(*layout.key), layout.key, "left_semi")
+    return join_on_key(archive, broadcast_if_small(snapshot.select(*layout.key)), layout.key, "left_semi")
 
 
 def match_expired(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     """Archive rows whose key is not in the snapshot, whether or not they are closed already."""
-    return join_on_key(archive, snapshot.select(*layout.key), layout.key, "left_anti")
+    return join_on_key(archive, broadcast_if_small(snapshot.select(*layout.key)), layout.key, "left_anti")
 
 
 def match_new(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     """Rows of a snapshot, one per key, whose key is nowhere in the archive."""
-    # Thinning the archive's keys first spares it a shuffle whenever the snapshot is small.
-    known = match_persisting(archive.select(*layout.key), snapshot, layout).distinct()
-    return join_on_key(snapshot, known, layout.key, "left_anti")
+    n_keys = snapshot.count()
+    shown = broadcast_if_small(snapshot.select(*layout.key), n_keys)
+    known = join_on_key(archive.select(*layout.key), shown, layout.key, "left_semi").distinct()
+    return join_on_key(snapshot, broadcast_if_small(known, n_keys), layout.key, "left_anti")
 
 
 def close_expired(expired: DataFrame, layout: Layout, at: Column) -> DataFrame:
@@ -76,7 +80,8 @@ def reconcile(archive: DataFrame, snapshot: DataFrame, layout: Layout, poll_ts:
     ``outcome`` is persisting, expired or new. A ``poll_ts`` of None says that there was no poll, and
     then every row persists.
     """
-    matched = join_on_key(archive, snapshot.select(*layout.key, F.lit(True).alias("_shown")), layout.key, "left")
+    shown = broadcast_if_small(snapshot.select(*layout.key, F.lit(True).alias("_shown")))
+    matched = join_on_key(archive, shown, layout.key, "left")
     expired = F.col("_shown").isNull() & F.lit(poll_ts is not None)
     labelled = matched.withColumns(
         {
@@ -109,7 +114,7 @@ def advance_open_rows(open_rows: DataFrame, replayed: DataFrame, polls: Polls, l
     carried_on = replayed.where(F.col(layout.seen) == first_poll).select(
         *layout.key, F.lit(True).alias("_shown"), F.col(layout.end).alias("_gone")
     )
-    matched = join_on_key(open_rows, carried_on, layout.key, "left")
+    matched = join_on_key(open_rows, broadcast_if_small(carried_on), layout.key, "left")
     ended = close_expired(matched, layout, F.when(F.col("_shown"), F.col("_gone")).otherwise(first_poll))
     return ended.drop("_shown", "_gone")
 

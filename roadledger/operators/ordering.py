@@ -8,14 +8,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.operators.keys import with_group_totals
 from roadledger.session import checkpoint
 
 BLOCK = "_block"
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
-_BLOCK_BITS_OF_ID = 16
-_BLOCK_BITS_OF_HASH = 56
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -64,22 +63,17 @@ def running_totals(
     )
 
 
-def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column, name: str
-) -> DataFrame:
-    """Number each group's rows 1..n. ``block`` is as in ``running_totals``."""
-    return running_totals(rows, group, order, block, **{name: F.lit(1)}).drop(BLOCK, f"{name}_total")
+def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows 1..n, and give them n as ``<name>_total``. ``order`` must leave no ties."""
+    numbered = number_rows(rows, [*group, *order], name)
+    totalled = with_group_totals(numbered, group, _earlier=F.min(name) - 1, **{f"{name}_total": F.count("*")})
+    return totalled.withColumn(name, F.col(name) - F.col("_earlier")).drop("_earlier")
 
 
-def mark_all_but_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+def mark_all_but_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every row of a key except its last, with its place within the key as ``occurrence``."""
-    numbered = running_totals(rows, key, order, block, occurrence=F.lit(1))
-    return numbered.where(F.col("occurrence") < F.col("occurrence_total")).drop(BLOCK, "occurrence_total")
-
-
-def id_block(identifier: str) -> Column:
-    """A block of at most 65,536 consecutive values of an integer column."""
-    return F.shiftright(identifier, _BLOCK_BITS_OF_ID)
+    numbered = number_within(rows, key, order, "occurrence")
+    return numbered.where(F.col("occurrence") < F.col("occurrence_total")).drop("occurrence_total")
 
 
 def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, name: str) -> DataFrame:
@@ -89,8 +83,7 @@ def shuffle_rows(rows: DataFrame, identity: Sequence[str], seed: int, name: str)
 
 def shuffle_within(rows: DataFrame, group: Sequence[str], identity: Sequence[str], seed: int, name: str) -> DataFrame:
     """Like ``shuffle_rows``, with an independent order and numbers 1..n for each group."""
-    draw = _draw([*group, *identity], seed)
-    return number_within(rows, group, [draw, *identity], F.shiftright(draw, _BLOCK_BITS_OF_HASH), name)
+    return number_within(rows, group, [_draw([*group, *identity], seed), *identity], name)
 
 
 def _draw(identity: Sequence[str], seed: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.keys import join_on_key, union_all, union_distinct
-from roadledger.operators.ordering import id_block, number_within, shuffle_within
+from roadledger.operators.ordering import number_within, shuffle_within
 from roadledger.session import checkpoint
 from roadledger.sources.address_lists import address, extract_table_rows, read_paged_export
 
@@ -49,8 +49,6 @@ def collect_addresses(exports: DataFrame, listings: DataFrame, types: DataFrame)
 
 def rank_addresses(addresses: DataFrame, seed: int) -> DataFrame:
     """Number each run's addresses as ``first_seen``, and in a repeatable random order as ``shuffled_pos``."""
-    distinct = checkpoint(addresses)
-    block = F.struct("source_no", id_block("page"))
-    in_order = number_within(distinct, ["run_id"], ["source_no", "page", "pos"], block, "first_seen")
-    shuffled = shuffle_within(checkpoint(in_order), ["run_id"], ["address"], seed, "shuffled_pos")
+    in_order = number_within(addresses, ["run_id"], ["source_no", "page", "pos"], "first_seen")
+    shuffled = shuffle_within(in_order, ["run_id"], ["address"], seed, "shuffled_pos")
     return shuffled.select("run_id", "address", "source", F.col("first_seen").cast("int"), F.col("shuffled_pos").cast("int"))

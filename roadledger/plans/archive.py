@@ -11,7 +11,7 @@ from roadledger.functions.text import names_where
 from roadledger.functions.times import at_midnight, at_noon, format_iso, localize_zone, wall_clock
 from roadledger.operators import lifetimes
 from roadledger.operators.keys import first_per_key, join_on_key, union_all
-from roadledger.operators.ordering import id_block, mark_all_but_last
+from roadledger.operators.ordering import mark_all_but_last
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, LOCAL_ZONE, SEEN, START, in_area
 from roadledger.session import checkpoint
 from roadledger.sources.sightings import ACCEPTED, Capture
@@ -19,7 +19,7 @@ from roadledger.sources.sightings import ACCEPTED, Capture
 
 def earliest_snapshot(capture: Capture, landed: DataFrame) -> tuple[DataFrame, datetime | None]:
     """The first accepted poll, with one row per key, and its time. Without one: no rows and None."""
-    (poll_ts,) = capture.verdicts(landed).where(F.col("verdict") == ACCEPTED).agg(F.min("poll_ts")).first()
+    (poll_ts,) = capture.earliest_verdicts(landed, n_accepted=1).where(F.col("verdict") == ACCEPTED).agg(F.min("poll_ts")).first()
     sightings = capture.sightings(landed.where(F.col("poll_ts") == wall_clock(poll_ts)))
     return checkpoint(first_per_key(sightings, KEY, capture.order).select(*ARCHIVE_COLUMNS)), poll_ts
 
@@ -52,10 +52,11 @@ def stack_with_sightings(archive: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def superseded_rows(stacked: DataFrame) -> DataFrame:
-    """The rows of ``stack_with_sightings`` that a later row of their key follows, with their ``occurrence``."""
-    polled = stacked.withColumn("poll_ts", F.when(F.col("source") == "feed", F.col(SEEN)))
-    block = F.struct("source_no", "poll_ts", id_block("source_id"))
-    return mark_all_but_last(polled, KEY, ["source_no", "poll_ts", "source_id"], block).drop("poll_ts")
+    """Key, status and ``occurrence`` of each stacked row that a later row of its key follows."""
+    poll_ts = F.when(F.col("source") == "feed", F.col(SEEN)).alias("poll_ts")
+    # Sorting reads its input twice, and sightings are costly to parse.
+    rows = checkpoint(stacked.select("source", "source_id", *KEY, "estado", "source_no", poll_ts))
+    return mark_all_but_last(rows, KEY, ["source_no", "poll_ts", "source_id"]).drop("source_no", "poll_ts")
 
 
 def audit(archive: DataFrame) -> DataFrame:

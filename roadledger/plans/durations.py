@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import SECONDS_PER_DAY, hours_between, wall_clock, whole_seconds
+from roadledger.functions.times import SECONDS_PER_HOUR, hours_between, wall_clock, whole_seconds
 from roadledger.operators.keys import join_on_key
 from roadledger.operators.quantiles import discrete_quantile, distribution, interpolated_quantile
 from roadledger.schema import END, START, incident_class
@@ -21,7 +21,7 @@ def resolved(archive: DataFrame) -> DataFrame:
 
 def resolution_stats(archive: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of resolved incidents per group, with their mean, median, 90th percentile and longest hours."""
-    hours = distribution(resolved(archive), by, hours_between(F.col(START), F.col(END)), block_width=24)
+    hours = distribution(resolved(archive), by, hours_between(F.col(START), F.col(END)), block_width=1)
     return hours.groupBy(*by).agg(
         F.sum("n").alias("n_closed"),
         (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_hours"),
@@ -44,7 +44,7 @@ def slowest(archive: DataFrame, now: datetime, per_cause: int = 10) -> DataFrame
 
 def overdue(archive: DataFrame, now: datetime, share: float = 0.9) -> DataFrame:
     """The open incidents that have already outlasted ``share`` of the resolved ones of their cause."""
-    history = distribution(resolved(archive), ["evento"], whole_seconds(F.col(START), F.col(END)), SECONDS_PER_DAY)
+    history = distribution(resolved(archive), ["evento"], whole_seconds(F.col(START), F.col(END)), SECONDS_PER_HOUR)
     limits = history.groupBy("evento").agg(discrete_quantile(share).alias("limit_seconds"))
     ages = archive.where(F.col(END).isNull()).select(
         "row_id", "evento", "seccion", whole_seconds(F.col(START), wall_clock(now)).alias("age_seconds")

@@ -1,4 +1,4 @@
-"""Where conflicts happen. Rows whose position lies outside the road network are left out throughout.
+"""Where incidents happen. A position outside the area of the road network counts as unknown.
 
 The area has fewer than 20,000 cells of a tenth of a degree, which bounds every window over cells.
 """
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import month_start
 from roadledger.operators.components import with_component
+from roadledger.operators.keys import join_on_key
 from roadledger.operators.nearest import nearest_within
-from roadledger.schema import END, POSITION, START, in_area, mentions_conflict
+from roadledger.schema import END, POSITION, START, in_area, mentions_conflict, within_area
 from roadledger.session import checkpoint
 
 _CELLS_PER_DEGREE = 10
@@ -25,6 +26,30 @@ def placed_conflicts(archive: DataFrame) -> DataFrame:
     return archive.where(mentions_conflict() & in_area())
 
 
+def misplaced_points(archive: DataFrame) -> DataFrame:
+    """A likely position for each row that lacks a usable one, and the ``repair`` that gave it.
+
+    Lost minus signs and swapped coordinates are undone exactly. Other rows get the mean position of
+    their section, or stay ``unknown``.
+    """
+    # Decimal sums do not depend on the order of the rows.
+    means = (F.sum(F.col(name).cast("decimal(8,5)")).cast("double") / F.count("*") for name in POSITION)
+    centres = archive.where(in_area() & F.col("seccion").isNotNull()).groupBy("seccion").agg(*means)
+    unplaced = join_on_key(
+        archive.where(~in_area().eqNullSafe(True)), centres.toDF("seccion", "mean_lat", "mean_lon"), ["seccion"], "left"
+    )
+    south, west = (-F.abs(name) for name in POSITION)
+    guesses = {"unsigned": (south, west), "swapped": (west, south), "section": (F.col("mean_lat"), F.col("mean_lon"))}
+    best = F.coalesce(
+        *(
+            F.when(within_area(lat, lon), F.struct(F.lit(repair).alias("repair"), lat.alias("lat"), lon.alias("lon")))
+            for repair, (lat, lon) in guesses.items()
+        )
+    )
+    repair = F.coalesce(best["repair"], F.lit("unknown")).alias("repair")
+    return unplaced.select("row_id", repair, best["lat"].alias("latitud"), best["lon"].alias("longitud"))
+
+
 def hotspot_cells(archive: DataFrame) -> DataFrame:
     """The conflicts that began in each month and cell, and the cell's rank within the month."""
     days_of_month = F.bit_or(F.expr(f"shiftleft(1L, day(CAST({START} AS date)))"))

@@ -159,6 +159,24 @@ INCIDENTS_DURING_CONFLICTS_SQL = f"""
     GROUP BY ALL"""
 
 
+def repair_misplaced_points(spark: SparkSession, tables: str) -> DataFrame:
+    """A likely position for the incidents that maps leave out because theirs is missing, unsigned or swapped."""
+    return geography.misplaced_points(stored_archive(spark, tables))
+
+
+REPAIR_MISPLACED_POINTS_SQL = f"""
+    WITH unplaced AS (FROM incident_archive WHERE {sql.IN_AREA} IS NOT TRUE),
+    centres AS (
+        SELECT seccion, avg(latitud) AS lat, avg(longitud) AS lon FROM incident_archive WHERE {sql.IN_AREA} GROUP BY ALL),
+    guesses(row_id, preference, repair, latitud, longitud) AS (
+        SELECT row_id, 1, 'unsigned', -abs(latitud), -abs(longitud) FROM unplaced
+        UNION ALL SELECT row_id, 2, 'swapped', -abs(longitud), -abs(latitud) FROM unplaced
+        UNION ALL SELECT row_id, 3, 'section', lat, lon FROM unplaced JOIN centres USING (seccion)
+        UNION ALL SELECT row_id, 4, 'unknown', NULL, NULL FROM unplaced)
+    SELECT * EXCLUDE (preference) FROM guesses WHERE {sql.IN_AREA} OR repair = 'unknown'
+    QUALIFY preference = min(preference) OVER (PARTITION BY row_id)"""
+
+
 def conflict_hotspot_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Where conflicts concentrate each month, on a grid of a tenth of a degree."""
     return geography.hotspot_cells(stored_archive(spark, tables))

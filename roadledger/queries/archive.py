@@ -40,16 +40,16 @@ def scan_archive_typed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SCAN_ARCHIVE_TYPED_SQL = f"""
-    WITH judged AS (
+    WITH assessed AS (
         SELECT *, CASE WHEN NOT well_formed THEN 'bad_shape'
                        WHEN {sql.each(sql.junk_time("@"), TIME_COLUMNS, " OR ")} THEN 'bad_time'
                        WHEN {sql.each(sql.junk_number("@"), POSITION, " OR ")} THEN 'bad_coordinate' END AS problem
         FROM (SELECT line_no, well_formed, {_NAMED_FIELDS} FROM ({_FIELDS})))
     SELECT line_no, problem, {sql.each(sql.time_of("@") + " AS @", TIME_COLUMNS)},
            {sql.each(sql.coordinate_of("@") + " AS @", POSITION)}, {sql.each("nullif(@, '') AS @", TEXT_COLUMNS)}
-    FROM judged WHERE problem IS NULL
+    FROM assessed WHERE problem IS NULL
     UNION ALL BY NAME
-    SELECT line_no, problem FROM judged WHERE problem IS NOT NULL"""
+    SELECT line_no, problem FROM assessed WHERE problem IS NOT NULL"""
 
 GOOD_LINES = f"SELECT line_no AS row_id, {sql.COLUMNS} FROM ({SCAN_ARCHIVE_TYPED_SQL}) WHERE problem IS NULL"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.functions.times import wall_clock
 from roadledger.jobs import archive_table
 from roadledger.operators import lifetimes
-from roadledger.plans import archive
+from roadledger.plans import archive, history
 from roadledger.queries import sql
 from roadledger.queries.common import new_store, stored_archive, table
 from roadledger.queries.feed import BUILD_SNAPSHOTS_SQL, FLATTEN_EVENT_SQL
@@ -146,6 +146,36 @@ PRESENCE_RUNS_SQL = f"""
     FROM runs"""
 
 
+def premature_closures(spark: SparkSession, tables: str) -> DataFrame:
+    """The incidents that the feed showed again after one missed poll had closed them for good."""
+    return history.premature_closures(presence_runs(spark, tables))
+
+
+PREMATURE_CLOSURES_SQL = f"""
+    WITH runs AS MATERIALIZED ({PRESENCE_RUNS_SQL})
+    SELECT {sql.each("a.@", KEY)}, a.ended_at AS closed_at, max(b.last_poll) AS last_seen, count(*) AS n_returns,
+           sum(b.n_polls)::BIGINT AS n_polls_lost, count(b.ended_at) < count(*) AS still_reported
+    FROM runs a JOIN runs b ON {sql.same_key("a", "b")} WHERE a.run_no = 1 AND b.run_no > 1 GROUP BY ALL"""
+
+
+def status_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """How the road status of incidents changes while they last, which the archive cannot show."""
+    rows, _ = _snapshots(spark, tables, "estado")
+    return history.status_transitions(lifetimes.versions(rows, INCIDENT, ["estado"]))
+
+
+STATUS_TRANSITIONS_SQL = f"""
+    WITH changes AS (
+        SELECT {sql.KEYS}, fecha_consulta, estado FROM ({BUILD_SNAPSHOTS_SQL})
+        QUALIFY estado IS DISTINCT FROM lag(estado) OVER (PARTITION BY {sql.KEYS} ORDER BY fecha_consulta)),
+    steps AS (
+        SELECT lag(estado) OVER earlier AS from_estado, estado AS to_estado,
+               {sql.seconds("lag(fecha_consulta) OVER earlier", "fecha_consulta")} / 3600 AS hours
+        FROM changes WINDOW earlier AS (PARTITION BY {sql.KEYS} ORDER BY fecha_consulta))
+    SELECT from_estado, to_estado, count(*) AS n_changes, avg(hours) AS mean_hours_before
+    FROM steps WHERE hours IS NOT NULL GROUP BY ALL"""
+
+
 def attribute_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every version of an incident's attributes, of which the archive keeps only the first."""
     rows, _ = _snapshots(spark, tables, *TEXT_COLUMNS)
@@ -179,7 +209,7 @@ UNION_ALL_SQL = f"""
 
 def mark_all_but_last(spark: SparkSession, tables: str) -> DataFrame:
     """Of the archive followed by all sightings, every row of a key except its last."""
-    return archive.superseded_rows(_stacked(spark, tables)).select("source", "source_id", *KEY, "estado", "occurrence")
+    return archive.superseded_rows(_stacked(spark, tables))
 
 
 MARK_ALL_BUT_LAST_SQL = f"""

@@ -79,8 +79,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.col("bad_time"), "bad_time")
         .when(F.col("bad_coordinate"), "bad_coordinate")
     )
-    judged = coerce_schema(records, TIME_COLUMNS).withColumn("problem", problem)
-    return judged.select("line_no", "problem", *_trusted_fields())
+    assessed = coerce_schema(records, TIME_COLUMNS).withColumn("problem", problem)
+    return assessed.select("line_no", "problem", *_trusted_fields())
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from roadledger.operators import lifetimes
 from roadledger.operators.hints import computed_once
 from roadledger.operators.lifetimes import Polls
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, POSITION, SEEN, START, TEXT_COLUMNS
+from roadledger.session import checkpoint
 
 ACCEPTED = "accepted"
 
@@ -44,7 +45,20 @@ class Capture:
 
     def verdicts(self, landed: DataFrame) -> DataFrame:
         """One row per ``poll_ts``, with its ``verdict`` and the flags that explain it."""
-        return judge_polls(self.decode(landed).withColumnRenamed(SEEN, "poll_ts"))
+        return assess_polls(self.decode(landed).withColumnRenamed(SEEN, "poll_ts"))
+
+    def earliest_verdicts(self, landed: DataFrame, n_accepted: int) -> DataFrame:
+        """Checkpointed verdicts on the earliest polls: enough to hold ``n_accepted`` accepted ones, or all.
+
+        The stretch of time looked at grows until it suffices, so a long backlog is not decoded in vain.
+        """
+        first, last = landed.agg(F.min("poll_ts"), F.max("poll_ts")).first()
+        for share in (1 / 256, 1 / 16, 1):
+            until = first and first + (last - first) * share
+            verdicts = checkpoint(self.verdicts(landed.where(F.col("poll_ts") <= wall_clock(until))))
+            if until == last or verdicts.where(F.col("verdict") == ACCEPTED).count() >= n_accepted:
+                break
+        return verdicts
 
     def sightings(self, landed: DataFrame) -> DataFrame:
         """The sound records, whatever the verdict on their polls."""
@@ -106,7 +120,7 @@ def is_sound() -> Column:
 
 
 def reasons() -> Column:
-    """The names of all that is wrong with a decoded row or a judged poll, in alphabetical order."""
+    """The names of all that is wrong with a decoded row or a assessed poll, in alphabetical order."""
     return names_where({name: F.col(name) for name in (*RECORD_FAULTS, "unreadable")}).alias("reasons")
 
 
@@ -117,8 +131,8 @@ def verdict(unreadable: Column, invalid: Column, has_record: Column) -> Column:
     ).alias("verdict")
 
 
-def judge_polls(flagged: DataFrame, **totals: Column) -> DataFrame:
-    """Gather the flags of each ``poll_ts`` into its verdict. Earlier verdicts can be judged again with new rows."""
+def assess_polls(flagged: DataFrame, **totals: Column) -> DataFrame:
+    """Gather the flags of each ``poll_ts`` into its verdict. Earlier verdicts can be assessed again with new rows."""
     polls = flagged.groupBy("poll_ts").agg(
         *(F.bool_or(flag).alias(flag) for flag in FLAGS), *(total.alias(name) for name, total in totals.items())
     )

@@ -17,7 +17,6 @@ from roadledger.operators import timeline
 from roadledger.operators.counts import merge_partial_counts
 from roadledger.plans.activity import noon_grid, six_hour_grid, tick_date
 from roadledger.schema import (
-    ARCHIVE_COLUMNS,
     CLASSES,
     END,
     INCIDENT,
@@ -50,7 +49,7 @@ def reconcile(seed: DataFrame, capture: Capture, stream: DataFrame, run: StreamR
         follow_polls(draft, draft.read("base"), batch, capture.order, set_aside_late=True)
         draft.write("polls_set_aside", rejected_polls(draft.read("polls")))
 
-    return run.drive(capture.decode(stream), take_in)
+    return run.process(capture.decode(stream), take_in)
 
 
 def read_reconciled(version: Version) -> DataFrame:
@@ -142,7 +141,7 @@ def _summarise(
     def take_in(draft: Draft, batch: DataFrame) -> None:
         publish(draft, follow_polls(draft, base.select(*_SUMMARY_COLUMNS), batch, capture.order))
 
-    return run.drive(capture.decode(stream).select(*capture.order, "landed_at", *FLAGS, *_SUMMARY_COLUMNS), take_in)
+    return run.process(capture.decode(stream).select(*capture.order, "landed_at", *FLAGS, *_SUMMARY_COLUMNS), take_in)
 
 
 def _upsert_days(draft: Draft, series: DataFrame) -> None:

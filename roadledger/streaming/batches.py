@@ -26,7 +26,7 @@ class StreamRun:
     progress: str
     interval: str | None = None
 
-    def drive(self, stream: DataFrame, take_in: Callable[[Draft, DataFrame], None]) -> Version:
+    def process(self, stream: DataFrame, take_in: Callable[[Draft, DataFrame], None]) -> Version:
         """Call ``take_in`` for every batch, and return the last version.
 
         A batch's number is committed together with its effects, so a batch that Spark repeats after a

@@ -22,7 +22,7 @@ from roadledger.operators import lifetimes
 from roadledger.operators.lifetimes import Polls
 from roadledger.schema import END, INCIDENT, KEY, SEEN
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import ACCEPTED, FLAGS, accepted_polls, judge_polls, normalize_texts
+from roadledger.sources.sightings import ACCEPTED, FLAGS, accepted_polls, assess_polls, normalize_texts
 from roadledger.sources.store import Draft, Version, no_partition, onwards
 
 
@@ -54,7 +54,7 @@ def follow_polls(
     ``late`` and is not applied.
     """
     landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition)
-    verdicts = _judge(draft, landed, set_aside_late)
+    verdicts = _assess(draft, landed, set_aside_late)
     since, latest_poll = verdicts.agg(
         F.min(F.when(F.col("affected"), F.col("poll_ts"))), F.max(F.when(F.col("verdict") == ACCEPTED, F.col("poll_ts")))
     ).first()
@@ -88,13 +88,13 @@ def current_archive(version: Version, base: DataFrame) -> DataFrame:
     return base.where(F.col(END).isNotNull()).unionByName(version.read("incidents").drop("from_base"))
 
 
-def _judge(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
+def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
     """Update ``polls``. A poll is ``affected`` if it entered or left the accepted, or grew while among them."""
     flagged = landed.select(F.col(SEEN).alias("poll_ts"), *FLAGS, "landed_at", F.lit(None).cast("string").alias("verdict"))
     if "polls" in draft:
         flagged = flagged.unionByName(draft.read("polls").drop("affected"))
     accepted = F.col("verdict").eqNullSafe(ACCEPTED)
-    polls = judge_polls(
+    polls = assess_polls(
         flagged, landed_at=F.max("landed_at"), grew=F.bool_or(F.col("verdict").isNull()), was_accepted=F.bool_or(accepted)
     )
     if set_aside_late:

@@ -1,4 +1,4 @@
-"""Streams over single sightings. They close nothing, so they judge each record on its own."""
+"""Streams over single sightings. They close nothing, so they check each record on its own."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
         draft.set_aside("quarantine", unreadable.union(invalid))
         draft.write("payloads", fresh.select("payload_id", "poll_ts"), poll_date, no_partition)
 
-    return run.drive(payloads, take_in)
+    return run.process(payloads, take_in)
 
 
 def new_conflict_alerts(archive: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
@@ -55,7 +55,7 @@ def new_conflict_alerts(archive: DataFrame, capture: Capture, stream: DataFrame,
         known = draft.read_with("alerts", archive.select(*KEY))
         draft.write("alerts", lifetimes.match_new(known, checkpoint(batch.distinct()), INCIDENT), replacing=no_partition)
 
-    return run.drive(capture.sightings(stream).where(is_conflict()).select(*KEY), take_in)
+    return run.process(capture.sightings(stream).where(is_conflict()).select(*KEY), take_in)
 
 
 def section_activity(capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
@@ -88,7 +88,7 @@ def section_activity(capture: Capture, stream: DataFrame, run: StreamRun) -> Ver
         )
         draft.write("activity", counts, day, days)
 
-    return run.drive(sightings, take_in)
+    return run.process(sightings, take_in)
 
 
 def latest_incident_state(capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
@@ -124,4 +124,4 @@ def latest_incident_state(capture: Capture, stream: DataFrame, run: StreamRun) -
             state = per_incident(draft.read_with("state", fresh, days))
         draft.write("state", state, day, days)
 
-    return run.drive(sightings, take_in)
+    return run.process(sightings, take_in)
