@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import wall_clock
 from roadledger.models.features import attribute_tokens, vectorizer
 from roadledger.schema import SEEN
+from roadledger.session import checkpoint
 
 # What the feed writes when no cause was recorded.
 _NO_CAUSE = ("", "sin causa anotada")
@@ -28,12 +29,13 @@ def has_cause() -> Column:
 
 def fit(labelled: DataFrame) -> PipelineModel | None:
     """Naive Bayes on an incident's attributes and the words of its ``sector``; None without any row."""
-    if labelled.isEmpty():
+    examples = checkpoint(labelled.select("evento", _tokens()).groupBy("evento", "tokens").count())
+    if examples.isEmpty():
         return None
-    causes = StringIndexer(inputCol="evento", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
+    causes = StringIndexer(inputCol="evento", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    bayes = NaiveBayes(smoothing=0.5, weightCol="count")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_evento", labels=causes.labelsArray[0])
-    examples = causes.transform(labelled.select("evento", _tokens()))
-    return Pipeline(stages=[vectorizer(max_tokens=20_000), NaiveBayes(smoothing=0.5), naming]).fit(examples)
+    return Pipeline(stages=[vectorizer(max_tokens=20_000), bayes, naming]).fit(causes.transform(examples))
 
 
 def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:

@@ -13,25 +13,31 @@ from roadledger.functions.times import hours_between, wall_clock
 from roadledger.models.features import CONDITIONS, attribute_tokens, token, vectorizer
 from roadledger.plans.durations import resolved
 from roadledger.schema import END, SEEN, START
+from roadledger.session import checkpoint
+
+_ATTRIBUTES = ("evento", *CONDITIONS, "age")
 
 
 def fit(archive: DataFrame, before: datetime) -> PipelineModel | None:
     """Learn from incidents resolved before a moment; None if there are none.
 
     The hours before an incident was first seen are known, so the model learns only the hours after.
-    It is a ridge regression on their logarithm, which the normal equations solve in one pass.
+    It is a ridge regression on their logarithm. Incidents that look alike are folded into one weighted
+    example first, so the archive is read once.
     """
     history = resolved(archive).where((F.col(END) > F.col(SEEN)) & (F.col(END) < wall_clock(before)))
-    if history.isEmpty():
+    log_hours = F.log1p(hours_between(F.col(SEEN), F.col(END)))
+    alike = _with_age(history).groupBy(*_ATTRIBUTES).agg(F.avg(log_hours).alias("label"), F.count("*").alias("n"))
+    examples = checkpoint(alike.select(attribute_tokens(_ATTRIBUTES).alias("tokens"), "label", "n"))
+    if examples.isEmpty():
         return None
-    examples = history.select(_tokens(), F.log1p(hours_between(F.col(SEEN), F.col(END))).alias("label"))
-    regression = LinearRegression(solver="normal", regParam=0.02)
+    regression = LinearRegression(solver="normal", regParam=0.02, weightCol="n")
     return Pipeline(stages=[vectorizer(max_tokens=512), regression]).fit(examples)
 
 
 def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
     """``predicted_hours`` from start to end for each ``row_id``. Without a model, the hours so far."""
-    rows = incidents.select("row_id", _hours_before_seen().alias("known_hours"), _tokens())
+    rows = _with_age(incidents).select("row_id", "known_hours", attribute_tokens(_ATTRIBUTES).alias("tokens"))
     scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
     hours = F.col("known_hours") + F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scored.select("row_id", F.round(hours, 4).alias("predicted_hours"))
@@ -42,10 +48,7 @@ def predict_resolution_hours(archive: DataFrame, cutoff: datetime) -> DataFrame:
     return predict(fit(archive, cutoff), archive.where(F.col(SEEN) >= wall_clock(cutoff)))
 
 
-def _hours_before_seen() -> Column:
-    return F.greatest(hours_between(F.col(START), F.col(SEEN)), F.lit(0.0))
-
-
-def _tokens() -> Column:
-    age = token("age", F.floor(F.log1p(_hours_before_seen())))
-    return F.array_append(attribute_tokens(("evento", *CONDITIONS)), age).alias("tokens")
+def _with_age(incidents: DataFrame) -> DataFrame:
+    """Add the ``known_hours`` that had passed when each was first seen, and their order of magnitude, ``age``."""
+    aged = incidents.withColumn("known_hours", F.greatest(hours_between(F.col(START), F.col(SEEN)), F.lit(0.0)))
+    return aged.withColumn("age", F.floor(F.log1p("known_hours")))

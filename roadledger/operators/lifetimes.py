@@ -63,7 +63,11 @@ def match_expired(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> Da
 
 def match_new(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
     """Rows of a snapshot, one per key, whose key is nowhere in the archive."""
-    n_keys = snapshot.count()
+    start = F.col(layout.start)
+    n_keys, earliest = snapshot.agg(F.count("*"), F.min(start)).first()
+    if layout.start in layout.key:
+        # Older history cannot match, and the scan skips it by its statistics.
+        archive = archive.where(start.isNull() | (start >= wall_clock(earliest)))
     shown = broadcast_if_small(snapshot.select(*layout.key), n_keys)
     known = join_on_key(archive.select(*layout.key), shown, layout.key, "left_semi").distinct()
     return join_on_key(snapshot, broadcast_if_small(known, n_keys), layout.key, "left_anti")

@@ -1,7 +1,7 @@
 """Overlaps among the intervals of a group, found by sweeping over their ends instead of pairing them.
 
-An interval includes its start and excludes its end. Ends that coincide are added up first, and the
-sweep handles one week of one group at a time, so a dominant group is spread over many tasks.
+An interval includes its start and excludes its end. Ends that coincide are added up first, and a large
+group is swept one week at a time, so that it is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
+from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.keys import join_on_key
 from roadledger.operators.layout import Layout
 from roadledger.operators.ordering import BLOCK, running_totals
+from roadledger.session import checkpoint
 
+MAX_ENDS_SWEPT_WHOLE = 10_000
 _DAYS_PER_BLOCK = 7
 
 
@@ -88,10 +91,14 @@ def _ends(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _sweep(ends: DataFrame, group: Sequence[str], **conditions: Column) -> DataFrame:
     """Per group and instant: how many ends meet each condition, up to and including that instant."""
-    instants = ends.groupBy(*group, "at").agg(
-        *(F.count_if(condition).alias(f"{name}_here") for name, condition in conditions.items())
+    group_hash = F.xxhash64(*group).alias("_group")
+    large_groups = checkpoint(ends.groupBy(group_hash).count().where(F.col("count") > MAX_ENDS_SWEPT_WHOLE))
+    instants = (
+        ends.groupBy(*group, "at")
+        .agg(group_hash, *(F.count_if(condition).alias(f"{name}_here") for name, condition in conditions.items()))
+        .join(broadcast_if_small(large_groups), "_group", "left")
     )
-    week = F.floor(F.unix_date(F.col("at").cast("date")) / _DAYS_PER_BLOCK)
+    week = F.when(F.col("count").isNotNull(), F.floor(F.unix_date(F.col("at").cast("date")) / _DAYS_PER_BLOCK))
     return running_totals(instants, group, ["at"], week, **{name: F.col(f"{name}_here") for name in conditions})
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.hints import use_all_cores
 from roadledger.schema import TABLE_SCHEMAS
 from roadledger.sources import files
 
-# Tables of documents that compress so well that one input split holds minutes of parsing, and the
+# Tables of documents that compress so well that a small file holds much parsing, and the
 # columns that identify a row in each.
 _DOCUMENT_TABLES = {
     "archive_lines": ("line_no",),
@@ -25,15 +26,13 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, with the schema of ``table``.
-
-    A table of documents with fewer splits than there are cores is spread over all of them.
-    """
-    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table in _DOCUMENT_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *_DOCUMENT_TABLES[table])
-    return rows
+    """The Parquet file or folder at ``path``, with the schema of ``table``."""
+    return ready_to_parse(spark.read.schema(TABLE_SCHEMAS[table]).parquet(path), table)
+
+
+def ready_to_parse(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a table, spread over all cores if they hold documents."""
+    return use_all_cores(rows, *_DOCUMENT_TABLES[table]) if table in _DOCUMENT_TABLES else rows
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:

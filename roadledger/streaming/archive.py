@@ -31,6 +31,7 @@ from roadledger.schema import (
 from roadledger.sources.sightings import FLAGS, Capture, rejected_polls
 from roadledger.sources.store import Draft, Version, among, every_partition, onwards, partitions_of
 from roadledger.sources.summaries import write_counts_json
+from roadledger.sources.tables import ready_to_parse
 from roadledger.streaming.batches import StreamRun
 from roadledger.streaming.ledger import Revision, current_archive, end_partition, follow_polls
 
@@ -46,10 +47,11 @@ def reconcile(seed: DataFrame, capture: Capture, stream: DataFrame, run: StreamR
     def take_in(draft: Draft, batch: DataFrame) -> None:
         if "base" not in draft:
             draft.write("base", load_good_rows(draft, seed).drop("line_no"))
-        follow_polls(draft, draft.read("base"), batch, capture.order, set_aside_late=True)
+        decoded = capture.decode(ready_to_parse(batch, capture.table))
+        follow_polls(draft, draft.read("base"), decoded, capture.order, set_aside_late=True)
         draft.write("polls_set_aside", rejected_polls(draft.read("polls")))
 
-    return run.process(capture.decode(stream), take_in)
+    return run.process(stream, take_in)
 
 
 def read_reconciled(version: Version) -> DataFrame:

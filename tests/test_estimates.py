@@ -106,6 +106,18 @@ def test_inferred_causes_beat_the_commonest_and_ignore_the_true_ones(spark, samp
     assert_same_rows(causes.infer_missing_cause(blinded, TRAINING_CUTOFF).drop("evento"), inferred.drop("evento"))
 
 
+def test_models_cope_with_a_single_example_and_with_none(spark):
+    unseen = incident(2, None, fecha_consulta=at(0), estado=None, seccion=None)
+    lone = frame(spark, "incident_archive", [incident(1, at(-2_000), at(-1_990), evento="derrumbe"), unseen])
+    assert resolution.predict_resolution_hours(lone, TRAINING_CUTOFF).collect() == [(2, 10.0)]
+    assert causes.infer_missing_cause(lone, TRAINING_CUTOFF).collect() == [(2, None, "derrumbe")]
+    assert 0 < conflict_risk.predict_section_conflict_risk(lone, RISK_MONTH).first().risk < 0.5
+
+    untaught = frame(spark, "incident_archive", [unseen])
+    assert resolution.predict_resolution_hours(untaught, TRAINING_CUTOFF).collect() == [(2, 0.0)]
+    assert causes.infer_missing_cause(untaught, TRAINING_CUTOFF).collect() == [(2, None, None)]
+
+
 def test_conflict_risk_ranks_sections_and_ignores_the_month_it_predicts(spark, data_dir):
     tables = str(data_dir / "sf0.1")
     risks = estimates.predict_section_conflict_risk(spark, tables).collect()

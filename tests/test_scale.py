@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import add_seconds, wall_clock
-from roadledger.operators import hints, keys, lifetimes, ordering
+from roadledger.operators import hints, keys, lifetimes, ordering, overlaps
 from roadledger.queries.catalog import named_queries
 from roadledger.queries.common import table
 from roadledger.schema import INCIDENT, KEY
@@ -22,8 +22,9 @@ N_ROWS = 60_000
 
 @pytest.fixture
 def large_cluster(configure, monkeypatch):
-    """Thresholds at which nothing is small enough to broadcast, and a few thousand rows are skew."""
+    """Thresholds at which nothing is small enough to broadcast, and even small groups are split."""
     monkeypatch.setattr(hints, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(overlaps, "MAX_ENDS_SWEPT_WHOLE", 12)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,8 +70,18 @@ def test_a_hot_key_is_split_when_it_is_totalled_or_numbered(large_cluster, skewe
     assert largest_task(ordering.running_totals(skewed_archive, KEY, ["id"], block, n=F.lit(1))) < N_ROWS / 5
 
 
-@pytest.mark.parametrize("name", ["reconcile_snapshot", "presence_runs", "mark_all_but_last", "section_closure_episodes"])
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_tables, large_cluster, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reconcile_snapshot",
+        "presence_runs",
+        "mark_all_but_last",
+        "section_closure_episodes",
+        "peak_concurrency_by_section",
+        "incidents_during_conflicts",
+    ],
+)
+def test_results_are_the_same_on_the_paths_for_large_input(spark, awkward_tables, large_cluster, name):
     query = named_queries()[name]
     result = query.run(spark, awkward_tables)
     assert_matches_sql(result, awkward_tables, query.sql)
