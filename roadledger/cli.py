@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ from roadledger.queries.catalog import named_queries
 from roadledger.schema import LOCAL_ZONE
 from roadledger.session import build_session
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
-from roadledger.sources.locations import open_archive_table, open_csv_archive, open_poll_stream, open_polls
+from roadledger.sources.locations import LandedPolls, open_archive_table, open_csv_archive
 from roadledger.sources.popups import MAP_PAGES
 from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Store
@@ -47,7 +48,7 @@ OPTIONS = {
     "capture": (_capture, f"form of the polls: {', '.join(CAPTURES)} (default: payloads)"),
     "output": (str, "location to write to"),
     "now": (_local_time, "ISO time at which the summaries end (default: the clock; for streams, the latest poll)"),
-    "max_polls": (int, "apply only the earliest so many polls"),
+    "polls_per_version": (int, "commit after so many polls (default: once, after all)"),
     "progress": (str, "location of the stream's checkpoint"),
     "interval": (str, 'keep running and look for polls this often, such as "5 minutes"'),
     "first_tick": (_local_time, "ISO time at which the timeline begins"),
@@ -60,6 +61,9 @@ OPTIONS = {
     "keep": (int, "number of latest versions to keep"),
 }
 
+# Parameters that are no option themselves, and what builds each from the options that it takes in turn.
+BUILT_FROM_OPTIONS = {"spark": lambda: build_session(), "feed": LandedPolls, "run": StreamRun}
+
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
     """Offer a function on the command line."""
@@ -68,12 +72,18 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def update_archive(
-    spark: SparkSession, archive: str, polls: str, output: str, capture: Capture = FEED_PAYLOADS, max_polls: int | None = None
+def update_archive(spark: SparkSession, archive: str, feed: LandedPolls, output: str) -> None:
+    """Apply the next accepted poll to the CSV archive."""
+    csv_archive.update_archive(open_csv_archive(spark, archive), feed.capture, feed.read(spark), Store(spark, output))
+
+
+@command
+def catch_up_archive(
+    spark: SparkSession, archive: str, feed: LandedPolls, output: str, polls_per_version: int | None = None
 ) -> None:
-    """Apply new polls to the CSV archive."""
-    seed, landed = open_csv_archive(spark, archive), open_polls(spark, polls, capture)
-    csv_archive.update_archive(seed, capture, landed, Store(spark, output), max_polls)
+    """Apply all new polls to the CSV archive."""
+    seed, landed = open_csv_archive(spark, archive), feed.read(spark)
+    csv_archive.catch_up_archive(seed, feed.capture, landed, Store(spark, output), polls_per_version)
 
 
 @command
@@ -89,32 +99,30 @@ def conflict_timeline(spark: SparkSession, archive: str, output: str, now: datet
 
 
 @command
-def refresh(
-    spark: SparkSession, archive: str, polls: str, output: str, capture: Capture = FEED_PAYLOADS, now: datetime | None = None
-) -> None:
+def refresh(spark: SparkSession, archive: str, feed: LandedPolls, output: str, now: datetime | None = None) -> None:
     """Update the CSV archive, publish all summaries of it and print control totals."""
-    seed, landed = open_csv_archive(spark, archive), open_polls(spark, polls, capture)
-    version = summaries.refresh_outputs(seed, capture, landed, Store(spark, output), now or _local_time())
+    seed, landed = open_csv_archive(spark, archive), feed.read(spark)
+    version = summaries.refresh_outputs(seed, feed.capture, landed, Store(spark, output), now or _local_time())
     summaries.control_totals(version).show()
 
 
 @command
-def build_snapshots(spark: SparkSession, polls: str, output: str, capture: Capture = FEED_PAYLOADS) -> None:
+def build_snapshots(spark: SparkSession, feed: LandedPolls, output: str) -> None:
     """Store the accepted polls with one row per incident."""
-    snapshots.build_snapshots(capture, open_polls(spark, polls, capture), Store(spark, output))
+    snapshots.build_snapshots(feed.capture, feed.read(spark), Store(spark, output))
 
 
 @command
 def popup_snapshots(spark: SparkSession, polls: str, output: str) -> None:
     """Store every popup of the accepted polls of map pages."""
-    snapshots.build_popup_snapshots(open_polls(spark, polls, MAP_PAGES), Store(spark, output))
+    snapshots.build_popup_snapshots(LandedPolls(polls, MAP_PAGES).read(spark), Store(spark, output))
 
 
 @command
-def upsert_table(spark: SparkSession, table: str, polls: str, output: str, capture: Capture = FEED_PAYLOADS) -> None:
+def upsert_table(spark: SparkSession, table: str, feed: LandedPolls, output: str) -> None:
     """Merge new polls into the archive table."""
-    seed, landed = open_archive_table(spark, table), open_polls(spark, polls, capture)
-    archive_table.upsert_polls(seed, capture, landed, Store(spark, output))
+    seed, landed = open_archive_table(spark, table), feed.read(spark)
+    archive_table.upsert_polls(seed, feed.capture, landed, Store(spark, output))
 
 
 @command
@@ -124,9 +132,9 @@ def import_csv(spark: SparkSession, table: str, archive: str, output: str) -> No
 
 
 @command
-def rebuild_table(spark: SparkSession, polls: str, output: str, capture: Capture = FEED_PAYLOADS) -> None:
+def rebuild_table(spark: SparkSession, feed: LandedPolls, output: str) -> None:
     """Build the archive table from nothing but polls."""
-    archive_table.rebuild(capture, open_polls(spark, polls, capture), Store(spark, output))
+    archive_table.rebuild(feed.capture, feed.read(spark), Store(spark, output))
 
 
 @command
@@ -142,7 +150,9 @@ def export_csv(spark: SparkSession, table: str, output: str) -> None:
 
 
 @command
-def collect_addresses(spark: SparkSession, exports: str, listings: str, types: str, output: str, seed: int = 42) -> None:
+def collect_addresses(
+    spark: SparkSession, exports: str, listings: str, types: str, output: str, seed: int = 42
+) -> None:
     """Merge landed address lists into one shuffled list per run."""
     locations = {"proxy_exports": exports, "proxy_listings": listings, "proxy_types": types}
     lists = [read_table(spark, location, table) for table, location in locations.items()]
@@ -150,58 +160,63 @@ def collect_addresses(spark: SparkSession, exports: str, listings: str, types: s
 
 
 @command
-def stream_reconcile(spark: SparkSession, archive: str, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS) -> None:
+def stream_reconcile(spark: SparkSession, archive: str, feed: LandedPolls, run: StreamRun) -> None:
     """Keep the archive current as polls arrive."""
-    archive_streams.reconcile(open_csv_archive(spark, archive), capture, open_poll_stream(spark, polls, capture), run)
+    archive_streams.reconcile(open_csv_archive(spark, archive), feed.capture, feed.stream(spark), run)
 
 
 @command
-def stream_open_counts(spark: SparkSession, table: str, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS) -> None:
+def stream_open_counts(spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun) -> None:
     """Publish the open incidents by class after every poll."""
-    archive_streams.open_counts(open_archive_table(spark, table), capture, open_poll_stream(spark, polls, capture), run)
+    archive_streams.open_counts(open_archive_table(spark, table), feed.capture, feed.stream(spark), run)
 
 
 @command
 def stream_daily_summary(
-    spark: SparkSession, table: str, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS, now: datetime | None = None
+    spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun, now: datetime | None = None
 ) -> None:
     """Keep the daily series current as polls arrive."""
-    base, stream = open_archive_table(spark, table), open_poll_stream(spark, polls, capture)
-    archive_streams.daily_summary(base, capture, stream, run, now)
+    base, stream = open_archive_table(spark, table), feed.stream(spark)
+    archive_streams.daily_summary(base, feed.capture, stream, run, now)
 
 
 @command
 def stream_conflict_timeline(
-    spark: SparkSession, table: str, polls: str, first_tick: datetime, run: StreamRun, capture: Capture = FEED_PAYLOADS, now: datetime | None = None
+    spark: SparkSession,
+    table: str,
+    feed: LandedPolls,
+    first_tick: datetime,
+    run: StreamRun,
+    now: datetime | None = None,
 ) -> None:
     """Extend the six-hourly map of open conflicts as polls arrive."""
-    base, stream = open_archive_table(spark, table), open_poll_stream(spark, polls, capture)
-    archive_streams.conflict_timeline(base, capture, stream, run, first_tick, now)
+    base, stream = open_archive_table(spark, table), feed.stream(spark)
+    archive_streams.conflict_timeline(base, feed.capture, stream, run, first_tick, now)
 
 
 @command
 def stream_ingest(spark: SparkSession, polls: str, run: StreamRun) -> None:
     """Decode arriving payloads into a table of sightings."""
-    sighting_streams.ingest_payloads(open_poll_stream(spark, polls, FEED_PAYLOADS), run)
+    sighting_streams.ingest_payloads(LandedPolls(polls).stream(spark), run)
 
 
 @command
-def stream_alerts(spark: SparkSession, table: str, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS) -> None:
+def stream_alerts(spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun) -> None:
     """Raise one alert for each conflict that the archive does not know."""
-    known, stream = open_archive_table(spark, table), open_poll_stream(spark, polls, capture)
-    sighting_streams.new_conflict_alerts(known, capture, stream, run)
+    known, stream = open_archive_table(spark, table), feed.stream(spark)
+    sighting_streams.new_conflict_alerts(known, feed.capture, stream, run)
 
 
 @command
-def stream_section_activity(spark: SparkSession, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS) -> None:
+def stream_section_activity(spark: SparkSession, feed: LandedPolls, run: StreamRun) -> None:
     """Count what each road section reports in every six-hour period."""
-    sighting_streams.section_activity(capture, open_poll_stream(spark, polls, capture), run)
+    sighting_streams.section_activity(feed.capture, feed.stream(spark), run)
 
 
 @command
-def stream_latest_state(spark: SparkSession, polls: str, run: StreamRun, capture: Capture = FEED_PAYLOADS) -> None:
+def stream_latest_state(spark: SparkSession, feed: LandedPolls, run: StreamRun) -> None:
     """Keep the latest reported status of every incident."""
-    sighting_streams.latest_incident_state(capture, open_poll_stream(spark, polls, capture), run)
+    sighting_streams.latest_incident_state(feed.capture, feed.stream(spark), run)
 
 
 @command
@@ -240,28 +255,34 @@ def show_superseded(spark: SparkSession, output: str, keep: int = 1) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per command. A parameter ``run`` stands for the options of a ``StreamRun``."""
+    """One subcommand per command."""
     parser = argparse.ArgumentParser(prog="roadledger", description="Archive and summarise a road-incident feed.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        parameters = dict(inspect.signature(function).parameters)
-        if "run" in parameters:
-            parameters |= inspect.signature(StreamRun).parameters
-        for option in filter(OPTIONS.get, parameters):
-            (convert, meaning), default = OPTIONS[option], parameters[option].default
-            flag, required = f"--{option.replace('_', '-')}", default is inspect.Parameter.empty
-            subparser.add_argument(flag, type=convert, help=meaning, required=required, default=default)
+        _add_options(subparsers.add_parser(name, help=function.__doc__, description=function.__doc__), function)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = vars(build_parser().parse_args(argv))
-    function = COMMANDS[arguments.pop("command")]
-    parameters = inspect.signature(function).parameters
-    if "run" in parameters:
-        arguments["run"] = StreamRun(*map(arguments.pop, inspect.signature(StreamRun).parameters))
-    if "spark" in parameters:
-        arguments["spark"] = build_session()
-    function(**arguments)
+    options = vars(build_parser().parse_args(argv))
+    _call(COMMANDS[options["command"]], options)
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in BUILT_FROM_OPTIONS:
+            _add_options(parser, BUILT_FROM_OPTIONS[name])
+        else:
+            convert, meaning = OPTIONS[name]
+            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+            parser.add_argument(flag, type=convert, help=meaning, required=required, default=parameter.default)
+
+
+def _call(function: Callable[..., Any], options: dict[str, Any]) -> Any:
+    return function(
+        *(
+            _call(BUILT_FROM_OPTIONS[name], options) if name in BUILT_FROM_OPTIONS else options[name]
+            for name in inspect.signature(function).parameters
+        )
+    )

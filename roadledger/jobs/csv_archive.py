@@ -22,19 +22,31 @@ from roadledger.sources.sightings import ACCEPTED, Capture, accepted_polls, reje
 from roadledger.sources.store import Draft, Store, Version, every_partition
 
 
-def update_archive(
-    seed: DataFrame, capture: Capture, landed: DataFrame, output: Store, max_polls: int | None = None
-) -> Version:
-    """Apply the accepted polls that ``output`` has not seen, or the earliest ``max_polls`` of them.
+def update_archive(seed: DataFrame, capture: Capture, landed: DataFrame, output: Store) -> Version:
+    """Apply the earliest accepted poll that ``output`` has not seen. Without one, nothing changes.
 
-    ``seed`` holds the CSV records to start from while the output has no archive. A run without new
-    polls commits nothing.
+    ``seed`` holds the CSV records to start from while the output has no archive.
     """
     with output.commit() as draft:
-        advance(draft, seed, capture, landed, max_polls)
+        advance(draft, seed, capture, landed, max_polls=1)
     return draft
 
 
+def catch_up_archive(
+    seed: DataFrame, capture: Capture, landed: DataFrame, output: Store, polls_per_version: int | None = None
+) -> Version:
+    """Like ``update_archive``, for the whole backlog.
+
+    Any number of polls takes one pass over the archive. ``polls_per_version`` commits more often, so
+    that a stop loses less work.
+    """
+    while True:
+        with output.commit() as draft:
+            applied = advance(draft, seed, capture, landed, polls_per_version)
+        if polls_per_version is None or applied.last is None:
+            return draft
+
+
 def export_archive(archive: DataFrame, output: Store) -> Version:
     """Publish an archive table as CSV, in place of the previous export."""
     with output.commit() as draft:
@@ -47,10 +59,14 @@ def archive_records(version: Version) -> DataFrame:
     return archive_csv.read_files(version.spark, version.folder("archive"))
 
 
+def typed_rows(version: Version) -> DataFrame:
+    """A version's archive, typed, with ``line_no`` in published order."""
+    return archive_csv.good_rows(archive_csv.parse_records(archive_records(version)))
+
+
 def read_archive(version: Version) -> DataFrame:
-    """A version's archive, typed. CSV cannot tell null from empty text, so both read as empty."""
-    rows = archive_csv.good_rows(archive_csv.parse_records(archive_records(version)))
-    return rows.select(*ARCHIVE_COLUMNS).fillna("", subset=TEXT_COLUMNS)
+    """A version's archive columns. CSV cannot tell null from empty text, so both read as empty."""
+    return typed_rows(version).select(*ARCHIVE_COLUMNS).fillna("", subset=TEXT_COLUMNS)
 
 
 def load_good_rows(draft: Draft, records: DataFrame, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
@@ -60,18 +76,15 @@ def load_good_rows(draft: Draft, records: DataFrame, columns: Sequence[str] = AR
     return archive_csv.good_rows(parsed)
 
 
-def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> bool:
-    """Put the next archive into ``draft``. Returns whether there was anything to write."""
+def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
+    """Put the next archive into ``draft``, and return the polls that were applied."""
     polls = admit_polls(draft, capture, landed, max_polls)
-    if "archive" not in draft:
-        archive = load_good_rows(draft, seed)
-    elif polls.first is not None:
-        archive = checkpoint(archive_csv.good_rows(archive_csv.parse_records(archive_records(draft))))
-    else:
-        return False
+    if "archive" in draft and polls.last is None:
+        return polls
+    archive = checkpoint(typed_rows(draft)) if "archive" in draft else load_good_rows(draft, seed)
     updated = apply_replayed(archive, checkpoint(capture.replay(landed, polls)), polls, INCIDENT)
     archive_csv.write_archive(updated, draft.export("archive"))
-    return True
+    return polls
 
 
 def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:

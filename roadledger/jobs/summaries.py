@@ -16,7 +16,7 @@ from roadledger.operators.keys import union_all
 from roadledger.plans import activity
 from roadledger.schema import CONFLICT, END, NO_CONFLICT, POSITION, START
 from roadledger.session import checkpoint
-from roadledger.sources import archive_csv, summaries
+from roadledger.sources import summaries
 from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Draft, Store, Version
 
@@ -60,8 +60,7 @@ def refresh_outputs(seed: DataFrame, capture: Capture, landed: DataFrame, output
         summarised = [draft.datasets["archive"]["folders"], now.isoformat(" ")]
         if draft.notes.get("summarised") != summarised:
             # Conflict ids are positions in the published files, so the summaries start from those.
-            written = archive_csv.good_rows(archive_csv.parse_records(csv_archive.archive_records(draft)))
-            archive = checkpoint(written.select("line_no", *_SUMMARY_COLUMNS))
+            archive = checkpoint(csv_archive.typed_rows(draft).select("line_no", *_SUMMARY_COLUMNS))
             _write_counts(draft, archive, now)
             _write_map(draft, archive, now)
             draft.notes["summarised"] = summarised

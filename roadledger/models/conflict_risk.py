@@ -59,4 +59,6 @@ def _histories(archive: DataFrame, month: date, training_months: int) -> DataFra
     )
     monthly_rates = [F.log((F.col(n) + 1) / F.col("months_known")) for n in ("n_past_conflicts", "n_past_others")]
     features = F.array(*monthly_rates, F.log1p("n_recent_conflicts"))
-    return histories.select("seccion", "target", "n_past_conflicts", "label", array_to_vector(features).alias("features"))
+    return histories.select(
+        "seccion", "target", "n_past_conflicts", "label", array_to_vector(features).alias("features")
+    )

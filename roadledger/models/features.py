@@ -8,26 +8,10 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Attributes with few values that are known as soon as an incident is reported, apart from its cause.
-CONDITIONS = (
-    "estado",
-    "clima",
-    "horario_de_corte",
-    "tipo_de_carretera",
-    "alternativa_de_circulacion_o_desvios",
-    "restriccion_vehicular",
-    "trabajos_de_conservacion_vial",
-)
-
-
-def token(name: str, value: Column) -> Column:
-    """``name=value``, or the name alone for null."""
-    return F.concat_ws("=", F.lit(name), value)
-
 
 def attribute_tokens(columns: Sequence[str]) -> Column:
-    """One token for each of the columns."""
-    return F.array(*(token(name, F.col(name)) for name in columns))
+    """One token for each of the columns: ``name=value``, or the name alone for null."""
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name)) for name in columns))
 
 
 def vectorizer(max_tokens: int) -> CountVectorizer:

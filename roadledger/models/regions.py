@@ -86,4 +86,6 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, count: int, random: n
             centres = np.divide(shares @ points, totals, out=centres, where=totals > 0)
         return centres
 
-    return min((attempt() for _ in range(_SEEDING_ATTEMPTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    return min(
+        (attempt() for _ in range(_SEEDING_ATTEMPTS)), key=lambda centres: weights @ distances(centres).min(axis=1)
+    )

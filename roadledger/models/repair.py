@@ -41,7 +41,11 @@ def fault_periods(archive: DataFrame, min_rows: int = 5) -> DataFrame:
         days.withColumn("run", F.count_if(is_sound).over(Window.orderBy("day")))
         .where(~is_sound)
         .groupBy("run")
-        .agg(F.min("day").alias("fault_first_day"), F.max("day").alias("fault_last_day"), F.sum("n_faulty").alias("n_faulty"))
+        .agg(
+            F.min("day").alias("fault_first_day"),
+            F.max("day").alias("fault_last_day"),
+            F.sum("n_faulty").alias("n_faulty"),
+        )
         .where(F.col("n_faulty") >= min_rows)
         .drop("run")
     )

@@ -6,16 +6,17 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import hours_between, wall_clock
-from roadledger.models.features import CONDITIONS, attribute_tokens, token, vectorizer
+from roadledger.models.features import attribute_tokens, vectorizer
 from roadledger.plans.durations import resolved
-from roadledger.schema import END, SEEN, START
+from roadledger.schema import END, SEEN, START, TEXT_COLUMNS
 from roadledger.session import checkpoint
 
-_ATTRIBUTES = ("evento", *CONDITIONS, "age")
+# All of these have few values and are known as soon as an incident is reported.
+_ATTRIBUTES = (*(name for name in TEXT_COLUMNS if name not in ("seccion", "sector")), "age")
 
 
 def fit(archive: DataFrame, before: datetime) -> PipelineModel | None:

@@ -91,5 +91,6 @@ def _cells_in_reach(points: DataFrame, point: Point, reach: float, size: float)
         return F.explode(F.sequence(F.floor((centre - degrees) / size), F.floor((centre + degrees) / size)))
 
     sideways = F.degrees(F.asin(F.least(math.sin(reach) / F.cos(F.radians(point.lat)), F.lit(1.0))))
-    spanned = points.withColumn("y", around(point.lat, math.degrees(reach))).withColumn("x", around(point.lon, sideways))
+    spanned = points.withColumn("y", around(point.lat, math.degrees(reach)))
+    spanned = spanned.withColumn("x", around(point.lon, sideways))
     return spanned.select(*points.columns, F.struct("y", "x").alias("cell"))

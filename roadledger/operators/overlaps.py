@@ -85,7 +85,10 @@ def count_overlaps(
 def _ends(rows: DataFrame, layout: Layout) -> DataFrame:
     """Two rows for each interval of positive length. A null end lies at the end of time."""
     start, end = F.col(layout.start), F.coalesce(F.col(layout.end), wall_clock(datetime.max))
-    both = F.array(*(F.struct(at.alias("at"), F.lit(opens).alias("opens")) for at, opens in ((start, True), (end, False))))
+    both = F.array(
+        F.struct(start.alias("at"), F.lit(True).alias("opens")),
+        F.struct(end.alias("at"), F.lit(False).alias("opens")),
+    )
     return rows.where(start < end).select("*", F.inline(both))
 
 

@@ -51,4 +51,6 @@ def rank_addresses(addresses: DataFrame, seed: int) -> DataFrame:
     """Number each run's addresses as ``first_seen``, and in a repeatable random order as ``shuffled_pos``."""
     in_order = number_within(addresses, ["run_id"], ["source_no", "page", "pos"], "first_seen")
     shuffled = shuffle_within(in_order, ["run_id"], ["address"], seed, "shuffled_pos")
-    return shuffled.select("run_id", "address", "source", F.col("first_seen").cast("int"), F.col("shuffled_pos").cast("int"))
+    return shuffled.select(
+        "run_id", "address", "source", F.col("first_seen").cast("int"), F.col("shuffled_pos").cast("int")
+    )

@@ -19,7 +19,8 @@ from roadledger.sources.sightings import ACCEPTED, Capture
 
 def earliest_snapshot(capture: Capture, landed: DataFrame) -> tuple[DataFrame, datetime | None]:
     """The first accepted poll, with one row per key, and its time. Without one: no rows and None."""
-    (poll_ts,) = capture.earliest_verdicts(landed, n_accepted=1).where(F.col("verdict") == ACCEPTED).agg(F.min("poll_ts")).first()
+    accepted = capture.earliest_verdicts(landed, n_accepted=1).where(F.col("verdict") == ACCEPTED)
+    (poll_ts,) = accepted.agg(F.min("poll_ts")).first()
     sightings = capture.sightings(landed.where(F.col("poll_ts") == wall_clock(poll_ts)))
     return checkpoint(first_per_key(sightings, KEY, capture.order).select(*ARCHIVE_COLUMNS)), poll_ts
 
@@ -32,13 +33,14 @@ def merge_import(archive: DataFrame, imported: DataFrame) -> DataFrame:
     ends = imported.where(F.col(END).isNotNull()).select(*KEY, F.col(END).alias("imported_end"))
     matched = join_on_key(archive.where(F.col(END).isNull()), ends, KEY, "left")
     was_open = lifetimes.close_expired(matched, INCIDENT, F.col("imported_end")).drop("imported_end")
-    parts = (
-        archive.where(F.col(END).isNotNull()).withColumn("action", F.lit("kept")),
-        was_open.withColumn("action", F.when(F.col(END).isNull(), "kept").otherwise("closed")),
-        lifetimes.match_new(archive, imported, INCIDENT).withColumn("action", F.lit("inserted")),
+    inserted = lifetimes.match_new(archive, imported, INCIDENT)
+    return (
+        archive.where(F.col(END).isNotNull())
+        .withColumn("action", F.lit("kept"))
+        .unionByName(was_open.withColumn("action", F.when(F.col(END).isNull(), "kept").otherwise("closed")))
+        .unionByName(inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True)
+        .select("row_id", "action", *ARCHIVE_COLUMNS)
     )
-    merged = parts[0].unionByName(parts[1]).unionByName(parts[2], allowMissingColumns=True)
-    return merged.select("row_id", "action", *ARCHIVE_COLUMNS)
 
 
 def stack_with_sightings(archive: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def audit(archive: DataFrame) -> DataFrame:
         "missing_status": F.col("estado").isNull() | (F.col("estado") == ""),
         "repeated_key": F.col("repeated"),
     }
-    return join_on_key(archive, repeated, KEY, "left").select("row_id", F.explode(names_where(problems)).alias("problem"))
+    checked = join_on_key(archive, repeated, KEY, "left")
+    return checked.select("row_id", F.explode(names_where(problems)).alias("problem"))
 
 
 def localize_times(archive: DataFrame, offset: str = LOCAL_ZONE) -> DataFrame:

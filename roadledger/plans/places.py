@@ -83,7 +83,9 @@ def _slips(spellings: DataFrame) -> DataFrame:
         .where(word.rlike(_MISSPELLABLE))
         .distinct()
         .withColumn("letter", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
-        .select("wording", F.col("wording").bitwiseXOR(F.xxhash64(word)).bitwiseXOR(F.xxhash64(shortened)).alias("variant"))
+        .select(
+            "wording", F.col("wording").bitwiseXOR(F.xxhash64(word)).bitwiseXOR(F.xxhash64(shortened)).alias("variant")
+        )
     )
     shared = variants.groupBy("variant").agg(F.min("wording").alias("centre"), F.max("wording").alias("other"))
     edges = join_on_key(variants, shared.where(F.col("centre") != F.col("other")), ["variant"])

@@ -17,7 +17,9 @@ def closure_episodes(archive: DataFrame, now: datetime) -> DataFrame:
     closures = archive.where(is_impassable() & F.col("seccion").isNotNull()).withColumns(
         {"is_open": F.col(END).isNull(), END: F.least(F.col(END), wall_clock(now))}
     )
-    episodes = overlaps.merge_overlaps(closures, INCIDENT, ["seccion"], n_incidents=F.lit(True), n_open=F.col("is_open"))
+    episodes = overlaps.merge_overlaps(
+        closures, INCIDENT, ["seccion"], n_incidents=F.lit(True), n_open=F.col("is_open")
+    )
     return episodes.withColumn("still_open", F.col("n_open") > 0).drop("n_open")
 
 

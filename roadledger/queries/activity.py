@@ -35,7 +35,9 @@ FILTER_CONTAINS_SQL = f"SELECT * FROM incident_archive WHERE {sql.MENTIONS_CONFL
 
 def active_at_strict(spark: SparkSession, tables: str) -> DataFrame:
     """The incidents active at a past instant, without those that began or ended exactly then."""
-    return stored_archive(spark, tables).where(timeline.is_active_at(INCIDENT, wall_clock(PAST_INSTANT), inclusive=False))
+    return stored_archive(spark, tables).where(
+        timeline.is_active_at(INCIDENT, wall_clock(PAST_INSTANT), inclusive=False)
+    )
 
 
 ACTIVE_AT_STRICT_SQL = f"SELECT * FROM incident_archive WHERE {sql.active(_THEN)}"
@@ -43,7 +45,9 @@ ACTIVE_AT_STRICT_SQL = f"SELECT * FROM incident_archive WHERE {sql.active(_THEN)
 
 def active_at_inclusive(spark: SparkSession, tables: str) -> DataFrame:
     """The incidents active at a past instant, with those that began or ended exactly then."""
-    return stored_archive(spark, tables).where(timeline.is_active_at(INCIDENT, wall_clock(PAST_INSTANT), inclusive=True))
+    return stored_archive(spark, tables).where(
+        timeline.is_active_at(INCIDENT, wall_clock(PAST_INSTANT), inclusive=True)
+    )
 
 
 ACTIVE_AT_INCLUSIVE_SQL = f"SELECT * FROM incident_archive WHERE {sql.active(_THEN, inclusive=True)}"
@@ -73,7 +77,8 @@ def merge_partial_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.merge_partial_counts(parts, ["clase"])
 
 
-MERGE_PARTIAL_COUNTS_SQL = f"SELECT {sql.CLASS} AS clase, count(*) AS n_active FROM ({ACTIVE_AT_STRICT_SQL}) GROUP BY ALL"
+MERGE_PARTIAL_COUNTS_SQL = f"""
+    SELECT {sql.CLASS} AS clase, count(*) AS n_active FROM ({ACTIVE_AT_STRICT_SQL}) GROUP BY ALL"""
 
 
 def count_open_now(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,9 +143,11 @@ def hourly_active_by_cause(spark: SparkSession, tables: str) -> DataFrame:
 
 HOURLY_ACTIVE_BY_CAUSE_SQL = f"""
     WITH hours AS (
-        SELECT unnest(range(min(fecha_reporte)::DATE::TIMESTAMP, {sql.NOW}, INTERVAL 1 HOUR)) AS tick FROM incident_archive),
+        SELECT unnest(range(min(fecha_reporte)::DATE::TIMESTAMP, {sql.NOW}, INTERVAL 1 HOUR)) AS tick
+        FROM incident_archive),
     cells AS (SELECT tick, unnest((SELECT list(DISTINCT evento) FROM incident_archive)) AS evento FROM hours),
-    counted AS (SELECT tick, evento, count(*) AS n FROM hours JOIN incident_archive ON {sql.active("tick")} GROUP BY ALL)
+    counted AS (
+        SELECT tick, evento, count(*) AS n FROM hours JOIN incident_archive ON {sql.active("tick")} GROUP BY ALL)
     SELECT cells.*, coalesce(n, 0) AS n_active
     FROM cells LEFT JOIN counted ON counted.tick = cells.tick AND counted.evento IS NOT DISTINCT FROM cells.evento"""
 
@@ -193,7 +200,8 @@ def timeline_coverage_by_status(spark: SparkSession, tables: str) -> DataFrame:
 TIMELINE_COVERAGE_BY_STATUS_SQL = f"""
     WITH sampled AS (
         SELECT estado, EXISTS (FROM {sql.noons("incident_archive")} WHERE {sql.active("tick")}) AS daily,
-               EXISTS (FROM {sql.six_hours("incident_archive")} WHERE {sql.active("tick", inclusive=True)}) AS six_hourly
+               EXISTS (FROM {sql.six_hours("incident_archive")} WHERE {sql.active("tick", inclusive=True)})
+                   AS six_hourly
         FROM incident_archive)
     SELECT estado, {sql.IS_CONFLICT} AS exact_conflict, coalesce({sql.MENTIONS_CONFLICT}, false) AS mentions_conflict,
            count(*) AS n_rows, {sql.count_where("NOT daily")} AS n_missed_daily,
@@ -232,12 +240,14 @@ def monthly_incident_flow(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MONTHLY_INCIDENT_FLOW_SQL = f"""
-    WITH used AS (FROM incident_archive WHERE fecha_reporte < DATE '2024-03-01' AND {sql.END_OR_NEVER} >= fecha_reporte),
+    WITH used AS (
+        FROM incident_archive WHERE fecha_reporte < DATE '2024-03-01' AND {sql.END_OR_NEVER} >= fecha_reporte),
     months AS (
-        SELECT generate_series(date_trunc('month', min(fecha_reporte)), TIMESTAMP '2024-02-01', INTERVAL 1 MONTH) FROM used)
+        SELECT generate_series(date_trunc('month', min(fecha_reporte)), TIMESTAMP '2024-02-01', INTERVAL 1 MONTH)
+        FROM used)
     SELECT month::DATE AS month_start, evento,
            {sql.count_where("date_trunc('month', fecha_reporte) = month")} AS n_reported,
            {sql.count_where("date_trunc('month', fecha_fin) = month")} AS n_ended,
-           {sql.count_where(f"fecha_reporte < month + INTERVAL 1 MONTH AND {sql.END_OR_NEVER} >= month + INTERVAL 1 MONTH")}
-               AS n_backlog
-    FROM (SELECT *, unnest((FROM months)) AS month FROM used) GROUP BY ALL"""
+           {sql.count_where(f"fecha_reporte < next_month AND {sql.END_OR_NEVER} >= next_month")} AS n_backlog
+    FROM (SELECT *, month + INTERVAL 1 MONTH AS next_month FROM (SELECT *, unnest((FROM months)) AS month FROM used))
+    GROUP BY ALL"""

@@ -41,7 +41,8 @@ def slowest_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SLOWEST_INCIDENTS_SQL = f"""
-    SELECT evento, (row_number() OVER (PARTITION BY evento ORDER BY duration_seconds DESC, row_id))::INTEGER AS duration_rank,
+    SELECT evento,
+           (row_number() OVER (PARTITION BY evento ORDER BY duration_seconds DESC, row_id))::INTEGER AS duration_rank,
            row_id, seccion, duration_seconds, fecha_fin IS NULL AS still_open
     FROM (SELECT *, {sql.whole_seconds("fecha_reporte", _END_OR_NOW)} AS duration_seconds FROM incident_archive)
     WHERE duration_seconds >= 0 QUALIFY duration_rank <= 10"""
@@ -55,7 +56,8 @@ def overdue_open_incidents(spark: SparkSession, tables: str) -> DataFrame:
 OVERDUE_OPEN_INCIDENTS_SQL = f"""
     WITH limits AS (
         SELECT evento AS cause,
-               list_sort(list({sql.whole_seconds("fecha_reporte", "fecha_fin")}))[(9 * count(*) + 9) // 10] AS limit_seconds
+               list_sort(list({sql.whole_seconds("fecha_reporte", "fecha_fin")}))[(9 * count(*) + 9) // 10]
+                   AS limit_seconds
         FROM incident_archive WHERE fecha_fin >= fecha_reporte GROUP BY evento)
     SELECT row_id, evento, seccion, {sql.whole_seconds("fecha_reporte", sql.NOW)} AS age_seconds, limit_seconds
     FROM incident_archive JOIN limits ON evento IS NOT DISTINCT FROM cause
@@ -74,10 +76,12 @@ RESOLUTION_SURVIVAL_CURVE_SQL = f"""
         FROM incident_archive WHERE {_END_OR_NOW} >= fecha_reporte GROUP BY ALL),
     at_risk AS (
         SELECT clase, elapsed_hours,
-               (sum(n_resolved + n_censored) OVER (PARTITION BY clase ORDER BY elapsed_hours DESC))::BIGINT AS n_at_risk,
+               (sum(n_resolved + n_censored) OVER (PARTITION BY clase ORDER BY elapsed_hours DESC))::BIGINT
+                   AS n_at_risk,
                n_resolved, n_censored
         FROM counted)
-    SELECT *, product(1 - n_resolved / n_at_risk) OVER (PARTITION BY clase ORDER BY elapsed_hours) AS survival FROM at_risk"""
+    SELECT *, product(1 - n_resolved / n_at_risk) OVER (PARTITION BY clase ORDER BY elapsed_hours) AS survival
+    FROM at_risk"""
 
 
 def weather_cause_lift(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +90,8 @@ def weather_cause_lift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 WEATHER_CAUSE_LIFT_SQL = """
-    SELECT clima, evento, count(*) AS n_incidents, count(*) / sum(count(*)) OVER (PARTITION BY clima) AS share_of_weather,
+    SELECT clima, evento, count(*) AS n_incidents,
+           count(*) / sum(count(*)) OVER (PARTITION BY clima) AS share_of_weather,
            share_of_weather / (sum(count(*)) OVER (PARTITION BY evento) / sum(count(*)) OVER ()) AS lift
     FROM incident_archive WHERE clima <> '' AND evento <> '' GROUP BY clima, evento"""
 
@@ -137,7 +142,8 @@ PEAK_CONCURRENCY_BY_SECTION_SQL = f"""
     at_each_start AS (
         SELECT a.seccion, a.fecha_reporte, count(*) AS active
         FROM intervals a JOIN intervals b
-            ON a.seccion IS NOT DISTINCT FROM b.seccion AND b.fecha_reporte <= a.fecha_reporte AND a.fecha_reporte < b.until
+            ON a.seccion IS NOT DISTINCT FROM b.seccion AND b.fecha_reporte <= a.fecha_reporte
+                AND a.fecha_reporte < b.until
         GROUP BY a.row_id, a.seccion, a.fecha_reporte)
     SELECT seccion, count(*) AS n_incidents, max(active) AS peak_active,
            first(fecha_reporte ORDER BY active DESC, fecha_reporte) AS peak_at
@@ -167,7 +173,8 @@ def repair_misplaced_points(spark: SparkSession, tables: str) -> DataFrame:
 REPAIR_MISPLACED_POINTS_SQL = f"""
     WITH unplaced AS (FROM incident_archive WHERE {sql.IN_AREA} IS NOT TRUE),
     centres AS (
-        SELECT seccion, avg(latitud) AS lat, avg(longitud) AS lon FROM incident_archive WHERE {sql.IN_AREA} GROUP BY ALL),
+        SELECT seccion, avg(latitud) AS lat, avg(longitud) AS lon
+        FROM incident_archive WHERE {sql.IN_AREA} GROUP BY ALL),
     guesses(row_id, preference, repair, latitud, longitud) AS (
         SELECT row_id, 1, 'unsigned', -abs(latitud), -abs(longitud) FROM unplaced
         UNION ALL SELECT row_id, 2, 'swapped', -abs(longitud), -abs(latitud) FROM unplaced
@@ -195,7 +202,8 @@ def recurring_conflict_sites(spark: SparkSession, tables: str) -> DataFrame:
 
 
 RECURRING_CONFLICT_SITES_SQL = f"""
-    WITH days AS (SELECT DISTINCT latitud, longitud, fecha_reporte::DATE AS day FROM ({_PLACED_CONFLICTS}) WHERE day IS NOT NULL)
+    WITH days AS (
+        SELECT DISTINCT latitud, longitud, fecha_reporte::DATE AS day FROM ({_PLACED_CONFLICTS}) WHERE day IS NOT NULL)
     SELECT latitud, longitud, count(*) AS n_days, min(day) AS first_day, max(day) AS last_day,
            min(gap)::INTEGER AS min_gap_days, max(gap)::INTEGER AS max_gap_days
     FROM (SELECT *, day - lag(day) OVER (PARTITION BY latitud, longitud ORDER BY day) AS gap FROM days)
@@ -251,7 +259,8 @@ BLOCKED_CORRIDORS_SQL = f"""
         FROM {sql.noons("incident_archive")} JOIN incident_archive ON {sql.active("tick")}
         WHERE {sql.IS_IMPASSABLE} AND seccion IS NOT NULL),
     ends AS (SELECT node, unnest(places) AS place FROM nodes),
-    links AS (SELECT x.node AS a, y.node AS b FROM ends x JOIN ends y ON x.node.fecha = y.node.fecha AND x.place = y.place),
+    links AS (
+        SELECT x.node AS a, y.node AS b FROM ends x JOIN ends y ON x.node.fecha = y.node.fecha AND x.place = y.place),
     {_COMPONENTS}
     SELECT node.fecha, node.seccion, least.seccion AS corridor, size AS n_sections FROM components"""
 

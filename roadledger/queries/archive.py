@@ -78,7 +78,8 @@ def sort_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SORT_ARCHIVE_SQL = f"""
-    SELECT row_id, row_number() OVER (ORDER BY {_PUBLISHED_ORDER}) AS sort_pos, fecha_reporte, seccion, latitud, longitud
+    SELECT row_id, row_number() OVER (ORDER BY {_PUBLISHED_ORDER}) AS sort_pos, fecha_reporte, seccion, latitud,
+           longitud
     FROM incident_archive"""
 
 
@@ -96,7 +97,8 @@ SEQUENTIAL_ID_SQL = f"""
 def shuffle_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The whole archive in a random order that is the same on every run."""
     rows = stored_archive(spark, tables).select("row_id", START, "seccion")
-    return ordering.shuffle_rows(rows, ["row_id"], SEED, "shuffled_pos").select("row_id", "shuffled_pos", START, "seccion")
+    shuffled = ordering.shuffle_rows(rows, ["row_id"], SEED, "shuffled_pos")
+    return shuffled.select("row_id", "shuffled_pos", START, "seccion")
 
 
 def keep_singleton_keys(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,7 +48,9 @@ _PAYLOADS = """
 _ELEMENTS = f"""
     SELECT payload_id, (generate_subscripts(records, 1) - 1)::INTEGER AS pos, poll_ts, unnest(records) AS record
     FROM ({_PAYLOADS})"""
-_NESTED = ", ".join(f"record ->> '$.{name}.{leaf}' AS {leaf}" for name, leaves in FEED_OBJECTS.items() for leaf in leaves)
+_NESTED = ", ".join(
+    f"record ->> '$.{name}.{leaf}' AS {leaf}" for name, leaves in FEED_OBJECTS.items() for leaf in leaves
+)
 _PAYLOAD_LEAVES = f"""
     SELECT payload_id, pos, poll_ts, {sql.each("record ->> '$.@' AS @", FEED_PLAIN_FIELDS)}, {_NESTED},
            coalesce(json_type(record, '$.estado') = 'OBJECT', false) AS has_status
@@ -111,7 +113,9 @@ ACCEPTED_PAYLOAD_RECORDS = f"""
 
 def build_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Store and return the clean snapshots: accepted polls only, with one row per incident in each."""
-    version = snapshots.build_snapshots(FEED_RECORDS, table(spark, tables, "feed_records"), new_store(spark, "snapshots"))
+    version = snapshots.build_snapshots(
+        FEED_RECORDS, table(spark, tables, "feed_records"), new_store(spark, "snapshots")
+    )
     return version.read("snapshots")
 
 
@@ -131,7 +135,8 @@ FEED_SCHEMA_DRIFT_SQL = f"""
         SELECT payload_id, pos, poll_ts, unnest(json_keys(record)) AS field,
                unnest(json_type(record, '$.*')) AS kind, generate_subscripts(json_keys(record), 1) AS place
         FROM ({_ELEMENTS})),
-    last_values AS (SELECT poll_ts, field, arg_max(kind, place) AS kind FROM fields GROUP BY payload_id, pos, poll_ts, field)
+    last_values AS (
+        SELECT poll_ts, field, arg_max(kind, place) AS kind FROM fields GROUP BY payload_id, pos, poll_ts, field)
     SELECT poll_ts, field,
            CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(kind) END AS json_type,

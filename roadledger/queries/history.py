@@ -24,7 +24,8 @@ _POLL_TIME = "(SELECT min(fecha_consulta) FROM snapshot)"
 _IS_SHOWN = f"EXISTS (FROM snapshot s WHERE {sql.same_key('a', 's')})"
 _IS_STORED = f"EXISTS (FROM incident_archive a WHERE {sql.same_key('a', 's')})"
 _NUMBERED_POLLS = f"""
-    shown AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY fecha_consulta) AS poll_no FROM ({BUILD_SNAPSHOTS_SQL})),
+    shown AS MATERIALIZED (
+        SELECT *, dense_rank() OVER (ORDER BY fecha_consulta) AS poll_no FROM ({BUILD_SNAPSHOTS_SQL})),
     polls AS (SELECT DISTINCT poll_no, fecha_consulta AS poll_ts FROM shown)"""
 
 
@@ -106,7 +107,8 @@ def replay_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 REPLAY_SNAPSHOTS_SQL = f"""
-    SELECT {sql.COLUMNS} FROM ({sql.after_polls("FROM incident_archive WHERE false", BUILD_SNAPSHOTS_SQL, "record_id")})"""
+    SELECT {sql.COLUMNS}
+    FROM ({sql.after_polls("FROM incident_archive WHERE false", BUILD_SNAPSHOTS_SQL, "record_id")})"""
 
 
 def poll_change_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,7 +186,8 @@ def attribute_history(spark: SparkSession, tables: str) -> DataFrame:
 
 ATTRIBUTE_HISTORY_SQL = f"""
     WITH compared AS (
-        SELECT *, [{sql.TEXTS}] IS DISTINCT FROM lag([{sql.TEXTS}]) OVER (PARTITION BY {sql.KEYS} ORDER BY fecha_consulta)
+        SELECT *, [{sql.TEXTS}] IS DISTINCT FROM lag([{sql.TEXTS}])
+            OVER (PARTITION BY {sql.KEYS} ORDER BY fecha_consulta)
                   AS changed
         FROM ({BUILD_SNAPSHOTS_SQL})),
     numbered AS (
@@ -214,6 +217,7 @@ def mark_all_but_last(spark: SparkSession, tables: str) -> DataFrame:
 
 MARK_ALL_BUT_LAST_SQL = f"""
     SELECT source, source_id, {sql.KEYS}, estado,
-           row_number() OVER (PARTITION BY {sql.KEYS} ORDER BY source, if(source = 'feed', fecha_consulta, NULL), source_id)
+           row_number()
+               OVER (PARTITION BY {sql.KEYS} ORDER BY source, if(source = 'feed', fecha_consulta, NULL), source_id)
                AS occurrence
     FROM ({UNION_ALL_SQL}) QUALIFY occurrence < count(*) OVER (PARTITION BY {sql.KEYS})"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,15 @@ from roadledger.sources import summaries as summary_files
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
 from roadledger.sources.popups import MAP_PAGES
 from roadledger.sources.sightings import Capture
+from roadledger.sources.store import Version
 
 # The midnight after the last landed payload.
 AFTER_PAYLOADS = datetime(2024, 3, 6)
 
 
-def _updated_archive(spark: SparkSession, tables: str, capture: Capture, max_polls: int | None = None) -> DataFrame:
-    landed, output = table(spark, tables, capture.table), new_store(spark, "archive")
-    return csv_archive.read_archive(csv_archive.update_archive(csv_records(spark, tables), capture, landed, output, max_polls))
+def _archive_after(job: Callable[..., Version], capture: Capture, spark: SparkSession, tables: str) -> DataFrame:
+    version = job(csv_records(spark, tables), capture, table(spark, tables, capture.table), new_store(spark, "archive"))
+    return csv_archive.read_archive(version)
 
 
 def _stored_conflicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +41,8 @@ def _stored_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def csv_archive_sql(sightings: str, order: str) -> str:
     """The CSV archive after all polls that have sightings, with missing text as empty."""
     blanks = sql.each("coalesce(@, '') AS @", TEXT_COLUMNS)
-    return f"SELECT * EXCLUDE (row_id, action) REPLACE ({blanks}) FROM ({sql.after_polls(GOOD_LINES, sightings, order)})"
+    return f"""
+        SELECT * EXCLUDE (row_id, action) REPLACE ({blanks}) FROM ({sql.after_polls(GOOD_LINES, sightings, order)})"""
 
 
 def _timeline_sql(conflicts: str) -> str:
@@ -48,7 +51,7 @@ def _timeline_sql(conflicts: str) -> str:
 
 def job_update_archive(spark: SparkSession, tables: str) -> DataFrame:
     """One ingest: apply the earliest accepted poll to the CSV archive and write the next archive."""
-    return _updated_archive(spark, tables, FEED_PAYLOADS, max_polls=1)
+    return _archive_after(csv_archive.update_archive, FEED_PAYLOADS, spark, tables)
 
 
 JOB_UPDATE_ARCHIVE_SQL = csv_archive_sql(
@@ -58,7 +61,7 @@ JOB_UPDATE_ARCHIVE_SQL = csv_archive_sql(
 
 def job_catch_up_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the whole backlog of landed polls to the CSV archive."""
-    return _updated_archive(spark, tables, FEED_PAYLOADS)
+    return _archive_after(csv_archive.catch_up_archive, FEED_PAYLOADS, spark, tables)
 
 
 JOB_CATCH_UP_ARCHIVE_SQL = csv_archive_sql(ACCEPTED_PAYLOAD_RECORDS, "payload_id, pos")
@@ -66,7 +69,7 @@ JOB_CATCH_UP_ARCHIVE_SQL = csv_archive_sql(ACCEPTED_PAYLOAD_RECORDS, "payload_id
 
 def job_popup_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the CSV archive current from map pages, for when the JSON feed is not to be had."""
-    return _updated_archive(spark, tables, MAP_PAGES)
+    return _archive_after(csv_archive.catch_up_archive, MAP_PAGES, spark, tables)
 
 
 JOB_POPUP_ARCHIVE_SQL = csv_archive_sql(JOB_POPUP_SNAPSHOT_SQL, "page_id, pos")
@@ -87,7 +90,8 @@ def conflict_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     return conflicts.select("id", "line_no", *POSITION)
 
 
-_CSV_CONFLICTS = f"SELECT row_number() OVER (ORDER BY row_id) AS id, * FROM ({GOOD_LINES}) WHERE {sql.MENTIONS_CONFLICT}"
+_CSV_CONFLICTS = f"""
+    SELECT row_number() OVER (ORDER BY row_id) AS id, * FROM ({GOOD_LINES}) WHERE {sql.MENTIONS_CONFLICT}"""
 CONFLICT_COORDINATES_SQL = f"SELECT id, row_id AS line_no, latitud, longitud FROM ({_CSV_CONFLICTS})"
 
 
@@ -113,7 +117,8 @@ JOB_REFRESH_OUTPUTS_SQL = f"""
     conflicts AS (SELECT row_number() OVER () AS id, * FROM refreshed WHERE {sql.MENTIONS_CONFLICT}),
     totals(output_name, n_rows, total) AS (
         SELECT 'archive', count(*), count(*) - count(fecha_fin) FROM refreshed
-        UNION ALL SELECT 'daily', count(*), sum(conflicto + no_conflicto) FROM ({sql.daily_series("FROM refreshed", _THEN)})
+        UNION ALL SELECT 'daily', count(*), sum(conflicto + no_conflicto)
+        FROM ({sql.daily_series("FROM refreshed", _THEN)})
         UNION ALL SELECT 'now', count(DISTINCT {sql.CLASS}), count(*) FROM refreshed WHERE fecha_fin IS NULL
         UNION ALL SELECT 'timeline', count(*), sum(len(ids)) FROM ({sql.open_sets("FROM conflicts", _THEN)})
         UNION ALL SELECT 'coordinates', count(*), count(latitud + longitud) FROM conflicts)
@@ -122,7 +127,9 @@ JOB_REFRESH_OUTPUTS_SQL = f"""
 
 def job_import_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the CSV archive into the archive table, adding unknown incidents and filling in missing ends."""
-    return archive_table.import_csv(stored_archive(spark, tables), csv_records(spark, tables), new_store(spark, "import"))
+    return archive_table.import_csv(
+        stored_archive(spark, tables), csv_records(spark, tables), new_store(spark, "import")
+    )
 
 
 JOB_IMPORT_ARCHIVE_SQL = f"""
@@ -157,7 +164,8 @@ SINK_DAILY_CSV_SQL = DAILY_ACTIVE_COUNTS_SQL
 
 def sink_counts_json(spark: SparkSession, tables: str) -> DataFrame:
     """The CSV archive's current counts, written as one JSON object and read back as text."""
-    folder, rows = scratch_folder(spark, "counts"), archive_csv.good_rows(archive_csv.parse_records(csv_records(spark, tables)))
+    folder = scratch_folder(spark, "counts")
+    rows = archive_csv.good_rows(archive_csv.parse_records(csv_records(spark, tables)))
     summary_files.write_counts_json(activity.open_counts(rows), folder)
     return spark.read.text(folder).toDF("document")
 

@@ -21,7 +21,8 @@ def filter_not_contains(spark: SparkSession, tables: str) -> DataFrame:
 
 
 FILTER_NOT_CONTAINS_SQL = r"""
-    WITH pages AS (SELECT page_id, regexp_extract_all(html, '\.bindPopup\(''<img alt="" src=[^\n]*') AS calls FROM map_pages)
+    WITH pages AS (
+        SELECT page_id, regexp_extract_all(html, '\.bindPopup\(''<img alt="" src=[^\n]*') AS calls FROM map_pages)
     FROM (SELECT page_id, (generate_subscripts(calls, 1) - 1)::INTEGER AS place, unnest(calls) AS popup FROM pages)
     WHERE NOT contains(popup, 'youtube')"""
 
@@ -65,18 +66,21 @@ def records_to_columns(spark: SparkSession, tables: str) -> DataFrame:
     return records.select("page_id", "pos", *popups.POPUP_COLUMNS, "other_labels")
 
 
-_VALUES = ", ".join(f"max(value) FILTER (WHERE label = '{label}') AS {name}" for name, label in popups.POPUP_COLUMNS.items())
+_VALUES = ", ".join(
+    f"max(value) FILTER (WHERE label = '{label}') AS {name}" for name, label in popups.POPUP_COLUMNS.items()
+)
+_LABELS = sql.each("'@'", popups.POPUP_COLUMNS.values())
 RECORDS_TO_COLUMNS_SQL = f"""
     SELECT page_id, pos, {_VALUES},
-           coalesce(list(label ORDER BY label) FILTER (WHERE label NOT IN ({sql.each("'@'", popups.POPUP_COLUMNS.values())})),
-                    []) AS other_labels
+           coalesce(list(label ORDER BY label) FILTER (WHERE label NOT IN ({_LABELS})), []) AS other_labels
     FROM ({EXTRACT_FRAGMENTS_SQL}) LEFT JOIN ({EXTRACT_LABEL_VALUES_SQL}) USING (page_id, pos)
     GROUP BY page_id, pos"""
 
 
 def job_popup_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Store and return typed snapshots of the map pages, leaving out polls with junk."""
-    return snapshots.build_popup_snapshots(table(spark, tables, "map_pages"), new_store(spark, "popups")).read("snapshots")
+    version = snapshots.build_popup_snapshots(table(spark, tables, "map_pages"), new_store(spark, "popups"))
+    return version.read("snapshots")
 
 
 JOB_POPUP_SNAPSHOT_SQL = f"""

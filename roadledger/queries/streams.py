@@ -98,7 +98,8 @@ def stream_new_conflict_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STREAM_NEW_CONFLICT_ALERTS_SQL = f"""
-    SELECT {sql.KEYS} FROM ({FLATTEN_EVENT_SQL}) WHERE {sql.IS_CONFLICT} EXCEPT SELECT {sql.KEYS} FROM incident_archive"""
+    SELECT {sql.KEYS} FROM ({FLATTEN_EVENT_SQL}) WHERE {sql.IS_CONFLICT}
+    EXCEPT SELECT {sql.KEYS} FROM incident_archive"""
 
 
 def stream_section_activity(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,7 +36,11 @@ NORMALIZE_TEXT_SQL = f"""
 def normalize_key(spark: SparkSession, tables: str) -> DataFrame:
     """Every spelling of a bold label in the popups, with the name that it becomes and how often it occurs."""
     fragments = popups.extract_fragments(table(spark, tables, "map_pages"))
-    labels = fragments.select(F.inline(markup.bold_labels(F.col("fragment")))).groupBy("label").agg(F.count("*").alias("n"))
+    labels = (
+        fragments.select(F.inline(markup.bold_labels(F.col("fragment"))))
+        .groupBy("label")
+        .agg(F.count("*").alias("n"))
+    )
     return labels.withColumn("name", text.normalize_key(markup.text_of(F.col("label"))))
 
 
@@ -52,7 +56,9 @@ NORMALIZE_KEY_SQL = rf"""
 def join_labels(spark: SparkSession, tables: str) -> DataFrame:
     """The two places of each record, joined into the name of a section."""
     places = _record_fields(spark, tables, "inicio_seccion", "fin_seccion")
-    return places.withColumn("seccion", text.normalize_text(text.join_labels(F.col("inicio_seccion"), F.col("fin_seccion"))))
+    return places.withColumn(
+        "seccion", text.normalize_text(text.join_labels(F.col("inicio_seccion"), F.col("fin_seccion")))
+    )
 
 
 JOIN_LABELS_SQL = f"""
@@ -86,7 +92,9 @@ PARSE_TIMESTAMP_SQL = f"""
 def parse_double(spark: SparkSession, tables: str) -> DataFrame:
     """Each reported latitude as a number, with junk told apart from blanks."""
     latitude = F.col("latitud_inicio_seccion")
-    parsed = _record_fields(spark, tables, "latitud_inicio_seccion").withColumn("parsed", parsing.parse_double(latitude))
+    parsed = _record_fields(spark, tables, "latitud_inicio_seccion").withColumn(
+        "parsed", parsing.parse_double(latitude)
+    )
     return parsed.withColumn("junk", parsing.is_junk_double(latitude, F.col("parsed")))
 
 
@@ -145,7 +153,8 @@ def to_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TO_WALL_CLOCK_SQL = """
-    SELECT record_id, poll_ts, make_timestamp(epoch_us(landed_at)) - INTERVAL 4 HOUR AS landed_local FROM feed_records"""
+    SELECT record_id, poll_ts, make_timestamp(epoch_us(landed_at)) - INTERVAL 4 HOUR AS landed_local
+    FROM feed_records"""
 
 
 def localize_zone(spark: SparkSession, tables: str) -> DataFrame:
@@ -185,7 +194,8 @@ def format_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 FORMAT_VALUES_SQL = f"""
-    SELECT row_id, strftime(fecha_reporte, '%Y-%m-%d %H:%M:%S') AS start_time, strftime(fecha_reporte, '%Y-%m-%d') AS start_date,
+    SELECT row_id, strftime(fecha_reporte, '%Y-%m-%d %H:%M:%S') AS start_time,
+           strftime(fecha_reporte, '%Y-%m-%d') AS start_date,
            strftime(fecha_reporte, '%Y-%m-%dT%H:%M:%S-04:00') AS start_iso,
            {sql.each("if(NOT isnan(@), printf('%.5f', @), NULL) AS @", POSITION)}
     FROM incident_archive"""
@@ -199,5 +209,6 @@ def format_template(spark: SparkSession, tables: str) -> DataFrame:
 
 FORMAT_TEMPLATE_SQL = f"""
     SELECT page_id, pos,
-           coalesce(lower(proxy_type), 'None') || '://' || coalesce(ip, 'None') || ':' || coalesce(port, 'None') AS address
+           coalesce(lower(proxy_type), 'None') || '://' || coalesce(ip, 'None') || ':' || coalesce(port, 'None')
+               AS address
     FROM ({EXTRACT_TABLE_ROWS_SQL})"""

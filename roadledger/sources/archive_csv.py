@@ -54,7 +54,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     file_path = F.col("_metadata.file_path").alias("file")
     listing = spark.read.format("binaryFile").load(path)
-    file_numbers = listing.select(file_path).distinct().withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
+    file_numbers = listing.select(file_path).distinct().withColumn(
+        "file_no", F.row_number().over(Window.orderBy("file")) - 1
+    )
 
     schema = declare((*ARCHIVE_COLUMNS, "malformed"), "string")
     place = (F.monotonically_increasing_id() % _LINES_PER_FILE).alias("place")

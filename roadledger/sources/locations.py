@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.sources import archive_csv
@@ -25,18 +27,27 @@ def open_archive_table(spark: SparkSession, location: str) -> DataFrame:
     return version.read("incidents") if "incidents" in version else read_table(spark, location, "incident_archive")
 
 
-def open_polls(spark: SparkSession, location: str, capture: Capture) -> DataFrame:
-    """Landed polls from Parquet. Payloads whose location does not end in ``.parquet`` are JSON files."""
-    if capture is FEED_PAYLOADS and not _is_parquet(location):
-        return read_payload_files(spark.read, location)
-    return read_table(spark, location, capture.table)
+@dataclass(frozen=True)
+class LandedPolls:
+    """Where polls land, and in which form. Payloads whose location does not end in ``.parquet`` are JSON files."""
+
+    polls: str
+    capture: Capture = FEED_PAYLOADS
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that has landed."""
+        if self._are_json_files():
+            return read_payload_files(spark.read, self.polls)
+        return read_table(spark, self.polls, self.capture.table)
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The same, and all that lands from now on."""
+        if self._are_json_files():
+            return read_payload_files(spark.readStream, self.polls)
+        return stream_table(spark, self.polls, self.capture.table)
 
-def open_poll_stream(spark: SparkSession, location: str, capture: Capture) -> DataFrame:
-    """Like ``open_polls``, as a stream of the files that land."""
-    if capture is FEED_PAYLOADS and not _is_parquet(location):
-        return read_payload_files(spark.readStream, location)
-    return stream_table(spark, location, capture.table)
+    def _are_json_files(self) -> bool:
+        return self.capture is FEED_PAYLOADS and not _is_parquet(self.polls)
 
 
 def _is_parquet(location: str) -> bool:

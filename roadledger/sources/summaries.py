@@ -26,7 +26,9 @@ def write_counts_json(counts: DataFrame, folder: str) -> None:
 
 def read_counts_json(spark: SparkSession, folder: str) -> DataFrame:
     """``clase`` and ``n_open``."""
-    return spark.read.text(folder).select(F.explode(F.from_json("value", "map<string,bigint>")).alias("clase", "n_open"))
+    return spark.read.text(folder).select(
+        F.explode(F.from_json("value", "map<string,bigint>")).alias("clase", "n_open")
+    )
 
 
 def write_timeline_json(timeline: DataFrame, folder: str) -> None:

@@ -66,7 +66,9 @@ def open_counts(base: DataFrame, capture: Capture, stream: DataFrame, run: Strea
         opened = F.when(F.col("from_base"), wall_clock(datetime.min)).otherwise(F.col(SEEN))
         moves = revision.after.select(incident_class(), F.posexplode(F.array(opened, END)).alias("ends", "poll_ts"))
         steps = moves.dropna().select("clase", "poll_ts", (1 - 2 * F.col("ends")).alias("change"))
-        polls = revision.polls.table.select(F.explode(F.lit(list(CLASSES))).alias("clase"), "poll_ts", F.lit(1).alias("polled"))
+        polls = revision.polls.table.select(
+            F.explode(F.lit(list(CLASSES))).alias("clase"), "poll_ts", F.lit(1).alias("polled")
+        )
         counts = (
             merge_partial_counts([steps, polls], ["clase", "poll_ts"])
             .withColumn("n_open", F.sum("change").over(Window.partitionBy("clase").orderBy("poll_ts")))
@@ -81,7 +83,9 @@ def open_counts(base: DataFrame, capture: Capture, stream: DataFrame, run: Strea
     return _summarise(base, capture, stream, run, publish)
 
 
-def daily_summary(base: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun, now: datetime | None = None) -> Version:
+def daily_summary(
+    base: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun, now: datetime | None = None
+) -> Version:
     """Keep the ``daily`` series up to ``now``, or up to the latest poll, correcting past days as needed.
 
     ``count_changes`` holds what each partition of incidents adds to the series, so a batch recounts only
@@ -95,7 +99,9 @@ def daily_summary(base: DataFrame, capture: Capture, stream: DataFrame, run: Str
             rows = rows.union(base.where(F.col(END).isNotNull()).select(*_SUMMARY_COLUMNS, F.lit("")))
         changes = timeline.count_changes(rows, INCIDENT, grid, class_flags(), ["ended"], since=F.col(START))
         if "count_changes" in draft:
-            changes = changes.union(draft.read("count_changes").where(F.col("ended") < revision.since.date().isoformat()))
+            changes = changes.union(
+                draft.read("count_changes").where(F.col("ended") < revision.since.date().isoformat())
+            )
         totals = merge_partial_counts([draft.write("count_changes", changes).drop("ended")], ["tick_no"])
         _upsert_days(draft, timeline.accumulate_changes(totals, grid, CLASSES).select(tick_date(), *CLASSES))
 
@@ -103,7 +109,12 @@ def daily_summary(base: DataFrame, capture: Capture, stream: DataFrame, run: Str
 
 
 def conflict_timeline(
-    base: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun, first_tick: datetime, now: datetime | None = None
+    base: DataFrame,
+    capture: Capture,
+    stream: DataFrame,
+    run: StreamRun,
+    first_tick: datetime,
+    now: datetime | None = None,
 ) -> Version:
     """Keep the ``timeline`` of open conflicts from ``first_tick`` up to ``now``, or up to the latest poll.
 
@@ -150,6 +161,7 @@ def _upsert_days(draft: Draft, series: DataFrame) -> None:
     """Rewrite the years of ``daily`` in which a date is new, changed or gone."""
     year, changed = F.year("fecha"), every_partition
     if "daily" in draft:
-        years = partitions_of(draft.read_with("daily", series).groupBy(*series.columns).count().where("count = 1"), year)
+        differing = draft.read_with("daily", series).groupBy(*series.columns).count().where(F.col("count") == 1)
+        years = partitions_of(differing, year)
         series, changed = series.where(year.cast("string").isin(years)), among(years)
     draft.write("daily", series, year, changed)

@@ -56,7 +56,8 @@ def follow_polls(
     landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition)
     verdicts = _assess(draft, landed, set_aside_late)
     since, latest_poll = verdicts.agg(
-        F.min(F.when(F.col("affected"), F.col("poll_ts"))), F.max(F.when(F.col("verdict") == ACCEPTED, F.col("poll_ts")))
+        F.min(F.when(F.col("affected"), F.col("poll_ts"))),
+        F.max(F.when(F.col("verdict") == ACCEPTED, F.col("poll_ts"))),
     ).first()
     since = since or datetime.max
     recent, turning_point = onwards(since.date()), wall_clock(since)
@@ -90,12 +91,17 @@ def current_archive(version: Version, base: DataFrame) -> DataFrame:
 
 def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
     """Update ``polls``. A poll is ``affected`` if it entered or left the accepted, or grew while among them."""
-    flagged = landed.select(F.col(SEEN).alias("poll_ts"), *FLAGS, "landed_at", F.lit(None).cast("string").alias("verdict"))
+    flagged = landed.select(
+        F.col(SEEN).alias("poll_ts"), *FLAGS, "landed_at", F.lit(None).cast("string").alias("verdict")
+    )
     if "polls" in draft:
         flagged = flagged.unionByName(draft.read("polls").drop("affected"))
     accepted = F.col("verdict").eqNullSafe(ACCEPTED)
     polls = assess_polls(
-        flagged, landed_at=F.max("landed_at"), grew=F.bool_or(F.col("verdict").isNull()), was_accepted=F.bool_or(accepted)
+        flagged,
+        landed_at=F.max("landed_at"),
+        grew=F.bool_or(F.col("verdict").isNull()),
+        was_accepted=F.bool_or(accepted),
     )
     if set_aside_late:
         overtaken_at = F.min(F.when(accepted, F.col("landed_at"))).over(Window.orderBy(F.desc("poll_ts")))

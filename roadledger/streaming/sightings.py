@@ -37,7 +37,11 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
         decoded = feed.decode_exploded(feed.explode_records(fresh).withColumn("record", F.struct(*FEED_FIELDS)))
 
         unreadable = fresh.where(F.col("records").isNull()).select(
-            "payload_id", F.lit(None).cast("int").alias("pos"), "poll_ts", F.lit(["unreadable"]).alias("reasons"), "body"
+            "payload_id",
+            F.lit(None).cast("int").alias("pos"),
+            "poll_ts",
+            F.lit(["unreadable"]).alias("reasons"),
+            "body",
         )
         invalid = decoded.where(is_invalid()).select("payload_id", "pos", SEEN, reasons(), F.to_json("record"))
         sound = normalize_texts(decoded.where(is_sound()).select("payload_id", "pos", *ARCHIVE_COLUMNS))
@@ -53,7 +57,8 @@ def new_conflict_alerts(archive: DataFrame, capture: Capture, stream: DataFrame,
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
         known = draft.read_with("alerts", archive.select(*KEY))
-        draft.write("alerts", lifetimes.match_new(known, checkpoint(batch.distinct()), INCIDENT), replacing=no_partition)
+        unknown = lifetimes.match_new(known, checkpoint(batch.distinct()), INCIDENT)
+        draft.write("alerts", unknown, replacing=no_partition)
 
     return run.process(capture.sightings(stream).where(is_conflict()).select(*KEY), take_in)
 

@@ -35,12 +35,77 @@ _pick = _random.choice
 # The ninth poll falls into the hour that New York skips for daylight saving.
 POLLS = [at(hours) for hours in (2, 4, 6, 9, 12, 14.5, 18, 36, 218.5, 222, 240, 300, 480)]
 
-_STATUSES = [CONFLICT, CONFLICT, CONFLICT, DAMAGE, DAMAGE, DETOUR, SLOW, SLOW, CONFLICT.upper(), f"{CONFLICT} ", "", None]
-_SECTIONS = ["a - b", "a - b", "a - b", "b - a", "b - c", "c - d", "e - f", "g - g", "none - h", "h - ", "i", "", None, "j - k - l", "Z - á", "none - none"]
-_TEXTS = ["uno", "dos", "", "n/a", "null", None, " pad ", 'di "hola", ya', "línea\nnueva", "cr\r\nlf", "barra\\", "#1", "🚧", "～"]
-_LATITUDES = [-17.5, -17.5, -17.50001, -17.4, -17.3, -17.61234, -17.95, -23.0, -9.0, -23.00001, 17.5, 0.0, None, math.nan]
+_STATUSES = [
+    CONFLICT,
+    CONFLICT,
+    CONFLICT,
+    DAMAGE,
+    DAMAGE,
+    DETOUR,
+    SLOW,
+    SLOW,
+    CONFLICT.upper(),
+    f"{CONFLICT} ",
+    "",
+    None,
+]
+_SECTIONS = [
+    "a - b",
+    "a - b",
+    "a - b",
+    "b - a",
+    "b - c",
+    "c - d",
+    "e - f",
+    "g - g",
+    "none - h",
+    "h - ",
+    "i",
+    "",
+    None,
+    "j - k - l",
+    "Z - á",
+    "none - none",
+]
+_TEXTS = [
+    "uno",
+    "dos",
+    "",
+    "n/a",
+    "null",
+    None,
+    " pad ",
+    'di "hola", ya',
+    "línea\nnueva",
+    "cr\r\nlf",
+    "barra\\",
+    "#1",
+    "🚧",
+    "～",
+]
+_LATITUDES = [
+    -17.5,
+    -17.5,
+    -17.50001,
+    -17.4,
+    -17.3,
+    -17.61234,
+    -17.95,
+    -23.0,
+    -9.0,
+    -23.00001,
+    17.5,
+    0.0,
+    None,
+    math.nan,
+]
 _LONGITUDES = [-65.5, -65.5, -65.5, -65.4, -65.6, -65.21, -70.0, -57.0, 0.0, None]
-_NUDGES = [timedelta(0)] * 5 + [timedelta(microseconds=1), -timedelta(microseconds=1), timedelta(seconds=1), timedelta(minutes=37)]
+_NUDGES = [timedelta(0)] * 5 + [
+    timedelta(microseconds=1),
+    -timedelta(microseconds=1),
+    timedelta(seconds=1),
+    timedelta(minutes=37),
+]
 
 
 def _archive_row(row_id: int) -> Row:
@@ -68,6 +133,25 @@ def _archive() -> list[Row]:
     return rows + [{**row, "row_id": 2**40 + number} for number, row in enumerate(_random.choices(rows, k=40))]
 
 
+def _sighting(
+    record_id: int, poll: datetime, number: int, start: datetime | None, latitude: float | None, longitude: float | None
+) -> Row:
+    """One of the many ways in which the feed may spell the incident with this number and key."""
+    starts = [None, "", " "] if start is None else [f"{start}", f"\xa0{start}", start.isoformat("T")]
+    latitudes = [None, "\t", "NaN"] if latitude is None else [f"{latitude}", f" {latitude:.7f} ", f"{latitude:e}"]
+    statuses = [status(CONFLICT), status(DETOUR), status(SLOW), {"codigo_estado": None, "descripcion_estado": " X "}]
+    return record(
+        record_id,
+        poll,
+        _pick(starts),
+        _pick(latitudes),
+        longitud_inicio_seccion=None if longitude is None else str(longitude),
+        estado=_pick(statuses[: 1 + number % 4]),
+        inicio_seccion=[" Ñandú", None, "A"][number % 3],
+        descr_sector=_TEXTS[number % len(_TEXTS)],
+    )
+
+
 def _records(archive: list[Row]) -> list[Row]:
     whole = [row for row in archive if not (row["fecha_reporte"] and row["fecha_reporte"].microsecond)]
     stored = [row for row in whole if row["fecha_fin"] is None][:25] + whole[:8]
@@ -75,20 +159,9 @@ def _records(archive: list[Row]) -> list[Row]:
     keys += [(_pick([at(1), at(6), at(-24 * 400), at(218.25), at(900)]), -18 - n / 7, -64.000005) for n in range(25)]
     rows = []
     for poll in POLLS:
-        for number, (start, latitude, longitude) in enumerate(keys):
+        for number, key in enumerate(keys):
             for _ in range(_pick([1, 1, 1, 1, 2] + [0] * (number % 3))):
-                rows.append(
-                    record(
-                        len(rows) * 1_000,
-                        poll,
-                        _pick([None, "", " "]) if start is None else _pick(["", "\xa0"]) + start.isoformat(_pick(" T")),
-                        _pick([None, "\t", "NaN"]) if latitude is None else _pick(["{}", " {:.7f} ", "{:e}"]).format(latitude),
-                        longitud_inicio_seccion=None if longitude is None else str(longitude),
-                        estado=_pick([status(CONFLICT), status(DETOUR), status(SLOW), {"codigo_estado": None, "descripcion_estado": " X "}][: 1 + number % 4]),
-                        inicio_seccion=[" Ñandú", None, "A"][number % 3],
-                        descr_sector=_TEXTS[number % len(_TEXTS)],
-                    )
-                )
+                rows.append(_sighting(len(rows) * 1_000, poll, number, *key))
     return rows + [
         record(-1, POLLS[0], "2024-02-30 10:00:00"),
         record(-2, POLLS[4], at(1), "-17,5", estado=None),
@@ -105,8 +178,23 @@ def _payloads(records: list[Row]) -> list[Row]:
         for share in (shown[::2], [], shown[1::2]):
             rows.append(payload(len(rows), poll, share, landed_at=landing(poll + delay)))
     sound = body_of([record(0, at(0), at(1), -17.25)])
-    bodies = [None, "", "<html>", "{}", sound[:-9], f"{sound} x", sound[1:-1], f"{sound[:-1]},null]", f"{sound[:-1]},3]"]
-    bodies += [sound.replace('"', "'"), "[]", "[{}]", sound.replace('"clima": {"descripcion_clima": "Dato"}', '"clima": "sol"')]
+    bodies = [
+        None,
+        "",
+        "<html>",
+        "{}",
+        sound[:-9],
+        f"{sound} x",
+        sound[1:-1],
+        f"{sound[:-1]},null]",
+        f"{sound[:-1]},3]",
+    ]
+    bodies += [
+        sound.replace('"', "'"),
+        "[]",
+        "[{}]",
+        sound.replace('"clima": {"descripcion_clima": "Dato"}', '"clima": "sol"'),
+    ]
     bodies += [sound.replace("[{", '[{"fotos": [1], "Ruta": "7", "n\\u00famero": 7, "ok": true, ')]
     rows += [payload(100 + number, at(500 + number), body) for number, body in enumerate(bodies)]
     rows += [payload(200, POLLS[7], "[]", http_status=503), payload(201, at(600), sound, http_status=None)]
@@ -133,7 +221,15 @@ def _map_pages(records: list[Row]) -> list[Row]:
                 [
                     ("Fecha Reporte:", row["fecha_registro_hora"] or ""),
                     ("Estado:", _pick([CONFLICT.upper(), SLOW])),
-                    *_random.choices([("Secci&oacute;n:", "R&#237;o - B"), (" Clima: ", "x"), ("CLIMA:", "Dato"), ("Clima", "&amp;lt;")], k=2),
+                    *_random.choices(
+                        [
+                            ("Secci&oacute;n:", "R&#237;o - B"),
+                            (" Clima: ", "x"),
+                            ("CLIMA:", "Dato"),
+                            ("Clima", "&amp;lt;"),
+                        ],
+                        k=2,
+                    ),
                     ("Trabajos de conservación vial:", "&nbsp;Sin' + ' cuadrilla"),
                 ],
                 row["latitud_inicio_seccion"] or "",
@@ -142,7 +238,11 @@ def _map_pages(records: list[Row]) -> list[Row]:
             for row in records
             if row["poll_ts"] == poll and (row["record_id"] < 0 or _random.random() < 0.8)
         ]
-        extras = [popup([("Video:", "youtube")]), popup([("Video:", "you' + 'tube")]), """m.bindPopup('<img alt="" src="b">');"""]
+        extras = [
+            popup([("Video:", "youtube")]),
+            popup([("Video:", "you' + 'tube")]),
+            """m.bindPopup('<img alt="" src="b">');""",
+        ]
         pages += [(poll, "\n".join(popups[::2] + extras)), (poll, "\r\n".join(popups[1::2])), (poll, None)]
     pages.append((POLLS[8], "<html></html>"))
     return [{"page_id": number, "poll_ts": poll, "url": "u", "html": html} for number, (poll, html) in enumerate(pages)]
@@ -150,23 +250,31 @@ def _map_pages(records: list[Row]) -> list[Row]:
 
 def _exports() -> list[Row]:
     def entry() -> Row:
-        return {"ip": _pick(["192.0.2.1", "192.0.2.2", " ", None]), "port": _pick([80, "80", None]), "type": _pick(["1", 2, "12", "9", " 1", None])}
+        return {
+            "ip": _pick(["192.0.2.1", "192.0.2.2", " ", None]),
+            "port": _pick([80, "80", None]),
+            "type": _pick(["1", 2, "12", "9", " 1", None]),
+        }
 
     rows = []
     for run_id in range(60):
         for page in (0, 1, 2, 3):
             full = json.dumps({"proxies": [entry() for _ in range(4)]})
             if _random.random() < 0.9:
-                text = _pick([full] * 14 + [None, full[:-3], f"{full}}}", "[]", "{}", '{"proxies": []}', '{"proxies": "no"}'])
+                text = _pick(
+                    [full] * 14 + [None, full[:-3], f"{full}}}", "[]", "{}", '{"proxies": []}', '{"proxies": "no"}']
+                )
                 rows.append({"run_id": run_id, "page": page, "payload": text})
     return rows + rows[:9]
 
 
 def _listings() -> list[Row]:
     table_rows = [
-        "<tr><td> 192.0.2.1\n</td><td><a href='/p'>80</a></td><td>x &amp; y</td><td></td><td></td><td>&nbsp;<i>HTTP</i></td></tr>",
+        "<tr><td> 192.0.2.1\n</td><td><a href='/p'>80</a></td><td>x &amp; y</td>"
+        "<td></td><td></td><td>&nbsp;<i>HTTP</i></td></tr>",
         '<TR class="par"><TD>192.0.2.3</TD><TD>80</TD><TD></TD><TD></TD><TD></TD><TD>https</TD></TR>',
-        "<tr><td><strong>192.0.2.4:</strong><span>81</span><span>2</span></td><td><abbr>no</abbr><a>S</a></td>" + "<td></td>" * 4 + "</tr>",
+        "<tr><td><strong>192.0.2.4:</strong><span>81</span><span>2</span></td><td><abbr>no</abbr><a>S</a></td>"
+        "<td></td><td></td><td></td><td></td></tr>",
         "<!-- <tr><td>oculto</td></tr> -->",
     ]
     heads = [
@@ -180,7 +288,14 @@ def _listings() -> list[Row]:
         body = "".join(_random.choices(table_rows, k=3)) + _pick([""] * 6 + ["<tr><td>aviso</td></tr>"])
         html = f"{_pick(heads)}<table><thead><tr><td>ip</td></tr></thead><tbody>{body}</tbody></table>"
         layout = _pick(["wide"] * 4 + ["narrow", "nested", "other"])
-        pages.append({"page_id": page_id * 40_000, "run_id": _random.randint(20, 70), "layout": layout, "html": _pick([html] * 9 + [None])})
+        pages.append(
+            {
+                "page_id": page_id * 40_000,
+                "run_id": _random.randint(20, 70),
+                "layout": layout,
+                "html": _pick([html] * 9 + [None]),
+            }
+        )
     return pages
 
 
@@ -195,7 +310,9 @@ def _tables() -> dict[str, list[Row]]:
         "map_pages": _map_pages(records),
         "proxy_exports": _exports(),
         "proxy_listings": _listings(),
-        "proxy_types": [{"code": code, "label": label} for code, label in (("1", "http"), ("2", "https"), ("12", "https"))],
+        "proxy_types": [
+            {"code": code, "label": label} for code, label in (("1", "http"), ("2", "https"), ("12", "https"))
+        ],
         "pages": [{"page_id": 1, "url": "u", "html": "<p><b>Aviso<br>texto"}, {"page_id": 2, "url": "u", "html": None}],
     }
 

@@ -36,7 +36,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected), f"first unmatched row: {max(actual, expected, key=len)[min(len(actual), len(expected))]}"
+    assert actual[len(expected) :] == expected[len(actual) :] == []
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -48,8 +48,21 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_typ
 
 def incident(row_id: int, start: datetime | None, end: datetime | None = None, **values: Any) -> Row:
     """An archive row."""
-    defaults = {"fecha_consulta": start or at(0), "latitud": -17.5, "longitud": -65.5, "estado": SLOW, "seccion": "a - b"}
-    return {"row_id": row_id, **dict.fromkeys(ARCHIVE_COLUMNS), **defaults, "fecha_reporte": start, "fecha_fin": end, **values}
+    defaults = {
+        "fecha_consulta": start or at(0),
+        "latitud": -17.5,
+        "longitud": -65.5,
+        "estado": SLOW,
+        "seccion": "a - b",
+    }
+    return {
+        "row_id": row_id,
+        **dict.fromkeys(ARCHIVE_COLUMNS),
+        **defaults,
+        "fecha_reporte": start,
+        "fecha_fin": end,
+        **values,
+    }
 
 
 def record(record_id: int, poll: datetime, start: datetime | str | None, latitude: Any = "-17.5", **values: Any) -> Row:
@@ -87,7 +100,14 @@ def body_of(records: Iterable[Row]) -> str:
 def payload(payload_id: int, poll: datetime, body: Iterable[Row] | str | None, **values: Any) -> Row:
     """A landed response that holds the records, or the text, given."""
     text = body if body is None or isinstance(body, str) else body_of(body)
-    return {"payload_id": payload_id, "poll_ts": poll, "landed_at": landing(poll), "http_status": 200, "body": text, **values}
+    return {
+        "payload_id": payload_id,
+        "poll_ts": poll,
+        "landed_at": landing(poll),
+        "http_status": 200,
+        "body": text,
+        **values,
+    }
 
 
 def csv_line(row: Row) -> str:

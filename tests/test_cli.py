@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
 import json
 
 import pytest
 
 from roadledger import cli
 from roadledger.sources.store import Store
-from tests.rows import CONFLICT, at, body_of, csv_line, incident, read_parts, record, status
+from tests.rows import CONFLICT, at, body_of, csv_line, incident, popup, read_parts, record, status, write_parquet
 
 
 @pytest.fixture
@@ -18,7 +17,9 @@ def run(spark, tmp_path):
     (tmp_path / "archive.csv").write_text(csv_line(incident(0, at(-5))) + "\n")
     (tmp_path / "polls").mkdir()
     (tmp_path / "polls" / "20240301T020000.json").write_text(body_of([record(0, at(2), at(-5))]))
-    (tmp_path / "polls" / "20240301T040000.json").write_text(body_of([record(0, at(4), at(3), estado=status(CONFLICT))]))
+    (tmp_path / "polls" / "20240301T040000.json").write_text(
+        body_of([record(0, at(4), at(3), estado=status(CONFLICT))])
+    )
     return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
@@ -27,7 +28,7 @@ def published(spark, location, name: str) -> str:
 
 
 def test_one_jobs_output_is_the_next_ones_input(spark, run, tmp_path, capsys):
-    run("update-archive --archive @archive.csv --polls @polls --output @archive")
+    run("catch-up-archive --archive @archive.csv --polls @polls --output @archive")
     run("daily-summary --archive @archive --output @summary --now 2024-03-01T17:00:00Z")
     assert published(spark, tmp_path / "summary", "daily").splitlines()[1:] == ["2024-02-29,0,0", "2024-03-01,1,0"]
     run("show-output --output @summary")
@@ -42,7 +43,9 @@ def test_a_table_built_from_polls_can_be_exported_and_followed(spark, run, tmp_p
     assert ongoing.startswith("2024-03-01 04:00:00,2024-03-01 03:00:00,,")
 
     (tmp_path / "later").mkdir()
-    (tmp_path / "later" / "20240301T060000.json").write_text(body_of([record(0, at(6), start) for start in (at(3), at(5))]))
+    (tmp_path / "later" / "20240301T060000.json").write_text(
+        body_of([record(0, at(6), start) for start in (at(3), at(5))])
+    )
     run("stream-open-counts --table @table --polls @later --output @counts --progress @progress")
     assert json.loads(published(spark, tmp_path / "counts", "now")) == {"conflicto": 1, "no_conflicto": 1}
 
@@ -54,6 +57,19 @@ def test_queries_can_be_listed_and_run(spark, run, awkward_tables, tmp_path, cap
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
-def test_every_parameter_of_a_command_has_an_option():
-    for function in cli.COMMANDS.values():
-        assert set(inspect.signature(function).parameters) <= {"spark", "run", *cli.OPTIONS}
+@pytest.mark.parametrize(
+    ("line", "dataset", "n_rows"),
+    [
+        ("build-snapshots --polls @polls", "snapshots", 2),
+        ("stream-ingest --polls @polls --progress @progress", "sightings", 2),
+        (
+            "stream-reconcile --archive @archive.csv --polls @pages.parquet --capture pages --progress @p",
+            "incidents",
+            2,
+        ),
+    ],
+)
+def test_any_capture_can_feed_a_job(spark, run, tmp_path, line, dataset, n_rows):
+    write_parquet(tmp_path / "pages.parquet", "map_pages", [(1, at(2), "u", popup([("Fecha Reporte:", at(1))]))])
+    run(f"{line} --output @output")
+    assert Store(spark, str(tmp_path / "output")).current().read(dataset).count() == n_rows

@@ -52,13 +52,16 @@ def changed_from(archive, moment: datetime, column: str, value):
 
 
 def test_distinct_incidents(spark, tables):
-    exact = f"SELECT fecha_consulta::DATE AS day, count(*), count(DISTINCT ({sql.KEYS})) FROM ({FLATTEN_EVENT_SQL}) GROUP BY ROLLUP (day)"
+    exact = f"""
+        SELECT fecha_consulta::DATE AS day, count(*), count(DISTINCT ({sql.KEYS}))
+        FROM ({FLATTEN_EVENT_SQL}) GROUP BY ROLLUP (day)"""
     assert_close_counts(estimates.approx_distinct_incidents(spark, tables), rows_of(tables, exact))
 
 
 def test_rolling_conflict_sites(spark, tables):
     exact = f"""
-        WITH used AS (SELECT *, fecha_reporte::DATE AS day FROM incident_archive WHERE {sql.MENTIONS_CONFLICT} AND {sql.IN_AREA})
+        WITH used AS (
+            SELECT *, fecha_reporte::DATE AS day FROM incident_archive WHERE {sql.MENTIONS_CONFLICT} AND {sql.IN_AREA})
         SELECT tick::DATE, count(day), count(DISTINCT (latitud, longitud)) FILTER (WHERE day IS NOT NULL)
         FROM {sql.noons("used")} LEFT JOIN used ON day BETWEEN tick::DATE - 29 AND tick::DATE GROUP BY tick"""
     assert_close_counts(estimates.approx_rolling_conflict_sites(spark, tables), rows_of(tables, exact))
@@ -66,7 +69,8 @@ def test_rolling_conflict_sites(spark, tables):
 
 def test_duration_quantiles(spark, tables):
     exact = f"""
-        SELECT date_trunc('month', fecha_reporte)::DATE, {sql.CLASS}, list({sql.whole_seconds("fecha_reporte", "fecha_fin")})
+        SELECT date_trunc('month', fecha_reporte)::DATE, {sql.CLASS},
+               list({sql.whole_seconds("fecha_reporte", "fecha_fin")})
         FROM incident_archive WHERE fecha_fin >= fecha_reporte GROUP BY ALL ORDER BY ALL"""
     found = sorted(estimates.approx_duration_quantiles(spark, tables).collect())
     for row, (month, clase, durations) in zip(found, rows_of(tables, exact), strict=True):
@@ -77,7 +81,9 @@ def test_duration_quantiles(spark, tables):
 
 
 def test_heavy_sections(spark, tables):
-    exact = f"SELECT seccion, count(*) AS n, sum(count(*)) OVER () AS total FROM ({FLATTEN_EVENT_SQL}) GROUP BY seccion QUALIFY n >= total / 100"
+    exact = f"""
+        SELECT seccion, count(*) AS n, sum(count(*)) OVER () AS total
+        FROM ({FLATTEN_EVENT_SQL}) GROUP BY seccion QUALIFY n >= total / 100"""
     assert_same_rows(estimates.approx_heavy_sections(spark, tables), rows_of(tables, exact))
 
 
@@ -98,7 +104,9 @@ def test_predicted_durations_beat_the_median_and_ignore_the_true_ends(spark, sam
 
 def test_inferred_causes_beat_the_commonest_and_ignore_the_true_ones(spark, sample):
     inferred = estimates.infer_missing_cause(spark, sample)
-    ((commonest,),) = rows_of(sample, "SELECT mode(evento) FROM incident_archive WHERE fecha_consulta < DATE '2024-01-01'")
+    ((commonest,),) = rows_of(
+        sample, "SELECT mode(evento) FROM incident_archive WHERE fecha_consulta < DATE '2024-01-01'"
+    )
     held_out = inferred.where(causes.has_cause()).collect()
     accuracy = np.mean([row.evento == row.predicted_evento for row in held_out])
     assert accuracy >= np.mean([row.evento == commonest for row in held_out]) + 0.15
@@ -164,7 +172,8 @@ def test_forecasts_hold_their_own_against_simple_rules_and_never_look_ahead(spar
         actual, guess = np.array([row[2:] for row in sorted(forecasts.collect()) if row.clase == clase]).T
         assert actual.tolist() == series[-60:].tolist()
         error = np.abs(guess - actual).mean()
-        assert error <= np.abs(series[:-60].mean() - actual).mean() and error <= 1.5 * np.abs(series[-61:-1] - actual).mean()
+        assert error <= np.abs(series[:-60].mean() - actual).mean()
+        assert error <= 1.5 * np.abs(series[-61:-1] - actual).mean()
 
     turning_day = date(2024, 2, 1)
     altered = [(day, *(count + 99 * (day >= turning_day) for count in counts)) for day, *counts in daily]
@@ -184,7 +193,9 @@ def test_a_planted_fault_is_found_and_its_days_are_counted_about_right_again(spa
     assert all(row.estimated_end > row.recorded_end for row in estimated.collect())
 
     def active(archive) -> np.ndarray:
-        days = activity.daily_counts(archive, NOW).where(F.col("fecha").between(first_day, last_day + timedelta(days=3)))
+        days = activity.daily_counts(archive, NOW).where(
+            F.col("fecha").between(first_day, last_day + timedelta(days=3))
+        )
         return np.array([row.conflicto + row.no_conflicto for row in sorted(days.collect())])
 
     true_counts = active(truth)
@@ -194,7 +205,11 @@ def test_a_planted_fault_is_found_and_its_days_are_counted_about_right_again(spa
 
 def test_descriptions_of_one_spot_are_grouped_and_others_kept_apart(spark):
     spots = [
-        [("a - b", "km 231, tablero")] * 2 + [("a - b", "Sector TABLERO km.0231"), ("b - a", "tablero\nkm 231"), ("a - b", "tabelro km 231")],
+        [("a - b", "km 231, tablero")] * 2 + [
+            ("a - b", "Sector TABLERO km.0231"),
+            ("b - a", "tablero\nkm 231"),
+            ("a - b", "tabelro km 231"),
+        ],
         [("a - b", "km 232, tablero")],
         [("c - d", "km 231, tablero")],
         [("a - b", "farallón cerca de río b"), ("a - b", "rio b (farallón)"), ("a - b", 'paraje "río b", faralon')],
@@ -203,7 +218,10 @@ def test_descriptions_of_one_spot_are_grouped_and_others_kept_apart(spark):
     ]
     unnamed = [("a - b", text) for text in (None, "", " N/A ", "s/d", "sector", "🚧")]
     described = [pair for spot in [*spots, unnamed] for pair in spot]
-    archive = [incident(n, at(0), seccion=section, sector=text, latitud=[-17.0, -18.0, 0.0][n % 3]) for n, (section, text) in enumerate(described)]
+    archive = [
+        incident(n, at(0), seccion=section, sector=text, latitud=[-17.0, -18.0, 0.0][n % 3])
+        for n, (section, text) in enumerate(described)
+    ]
     entries = places.gazetteer(frame(spark, "incident_archive", archive)).collect()
 
     found = defaultdict(Counter)

@@ -64,7 +64,9 @@ def test_times_are_parsed_strictly_and_junk_differs_from_blank(spark):
 def test_numbers_are_parsed_strictly_and_junk_differs_from_blank(spark):
     good = {value: (float(value), False) for value in ["-17.5", " +1. ", ".5", "1e-3", " 1E2\xa0", "007"]}
     missing = dict.fromkeys([None, "", "  ", "NaN", " nan"], (None, False))
-    junk = dict.fromkeys(["-17,5", "1.5d", "1f", "0x1p3", "inf", "Infinity", "1e999", "-1e999", ".", "1 2"], (None, True))
+    junk = dict.fromkeys(
+        ["-17,5", "1.5d", "1f", "0x1p3", "inf", "Infinity", "1e999", "-1e999", ".", "1 2"], (None, True)
+    )
 
     def outcome(x):
         return F.struct(parsing.parse_double(x), parsing.is_junk_double(x, parsing.parse_double(x)))
@@ -147,7 +149,12 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
     # Every way of cutting, shortening or corrupting one made-up document.
     sound = '[{"a": "x\\n\\u00e9", "z": [1.5, {"b": null}], "s": {"a": -2}}, {"s": 3, "a": true}]'
     documents = {sound[:cut] for cut in range(len(sound) + 1)}
-    documents |= {sound[:at] + junk + sound[at + drop :] for at in range(len(sound) + 1) for drop in (0, 1) for junk in ["", *"\"',]}\\\t0"]}
+    documents |= {
+        sound[:at] + junk + sound[at + drop :]
+        for at in range(len(sound) + 1)
+        for drop in (0, 1)
+        for junk in ["", *"\"',]}\\\t0"]
+    }
 
     def is_array_of_objects(document: str) -> bool:
         try:
@@ -189,7 +196,9 @@ def test_entities_decode_as_in_pythons_html_module(spark):
 
 def test_no_point_in_a_box_is_nearer_than_its_bound(spark):
     random = np.random.default_rng(1)
-    points = np.hstack([random.uniform((-23, -70), (-9, -57), (2_000, 2)), random.uniform((-18, -66), (-15, -63), (2_000, 2))])
+    points = np.hstack(
+        [random.uniform((-23, -70), (-9, -57), (2_000, 2)), random.uniform((-18, -66), (-15, -63), (2_000, 2))]
+    )
     outside, inside = geo.Point.of("a", "b"), geo.Point.of("c", "d")
     bound = geo.least_distance_m(outside, geo.Point(F.lit(-18), F.lit(-66)), geo.Point(F.lit(-15), F.lit(-63)))
     pairs = frame(spark, "a double, b double, c double, d double", points.tolist())

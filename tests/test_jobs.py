@@ -36,20 +36,21 @@ def fail(*_):
 
 def test_catching_up_in_steps_and_across_a_failure_equals_one_run(spark, awkward_tables, store, monkeypatch):
     seed, payloads = csv_records(spark, awkward_tables), table(spark, awkward_tables, "feed_payloads")
-    first = csv_archive.update_archive(seed, FEED_PAYLOADS, payloads, store, max_polls=2)
-    assert first.noted_time("last_poll") == awkward.POLLS[2]
+    first = csv_archive.update_archive(seed, FEED_PAYLOADS, payloads, store)
+    assert first.noted_time("last_poll") == awkward.POLLS[1]
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(archive_csv, "write_archive", fail)
-        csv_archive.update_archive(seed, FEED_PAYLOADS, payloads, store)
+        csv_archive.catch_up_archive(seed, FEED_PAYLOADS, payloads, store)
     assert store.current().notes == first.notes
 
-    last = csv_archive.update_archive(seed, FEED_PAYLOADS, payloads, store)
+    last = csv_archive.catch_up_archive(seed, FEED_PAYLOADS, payloads, store, polls_per_version=5)
     assert_matches_sql(csv_archive.read_archive(last), awkward_tables, job_queries.JOB_CATCH_UP_ARCHIVE_SQL)
-    assert csv_archive.update_archive(seed, FEED_PAYLOADS, payloads, store).number == last.number == 2
+    assert csv_archive.catch_up_archive(seed, FEED_PAYLOADS, payloads, store).number == last.number == 3
 
-    rejected = f"""SELECT payload_id, verdict FROM feed_payloads JOIN ({feed_queries.GUARD_SNAPSHOT_SQL}) USING (poll_ts)
-                   WHERE verdict <> 'accepted'"""
+    rejected = f"""
+        SELECT payload_id, verdict FROM feed_payloads JOIN ({feed_queries.GUARD_SNAPSHOT_SQL}) USING (poll_ts)
+        WHERE verdict <> 'accepted'"""
     assert_matches_sql(last.read("rejected_feed_payloads").select("payload_id", "verdict"), awkward_tables, rejected)
     assert {row.problem for row in last.read("bad_lines").collect()} == {"bad_shape", "bad_time", "bad_coordinate"}
 
@@ -126,7 +127,8 @@ def test_importing_the_same_file_again_changes_nothing(spark, awkward_tables, st
 def test_snapshots_replace_the_polls_they_are_given_and_keep_the_others(spark, store):
     def build(*records):
         version = snapshots.build_snapshots(FEED_RECORDS, frame(spark, "feed_records", records), store)
-        return sorted(row.record_id for row in version.read("snapshots").collect()), version.read("rejected_polls").collect()
+        stored = sorted(row.record_id for row in version.read("snapshots").collect())
+        return stored, version.read("rejected_polls").collect()
 
     first_run = [record(1, at(2), at(0)), record(2, at(4), at(0)), record(3, at(6), "ayer"), record(4, at(30), at(0))]
     assert build(*first_run) == ([1, 2, 4], [(at(6), "invalid", ["bad_time"])])
@@ -153,7 +155,12 @@ def test_popup_snapshots_are_stored_by_poll_in_published_order(spark, store):
 
 def test_bad_payloads_are_set_aside_with_their_bodies(spark, store):
     sound = [record(0, at(2), at(1))]
-    rows = [payload(1, at(2), sound), payload(2, at(4), sound), payload(3, at(4), "<html>"), payload(3, at(4), "<html>")]
+    rows = [
+        payload(1, at(2), sound),
+        payload(2, at(4), sound),
+        payload(3, at(4), "<html>"),
+        payload(3, at(4), "<html>"),
+    ]
     payloads = frame(spark, "feed_payloads", rows)
     assert intake.screen_payloads(payloads, store).count() == 2
     intake.screen_polls(payloads, store)
@@ -174,7 +181,8 @@ def test_address_lists_are_numbered_shuffled_and_report_their_failures(spark, aw
     lists = [table(spark, awkward_tables, name) for name in ("proxy_exports", "proxy_listings", "proxy_types")]
     collected = intake.collect_proxy_lists(*lists, store, seed=42)
     in_order = f"""
-        SELECT run_id, address, source, (row_number() OVER (PARTITION BY run_id ORDER BY source, page, pos))::INT AS first_seen
+        SELECT run_id, address, source,
+               (row_number() OVER (PARTITION BY run_id ORDER BY source, page, pos))::INT AS first_seen
         FROM ({address_queries.UNION_DISTINCT_SOURCES_SQL})"""
     assert_matches_sql(collected.drop("shuffled_pos"), awkward_tables, in_order)
 
@@ -183,7 +191,9 @@ def test_address_lists_are_numbered_shuffled_and_report_their_failures(spark, aw
         places[row.run_id].append(row.shuffled_pos)
     assert all(sorted(run) == list(range(1, len(run) + 1)) for run in places.values())
     assert sum(run != sorted(run) for run in places.values()) > len(places) / 2
-    rerun = intake.collect_proxy_lists(*(rows.repartition(3) for rows in lists), Store(spark, str(tmp_path / "again")), 42)
+    rerun = intake.collect_proxy_lists(
+        *(rows.repartition(3) for rows in lists), Store(spark, str(tmp_path / "again")), 42
+    )
     assert_same_rows(rerun, collected)
 
     failed = {(row.run_id, row.source) for row in store.current().read("failed_sources").collect()}

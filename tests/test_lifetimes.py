@@ -71,7 +71,10 @@ def test_one_bad_record_keeps_its_poll_from_closing_anything(spark):
 
 def one_by_one(archive: list[tuple], polls: list[list]) -> list[tuple]:
     for number, names in enumerate(polls):
-        archive = [(name, seen, gone or (None if name in names else at(number)), colour) for name, seen, gone, colour in archive]
+        archive = [
+            (name, seen, gone or (None if name in names else at(number)), colour)
+            for name, seen, gone, colour in archive
+        ]
         for place, name in enumerate(names):
             if name not in [row[0] for row in archive]:
                 archive.append((name, at(number), None, place))
@@ -87,7 +90,9 @@ names = st.sampled_from([*"abcdefg", None])
     st.lists(st.lists(names, min_size=6, max_size=14), max_size=6),
 )
 def test_bulk_replay_equals_applying_polls_one_by_one(spark, archive, polls):
-    shown = [(name, at(number), None, place, place) for number, poll in enumerate(polls) for place, name in enumerate(poll)]
+    shown = [
+        (name, at(number), None, place, place) for number, poll in enumerate(polls) for place, name in enumerate(poll)
+    ]
     unaccepted = [("z", at(0.5), None, 0, 0)]
     sightings = frame(spark, f"{THING_SCHEMA}, place int", shown[::-1] + unaccepted)
     accepted = lifetimes.Polls.of(frame(spark, "t timestamp_ntz", [(at(number),) for number in range(len(polls))]))

@@ -34,7 +34,9 @@ def test_labels_are_read_through_splices_tags_and_either_quote_style(spark):
         """<b data-style="color: #f5b041">No:</b> no<a title="<b>">x</a>"""
         """<b style="color: #f5b041">A:</b> first<b>A:</b> LAST <b>Z:</b>"""
     )
-    assert fields_of(spark, f""".bindPopup('<img alt="" src="a">{markup}""") == [{"clima": "1 < 2 <br>", "a": "last", "z": ""}]
+    assert fields_of(spark, f""".bindPopup('<img alt="" src="a">{markup}""") == [
+        {"clima": "1 < 2 <br>", "a": "last", "z": ""}
+    ]
 
 
 def test_a_long_popup_is_read_whole(spark):
@@ -52,14 +54,16 @@ def test_a_long_popup_is_read_whole(spark):
         ("<script>'<tr><td>'</script><tr><td>a<!-- </td><td> -->b</td><track></tr>", [("ab", None, None)]),
         ("<tr><td><a title='<!--'>a</a></td><td>b --></td></tr>", [("a", "b -->", None)]),
         (
-            "<tr><td>a<table><tbody><tr><td>x</td><td>y</td></tr></tbody></table></td><td>b</td></tr><tr><td>c</td></tr>",
+            "<tr><td>a<table><tbody><tr><td>x</td><td>y</td></tr></tbody></table></td>"
+            "<td>b</td></tr><tr><td>c</td></tr>",
             [("axy", "b", None), ("x", "y", None), ("c", None, None)],
         ),
     ],
 )
 def test_table_rows(spark, body, expected):
     html = f"<table><thead><tr><td>head</td></tr></thead><tbody>{body}</tbody><tr><td>foot</td></tr></table>"
-    assert address_lists.extract_table_rows(listing(spark, html)).select("ip", "port", "proxy_type").collect() == expected
+    rows = address_lists.extract_table_rows(listing(spark, html))
+    assert rows.select("ip", "port", "proxy_type").collect() == expected
 
 
 @pytest.mark.parametrize(
@@ -70,13 +74,17 @@ def test_table_rows(spark, body, expected):
         ('<meta name="_token" content>', ""),
         ('<meta name="_token" content="first" content="second">', "first"),
         ('<meta title=" name=_token " content="no"><meta name="_token" data-content="no" content="a>b">', "a>b"),
-        ('<meta name="_TOKEN" content="no"><metadata name="_token" content="no"><meta names="_token" content="no">', None),
+        (
+            '<meta name="_TOKEN" content="no"><metadata name="_token" content="no"><meta names="_token" content="no">',
+            None,
+        ),
         ('<meta name="_token"><meta name="_token" content="later">', None),
         ('<!-- <meta name="_token" content="no">', None),
     ],
 )
 def test_attributes(spark, html, expected):
-    assert address_lists.extract_attributes(listing(spark, html), address_lists.PAGE_ATTRIBUTES).first().meta_token == expected
+    attributes = address_lists.extract_attributes(listing(spark, html), address_lists.PAGE_ATTRIBUTES)
+    assert attributes.first().meta_token == expected
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,12 @@ def test_running_totals_carry_over_blocks_and_keep_null_groups(spark, uncoalesce
 
 def test_a_shuffle_is_a_repeatable_permutation_unrelated_to_the_ids(spark):
     def positions(partitions: int, seed: int) -> list[int]:
-        return [place for _, place in sorted(ordering.shuffle_rows(spark.range(0, 2_500, 1, partitions), ["id"], seed, "n").collect())]
+        return [
+            place
+            for _, place in sorted(
+                ordering.shuffle_rows(spark.range(0, 2_500, 1, partitions), ["id"], seed, "n").collect()
+            )
+        ]
 
     shuffled = positions(partitions=1, seed=42)
     assert sorted(shuffled) == list(range(1, 2_501))
@@ -56,13 +61,20 @@ def test_a_shuffle_is_a_repeatable_permutation_unrelated_to_the_ids(spark):
 def test_quantiles_are_exact(spark):
     draw = random.Random(2)
     groups = {size: [draw.randint(0, 60) for _ in range(size)] for size in (1, 2, 10, 11, 30, 500)}
-    table = frame(spark, "g int, v int", [(size, value) for size, values in groups.items() for value in [*values, None]])
+    table = frame(
+        spark, "g int, v int", [(size, value) for size, values in groups.items() for value in [*values, None]]
+    )
     found = (
         quantiles.distribution(table, ["g"], F.col("v"), block_width=7)
         .groupBy("g")
-        .agg(quantiles.interpolated_quantile(0.5), quantiles.interpolated_quantile(0.9), quantiles.discrete_quantile(0.9))
+        .agg(
+            quantiles.interpolated_quantile(0.5), quantiles.interpolated_quantile(0.9), quantiles.discrete_quantile(0.9)
+        )
     )
-    expected = [(n, *np.quantile(values, [0.5, 0.9]).tolist(), sorted(values)[(9 * n + 9) // 10 - 1]) for n, values in groups.items()]
+    expected = [
+        (n, *np.quantile(values, [0.5, 0.9]).tolist(), sorted(values)[(9 * n + 9) // 10 - 1])
+        for n, values in groups.items()
+    ]
     assert_same_rows(found, expected)
 
 
@@ -82,10 +94,15 @@ def test_timelines_match_a_loop_over_ticks(spark, inclusive, origin):
         return a < b or (inclusive and a == b)
 
     ticks = [tick for n in range(40) if precedes(tick := origin + grid.phase + n * step, grid.now)]
-    sets = {t: [n for n, start, end in spans if start and precedes(start, t) and (not end or precedes(t, end))] for t in ticks}
+    sets = {
+        t: [n for n, start, end in spans if start and precedes(start, t) and (not end or precedes(t, end))]
+        for t in ticks
+    }
     rows = frame(spark, SPAN_SCHEMA, spans)
     assert_same_rows(timeline.active_sets(rows, SPANS, grid, "id"), sets.items())
-    assert_same_rows(timeline.active_counts(rows, SPANS, grid, {"n": F.lit(True)}), [(t, len(ids)) for t, ids in sets.items()])
+    assert_same_rows(
+        timeline.active_counts(rows, SPANS, grid, {"n": F.lit(True)}), [(t, len(ids)) for t, ids in sets.items()]
+    )
 
 
 def test_lists_that_would_be_too_long_are_split_and_lose_nothing(spark):
@@ -168,10 +185,15 @@ def test_nearest_targets_match_all_pairs(spark, sites_per_cell):
     (lat, lon), (to_lat, to_lon) = np.radians(points).T[:, :, None], np.radians(targets).T
     haversine = np.sin((lat - to_lat) / 2) ** 2 + np.cos(lat) * np.cos(to_lat) * np.sin((lon - to_lon) / 2) ** 2
     metres = np.floor(2 * 6_371_000 * np.arcsin(np.sqrt(haversine)) + 0.5).astype(int)
-    expected = [(n, int(row.argmin()), int(row.min())) if row.min() <= 50_000 else (n, None, None) for n, row in enumerate(metres)]
+    expected = [
+        (n, int(row.argmin()), int(row.min())) if row.min() <= 50_000 else (n, None, None)
+        for n, row in enumerate(metres)
+    ]
 
     def table(positions: list):
-        return frame(spark, "id bigint, lat double, lon double", [(n, *position) for n, position in enumerate(positions)])
+        return frame(
+            spark, "id bigint, lat double, lon double", [(n, *position) for n, position in enumerate(positions)]
+        )
 
     rows, sites = table([*points.tolist(), (None, None)]), table([*targets.tolist(), (None, None)])
     found = nearest_within(rows, sites, ("lat", "lon"), "id", 50_000, sites_per_cell)

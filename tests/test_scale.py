@@ -90,7 +90,9 @@ def test_results_are_the_same_on_the_paths_for_large_input(spark, awkward_tables
 
 def test_the_daily_series_is_one_scan_of_three_columns_without_a_join(spark, data_dir):
     plan = plan_of(spark, data_dir, "daily_active_counts")
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["fecha_reporte:timestamp_ntz,fecha_fin:timestamp_ntz,estado:string"]
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
+        "fecha_reporte:timestamp_ntz,fecha_fin:timestamp_ntz,estado:string"
+    ]
     assert "Join" not in plan and "partial_sum" in plan
 
 
