@@ -16,8 +16,8 @@ from roadledger.operators.keys import first_per_key
 from roadledger.plans.archive import merge_import
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, START
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import Capture, accepted_polls, rejected_polls
-from roadledger.sources.store import Store, Version, among, every_partition, partitions_of
+from roadledger.sources.sightings import Capture, rejected_polls
+from roadledger.sources.store import Draft, Store, Version, among, every_partition, partitions_of
 
 OPEN = "open"
 
@@ -29,27 +29,15 @@ def upsert_polls(seed: DataFrame, capture: Capture, landed: DataFrame, output: S
     both the table and the changes as they are.
     """
     with output.commit() as draft:
-        polls = admit_polls(draft, capture, landed)
-        is_new_table = "incidents" not in draft
-        if is_new_table or polls.first is not None:
-            replayed = checkpoint(capture.replay(landed, polls))
-            if is_new_table:
-                draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
-                stored = seed
-            else:
-                # The start is part of the key, so only these months can hold one of the polled keys.
-                months = partitions_of(replayed, month_start(F.col(START)))
-                stored = draft.read("incidents", among({OPEN, *months}))
-
-            was_open = lifetimes.advance_open_rows(stored.where(F.col(END).isNull()), replayed, polls, INCIDENT)
-            inserted = lifetimes.match_new(stored, replayed, INCIDENT)
-            touched = checkpoint(
-                was_open.withColumn("action", F.when(F.col(END).isNotNull(), "closed")).unionByName(
-                    inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True
-                )
-            )
-            draft.write("incidents", touched.drop("action"), _partition(), replacing=among({OPEN}))
-            draft.write("changes", touched.dropna(subset="action").select("row_id", "action", *ARCHIVE_COLUMNS))
+        admitted = admit_polls(draft, capture, landed)
+        if "incidents" not in draft:
+            draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
+            _merge(draft, seed, checkpoint(admitted.replay()), admitted.polls)
+        elif admitted.polls.last is not None:
+            replayed = checkpoint(admitted.replay())
+            # The start is part of the key, so only these months can hold one of the polled keys.
+            months = partitions_of(replayed, month_start(F.col(START)))
+            _merge(draft, draft.read("incidents", among({OPEN, *months})), replayed, admitted.polls)
     return draft
 
 
@@ -69,13 +57,11 @@ def import_csv(seed: DataFrame, records: DataFrame, output: Store) -> DataFrame:
 def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Build the table afresh from nothing but polls, in whatever order they landed."""
     with output.commit() as draft:
-        verdicts = checkpoint(capture.verdicts(landed))
-        polls = accepted_polls(verdicts)
-        replayed = capture.replay(landed, polls)
-        draft.write("incidents", replayed.select(F.lit(None).cast("long").alias("row_id"), "*"), _partition())
-        draft.set_aside("rejected_polls", rejected_polls(verdicts), replacing=every_partition)
+        assessed = capture.assess(landed)
+        draft.write("incidents", assessed.replay().select(F.lit(None).cast("long").alias("row_id"), "*"), _partition())
+        draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts), replacing=every_partition)
         draft.notes.clear()
-        draft.note_time("last_poll", polls.last)
+        draft.note_time("last_poll", assessed.polls.last)
     return draft
 
 
@@ -88,5 +74,14 @@ def compact(output: Store, max_folders: int = 32) -> Version:
     return draft
 
 
+def _merge(draft: Draft, stored: DataFrame, replayed: DataFrame, polls: lifetimes.Polls) -> None:
+    was_open = lifetimes.advance_open_rows(stored.where(F.col(END).isNull()), replayed, polls, INCIDENT)
+    closed_or_not = was_open.withColumn("action", F.when(F.col(END).isNotNull(), "closed"))
+    inserted = lifetimes.match_new(stored, replayed, INCIDENT).withColumn("action", F.lit("inserted"))
+    touched = checkpoint(closed_or_not.unionByName(inserted, allowMissingColumns=True))
+    draft.write("incidents", touched.drop("action"), _partition(), replacing=among({OPEN}))
+    draft.write("changes", touched.dropna(subset="action").select("row_id", "action", *ARCHIVE_COLUMNS))
+
+
 def _partition() -> Column:
     return F.when(F.col(END).isNull(), OPEN).otherwise(month_start(F.col(START)).cast("string"))

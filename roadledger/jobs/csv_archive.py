@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
-from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
 from roadledger.session import checkpoint
 from roadledger.sources import archive_csv
-from roadledger.sources.sightings import ACCEPTED, Capture, accepted_polls, rejected_polls
+from roadledger.sources.sightings import Assessment, Capture, rejected_polls, rows_of_polls
 from roadledger.sources.store import Draft, Store, Version, every_partition
 
 
@@ -78,30 +77,24 @@ def load_good_rows(draft: Draft, records: DataFrame, columns: Sequence[str] = AR
 
 def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
     """Put the next archive into ``draft``, and return the polls that were applied."""
-    polls = admit_polls(draft, capture, landed, max_polls)
-    if "archive" in draft and polls.last is None:
-        return polls
-    archive = checkpoint(typed_rows(draft)) if "archive" in draft else load_good_rows(draft, seed)
-    updated = apply_replayed(archive, checkpoint(capture.replay(landed, polls)), polls, INCIDENT)
-    archive_csv.write_archive(updated, draft.export("archive"))
-    return polls
+    admitted = admit_polls(draft, capture, landed, max_polls)
+    if "archive" not in draft or admitted.polls.last is not None:
+        archive = checkpoint(typed_rows(draft)) if "archive" in draft else load_good_rows(draft, seed)
+        updated = apply_replayed(archive, checkpoint(admitted.replay()), admitted.polls, INCIDENT)
+        archive_csv.write_archive(updated, draft.export("archive"))
+    return admitted.polls
 
 
-def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
-    """Assess the polls after the last one applied, set the rejected aside, and return those to apply now."""
+def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Assessment:
+    """Assess the polls after the last one applied, set the rejected aside, and note the accepted as applied."""
     if last_poll := draft.noted_time("last_poll"):
         landed = landed.where(F.col("poll_ts") > wall_clock(last_poll))
-    if max_polls is None:
-        verdicts = checkpoint(capture.verdicts(landed))
-        polls = accepted_polls(verdicts)
-    else:
-        verdicts = capture.earliest_verdicts(landed, max_polls)
-        polls = accepted_polls(verdicts.where(F.col("verdict") == ACCEPTED).orderBy("poll_ts").limit(max_polls))
-    draft.note_time("last_poll", polls.last)
-
-    quarantine, rejected = f"rejected_{capture.table}", rejected_polls(verdicts)
+    admitted = capture.assess(landed) if max_polls is None else capture.assess_earliest(landed, max_polls)
+    draft.note_time("last_poll", admitted.polls.last)
+
+    quarantine, rejected = f"rejected_{capture.table}", rejected_polls(admitted.verdicts)
     if quarantine in draft:
         rejected = rejected.join(draft.read(quarantine).select("poll_ts").distinct(), "poll_ts", "left_anti")
-    if n_rejected := rejected.count():
-        draft.set_aside(quarantine, landed.join(broadcast_if_small(rejected, n_rejected), "poll_ts"))
-    return polls
+    if not rejected.isEmpty():
+        draft.set_aside(quarantine, rows_of_polls(landed, rejected))
+    return admitted

@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.hints import broadcast_if_small
 from roadledger.plans import addresses
 from roadledger.schema import ARCHIVE_COLUMNS
 from roadledger.session import checkpoint
 from roadledger.sources import archive_csv, feed
 from roadledger.sources.address_lists import read_paged_export
-from roadledger.sources.sightings import ACCEPTED
+from roadledger.sources.sightings import ACCEPTED, rows_of_polls
 from roadledger.sources.store import Store, every_partition
 
 
@@ -51,8 +50,7 @@ def screen_polls(payloads: DataFrame, output: Store) -> DataFrame:
     """The verdict on every poll. The payloads of the rejected ones go to ``rejected_payloads``."""
     polls = checkpoint(feed.guard_polls(payloads))
     rejected = polls.where(F.col("verdict") != ACCEPTED).select("poll_ts", "verdict")
-    their_payloads = payloads.join(broadcast_if_small(rejected), "poll_ts")
-    _quarantine(output, "rejected_payloads", feed.distinct_payloads(their_payloads))
+    _quarantine(output, "rejected_payloads", feed.distinct_payloads(rows_of_polls(payloads, rejected)))
     return polls
 
 

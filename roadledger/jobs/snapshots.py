@@ -11,27 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_date, format_timestamp
-from roadledger.schema import INCIDENT, SEEN
-from roadledger.session import checkpoint
+from roadledger.schema import SEEN
 from roadledger.sources.archive_csv import published_order
 from roadledger.sources.popups import MAP_PAGES
-from roadledger.sources.sightings import FLAGS, Capture, accepted_polls, assess_polls, rejected_polls
+from roadledger.sources.sightings import Capture, rejected_polls
 from roadledger.sources.store import Store, Version, among, every_partition, partitions_of
 
 
 def build_snapshots(capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Store the first row of each incident in each accepted poll, in one partition per date."""
-    verdicts = checkpoint(capture.verdicts(landed))
-    return _store(capture.snapshots(landed, accepted_polls(verdicts)), verdicts, output, format_date)
+    assessed = capture.assess(landed)
+    return _store(assessed.snapshots(), assessed.verdicts, output, format_date)
 
 
 def build_popup_snapshots(pages: DataFrame, output: Store) -> Version:
     """Store every popup of each accepted poll of map pages, repeats included, in one sorted partition per poll."""
-    popups = checkpoint(MAP_PAGES.decode(pages))
-    verdicts = checkpoint(assess_polls(popups.withColumnRenamed(SEEN, "poll_ts")))
-    sightings = popups.where("has_record").drop("landed_at", *FLAGS)
-    rows = accepted_polls(verdicts).attach(sightings, INCIDENT).select(sightings.columns)
-    return _store(rows, verdicts, output, _poll_name, published_order(MAP_PAGES.order))
+    assessed = MAP_PAGES.assess(pages)
+    return _store(assessed.sightings(), assessed.verdicts, output, _poll_name, published_order(MAP_PAGES.order))
 
 
 def _poll_name(poll_ts: Column) -> Column:

@@ -1,13 +1,31 @@
-"""Small aids for the optimizer. They change the cost of a query, never its result."""
+"""Small aids for planning. They change the cost of a query, never its result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from functools import cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many rows of a few fixed-width columns make a hash table of about 64 MB.
 MAX_BROADCAST_ROWS = 500_000
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that a function builds, since each operator in them is a call to the JVM."""
+    build_for = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def cached(*arguments: Hashable) -> Built:
+        return build_for(SparkContext.getOrCreate(), *arguments)
+
+    return cached
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that later filters read them instead of computing them again.

@@ -98,12 +98,6 @@ def reconcile(archive: DataFrame, snapshot: DataFrame, layout: Layout, poll_ts:
     return stored.unionByName(new, allowMissingColumns=True)
 
 
-def snapshots(sightings: DataFrame, polls: Polls, layout: Layout, order: Sequence[str]) -> DataFrame:
-    """The first sighting by ``order`` of each key in each of the polls."""
-    shown = polls.attach(sightings, layout).select(sightings.columns)
-    return first_per_key(shown, [layout.seen, *layout.key], order)
-
-
 def replay(sightings: DataFrame, polls: Polls, layout: Layout, order: Sequence[str]) -> DataFrame:
     """One row per key: its first sighting, ended by the first later poll that lacks the key."""
     # A key's absence begins at a poll that follows one of its sightings without being one.

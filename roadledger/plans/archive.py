@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import names_where
-from roadledger.functions.times import at_midnight, at_noon, format_iso, localize_zone, wall_clock
+from roadledger.functions.times import at_midnight, at_noon, format_iso, localize_zone
 from roadledger.operators import lifetimes
-from roadledger.operators.keys import first_per_key, join_on_key, union_all
+from roadledger.operators.keys import join_on_key, union_all
 from roadledger.operators.ordering import mark_all_but_last
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, LOCAL_ZONE, SEEN, START, in_area
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import ACCEPTED, Capture
+from roadledger.sources.sightings import Capture
 
 
 def earliest_snapshot(capture: Capture, landed: DataFrame) -> tuple[DataFrame, datetime | None]:
     """The first accepted poll, with one row per key, and its time. Without one: no rows and None."""
-    accepted = capture.earliest_verdicts(landed, n_accepted=1).where(F.col("verdict") == ACCEPTED)
-    (poll_ts,) = accepted.agg(F.min("poll_ts")).first()
-    sightings = capture.sightings(landed.where(F.col("poll_ts") == wall_clock(poll_ts)))
-    return checkpoint(first_per_key(sightings, KEY, capture.order).select(*ARCHIVE_COLUMNS)), poll_ts
+    earliest = capture.assess_earliest(landed, n_polls=1)
+    return checkpoint(earliest.snapshots().select(*ARCHIVE_COLUMNS)), earliest.polls.first
 
 
 def merge_import(archive: DataFrame, imported: DataFrame) -> DataFrame:

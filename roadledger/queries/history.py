@@ -15,7 +15,6 @@ from roadledger.queries.common import new_store, stored_archive, table
 from roadledger.queries.feed import BUILD_SNAPSHOTS_SQL, FLATTEN_EVENT_SQL
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, KEY, SEEN, TEXT_COLUMNS
 from roadledger.sources.feed import FEED_RECORDS
-from roadledger.sources.sightings import accepted_polls
 
 _SNAPSHOT = f"""
     snapshot AS MATERIALIZED (
@@ -34,9 +33,8 @@ def _earliest_snapshot(spark: SparkSession, tables: str) -> tuple[DataFrame, dat
 
 
 def _snapshots(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, lifetimes.Polls]:
-    records = table(spark, tables, "feed_records")
-    polls = accepted_polls(FEED_RECORDS.verdicts(records))
-    return FEED_RECORDS.snapshots(records, polls, (SEEN, *KEY, *columns)), polls
+    assessed = FEED_RECORDS.assess(table(spark, tables, "feed_records"))
+    return assessed.snapshots((SEEN, *KEY, *columns)), assessed.polls
 
 
 def _stacked(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,8 +131,7 @@ POLL_CHANGE_LOG_SQL = f"""
 def presence_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Every unbroken stretch in which an incident was reported, including the returns that the archive ignores."""
     records = table(spark, tables, "feed_records")
-    polls = accepted_polls(FEED_RECORDS.verdicts(records))
-    return lifetimes.presence_runs(FEED_RECORDS.sightings(records), polls, INCIDENT)
+    return lifetimes.presence_runs(FEED_RECORDS.sightings(records), FEED_RECORDS.assess(records).polls, INCIDENT)
 
 
 PRESENCE_RUNS_SQL = f"""

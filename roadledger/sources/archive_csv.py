@@ -7,7 +7,6 @@ and the archive columns as text. Header lines are left out wherever they stand.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.formats import split_csv_record, unquote_csv_field
 from roadledger.functions.parsing import format_coordinate
 from roadledger.functions.times import format_timestamp
-from roadledger.operators.hints import broadcast_if_small, computed_once
+from roadledger.operators.hints import broadcast_if_small, built_once, computed_once
 from roadledger.schema import (
     ARCHIVE_COLUMNS,
     POSITION,
@@ -111,12 +110,12 @@ def write_archive(rows: DataFrame, folder: str) -> None:
     rows.orderBy(*order).select(*_published_fields()).write.options(**_WRITE_OPTIONS).csv(folder, header=True)
 
 
-@cache
+@built_once
 def _unquoted_fields() -> tuple[Column, ...]:
     return tuple(unquote_csv_field(F.col("fields")[at]).alias(name) for at, name in enumerate(ARCHIVE_COLUMNS))
 
 
-@cache
+@built_once
 def _trusted_fields() -> tuple[Column, ...]:
     good = F.col("problem").isNull()
     return (
@@ -126,7 +125,7 @@ def _trusted_fields() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _published_fields() -> tuple[Column, ...]:
     fields = [
         *(format_timestamp(F.col(name)) for name in TIME_COLUMNS),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from roadledger.functions.formats import parse_json
 from roadledger.functions.text import join_labels, or_empty
 from roadledger.functions.times import EPOCH, wall_clock, whole_seconds
-from roadledger.operators.hints import computed_once
+from roadledger.operators.hints import built_once, computed_once
 from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, FEED_OBJECTS, FEED_PLAIN_FIELDS, FEED_SCHEMA, START
 from roadledger.sources.sightings import (
     RECORD_FAULTS,
@@ -96,7 +96,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return coerce_schema(stamp_poll(flat)).select(*carried, *ARCHIVE_COLUMNS, *RECORD_FAULTS)
 
 
-@cache
+@built_once
 def _flat_columns() -> tuple[Column, ...]:
     descriptions = {column: F.col(f"{name}.{FEED_OBJECTS[name][0]}") for column, name in _DESCRIBED_BY.items()}
     return (
@@ -156,5 +156,5 @@ def guard_polls(payloads: DataFrame) -> DataFrame:
     return polls.select("*", verdict(F.col("n_unreadable") > 0, F.col("n_invalid") > 0, F.col("n_records") > 0))
 
 
-FEED_RECORDS = Capture("feed_records", decode_records, order=("record_id",))
-FEED_PAYLOADS = Capture("feed_payloads", decode_payloads, order=("payload_id", "pos"))
+FEED_RECORDS = Capture("feed_records", decode_records, order=("record_id",), parses_documents=False)
+FEED_PAYLOADS = Capture("feed_payloads", decode_payloads, order=("payload_id", "pos"), parses_documents=True)

@@ -80,4 +80,4 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     return flagged.select("page_id", "pos", landed_at, *ARCHIVE_COLUMNS, *FLAGS)
 
 
-MAP_PAGES = Capture("map_pages", decode_pages, order=("page_id", "pos"))
+MAP_PAGES = Capture("map_pages", decode_pages, order=("page_id", "pos"), parses_documents=True)

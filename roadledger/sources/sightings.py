@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,8 @@ from roadledger.functions.parsing import is_junk_double, is_junk_timestamp, pars
 from roadledger.functions.text import names_where, normalize_field
 from roadledger.functions.times import wall_clock
 from roadledger.operators import lifetimes
-from roadledger.operators.hints import computed_once
+from roadledger.operators.hints import broadcast_if_small, built_once, computed_once
+from roadledger.operators.keys import first_per_key
 from roadledger.operators.lifetimes import Polls
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, POSITION, SEEN, START, TEXT_COLUMNS
 from roadledger.session import checkpoint
@@ -29,52 +30,89 @@ ACCEPTED = "accepted"
 RECORD_FAULTS = ("bad_coordinate", "bad_time", "null_description", "null_status")
 FLAGS = ("has_record", "unreadable", *RECORD_FAULTS)
 
+# A list of up to this many polls is handed to the scan, which then skips the others.
+_MAX_LISTED_POLLS = 200
+
 
 @dataclass(frozen=True)
 class Capture:
     """One form in which polls land.
 
     ``decode`` turns landed rows into the archive columns, ``landed_at``, the ``FLAGS`` and the columns
-    of ``order``, which give the order of a poll's records. It may leave the text as reported: cleaning
-    it is the costliest step, and is put off until the rows that will be kept are known.
+    of ``order``, which give the order of a poll's records. It may leave the text as reported, because
+    cleaning is put off until the rows that will be kept are known. If it ``parses_documents``, keeping
+    its result costs less than running it twice.
     """
 
     table: str
     decode: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...]
+    parses_documents: bool
 
-    def verdicts(self, landed: DataFrame) -> DataFrame:
-        """One row per ``poll_ts``, with its ``verdict`` and the flags that explain it."""
-        return assess_polls(self.decode(landed).withColumnRenamed(SEEN, "poll_ts"))
+    def sightings(self, landed: DataFrame) -> DataFrame:
+        """The sound records, whatever the verdict on their polls."""
+        return normalize_texts(sound_records(self.decode(landed), self.order))
 
-    def earliest_verdicts(self, landed: DataFrame, n_accepted: int) -> DataFrame:
-        """Checkpointed verdicts on the earliest polls: enough to hold ``n_accepted`` accepted ones, or all.
+    def assess(self, landed: DataFrame) -> Assessment:
+        """Give every poll its verdict."""
+        decoded, verdicts = self._decode_and_assess(landed)
+        return Assessment(decoded, verdicts, accepted_polls(verdicts), self.order)
+
+    def assess_earliest(self, landed: DataFrame, n_polls: int) -> Assessment:
+        """Accept only the earliest ``n_polls`` that can be accepted.
 
         The stretch of time looked at grows until it suffices, so a long backlog is not decoded in vain.
         """
         first, last = landed.agg(F.min("poll_ts"), F.max("poll_ts")).first()
         for share in (1 / 256, 1 / 16, 1):
             until = first and first + (last - first) * share
-            verdicts = checkpoint(self.verdicts(landed.where(F.col("poll_ts") <= wall_clock(until))))
-            if until == last or verdicts.where(F.col("verdict") == ACCEPTED).count() >= n_accepted:
+            decoded, verdicts = self._decode_and_assess(landed.where(F.col("poll_ts") <= wall_clock(until)))
+            accepted = verdicts.where(F.col("verdict") == ACCEPTED)
+            if until == last or accepted.count() >= n_polls:
                 break
-        return verdicts
+        return Assessment(decoded, verdicts, accepted_polls(accepted.orderBy("poll_ts").limit(n_polls)), self.order)
+
+    def _decode_and_assess(self, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        decoded = checkpoint(self.decode(landed)) if self.parses_documents else self.decode(landed)
+        return decoded, checkpoint(assess_polls(decoded.withColumnRenamed(SEEN, "poll_ts")))
 
-    def sightings(self, landed: DataFrame) -> DataFrame:
-        """The sound records, whatever the verdict on their polls."""
-        return normalize_texts(self._sound_records(landed))
 
-    def snapshots(self, landed: DataFrame, polls: Polls, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
-        """The first record of each key in each of ``polls``."""
-        sightings = self.sightings(landed).select(*self.order, *columns)
-        return lifetimes.snapshots(sightings, polls, INCIDENT, self.order)
+@dataclass(frozen=True)
+class Assessment:
+    """Decoded rows, the ``verdicts`` on their polls, and the ``polls`` that were accepted."""
 
-    def replay(self, landed: DataFrame, polls: Polls) -> DataFrame:
-        """The archive that ``polls`` give on their own."""
-        return normalize_texts(lifetimes.replay(self._sound_records(landed), polls, INCIDENT, self.order))
+    decoded: DataFrame
+    verdicts: DataFrame
+    polls: Polls
+    order: tuple[str, ...]
 
-    def _sound_records(self, landed: DataFrame) -> DataFrame:
-        return self.decode(landed).where(is_sound()).select(*self.order, *ARCHIVE_COLUMNS)
+    def sightings(self) -> DataFrame:
+        """Every record of the accepted polls."""
+        records = sound_records(self.decoded, self.order)
+        return normalize_texts(self.polls.attach(records, INCIDENT).select(records.columns))
+
+    def snapshots(self, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
+        """The first record of each key in each accepted poll."""
+        return first_per_key(self.sightings().select(*self.order, *columns), [*INCIDENT.key, SEEN], self.order)
+
+    def replay(self) -> DataFrame:
+        """The archive that the accepted polls give on their own."""
+        records = sound_records(self.decoded, self.order)
+        return normalize_texts(lifetimes.replay(records, self.polls, INCIDENT, self.order))
+
+
+def sound_records(decoded: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The decoded rows that are records without a fault."""
+    return decoded.where(F.col("has_record") & ~is_invalid()).select(*order, *ARCHIVE_COLUMNS)
+
+
+def rows_of_polls(landed: DataFrame, polls: DataFrame) -> DataFrame:
+    """The landed rows of some polls, joined with what ``polls`` says about each."""
+    listed = [poll_ts for (poll_ts,) in polls.select("poll_ts").take(_MAX_LISTED_POLLS + 1)]
+    if len(listed) > _MAX_LISTED_POLLS:
+        return landed.join(broadcast_if_small(polls), "poll_ts")
+    wanted = landed.where(F.col("poll_ts").isin([wall_clock(poll_ts) for poll_ts in listed]))
+    return wanted.join(broadcast_if_small(polls, len(listed)), "poll_ts")
 
 
 def normalize_texts(rows: DataFrame) -> DataFrame:
@@ -82,7 +120,7 @@ def normalize_texts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _normalized(name) for name in rows.columns if name in TEXT_COLUMNS})
 
 
-@cache
+@built_once
 def _normalized(column: str) -> Column:
     return normalize_field(F.col(column))
 
@@ -98,7 +136,7 @@ def coerce_schema(rows: DataFrame, times: Sequence[str] = (START,)) -> DataFrame
     return computed_once(rows.withColumns(texts).withColumns(values), **flags).drop(*texts)
 
 
-@cache
+@built_once
 def _coercions(times: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
     texts = {f"{name}_text": F.col(name) for name in (*times, *POSITION)}
     values = {name: parse_timestamp(F.col(name)) for name in times}
@@ -114,11 +152,6 @@ def is_invalid() -> Column:
     return reduce(or_, map(F.col, RECORD_FAULTS))
 
 
-def is_sound() -> Column:
-    """The decoded row is a record without a fault."""
-    return F.col("has_record") & ~is_invalid()
-
-
 def reasons() -> Column:
     """The names of all that is wrong with a decoded row or a assessed poll, in alphabetical order."""
     return names_where({name: F.col(name) for name in (*RECORD_FAULTS, "unreadable")}).alias("reasons")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import format_date
 from roadledger.operators import lifetimes
 from roadledger.plans.activity import six_hour_grid
-from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, INCIDENT, KEY, SEEN, is_conflict
+from roadledger.schema import FEED_FIELDS, INCIDENT, KEY, SEEN, is_conflict
 from roadledger.session import checkpoint
 from roadledger.sources import feed
-from roadledger.sources.sightings import Capture, is_invalid, is_sound, normalize_texts, reasons
+from roadledger.sources.sightings import Capture, is_invalid, normalize_texts, reasons, sound_records
 from roadledger.sources.store import Draft, Version, among, no_partition, partitions_of
 from roadledger.streaming.batches import StreamRun
 
@@ -44,7 +44,7 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
             "body",
         )
         invalid = decoded.where(is_invalid()).select("payload_id", "pos", SEEN, reasons(), F.to_json("record"))
-        sound = normalize_texts(decoded.where(is_sound()).select("payload_id", "pos", *ARCHIVE_COLUMNS))
+        sound = normalize_texts(sound_records(decoded, feed.FEED_PAYLOADS.order))
         draft.write("sightings", sound, format_date(F.col(SEEN)), no_partition)
         draft.set_aside("quarantine", unreadable.union(invalid))
         draft.write("payloads", fresh.select("payload_id", "poll_ts"), poll_date, no_partition)

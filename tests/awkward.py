@@ -259,7 +259,7 @@ def _exports() -> list[Row]:
     rows = []
     for run_id in range(60):
         for page in (0, 1, 2, 3):
-            full = json.dumps({"proxies": [entry() for _ in range(4)]})
+            full = json.dumps({"proxies": [entry() for _ in range(4)] + _pick([[], [], [None], [7, [], "x"]])})
             if _random.random() < 0.9:
                 text = _pick(
                     [full] * 14 + [None, full[:-3], f"{full}}}", "[]", "{}", '{"proxies": []}', '{"proxies": "no"}']

@@ -13,7 +13,8 @@ from roadledger.queries.catalog import named_queries
 from roadledger.queries.common import table
 from roadledger.schema import INCIDENT, KEY
 from roadledger.session import checkpoint
-from roadledger.sources.feed import FEED_PAYLOADS
+from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
+from roadledger.sources.sightings import rejected_polls, rows_of_polls
 from tests.compare import assert_matches_sql, physical_plan
 from tests.rows import at, frame
 
@@ -104,9 +105,21 @@ def test_the_top_ten_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, data_dir, "slowest_incidents"))
 
 
-def test_a_range_of_polls_reaches_the_scan_and_bodies_are_parsed_once(spark, data_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "100"})
-    polls = lifetimes.Polls.of(frame(spark, "t timestamp_ntz", [(at(2),), (at(4),)]))
-    plan = physical_plan(FEED_PAYLOADS.replay(table(spark, str(data_dir / "sf0.001"), "feed_payloads"), polls))
-    assert "GreaterThanOrEqual(poll_ts,2024-03-01T02:00), LessThanOrEqual(poll_ts,2024-03-01T04:00)" in plan
+def test_filters_on_decoded_values_do_not_parse_a_body_again(spark, data_dir, configure):
+    configure({"spark.sql.debug.maxToStringFields": "100"})
+    plan = physical_plan(FEED_PAYLOADS.sightings(table(spark, str(data_dir / "sf0.001"), "feed_payloads")))
     assert plan.count("from_json(StructField(value") == 1
+
+
+def test_the_polls_that_are_wanted_reach_the_scan(spark, awkward_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    records = table(spark, awkward_tables, "feed_records")
+    earliest = FEED_RECORDS.assess_earliest(records, n_polls=2)
+    accepted = "GreaterThanOrEqual(poll_ts,2024-03-01T04:00), LessThanOrEqual(poll_ts,2024-03-01T06:00)"
+    assert accepted in physical_plan(earliest.replay())
+    assert "In(poll_ts, [2024-03-01T02:00" in physical_plan(rows_of_polls(records, rejected_polls(earliest.verdicts)))
+
+
+def test_polls_too_many_to_list_are_joined(spark):
+    landed = frame(spark, "poll_ts timestamp_ntz", [(at(hour),) for hour in range(500)])
+    assert rows_of_polls(landed, landed.where(F.col("poll_ts") >= wall_clock(at(100)))).count() == 400

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from roadledger.queries import streams as definitions
 from roadledger.queries.common import csv_records, stored_archive
@@ -19,6 +21,17 @@ from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import CONFLICT, at, frame, incident, landing, payload, read_parts, record, status, write_parquet
 
+STREAMS = {
+    "reconcile": "feed_payloads",
+    "ingest_payloads": "feed_payloads",
+    "open_counts": "feed_records",
+    "daily_summary": "feed_records",
+    "conflict_timeline": "feed_records",
+    "new_conflict_alerts": "feed_records",
+    "section_activity": "feed_records",
+    "latest_incident_state": "feed_records",
+}
+
 
 class Feed:
     """A landing folder, and a run that reads it one file per batch."""
@@ -65,34 +78,35 @@ def pieces(table: str) -> list[list[dict]]:
     return landed
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("reconcile", "feed_payloads"),
-        ("ingest_payloads", "feed_payloads"),
-        ("open_counts", "feed_records"),
-        ("daily_summary", "feed_records"),
-        ("conflict_timeline", "feed_records"),
-        ("new_conflict_alerts", "feed_records"),
-        ("section_activity", "feed_records"),
-        ("latest_incident_state", "feed_records"),
-    ],
-)
-def test_batches_late_rows_and_a_crash_do_not_matter(spark, awkward_tables, tmp_path, monkeypatch, name, table):
-    feed, create_text = Feed(spark, tmp_path, table), files.create_text
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, awkward_tables, tmp_path_factory):
+    """Every stream, run side by side, crashed between its second commit and Spark's record of it, and resumed."""
+    create_text = files.create_text
 
     def crash_after_second_commit(session, file: str, text: str) -> None:
         create_text(session, file, text)
         if file.endswith("2.json"):
             raise OSError("stopped before Spark recorded the batch")
 
-    for piece in pieces(table):
-        feed.land(*piece)
-    monkeypatch.setattr(files, "create_text", crash_after_second_commit)
-    with pytest.raises(Exception, match="stopped before Spark recorded the batch"):
-        run_stream(spark, name, awkward_tables, feed)
-    result = run_stream(spark, name, awkward_tables, feed)
-    assert_matches_sql(result, awkward_tables, getattr(definitions, f"STREAM_{name.upper()}_SQL"))
+    def crash_and_resume(name: str, feed: Feed):
+        for piece in pieces(feed.table):
+            feed.land(*piece)
+        with pytest.raises(Exception, match="stopped before Spark recorded the batch"):
+            run_stream(spark, name, awkward_tables, feed)
+        return run_stream(spark, name, awkward_tables, feed)
+
+    # PySpark sets this up on first use, and not safely from several threads.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
+        patch.setattr(files, "create_text", crash_after_second_commit)
+        feeds = {name: Feed(spark, tmp_path_factory.mktemp(name), table) for name, table in STREAMS.items()}
+        return {name: pool.submit(crash_and_resume, name, feed) for name, feed in feeds.items()}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_late_rows_and_a_crash_do_not_matter(interrupted_runs, awkward_tables, name):
+    definition = getattr(definitions, f"STREAM_{name.upper()}_SQL")
+    assert_matches_sql(interrupted_runs[name].result(), awkward_tables, definition)
 
 
 def conflict(record_id: int, poll, start):
