@@ -49,6 +49,7 @@ def parse_json(document: Column, data_type: str) -> Column:
     def value_if_sound(read: Column) -> Column:
         return F.when(read["read_to_the_end"] & (read["suspect"].isNull() | syntax_is_sound), read["value"])
 
+    # Passing the envelope through a one-element array parses it once, however often it is looked at.
     return F.transform(F.array(parsed), value_if_sound)[0]
 
 

@@ -8,6 +8,7 @@ with the few targets in those. The area must not reach a pole or the 180th merid
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,14 +41,22 @@ def nearest_within(
     reach = (radius_m + 1) / EARTH_RADIUS_M
     sizes = _cell_sizes(sites, site, math.degrees(reach), sites_per_cell)
 
-    candidates = _cells_in_reach(rows.select(*position).dropna().distinct(), point, reach, sizes[0])
-    for parent_size, size in zip(sizes, sizes[1:]):
-        inside = candidates.withColumnRenamed("cell", "parent").join(_cells(sites, site, size, parent_size), "parent")
-        known = F.min(distance_m(point, Point.of("sample.site_lat", "sample.site_lon")))
-        bounded = inside.withColumn("bound", F.least(known.over(Window.partitionBy(*position)), F.lit(radius_m)))
-        least = least_distance_m(point, Point.of("south", "west"), Point.of("north", "east"))
-        # A site up to a metre farther may still tie after rounding.
-        candidates = bounded.where(least <= F.col("bound") + 1).select(*position, "cell")
+    # ``bound`` is the distance of the nearest site known so far. One up to a metre farther may still tie.
+    may_hold_nearest = F.col("least") <= F.col("bound") + 1
+    nearest_sample = F.min("to_sample").over(Window.partitionBy(*position))
+    points = rows.select(*position).dropna().distinct().withColumn("bound", F.lit(radius_m))
+    candidates = _cells_in_reach(points, point, reach, sizes[0])
+    for parent_size, size in pairwise(sizes):
+        candidates = (
+            candidates.withColumnRenamed("cell", "parent")
+            .join(_cells(sites, site, size, parent_size), "parent")
+            .withColumn("least", least_distance_m(point, Point.of("south", "west"), Point.of("north", "east")))
+            .where(may_hold_nearest)
+            .withColumn("to_sample", distance_m(point, Point.of("sample.site_lat", "sample.site_lon")))
+            .withColumn("bound", F.least("bound", nearest_sample))
+            .where(may_hold_nearest)
+            .select(*position, "bound", "cell")
+        )
 
     best = (
         candidates.join(sites.withColumn("cell", _cell(site, sizes[-1])), "cell")

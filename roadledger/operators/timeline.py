@@ -18,6 +18,7 @@ from roadledger.operators.layout import Layout
 
 # A list of this many ids is a row of 32 MB.
 MAX_IDS_PER_LIST = 4_000_000
+_IDS_PER_BUNDLE = 65_536
 
 
 def is_active_at(layout: Layout, moment: Column, inclusive: bool) -> Column:
@@ -129,9 +130,19 @@ def active_sets(
     """
     sizes = active_counts(rows, layout, grid, {"n": F.lit(True)}, keep_idle=False)
     fits = rows.count() <= max_ids or sizes.where(F.col("n") > max_ids).isEmpty()
-    ranges = [] if fits else [F.floor(F.col(identifier) / max_ids)]
-    pairs = interval_grid_join(rows, layout, grid)
-    lists = pairs.groupBy("tick", *ranges).agg(_ascending(F.col(identifier)).alias("ids"))
+    # Rows that cover the same ticks travel together, as one short list instead of one row per tick each.
+    first, last = _tick_range(layout, grid)
+    bundles = rows.groupBy(
+        first.alias("_first"),
+        last.alias("_last"),
+        F.floor(F.col(identifier) / max_ids).alias("_range"),
+        F.floor(F.col(identifier) / _IDS_PER_BUNDLE),
+    ).agg(F.collect_list(identifier).alias("ids"))
+    lists = (
+        _each_tick(bundles, grid, F.col("_first"), F.col("_last"))
+        .groupBy(["tick"] if fits else ["tick", "_range"])
+        .agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids"))
+    )
     return ticks(rows, layout, grid).join(lists, "tick", "left").select("tick", _or_empty("ids"))
 
 

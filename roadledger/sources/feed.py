@@ -43,6 +43,7 @@ def read_payload_files(reader: DataFrameReader | DataStreamReader, folder: str)
     """Responses saved as ``20240301T020000.json`` or ``20240301T020000-3.json``, as a payload table.
 
     The name gives the poll and the place within it. Pass ``spark.read`` or ``spark.readStream``.
+    Spark skips empty files, so a failed request must be saved as some text for its poll to be rejected.
     """
     texts = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     name = F.col("_metadata.file_name")

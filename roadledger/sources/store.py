@@ -123,10 +123,12 @@ class Draft(Version):
         partition: Column | None = None,
         replacing: PartitionTest = every_partition,
         order: Sequence[Column | str] = (),
+        clustered: bool = False,
     ) -> DataFrame:
         """Add ``rows`` to a Parquet table in place of the partitions selected, and return them as written.
 
-        ``order`` sorts the rows of each partition across its files.
+        The rows of a partition are gathered into files of a good size, and sorted across them by ``order``.
+        Rows that are ``clustered`` by partition already are spared that shuffle.
         """
         path = self._new_path(name)
         folder = f"{self.root}/{path}"
@@ -135,8 +137,11 @@ class Draft(Version):
             written = [["", path]]
         else:
             placed = rows.withColumn(_PARTITION, _partition_name(partition))
-            arranged = placed.orderBy(_PARTITION, *order) if order else placed.hint("rebalance", _PARTITION)
-            arranged.write.partitionBy(_PARTITION).parquet(folder)
+            if order:
+                placed = placed.orderBy(_PARTITION, *order)
+            elif not clustered:
+                placed = placed.hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(folder)
             entries = [entry for entry in files.list_names(self.spark, folder) if entry.startswith(f"{_PARTITION}=")]
             written = [[unquote(entry.removeprefix(f"{_PARTITION}=")), f"{path}/{entry}"] for entry in entries]
         earlier = self.datasets[name]["folders"] if name in self else []

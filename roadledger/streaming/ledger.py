@@ -53,7 +53,7 @@ def follow_polls(
     With ``set_aside_late``, a poll that was complete only after a later accepted one gets the verdict
     ``late`` and is not applied.
     """
-    landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition)
+    landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition, clustered=True)
     verdicts = _assess(draft, landed, set_aside_late)
     since, latest_poll = verdicts.agg(
         F.min(F.when(F.col("affected"), F.col("poll_ts"))),
