@@ -249,7 +249,7 @@ def show_output(spark: SparkSession, output: str) -> None:
 
 @command
 def show_superseded(spark: SparkSession, output: str, keep: int = 1) -> None:
-    """Print the folders of an output that only older versions use."""
+    """Print the folders of an output that only older versions or failed runs left."""
     for folder in Store(spark, output).superseded_folders(keep):
         print(folder)
 

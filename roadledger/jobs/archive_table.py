@@ -31,8 +31,7 @@ def upsert_polls(seed: DataFrame, capture: Capture, landed: DataFrame, output: S
     with output.commit() as draft:
         admitted = admit_polls(draft, capture, landed)
         if "incidents" not in draft:
-            draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
-            _merge(draft, seed, checkpoint(admitted.replay()), admitted.polls)
+            _merge(draft, _start_table(draft, seed), checkpoint(admitted.replay()), admitted.polls)
         elif admitted.polls.last is not None:
             replayed = checkpoint(admitted.replay())
             # The start is part of the key, so only these months can hold one of the polled keys.
@@ -47,11 +46,10 @@ def import_csv(seed: DataFrame, records: DataFrame, output: Store) -> DataFrame:
     ``seed`` stands for the table while the output has none. Importing the same file again changes nothing.
     """
     with output.commit() as draft:
-        stored = draft.read("incidents") if "incidents" in draft else seed
+        stored = draft.read("incidents") if "incidents" in draft else _start_table(draft, seed)
         imported = checkpoint(first_per_key(load_good_rows(draft, records), KEY, ["line_no"]))
-        merged = checkpoint(merge_import(stored, imported))
-        draft.write("incidents", merged.drop("action"), _partition())
-    return merged
+        touched = _replace_open_rows(draft, merge_import(stored, imported))
+    return touched.unionByName(stored.where(F.col(END).isNotNull()).withColumn("action", F.lit("kept")))
 
 
 def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
@@ -78,10 +76,22 @@ def _merge(draft: Draft, stored: DataFrame, replayed: DataFrame, polls: lifetime
     was_open = lifetimes.advance_open_rows(stored.where(F.col(END).isNull()), replayed, polls, INCIDENT)
     closed_or_not = was_open.withColumn("action", F.when(F.col(END).isNotNull(), "closed"))
     inserted = lifetimes.match_new(stored, replayed, INCIDENT).withColumn("action", F.lit("inserted"))
-    touched = checkpoint(closed_or_not.unionByName(inserted, allowMissingColumns=True))
-    draft.write("incidents", touched.drop("action"), _partition(), replacing=among({OPEN}))
+    touched = _replace_open_rows(draft, closed_or_not.unionByName(inserted, allowMissingColumns=True))
     draft.write("changes", touched.dropna(subset="action").select("row_id", "action", *ARCHIVE_COLUMNS))
 
 
+def _start_table(draft: Draft, seed: DataFrame) -> DataFrame:
+    """Write the seed's closed rows. Its open ones follow with the first merge, which reads the seed."""
+    draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
+    return seed
+
+
+def _replace_open_rows(draft: Draft, successors: DataFrame) -> DataFrame:
+    """Put rows with an ``action`` in place of the open partition; those that have ended join their months."""
+    touched = checkpoint(successors)
+    draft.write("incidents", touched.drop("action"), _partition(), replacing=among({OPEN}))
+    return touched
+
+
 def _partition() -> Column:
     return F.when(F.col(END).isNull(), OPEN).otherwise(month_start(F.col(START)).cast("string"))

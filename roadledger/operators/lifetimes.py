@@ -35,6 +35,7 @@ class Polls:
     @classmethod
     def of(cls, times: DataFrame) -> Polls:
         """From one column of distinct times. ``table`` has ``poll_ts``, ``poll_no`` and ``next_poll``."""
+        # The list of polls grows with the calendar, so one task can number it.
         in_order = Window.orderBy("poll_ts")
         table = checkpoint(
             times.toDF("poll_ts").withColumns(

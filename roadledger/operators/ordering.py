@@ -28,6 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
             {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
+    # One count per partition is all that is collected.
     sizes = dict(placed.groupBy("_partition").count().collect())
     first_numbers = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
     first_number = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[F.col("_partition")]

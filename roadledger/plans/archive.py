@@ -24,18 +24,17 @@ def earliest_snapshot(capture: Capture, landed: DataFrame) -> tuple[DataFrame, d
 
 
 def merge_import(archive: DataFrame, imported: DataFrame) -> DataFrame:
-    """The archive completed from another with unique keys. ``action`` is kept, closed or inserted.
+    """The open and the new rows after importing an archive with unique keys, each with its ``action``.
 
-    Stored values always win: the import only adds unknown incidents and fills in missing ends.
+    Stored values always win: the import only adds unknown incidents and fills in missing ends, so it
+    cannot change a closed row. The action is kept, closed or inserted.
     """
     ends = imported.where(F.col(END).isNotNull()).select(*KEY, F.col(END).alias("imported_end"))
     matched = join_on_key(archive.where(F.col(END).isNull()), ends, KEY, "left")
     was_open = lifetimes.close_expired(matched, INCIDENT, F.col("imported_end")).drop("imported_end")
     inserted = lifetimes.match_new(archive, imported, INCIDENT)
     return (
-        archive.where(F.col(END).isNotNull())
-        .withColumn("action", F.lit("kept"))
-        .unionByName(was_open.withColumn("action", F.when(F.col(END).isNull(), "kept").otherwise("closed")))
+        was_open.withColumn("action", F.when(F.col(END).isNull(), "kept").otherwise("closed"))
         .unionByName(inserted.withColumn("action", F.lit("inserted")), allowMissingColumns=True)
         .select("row_id", "action", *ARCHIVE_COLUMNS)
     )

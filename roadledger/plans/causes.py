@@ -13,6 +13,7 @@ def weather_lift(archive: DataFrame) -> DataFrame:
         .groupBy("clima", "evento")
         .agg(F.count("*").alias("n_incidents"))
     )
+    # The windows run over pairs of categories, not over incidents.
     total = F.sum("n_incidents")
     share_of_weather = F.col("n_incidents") / total.over(Window.partitionBy("clima"))
     share_overall = total.over(Window.partitionBy("evento")) / pairs.agg(total).scalar()

@@ -26,6 +26,7 @@ def delivery_report(payloads: DataFrame, interval: timedelta = POLL_INTERVAL, zo
         to_wall_clock(F.max("landed_at"), zone).alias("completed_local"),
     )
     poll, completed = F.col("poll_ts"), F.col("completed_local")
+    # There is one row per poll by now, a dozen for each day.
     latest_first = Window.orderBy(poll.desc())
     gap = whole_seconds(F.lead(poll).over(latest_first), poll)
     return polls.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Container, Iterator, Sequence
@@ -191,12 +192,22 @@ class Store:
             files.create_text(self.spark, self._listing(draft.number), listing)
 
     def superseded_folders(self, keep: int = 1) -> list[str]:
-        """Folders that only versions before the latest ``keep`` use, for a retention policy to remove."""
+        """Folders that the latest ``keep`` versions do not use, for a retention policy to remove.
+
+        They belong to older versions, or to failed runs that a later commit has overtaken.
+        """
         if keep < 1:
             raise ValueError("the current version must be kept")
         versions = [self.version(number) for number in self.numbers()]
         used = [{folder for name in version.datasets for folder in version.folders(name)} for version in versions]
-        return sorted(set().union(*used[:-keep]).difference(*used[-keep:]))
+        committed = {re.sub(f"/{_PARTITION}=[^/]*$", "", folder) for folders in used for folder in folders}
+        attempted = {
+            f"{self.root}/{name}/{entry}"
+            for name in (versions[-1].datasets if versions else ())
+            for entry in files.list_names(self.spark, f"{self.root}/{name}")
+            if (run := re.fullmatch(r"(\d+)-[0-9a-f]{12}", entry)) and int(run[1]) <= versions[-1].number
+        }
+        return sorted(set().union(*used[:-keep]).difference(*used[-keep:]) | (attempted - committed))
 
     def _listing(self, number: int) -> str:
         return f"{self.root}/_versions/{number:06d}.json"

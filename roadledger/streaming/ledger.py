@@ -104,6 +104,7 @@ def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
         was_accepted=F.bool_or(accepted),
     )
     if set_aside_late:
+        # There is one row per poll by now, a dozen for each day.
         overtaken_at = F.min(F.when(accepted, F.col("landed_at"))).over(Window.orderBy(F.desc("poll_ts")))
         is_late = accepted & (overtaken_at < F.col("landed_at"))
         polls = polls.withColumn("verdict", F.when(is_late, "late").otherwise(F.col("verdict")))

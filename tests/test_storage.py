@@ -38,6 +38,11 @@ def test_a_failed_run_leaves_the_previous_version(spark, store):
         draft.notes["progress"] = 1 / 0
     assert (store.current().number, ids(store.current().read("t"))) == (1, [0, 1])
 
+    assert store.superseded_folders() == []
+    with store.commit() as retry:
+        retry.write("t", spark.range(3))
+    assert store.superseded_folders(keep=2) == draft.folders("t")
+
 
 def test_a_run_that_changes_nothing_commits_nothing(store):
     with store.commit() as draft:
