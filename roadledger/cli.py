@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from roadledger.jobs import archive_table, csv_archive, intake, snapshots, summaries
+from roadledger.jobs import archive_table, compaction, csv_archive, intake, snapshots, summaries
 from roadledger.queries.catalog import named_queries
 from roadledger.schema import LOCAL_ZONE
 from roadledger.session import build_session
@@ -138,9 +138,9 @@ def rebuild_table(spark: SparkSession, feed: LandedPolls, output: str) -> None:
 
 
 @command
-def compact_table(spark: SparkSession, output: str) -> None:
-    """Gather the small files that merges leave in the archive table."""
-    archive_table.compact(Store(spark, output))
+def compact(spark: SparkSession, output: str) -> None:
+    """Gather the small files that merges and streams leave in an output."""
+    compaction.compact(Store(spark, output))
 
 
 @command

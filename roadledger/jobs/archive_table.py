@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import month_start
-from roadledger.jobs.csv_archive import admit_polls, load_good_rows
+from roadledger.jobs.csv_archive import load_good_rows
+from roadledger.jobs.polls import admit_polls, note_polls
 from roadledger.operators import lifetimes
 from roadledger.operators.keys import first_per_key
 from roadledger.plans.archive import merge_import
@@ -59,16 +60,7 @@ def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
         draft.write("incidents", assessed.replay().select(F.lit(None).cast("long").alias("row_id"), "*"), _partition())
         draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts), replacing=every_partition)
         draft.notes.clear()
-        draft.note_time("last_poll", assessed.polls.last)
-    return draft
-
-
-def compact(output: Store, max_folders: int = 32) -> Version:
-    """Rewrite the months that many merges have split over more than ``max_folders`` folders."""
-    with output.commit() as draft:
-        scattered = {month for month, count in draft.folder_counts("incidents").items() if count > max_folders}
-        if scattered:
-            draft.write("incidents", draft.read("incidents", among(scattered)), _partition(), among(scattered))
+        note_polls(draft, assessed, replacing=every_partition)
     return draft
 
 

@@ -1,8 +1,7 @@
 """Keeping the published CSV archive current from landed polls.
 
-The output holds ``archive``, ``bad_lines``, and the input of rejected polls. Each version
-notes the last poll applied to it, which is where the next run resumes. A poll that lands after a later
-one was applied is not taken in, because ends that were published never change.
+The output holds the ``archive``, the ``bad_lines`` of the archive it started from, and the record of polls
+from which the next run resumes.
 """
 
 from __future__ import annotations
@@ -10,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadledger.functions.times import wall_clock
+from roadledger.jobs.polls import admit_polls
 from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
 from roadledger.session import checkpoint
 from roadledger.sources import archive_csv
-from roadledger.sources.sightings import Assessment, Capture, rejected_polls, rows_of_polls
+from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Draft, Store, Version, every_partition
 
 
@@ -83,18 +81,3 @@ def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame,
         updated = apply_replayed(archive, checkpoint(admitted.replay()), admitted.polls, INCIDENT)
         archive_csv.write_archive(updated, draft.export("archive"))
     return admitted.polls
-
-
-def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Assessment:
-    """Assess the polls after the last one applied, set the rejected aside, and note the accepted as applied."""
-    if last_poll := draft.noted_time("last_poll"):
-        landed = landed.where(F.col("poll_ts") > wall_clock(last_poll))
-    admitted = capture.assess(landed) if max_polls is None else capture.assess_earliest(landed, max_polls)
-    draft.note_time("last_poll", admitted.polls.last)
-
-    quarantine, rejected = f"rejected_{capture.table}", rejected_polls(admitted.verdicts)
-    if quarantine in draft:
-        rejected = rejected.join(draft.read(quarantine).select("poll_ts").distinct(), "poll_ts", "left_anti")
-    if not rejected.isEmpty():
-        draft.set_aside(quarantine, rows_of_polls(landed, rejected))
-    return admitted

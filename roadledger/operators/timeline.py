@@ -128,8 +128,7 @@ def active_sets(
     The lists are measured first. Only if one would exceed ``max_ids`` do the ticks get several rows,
     one for each range of that many identifiers, so that no task has to hold more.
     """
-    sizes = active_counts(rows, layout, grid, {"n": F.lit(True)}, keep_idle=False)
-    fits = rows.count() <= max_ids or sizes.where(F.col("n") > max_ids).isEmpty()
+    fits = _lists_fit(rows, active_counts(rows, layout, grid, {"n": F.lit(True)}, keep_idle=False), max_ids)
     # Rows that cover the same ticks travel together, as one short list instead of one row per tick each.
     first, last = _tick_range(layout, grid)
     bundles = rows.groupBy(
@@ -146,11 +145,19 @@ def active_sets(
     return ticks(rows, layout, grid).join(lists, "tick", "left").select("tick", _or_empty("ids"))
 
 
-def set_changes(rows: DataFrame, layout: Layout, grid: Grid, identifier: str) -> DataFrame:
-    """For each of ``ticks(rows)``: ``n_open``, and the ids that ``entered`` and ``exited`` since the last."""
+def set_changes(
+    rows: DataFrame, layout: Layout, grid: Grid, identifier: str, max_ids: int = MAX_IDS_PER_LIST
+) -> DataFrame:
+    """For each of ``ticks(rows)``: ``n_open``, and the ids that ``entered`` and ``exited`` since the last.
+
+    Lists that would exceed ``max_ids`` are split as in ``active_sets``.
+    """
     first, last = _tick_range(layout, grid)
-    moves = rows.where(first <= last).select(identifier, F.posexplode(F.array(first, last + 1)).alias("_exits", "_at"))
-    lists = moves.groupBy(grid.time_of(F.col("_at")).alias("tick")).agg(
+    both_ticks = F.array(grid.time_of(first), grid.time_of(last + 1))
+    moves = rows.where(first <= last).select(identifier, F.posexplode(both_ticks).alias("_exits", "tick"))
+    moves = moves.where(F.col("tick") <= grid.time_of(F.lit(grid.last_tick)))
+    fits = _lists_fit(rows, moves.groupBy("tick", "_exits").agg(F.count("*").alias("n")), max_ids)
+    lists = moves.groupBy(["tick"] if fits else ["tick", F.floor(F.col(identifier) / max_ids)]).agg(
         _ascending(F.when(F.col("_exits") == 0, F.col(identifier))).alias("entered"),
         _ascending(F.when(F.col("_exits") == 1, F.col(identifier))).alias("exited"),
     )
@@ -158,6 +165,10 @@ def set_changes(rows: DataFrame, layout: Layout, grid: Grid, identifier: str) ->
     return sizes.join(lists, "tick", "left").select("tick", "n_open", _or_empty("entered"), _or_empty("exited"))
 
 
+def _lists_fit(rows: DataFrame, lengths: DataFrame, max_ids: int) -> bool:
+    return rows.count() <= max_ids or lengths.where(F.col("n") > max_ids).isEmpty()
+
+
 def _tick_range(layout: Layout, grid: Grid) -> tuple[Column, Column]:
     return grid.first_covered(F.col(layout.start)), grid.last_sampled(F.col(layout.end))
 

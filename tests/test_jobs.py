@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
-from roadledger.jobs import archive_table, csv_archive, intake, snapshots, summaries
+from roadledger.jobs import archive_table, compaction, csv_archive, intake, snapshots, summaries
 from roadledger.queries import addresses as address_queries
 from roadledger.queries import feed as feed_queries
 from roadledger.queries import jobs as job_queries
@@ -111,11 +111,23 @@ def test_merges_leave_closed_history_in_place_and_add_up_to_one_merge(spark, awk
     assert_matches_sql(second.read("incidents"), awkward_tables, expected)
     assert archive_table.upsert_polls(seed, FEED_RECORDS, records, store).number == second.number
 
-    compacted = archive_table.compact(store, max_folders=1)
+    compacted = compaction.compact(store, max_folders=1)
     assert max(second.folder_counts("incidents").values()) > max(compacted.folder_counts("incidents").values()) == 1
     assert_matches_sql(compacted.read("incidents"), awkward_tables, expected)
 
 
+def test_a_poll_that_lands_too_late_is_set_aside_once_and_closes_nothing(spark, store):
+    on_time = [record(1, at(2), "ayer"), record(2, at(6), at(1))]
+    rebuilt = archive_table.rebuild(FEED_RECORDS, frame(spark, "feed_records", on_time), store)
+    landed = frame(spark, "feed_records", [*on_time, record(3, at(4), at(3))])
+    merged, repeated = (
+        archive_table.upsert_polls(rebuilt.read("incidents"), FEED_RECORDS, landed, store) for _ in range(2)
+    )
+    assert merged.read("rejected_feed_records").select("record_id", "verdict").collect() == [(3, "late")]
+    assert merged.folders("incidents") == rebuilt.folders("incidents")
+    assert repeated.number == merged.number
+
+
 def test_importing_the_same_file_again_changes_nothing(spark, awkward_tables, store):
     seed, records = stored_archive(spark, awkward_tables), csv_records(spark, awkward_tables)
     first, second = (archive_table.import_csv(seed, records, store) for _ in range(2))

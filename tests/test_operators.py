@@ -111,6 +111,8 @@ def test_lists_that_would_be_too_long_are_split_and_lose_nothing(spark):
     split = sorted(timeline.active_sets(rows, SPANS, grid, "id", max_ids=10).collect())
     assert split == [(at(0), []), (at(6), [*range(10)]), (at(6), [*range(10, 20)]), (at(6), [*range(20, 25)])]
     assert timeline.active_sets(rows, SPANS, grid, "id", max_ids=25).count() == 2
+    changes = sorted(timeline.set_changes(rows, SPANS, grid, "id", max_ids=10).collect())
+    assert changes == [(tick, 25 if ids else 0, ids, []) for tick, ids in split]
 
 
 def test_a_step_must_divide_the_day():

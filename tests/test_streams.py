@@ -10,10 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
+from roadledger.jobs.compaction import compact
 from roadledger.queries import streams as definitions
 from roadledger.queries.common import csv_records, stored_archive
 from roadledger.sources import files
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
+from roadledger.sources.store import Store
 from roadledger.sources.tables import stream_table
 from roadledger.streaming import archive, sightings
 from roadledger.streaming.batches import StreamRun
@@ -160,6 +162,17 @@ def test_bad_input_is_quarantined_once_however_often_it_is_delivered(spark, tmp_
     assert version.read("sightings").count() == 1
 
 
+def test_a_stream_carries_on_after_its_output_is_compacted(spark, tmp_path):
+    feed, known = Feed(spark, tmp_path, "feed_records"), frame(spark, "incident_archive", [])
+    feed.land(conflict(1, at(2), at(1)))
+    feed.land(conflict(2, at(4), at(3)))
+    sightings.new_conflict_alerts(known, FEED_RECORDS, feed.stream, feed.run)
+    assert len(compact(Store(spark, feed.run.output), max_folders=1).folders("alerts")) == 1
+    feed.land(conflict(3, at(6), at(1)), conflict(4, at(6), at(5)))
+    alerts = sightings.new_conflict_alerts(known, FEED_RECORDS, feed.stream, feed.run).read("alerts")
+    assert_same_rows(alerts.select("fecha_reporte"), [(at(1),), (at(3),), (at(5),)])
+
+
 def test_tables_exist_before_anything_lands_and_foreign_progress_is_refused(spark, tmp_path):
     feed = Feed(spark, tmp_path, "feed_records")
     assert sightings.latest_incident_state(FEED_RECORDS, feed.stream, feed.run).read("state").isEmpty()
