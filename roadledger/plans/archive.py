@@ -11,7 +11,7 @@ from roadledger.functions.text import names_where
 from roadledger.functions.times import at_midnight, at_noon, format_iso, localize_zone
 from roadledger.operators import lifetimes
 from roadledger.operators.keys import join_on_key, union_all
-from roadledger.operators.ordering import mark_all_but_last
+from roadledger.operators.ordering import mark_all_but_last, number_rows
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, LOCAL_ZONE, SEEN, START, in_area
 from roadledger.session import checkpoint
 from roadledger.sources.sightings import Capture
@@ -40,6 +40,14 @@ def merge_import(archive: DataFrame, imported: DataFrame) -> DataFrame:
     )
 
 
+def with_row_ids(archive: DataFrame) -> DataFrame:
+    """Give the rows that merges added, which have no ``row_id``, the next ones in the order of first sight."""
+    has_id = F.col("row_id").isNotNull()
+    added = number_rows(archive.where(~has_id), [SEEN, *KEY], "row_id")
+    highest = archive.agg(F.zeroifnull(F.max("row_id"))).scalar()
+    return archive.where(has_id).unionByName(added.withColumn("row_id", F.col("row_id") + highest))
+
+
 def stack_with_sightings(archive: DataFrame, sightings: DataFrame) -> DataFrame:
     """All archive rows and then all sightings, each with its ``source`` and its ``source_id`` there."""
     return union_all(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
 from roadledger.jobs import archive_table, compaction, csv_archive, intake, snapshots, summaries
+from roadledger.plans.archive import with_row_ids
 from roadledger.queries import addresses as address_queries
 from roadledger.queries import feed as feed_queries
 from roadledger.queries import jobs as job_queries
@@ -128,6 +129,12 @@ def test_a_poll_that_lands_too_late_is_set_aside_once_and_closes_nothing(spark,
     assert repeated.number == merged.number
 
 
+def test_rows_that_merges_added_can_be_given_ids(spark):
+    rows = [incident(None, at(3)), incident(7, at(5)), incident(None, at(1)), incident(2, at(9))]
+    numbered = with_row_ids(frame(spark, "incident_archive", rows))
+    assert_same_rows(numbered.select("row_id", "fecha_reporte"), [(2, at(9)), (7, at(5)), (8, at(1)), (9, at(3))])
+
+
 def test_importing_the_same_file_again_changes_nothing(spark, awkward_tables, store):
     seed, records = stored_archive(spark, awkward_tables), csv_records(spark, awkward_tables)
     first, second = (archive_table.import_csv(seed, records, store) for _ in range(2))

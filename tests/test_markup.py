@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
+
 import pytest
 
 from roadledger.sources import address_lists, popups, web_pages
 from roadledger.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.rows import at, frame, popup
 
 
@@ -21,6 +26,64 @@ def fields_of(spark, html: str) -> list[dict]:
     return [row.fields for row in popups.with_label_values(popups.extract_fragments(map_page(spark, html))).collect()]
 
 
+class Tree(HTMLParser):
+    """Python's own reading of markup whose elements are all closed."""
+
+    VOID = ("br", "img", "input", "meta")
+
+    def parse(self, html: str) -> Element:
+        self.builder = TreeBuilder()
+        self.feed(f"<root>{html}</root>")
+        return self.builder.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.builder.start(tag, dict(attributes))
+        if tag in self.VOID:
+            self.builder.end(tag)
+
+    def handle_endtag(self, tag):
+        if tag not in self.VOID:
+            self.builder.end(tag)
+
+    def handle_data(self, text):
+        self.builder.data(text)
+
+
+def test_random_popups_are_read_as_a_parser_reads_them(spark):
+    draw = random.Random(1)
+    texts = ["A", "b:", " ", "\t", "1 < 2", "3 > 2", "&lt;b&gt;", "&Ntilde;", "&#58;", "&nbsp;", "& ", '"', "=", "🚧"]
+    styles = ["", ' style="color: #f5b041"', " id=x STYLE='a;color: #f5b041'", ' title="style=color: #f5b041 >"']
+    others = ["", "<br>", "<br/>", "<big>no</big>", '<a title="<b>">no</a>']
+
+    def text() -> str:
+        return "".join(draw.choices(texts, k=draw.randint(0, 3)))
+
+    def element() -> str:
+        label = draw.choice([text(), f"{text()}<i>{text()}</i>"])
+        return f"<{draw.choice('bB')}{draw.choice(styles)}>{label}</b>{text()}{draw.choice(others)}"
+
+    def expected(markup: str) -> dict:
+        bold = list(Tree().parse(markup).iter("b"))
+        taken = [b for at, b in enumerate(bold) if at >= len(bold) - 2 or popups.HIGHLIGHT in b.get("style", "")]
+        labels = ["".join(b.itertext()).translate({ord(" "): "_", ord(":"): None}) for b in taken]
+        return {label.strip().lower(): (b.tail or "").strip().lower() for label, b in zip(labels, taken)}
+
+    markups = ["".join(element() for _ in range(draw.randint(0, 6))) for _ in range(400)]
+    page = "\n".join(f'{popups.POPUP_OPENING}"a">{markup}' for markup in markups)
+    assert fields_of(spark, page) == list(map(expected, markups))
+
+
+def test_the_sample_listings_are_read_as_a_parser_reads_them(spark, data_dir):
+    listings = read_table(spark, str(data_dir / "sf0.01" / "proxy_listings.parquet"), "proxy_listings")
+    wide = listings.where("layout = 'wide' AND html IS NOT NULL")
+    expected = []
+    for page in wide.collect():
+        for pos, row in enumerate(Tree().parse(page.html).findall(".//tbody/tr")):
+            cells = ["".join(cell.itertext()).strip() for cell in row.findall("td")] + [None] * 6
+            expected.append((page.page_id, pos, page.run_id, cells[0], cells[1], cells[5]))
+    assert_same_rows(address_lists.extract_table_rows(wide), expected)
+
+
 def test_only_highlighted_labels_and_the_last_two_are_taken(spark):
     line = popup([("Fecha Reporte:", "2024-03-01 06:00:00<br><b>Nota:</b> x")])
     assert fields_of(spark, f"{line}\n{popup([('Video:', 'youtube')])}") == [
