@@ -47,7 +47,7 @@ def broadcast_if_small(narrow_rows: DataFrame, at_most: int | None = None) -> Da
     return F.broadcast(narrow_rows) if n_rows <= MAX_BROADCAST_ROWS else narrow_rows
 
 
-def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread input that is costly to parse if it has fewer splits than there are cores. Large input is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *identity) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

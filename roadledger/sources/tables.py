@@ -8,16 +8,8 @@ from roadledger.operators.hints import use_all_cores
 from roadledger.schema import TABLE_SCHEMAS
 from roadledger.sources import files
 
-# Tables of documents that compress so well that a small file holds much parsing, and the
-# columns that identify a row in each.
-_DOCUMENT_TABLES = {
-    "archive_lines": ("line_no",),
-    "feed_payloads": ("payload_id",),
-    "map_pages": ("page_id",),
-    "pages": ("page_id",),
-    "proxy_exports": ("run_id", "page"),
-    "proxy_listings": ("page_id",),
-}
+# Tables of documents, which compress so well that a small file holds much parsing.
+_DOCUMENT_TABLES = {"archive_lines", "feed_payloads", "map_pages", "pages", "proxy_exports", "proxy_listings"}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -32,7 +24,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def ready_to_parse(rows: DataFrame, table: str) -> DataFrame:
     """Rows of a table, spread over all cores if they hold documents."""
-    return use_all_cores(rows, *_DOCUMENT_TABLES[table]) if table in _DOCUMENT_TABLES else rows
+    return use_all_cores(rows) if table in _DOCUMENT_TABLES else rows
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
