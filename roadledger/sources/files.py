@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and authority, so that other libraries take it to mean what Spark does."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, file)
