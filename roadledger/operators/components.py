@@ -8,11 +8,13 @@ one row per task at most, so hubs and giant components cause no skew.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from roadledger.session import checkpoint
 
 EDGES_PER_TASK = 500_000
 
+# Task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for each node of an edge. The component is named by one of its nodes.
@@ -54,23 +59,28 @@ def with_component(rows: DataFrame, node: Column, edges: DataFrame) -> DataFrame
     return checkpoint(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"))
 
 
-def _label_within_tasks(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        a, b = pa.Table.from_batches(received).columns
-        nodes = pc.unique(pa.chunked_array(a.chunks + b.chunks)).sort()
-        left, right = (pc.index_in(side, nodes).to_numpy() for side in (a, b))
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(grandparent := root[root], root):
-                root = grandparent
-            left, right = root[left], root[right]
-            apart = left != right
-            left, right = left[apart], right[apart]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: the lowest node that each of ``0 .. n_nodes - 1`` reaches over the given edges."""
+    root = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := root[root], root):
+            root = grandparent
+        left, right = root[left], root[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return root
+
 
+def _label_within_tasks(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.mapInArrow(label, f"node {node_type}, component {node_type}")
+    return edges.mapInArrow(_label, f"node {node_type}, component {node_type}")
+
+
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (received := list(batches)):
+        return
+    a, b = pa.Table.from_batches(received).columns
+    nodes = pc.unique(pa.chunked_array(a.chunks + b.chunks)).sort()
+    left, right = (pc.index_in(side, nodes).to_numpy() for side in (a, b))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_reachable(len(nodes), left, right))})

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these settings; they only make the jobs faster or leaner.
 DEFAULT_SETTINGS = {
@@ -59,3 +60,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, and Spark frees the shuffles behind ``rows`` at once, not at a later garbage collection."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame reads the setting when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return checkpoint(releasing)
