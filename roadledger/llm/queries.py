@@ -7,7 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm import mixing, packing, pii, quality, secret_scan, sharding, token_files
+from roadledger.llm import (
+    embeddings,
+    jaccard,
+    mixing,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    substrings,
+    token_files,
+)
 from roadledger.llm.columns import whole_text
 from roadledger.llm.tokens import SharedTokenizer, default_tokenizer_path
 from roadledger.operators.hints import use_all_cores
@@ -21,6 +32,11 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return use_all_cores(spark.read.parquet(table_path(tables, "documents")))
 
 
+def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group, where documents link that share 90% of their three-word shingles."""
+    return jaccard.near_duplicate_groups(documents(spark, tables), shingle_words=3, threshold=0.9)
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's measurements and failure bits, with the verdicts of the base and the prose policy."""
     ledger = checkpoint(quality.build_ledger(documents(spark, tables)))
@@ -46,11 +62,27 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's links and group, where vectors of one label link at a cosine of 0.93."""
+    return embeddings.near_duplicate_vectors(spark.read.parquet(table_path(tables, "embeddings")), threshold=0.93)
+
+
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds personal data, with counts of the four base kinds."""
     return _span_report(pii.find_personal_data(documents(spark, tables)), F.col("spans"), pii.BASE_KINDS)
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
+    return substrings.remove_repeats(documents(spark, tables).select("doc_id", "text"), min_length=200).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's place among 16 shards of near-equal bytes. Such shards cannot grow one at a time."""
     return sharding.assign_shards(documents(spark, tables), n_shards=16).select(
