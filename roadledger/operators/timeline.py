@@ -16,8 +16,6 @@ from roadledger.functions.times import wall_clock
 from roadledger.operators.grid import Grid
 from roadledger.operators.layout import Layout
 
-# A list of this many ids is a row of 32 MB.
-MAX_IDS_PER_LIST = 4_000_000
 _IDS_PER_BUNDLE = 65_536
 
 
@@ -120,44 +118,31 @@ def active_counts(
     return accumulate_changes(count_changes(rows, layout, grid, counts, by, since), grid, list(counts), by, keep_idle)
 
 
-def active_sets(
-    rows: DataFrame, layout: Layout, grid: Grid, identifier: str, max_ids: int = MAX_IDS_PER_LIST
-) -> DataFrame:
-    """For each of ``ticks(rows)``, the ascending integer ``ids`` active at it; an idle tick has none.
+def active_sets(rows: DataFrame, layout: Layout, grid: Grid, identifier: str) -> DataFrame:
+    """One row for each of ``ticks(rows)``, with the ascending integer ``ids`` active at it; an idle tick has none.
 
-    The lists are measured first. Only if one would exceed ``max_ids`` do the ticks get several rows,
-    one for each range of that many identifiers, so that no task has to hold more.
+    Where a tick's list would be too long for one row, use ``interval_grid_join`` instead.
     """
-    fits = _lists_fit(rows, active_counts(rows, layout, grid, {"n": F.lit(True)}, keep_idle=False), max_ids)
     # Rows that cover the same ticks travel together, as one short list instead of one row per tick each.
     first, last = _tick_range(layout, grid)
     bundles = rows.groupBy(
-        first.alias("_first"),
-        last.alias("_last"),
-        F.floor(F.col(identifier) / max_ids).alias("_range"),
-        F.floor(F.col(identifier) / _IDS_PER_BUNDLE),
+        first.alias("_first"), last.alias("_last"), F.floor(F.col(identifier) / _IDS_PER_BUNDLE)
     ).agg(F.collect_list(identifier).alias("ids"))
     lists = (
         _each_tick(bundles, grid, F.col("_first"), F.col("_last"))
-        .groupBy(["tick"] if fits else ["tick", "_range"])
+        .groupBy("tick")
         .agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids"))
     )
     return ticks(rows, layout, grid).join(lists, "tick", "left").select("tick", _or_empty("ids"))
 
 
-def set_changes(
-    rows: DataFrame, layout: Layout, grid: Grid, identifier: str, max_ids: int = MAX_IDS_PER_LIST
-) -> DataFrame:
-    """For each of ``ticks(rows)``: ``n_open``, and the ids that ``entered`` and ``exited`` since the last.
-
-    Lists that would exceed ``max_ids`` are split as in ``active_sets``.
-    """
+def set_changes(rows: DataFrame, layout: Layout, grid: Grid, identifier: str) -> DataFrame:
+    """One row for each of ``ticks(rows)``: ``n_open``, and the ids that ``entered`` and ``exited`` since the last."""
     first, last = _tick_range(layout, grid)
     both_ticks = F.array(grid.time_of(first), grid.time_of(last + 1))
     moves = rows.where(first <= last).select(identifier, F.posexplode(both_ticks).alias("_exits", "tick"))
     moves = moves.where(F.col("tick") <= grid.time_of(F.lit(grid.last_tick)))
-    fits = _lists_fit(rows, moves.groupBy("tick", "_exits").agg(F.count("*").alias("n")), max_ids)
-    lists = moves.groupBy(["tick"] if fits else ["tick", F.floor(F.col(identifier) / max_ids)]).agg(
+    lists = moves.groupBy("tick").agg(
         _ascending(F.when(F.col("_exits") == 0, F.col(identifier))).alias("entered"),
         _ascending(F.when(F.col("_exits") == 1, F.col(identifier))).alias("exited"),
     )
@@ -165,10 +150,6 @@ def set_changes(
     return sizes.join(lists, "tick", "left").select("tick", "n_open", _or_empty("entered"), _or_empty("exited"))
 
 
-def _lists_fit(rows: DataFrame, lengths: DataFrame, max_ids: int) -> bool:
-    return rows.count() <= max_ids or lengths.where(F.col("n") > max_ids).isEmpty()
-
-
 def _tick_range(layout: Layout, grid: Grid) -> tuple[Column, Column]:
     return grid.first_covered(F.col(layout.start)), grid.last_sampled(F.col(layout.end))
 

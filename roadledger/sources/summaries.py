@@ -33,7 +33,7 @@ def read_counts_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_timeline_json(timeline: DataFrame, folder: str) -> None:
     """One JSON object per line, with ``time`` and ``open``, in time order."""
-    timeline.orderBy("time", F.get("open", 0)).select("time", "open").write.json(folder)
+    timeline.orderBy("time").select("time", "open").write.json(folder)
 
 
 def read_timeline_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.functions.times import wall_clock
 from roadledger.operators import ordering, quantiles, timeline
 from roadledger.operators.components import connected_components
 from roadledger.operators.grid import Grid
@@ -105,14 +106,13 @@ def test_timelines_match_a_loop_over_ticks(spark, inclusive, origin):
     )
 
 
-def test_lists_that_would_be_too_long_are_split_and_lose_nothing(spark):
-    rows = frame(spark, SPAN_SCHEMA, [(number, at(5), at(7)) for number in range(25)])
-    grid = activity.six_hour_grid(at(6))
-    split = sorted(timeline.active_sets(rows, SPANS, grid, "id", max_ids=10).collect())
-    assert split == [(at(0), []), (at(6), [*range(10)]), (at(6), [*range(10, 20)]), (at(6), [*range(20, 25)])]
-    assert timeline.active_sets(rows, SPANS, grid, "id", max_ids=25).count() == 2
-    changes = sorted(timeline.set_changes(rows, SPANS, grid, "id", max_ids=10).collect())
-    assert changes == [(tick, 25 if ids else 0, ids, []) for tick, ids in split]
+def test_a_tick_is_one_row_however_long_its_list(spark):
+    n_ids, grid = 4_100_000, activity.six_hour_grid(at(6))
+    rows = spark.range(n_ids).withColumns({SPANS.start: wall_clock(at(5)), SPANS.end: wall_clock(at(7))})
+    sets = timeline.active_sets(rows, SPANS, grid, "id")
+    assert_same_rows(sets.select("tick", F.size("ids")), [(at(0), 0), (at(6), n_ids)])
+    changes = timeline.set_changes(rows, SPANS, grid, "id")
+    assert_same_rows(changes.select("tick", "n_open", F.size("entered")), [(at(0), 0, 0), (at(6), n_ids, n_ids)])
 
 
 def test_a_step_must_divide_the_day():
