@@ -51,7 +51,7 @@ class Tree(HTMLParser):
 
 def test_random_popups_are_read_as_a_parser_reads_them(spark):
     draw = random.Random(1)
-    texts = ["A", "b:", " ", "\t", "1 < 2", "3 > 2", "&lt;b&gt;", "&Ntilde;", "&#58;", "&nbsp;", "& ", '"', "=", "🚧"]
+    texts = ["A", "b:", " ", "\t", "1 < 2", "3 > 2", "&lt;b&gt;", "&Ntilde;", "&#58;", "&nbsp;", "& ", '"', "=", "🚧¤"]
     styles = ["", ' style="color: #f5b041"', " id=x STYLE='a;color: #f5b041'", ' title="style=color: #f5b041 >"']
     others = ["", "<br>", "<br/>", "<big>no</big>", '<a title="<b>">no</a>']
 
@@ -84,6 +84,18 @@ def test_the_sample_listings_are_read_as_a_parser_reads_them(spark, data_dir):
     assert_same_rows(address_lists.extract_table_rows(wide), expected)
 
 
+@pytest.mark.parametrize("depth", [7, 20, 150])
+def test_nested_tables_are_read_as_a_parser_reads_them(spark, depth):
+    html = "core"
+    for level in range(depth):
+        beside = f"<TABLE title='</table>'><tbody><tr><td>s{level}</td></tr></tbody></Table >"
+        rows = f"<tr><td>{level}:{html}{beside}</td><td>p{level}</td><td>t{level}</td></tr><tr><td>n{level}</td></tr>"
+        html = f"<table><tbody>{rows}</tbody></table>"
+    cells = [["".join(cell.itertext()) for cell in row.findall("td")] for row in Tree().parse(html).iter("tr")]
+    found = address_lists.extract_table_rows(listing(spark, html)).select("ip", "port", "proxy_type")
+    assert found.collect() == [(*row, None, None)[:3] for row in cells]
+
+
 def test_only_highlighted_labels_and_the_last_two_are_taken(spark):
     line = popup([("Fecha Reporte:", "2024-03-01 06:00:00<br><b>Nota:</b> x")])
     assert fields_of(spark, f"{line}\n{popup([('Video:', 'youtube')])}") == [
