@@ -35,7 +35,7 @@ def fit(labelled: DataFrame) -> PipelineModel | None:
     causes = StringIndexer(inputCol="evento", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     bayes = NaiveBayes(smoothing=0.5, weightCol="count")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_evento", labels=causes.labelsArray[0])
-    return Pipeline(stages=[vectorizer(max_tokens=20_000), bayes, naming]).fit(causes.transform(examples))
+    return Pipeline(stages=[vectorizer(), bayes, naming]).fit(causes.transform(examples))
 
 
 def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:

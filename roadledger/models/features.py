@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HASH_BUCKETS = 1 << 18
+
 
 def attribute_tokens(columns: Sequence[str]) -> Column:
     """One token for each of the columns: ``name=value``, or the name alone for null."""
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name)) for name in columns))
 
 
-def vectorizer(max_tokens: int) -> CountVectorizer:
-    """Turns ``tokens`` into ``features``. Keeping only the commonest bounds the size of the model."""
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max_tokens, binary=True)
+def vectorizer() -> Pipeline:
+    """Turns ``tokens`` into ``features``. Hashing bounds the size of the model without dropping any token.
+
+    Only the buckets that training fills become features, so that empty ones do not dilute smoothed counts.
+    """
+    hashed = f"SELECT *, transform(tokens, token -> string(pmod(xxhash64(token), {HASH_BUCKETS}))) AS buckets FROM __THIS__"
+    filled = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASH_BUCKETS, binary=True)
+    return Pipeline(stages=[SQLTransformer(statement=hashed), filled])

@@ -32,8 +32,9 @@ def fit(archive: DataFrame, before: datetime) -> PipelineModel | None:
     examples = checkpoint(alike.select(attribute_tokens(_ATTRIBUTES).alias("tokens"), "label", "n"))
     if examples.isEmpty():
         return None
-    regression = LinearRegression(solver="normal", regParam=0.02, weightCol="n")
-    return Pipeline(stages=[vectorizer(max_tokens=512), regression]).fit(examples)
+    # Spark solves the normal equations while the features are few, and iterates to the same optimum beyond.
+    regression = LinearRegression(solver="auto", regParam=0.02, weightCol="n")
+    return Pipeline(stages=[vectorizer(), regression]).fit(examples)
 
 
 def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:

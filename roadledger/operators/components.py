@@ -30,9 +30,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """``(node, component)`` for each node of an edge. The component is named by one of its nodes.
 
     ``edges`` has two non-null columns of one type, integer or string; their direction does not matter.
+    They are read more than once, so checkpoint them if they are costly.
     """
     layers = []
-    remaining = checkpoint(edges.toDF("a", "b"))
+    remaining = edges.toDF("a", "b")
     while (tasks := math.ceil(remaining.count() / edges_per_task)) > 1:
         # Drawing the leaders at random shrinks even a long path by a constant share in every pass.
         draw = F.struct(F.xxhash64("component", F.lit(len(layers))), "component")

@@ -59,7 +59,8 @@ def identity_chains(archive: DataFrame) -> DataFrame:
     A row continues another if it was first seen on the same section by the poll that closed the other,
     and kept either its start or its position.
     """
-    labelled = with_component(archive.select("row_id", START, END), F.col("row_id"), _continuations(archive))
+    edges = checkpoint(_continuations(archive))
+    labelled = with_component(archive.select("row_id", START, END), F.col("row_id"), edges)
     chains = with_group_totals(
         labelled,
         ["component"],

@@ -24,7 +24,7 @@ _FILLER_WORDS = ["a", "al", "cerca", "de", "del", "el", "en", "la", "las", "los"
 _ACCENTED, _PLAIN = "áéíóúüñ", "aeiouun"
 
 # Shorter words that differ in one letter, such as "vado" and "lado", are usually different words.
-_MISSPELLABLE = r"\A\p{L}{6,40}\z"
+_MISSPELLABLE = r"\A\p{L}{6,}+\z"
 
 
 def gazetteer(archive: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def gazetteer(archive: DataFrame) -> DataFrame:
     mean of its usable positions.
     """
     spellings = _spellings(archive)
-    labelled = with_component(spellings, F.col("wording"), _slips(spellings))
+    labelled = with_component(spellings, F.col("wording"), checkpoint(_slips(spellings)))
     places = with_group_totals(
         labelled.drop("words"),
         ["component"],

@@ -114,6 +114,23 @@ def test_inferred_causes_beat_the_commonest_and_ignore_the_true_ones(spark, samp
     assert_same_rows(causes.infer_missing_cause(blinded, TRAINING_CUTOFF).drop("evento"), inferred.drop("evento"))
 
 
+def test_models_learn_from_every_token_however_many_there_are(spark):
+    def word(number: int) -> str:
+        return "sitio" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    def described(number: int, start) -> dict:
+        words = " ".join(word(30 * number + place) for place in range(30))
+        end = start + timedelta(hours=1 + 99 * (number % 2))
+        return incident(number, start, end, evento="ab"[number % 2], sector=words, clima=word(number))
+
+    taught = frame(spark, "incident_archive", [described(number, at(-3000)) for number in range(1000)])
+    single_words = [incident(number, at(0), evento="ab"[number // 30 % 2], sector=word(number)) for number in range(30_000)]
+    inferred = causes.predict(causes.fit(taught), frame(spark, "incident_archive", single_words))
+    assert inferred.where("evento = predicted_evento").count() > 0.95 * 30_000
+    hours = resolution.predict(resolution.fit(taught, TRAINING_CUTOFF), taught).collect()
+    assert all((row.predicted_hours > 14) == bool(row.row_id % 2) for row in hours)
+
+
 def test_models_cope_with_a_single_example_and_with_none(spark):
     unseen = incident(2, None, fecha_consulta=at(0), estado=None, seccion=None)
     lone = frame(spark, "incident_archive", [incident(1, at(-2_000), at(-1_990), evento="derrumbe"), unseen])
@@ -213,6 +230,7 @@ def test_descriptions_of_one_spot_are_grouped_and_others_kept_apart(spark):
         [("a - b", "km 232, tablero")],
         [("c - d", "km 231, tablero")],
         [("a - b", "farallón cerca de río b"), ("a - b", "rio b (farallón)"), ("a - b", 'paraje "río b", faralon')],
+        [("a - b", "quebrada" * 8), ("a - b", "quebrada" * 7 + "qebrada")],
         [("a - b", "vado km 7")],
         [("a - b", "lado km 7")],
     ]
