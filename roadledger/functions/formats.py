@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep Java's matcher off the call stack, however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# All up to the next number outside a string, and that number.
+_NEXT_JSON_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?!\s*+:)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,6 +31,12 @@ def split_csv_record(line: Column, width: int) -> Column:
     return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1))
 
 
+def count_csv_fields(line: Column) -> Column:
+    """The number of fields of an RFC 4180 record, or null if one of them is not well-formed."""
+    separators = F.regexp_replace(line, r'"[^"]*+"|[^",]++', "")
+    return F.when(line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), F.length(separators) + 1)
+
+
 def unquote_csv_field(field: Column) -> Column:
     """The text of one field of ``split_csv_record``."""
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -37,17 +46,25 @@ def unquote_csv_field(field: Column) -> Column:
 def parse_json(document: Column, data_type: str) -> Column:
     """The document as ``data_type``, or null unless it is complete and well-formed to its last character.
 
-    An object's field of another type than declared is null, and does not spoil the rest.
+    The leaves of ``data_type`` are strings, and a number gives its text as written. An object's field of
+    another type than declared is null, and does not spoil the rest.
     """
-    # Spark stops reading at the end of the first value. It reaches the closing mark of this envelope
-    # only if nothing follows the document.
-    envelope = F.concat(F.lit('{"value":'), document, F.lit(',"read_to_the_end":true}'))
-    parsed = F.from_json(envelope, f"value {data_type}, read_to_the_end boolean, suspect string", _STRICT_JSON)
+    # Spark stops reading at the end of the first value, so the document goes into an envelope. Nothing follows
+    # the document if the envelope has just two members and the last is a seal that the document cannot hold.
+    seal = F.xxhash64(document)
+
+    def envelope(value: Column) -> Column:
+        return F.concat(F.lit('{"value":'), value, F.lit(',"seal":'), seal, F.lit("}"))
+
+    quoted_numbers = F.regexp_replace(document, _NEXT_JSON_NUMBER, '$1"$2"')
+    parsed = F.from_json(envelope(quoted_numbers), f"value {data_type}, seal long, suspect string", _STRICT_JSON)
     # A syntax error and a mistyped field both make the envelope suspect; reading it untyped tells which.
-    syntax_is_sound = F.from_json(envelope, "map<string,string>", _STRICT_JSON).isNotNull()
+    syntax_is_sound = F.from_json(envelope(document), "map<string,string>", _STRICT_JSON).isNotNull()
+    n_members = F.size(F.json_object_keys(envelope(document)))
 
     def value_if_sound(read: Column) -> Column:
-        return F.when(read["read_to_the_end"] & (read["suspect"].isNull() | syntax_is_sound), read["value"])
+        is_whole = (read["seal"] == seal) & (n_members == 2)
+        return F.when(is_whole & (read["suspect"].isNull() | syntax_is_sound), read["value"])
 
     # Passing the envelope through a one-element array parses it once, however often it is looked at.
     return F.transform(F.array(parsed), value_if_sound)[0]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import WHITESPACE, trim
+from roadledger.functions.times import to_wall_clock
 
 # Spark's casts accept much more, such as a bare year or the suffix in "1.5d".
 _TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
@@ -21,9 +22,17 @@ _NOT_A_NUMBER = r"[+-]?(?i:nan)"
 _STEPS_PER_DEGREE = 100_000.0
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` as wall-clock time. ``T`` may replace the space."""
-    return _cast_if_matches(text, _TIMESTAMP, "timestamp_ntz")
+def parse_timestamp(text: Column, time_format: str | None = None) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss``, in which ``T`` may replace the space, as wall-clock time.
+
+    ``time_format`` is a Spark datetime pattern without a zone, to be read instead. Fractions of a second are
+    cut off, as the archive would cut them, so that a key stays the same once it is stored.
+    """
+    if time_format is None:
+        return _cast_if_matches(text, _TIMESTAMP, "timestamp_ntz")
+    # Only instants can be parsed without raising on junk. Pinning them to UTC keeps the session's zone out.
+    instant = F.try_to_timestamp(F.concat(trim(text), F.lit(" +00:00")), F.lit(f"{time_format} XXX"))
+    return to_wall_clock(F.date_trunc("second", instant), "UTC")
 
 
 def is_junk_timestamp(text: Column, parsed: Column) -> Column:

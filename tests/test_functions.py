@@ -168,6 +168,27 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
     check(spark, is_read, {document: is_array_of_objects(document) for document in documents})
 
 
+def test_nothing_may_follow_a_json_document(spark):
+    # Made-up responses that are damaged on purpose.
+    tails = [',"error":"timeout"', ',"value":[]', ',"seal":0', ',"seal":0}', "}", ",[]", " []", ',"suspect":null']
+    cases = {'[{"a": "x"}]' + tail: None for tail in tails} | {'[{"a": "x"}] \n': [("x",)]}
+    check(spark, lambda x: formats.parse_json(x, "array<struct<a string>>"), cases)
+
+
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["0.0005", "12345678.5", "-17.50", "-0", "1e3", "123456789012345678901234567890.10"]
+    cases = {f'{{"z": "\\" 1, \\\\", "n": [1, 2], "a": {number} }}': (number,) for number in numbers}
+    cases |= dict.fromkeys(['{"a": 01}', '{"a": 1.}', '{"a": -}', '{"a": +1}', '{1: 2, "a": 3}'])
+    check(spark, lambda x: formats.parse_json(x, "struct<a string>"), cases)
+
+
+def test_times_in_another_layout_ignore_the_sessions_zone_and_fractions(spark):
+    # The session's clocks skip this half hour.
+    cases = {" 10/03/2024 02:30:00.750 ": datetime(2024, 3, 10, 2, 30), "10/03/2024 02:30:05": datetime(2024, 3, 10, 2, 30, 5)}
+    cases |= dict.fromkeys(["2024-03-10 02:30:00", "31/02/2024 00:00:00", "", None])
+    check(spark, lambda x: parsing.parse_timestamp(x, "dd/MM/yyyy HH:mm:ss[.SSS]"), cases)
+
+
 def test_a_mistyped_json_field_does_not_spoil_its_neighbours(spark):
     cases = {'{"s": [1, {"a": 2}], "a": -17.25}': ("-17.25", None), '{"s": {"a": 1}, "a": null}': (None, ("1",))}
     check(spark, lambda x: formats.parse_json(x, "struct<a string, s struct<a string>>"), cases)
