@@ -15,7 +15,7 @@ from roadledger.queries.catalog import named_queries
 from roadledger.schema import LOCAL_ZONE
 from roadledger.session import build_session
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
-from roadledger.sources.locations import LandedPolls, open_archive_table, open_csv_archive
+from roadledger.sources.locations import ArrivingPolls, LandedPolls, open_archive_table, open_csv_archive
 from roadledger.sources.popups import MAP_PAGES
 from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Store
@@ -46,6 +46,8 @@ OPTIONS = {
     "table": (str, "archive table: Parquet, or a job's output"),
     "polls": (str, "landed polls: Parquet, or a folder of JSON payload files"),
     "capture": (_capture, f"form of the polls: {', '.join(CAPTURES)} (default: payloads)"),
+    "time_format": (str, 'layout of the reported starts, such as "dd/MM/yyyy HH:mm" (default: yyyy-MM-dd HH:mm:ss)'),
+    "files_per_batch": (int, "most files that a stream takes in at once (default: all that have landed)"),
     "output": (str, "location to write to"),
     "now": (_local_time, "ISO time at which the summaries end (default: the clock; for streams, the latest poll)"),
     "polls_per_version": (int, "commit after so many polls (default: once, after all)"),
@@ -62,7 +64,12 @@ OPTIONS = {
 }
 
 # Parameters that are no option themselves, and what builds each from the options that it takes in turn.
-BUILT_FROM_OPTIONS = {"spark": lambda: build_session(), "feed": LandedPolls, "run": StreamRun}
+BUILT_FROM_OPTIONS = {
+    "spark": lambda: build_session(),
+    "feed": LandedPolls,
+    "inflow": ArrivingPolls,
+    "run": StreamRun,
+}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -113,9 +120,9 @@ def build_snapshots(spark: SparkSession, feed: LandedPolls, output: str) -> None
 
 
 @command
-def popup_snapshots(spark: SparkSession, polls: str, output: str) -> None:
+def popup_snapshots(spark: SparkSession, polls: str, output: str, time_format: str | None = None) -> None:
     """Store every popup of the accepted polls of map pages."""
-    snapshots.build_popup_snapshots(LandedPolls(polls, MAP_PAGES).read(spark), Store(spark, output))
+    snapshots.build_popup_snapshots(LandedPolls(polls, MAP_PAGES).read(spark), Store(spark, output), time_format)
 
 
 @command
@@ -137,6 +144,12 @@ def rebuild_table(spark: SparkSession, feed: LandedPolls, output: str) -> None:
     archive_table.rebuild(feed.capture, feed.read(spark), Store(spark, output))
 
 
+@command
+def repair_ends(spark: SparkSession, table: str, output: str) -> None:
+    """Copy the archive table with estimates in place of faulty ends, so that those incidents count again."""
+    archive_table.repair_ends(open_archive_table(spark, table), Store(spark, output))
+
+
 @command
 def compact(spark: SparkSession, output: str) -> None:
     """Gather the small files that merges and streams leave in an output."""
@@ -160,63 +173,66 @@ def collect_addresses(
 
 
 @command
-def stream_reconcile(spark: SparkSession, archive: str, feed: LandedPolls, run: StreamRun) -> None:
+def stream_reconcile(spark: SparkSession, archive: str, inflow: ArrivingPolls, run: StreamRun) -> None:
     """Keep the archive current as polls arrive."""
-    archive_streams.reconcile(open_csv_archive(spark, archive), feed.capture, feed.stream(spark), run)
+    archive_streams.reconcile(open_csv_archive(spark, archive), inflow.capture, inflow.stream(spark), run)
 
 
 @command
-def stream_open_counts(spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun) -> None:
+def stream_open_counts(spark: SparkSession, table: str, inflow: ArrivingPolls, run: StreamRun) -> None:
     """Publish the open incidents by class after every poll."""
-    archive_streams.open_counts(open_archive_table(spark, table), feed.capture, feed.stream(spark), run)
+    archive_streams.open_counts(open_archive_table(spark, table), inflow.capture, inflow.stream(spark), run)
 
 
 @command
 def stream_daily_summary(
-    spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun, now: datetime | None = None
+    spark: SparkSession, table: str, inflow: ArrivingPolls, run: StreamRun, now: datetime | None = None
 ) -> None:
     """Keep the daily series current as polls arrive."""
-    base, stream = open_archive_table(spark, table), feed.stream(spark)
-    archive_streams.daily_summary(base, feed.capture, stream, run, now)
+    base, stream = open_archive_table(spark, table), inflow.stream(spark)
+    archive_streams.daily_summary(base, inflow.capture, stream, run, now)
 
 
 @command
 def stream_conflict_timeline(
     spark: SparkSession,
     table: str,
-    feed: LandedPolls,
+    inflow: ArrivingPolls,
     first_tick: datetime,
     run: StreamRun,
     now: datetime | None = None,
 ) -> None:
     """Extend the six-hourly map of open conflicts as polls arrive."""
-    base, stream = open_archive_table(spark, table), feed.stream(spark)
-    archive_streams.conflict_timeline(base, feed.capture, stream, run, first_tick, now)
+    base, stream = open_archive_table(spark, table), inflow.stream(spark)
+    archive_streams.conflict_timeline(base, inflow.capture, stream, run, first_tick, now)
 
 
 @command
-def stream_ingest(spark: SparkSession, polls: str, run: StreamRun) -> None:
+def stream_ingest(
+    spark: SparkSession, polls: str, run: StreamRun, time_format: str | None = None, files_per_batch: int | None = None
+) -> None:
     """Decode arriving payloads into a table of sightings."""
-    sighting_streams.ingest_payloads(LandedPolls(polls).stream(spark), run)
+    inflow = ArrivingPolls(polls, FEED_PAYLOADS, time_format, files_per_batch)
+    sighting_streams.ingest_payloads(inflow.stream(spark), run, inflow.capture)
 
 
 @command
-def stream_alerts(spark: SparkSession, table: str, feed: LandedPolls, run: StreamRun) -> None:
+def stream_alerts(spark: SparkSession, table: str, inflow: ArrivingPolls, run: StreamRun) -> None:
     """Raise one alert for each conflict that the archive does not know."""
-    known, stream = open_archive_table(spark, table), feed.stream(spark)
-    sighting_streams.new_conflict_alerts(known, feed.capture, stream, run)
+    known, stream = open_archive_table(spark, table), inflow.stream(spark)
+    sighting_streams.new_conflict_alerts(known, inflow.capture, stream, run)
 
 
 @command
-def stream_section_activity(spark: SparkSession, feed: LandedPolls, run: StreamRun) -> None:
+def stream_section_activity(spark: SparkSession, inflow: ArrivingPolls, run: StreamRun) -> None:
     """Count what each road section reports in every six-hour period."""
-    sighting_streams.section_activity(feed.capture, feed.stream(spark), run)
+    sighting_streams.section_activity(inflow.capture, inflow.stream(spark), run)
 
 
 @command
-def stream_latest_state(spark: SparkSession, feed: LandedPolls, run: StreamRun) -> None:
+def stream_latest_state(spark: SparkSession, inflow: ArrivingPolls, run: StreamRun) -> None:
     """Keep the latest reported status of every incident."""
-    sighting_streams.latest_incident_state(feed.capture, feed.stream(spark), run)
+    sighting_streams.latest_incident_state(inflow.capture, inflow.stream(spark), run)
 
 
 @command

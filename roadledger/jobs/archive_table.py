@@ -1,43 +1,51 @@
 """The archive as a Parquet table, ``incidents``, for archives too large to rewrite with every poll.
 
-Closed rows never change. They are appended by month of start and left alone, while the open rows lie in
-a partition of their own, which is all that a merge rewrites.
+Closed rows are appended by month of start and left alone, while the open rows lie in a partition of their own,
+which is all that a merge rewrites. Rows that a poll closed are also parted by the week of their end, so late
+input rewrites only the weeks since its poll. ``adopted`` has the keys of rows that, like those that polls add,
+have no id, but came from elsewhere and must outlast such a correction.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import month_start
+from roadledger.functions.times import wall_clock
 from roadledger.jobs.csv_archive import load_good_rows
-from roadledger.jobs.polls import admit_polls, note_polls
+from roadledger.jobs.polls import admit_polls, first_late_poll, forget_polls, note_polls, require_polls_since
+from roadledger.models import repair
 from roadledger.operators import lifetimes
-from roadledger.operators.keys import first_per_key
-from roadledger.plans.archive import merge_import
-from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, START
+from roadledger.operators.keys import first_per_key, join_on_key
+from roadledger.plans.archive import merge_import, with_row_ids
+from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, SEEN
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import Capture, rejected_polls
-from roadledger.sources.store import Draft, Store, Version, among, every_partition, partitions_of
-
-OPEN = "open"
+from roadledger.sources.history import OPEN, dated_partition, given_partition, unknown_rows
+from roadledger.sources.sightings import Assessment, Capture, rejected_polls
+from roadledger.sources.store import Draft, Store, Version, among, no_partition, onwards
 
 
 def upsert_polls(seed: DataFrame, capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Merge the polls that the table has not seen, and keep what that did as ``changes``.
 
-    ``seed`` is the archive to start from while the output has no table. A run without new polls leaves
+    ``seed`` is the archive to start from while the output has no table. After late input, the polls from the
+    late one on are undone and merged again, and ``changes`` covers them all. A run without new input leaves
     both the table and the changes as they are.
     """
     with output.commit() as draft:
+        late_poll = first_late_poll(draft, landed)
+        if late_poll:
+            forget_polls(draft, late_poll)
+            require_polls_since(draft, output.current(), landed)
+            _undo_polls(draft, late_poll)
         admitted = admit_polls(draft, capture, landed)
         if "incidents" not in draft:
-            _merge(draft, _start_table(draft, seed), checkpoint(admitted.replay()), admitted.polls)
-        elif admitted.polls.last is not None:
-            replayed = checkpoint(admitted.replay())
-            # The start is part of the key, so only these months can hold one of the polled keys.
-            months = partitions_of(replayed, month_start(F.col(START)))
-            _merge(draft, draft.read("incidents", among({OPEN, *months})), replayed, admitted.polls)
+            _merge(draft, _start_table(draft, seed).where(F.col(END).isNull()), admitted)
+        elif late_poll or admitted.polls.last is not None:
+            _merge(draft, draft.read("incidents", among({OPEN})), admitted)
     return draft
 
 
@@ -49,41 +57,79 @@ def import_csv(seed: DataFrame, records: DataFrame, output: Store) -> DataFrame:
     with output.commit() as draft:
         stored = draft.read("incidents") if "incidents" in draft else _start_table(draft, seed)
         imported = checkpoint(first_per_key(load_good_rows(draft, records), KEY, ["line_no"]))
-        touched = _replace_open_rows(draft, merge_import(stored, imported))
+        touched = _replace_open_rows(draft, merge_import(stored, imported), given_partition())
+        _adopt(draft, touched.where(F.col("action") == "inserted"))
     return touched.unionByName(stored.where(F.col(END).isNotNull()).withColumn("action", F.lit("kept")))
 
 
 def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Build the table afresh from nothing but polls, in whatever order they landed."""
     with output.commit() as draft:
+        draft.restore(Version(output.spark, output.root))
         assessed = capture.assess(landed)
-        draft.write("incidents", assessed.replay().select(F.lit(None).cast("long").alias("row_id"), "*"), _partition())
-        draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts), replacing=every_partition)
-        draft.notes.clear()
-        note_polls(draft, assessed, replacing=every_partition)
+        rows = assessed.replay().select(F.lit(None).cast("long").alias("row_id"), "*")
+        draft.write("incidents", rows, _polled_partition())
+        draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts))
+        note_polls(draft, landed, assessed.polls.last)
+    return draft
+
+
+def repair_ends(archive: DataFrame, output: Store) -> Version:
+    """Write a copy of the archive with estimates in place of faulty ends, and the ``estimates`` themselves.
+
+    The recorded archive stays the one that polls are merged into, so ``output`` must be another location.
+    """
+    with output.commit() as draft:
+        if draft.datasets and "estimates" not in draft:
+            raise ValueError(f"{output.root} belongs to another job")
+        rows = with_row_ids(archive)
+        estimates = draft.write("estimates", repair.estimate_ends(rows))
+        draft.write("incidents", repair.apply_estimates(rows, estimates), given_partition())
     return draft
 
 
-def _merge(draft: Draft, stored: DataFrame, replayed: DataFrame, polls: lifetimes.Polls) -> None:
-    was_open = lifetimes.advance_open_rows(stored.where(F.col(END).isNull()), replayed, polls, INCIDENT)
-    closed_or_not = was_open.withColumn("action", F.when(F.col(END).isNotNull(), "closed"))
-    inserted = lifetimes.match_new(stored, replayed, INCIDENT).withColumn("action", F.lit("inserted"))
-    touched = _replace_open_rows(draft, closed_or_not.unionByName(inserted, allowMissingColumns=True))
+def _merge(draft: Draft, open_rows: DataFrame, admitted: Assessment) -> None:
+    replayed = checkpoint(admitted.replay())
+    n_keys = replayed.count()
+    was_open = lifetimes.advance_open_rows(open_rows, replayed, admitted.polls, INCIDENT, n_keys)
+    new = unknown_rows(replayed, n_keys, open_rows, partial(draft.read, "incidents"))
+    successors = was_open.withColumn("action", F.when(F.col(END).isNotNull(), "closed")).unionByName(
+        new.withColumn("action", F.lit("inserted")), allowMissingColumns=True
+    )
+    touched = _replace_open_rows(draft, successors, _polled_partition())
     draft.write("changes", touched.dropna(subset="action").select("row_id", "action", *ARCHIVE_COLUMNS))
 
 
+def _undo_polls(draft: Draft, since: datetime) -> None:
+    """Take out the rows that the polls from ``since`` on added, and reopen those that they closed."""
+    weeks, then = onwards(since.date() - timedelta(days=since.weekday())), wall_clock(since)
+    rows = draft.read("incidents", weeks).withColumn(END, F.when(F.col(END) < then, F.col(END)))
+    looks_added = (F.col("row_id").isNull() & (F.col(SEEN) >= then)).eqNullSafe(True)
+    kept = rows.where(~looks_added)
+    if "adopted" in draft:
+        kept = kept.union(join_on_key(rows.where(looks_added), draft.read("adopted"), KEY, "left_semi"))
+    draft.write("incidents", kept, _polled_partition(), replacing=weeks)
+
+
 def _start_table(draft: Draft, seed: DataFrame) -> DataFrame:
     """Write the seed's closed rows. Its open ones follow with the first merge, which reads the seed."""
-    draft.write("incidents", seed.where(F.col(END).isNotNull()), _partition())
+    draft.write("incidents", seed.where(F.col(END).isNotNull()), given_partition())
+    _adopt(draft, seed)
     return seed
 
 
-def _replace_open_rows(draft: Draft, successors: DataFrame) -> DataFrame:
+def _adopt(draft: Draft, rows: DataFrame) -> None:
+    without_id = rows.where(F.col("row_id").isNull() & F.col(END).isNull())
+    draft.write("adopted", without_id.select(*KEY).distinct(), replacing=no_partition)
+
+
+def _replace_open_rows(draft: Draft, successors: DataFrame, partition: Column) -> DataFrame:
     """Put rows with an ``action`` in place of the open partition; those that have ended join their months."""
     touched = checkpoint(successors)
-    draft.write("incidents", touched.drop("action"), _partition(), replacing=among({OPEN}))
+    draft.write("incidents", touched.drop("action"), partition, replacing=among({OPEN}))
     return touched
 
 
-def _partition() -> Column:
-    return F.when(F.col(END).isNull(), OPEN).otherwise(month_start(F.col(START)).cast("string"))
+def _polled_partition() -> Column:
+    """Where a row lies whose end, if it has one, is a poll."""
+    return dated_partition(F.trunc(F.col(END).cast("date"), "week"))

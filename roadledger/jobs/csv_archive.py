@@ -1,7 +1,8 @@
 """Keeping the published CSV archive current from landed polls.
 
 The output holds the ``archive``, the ``bad_lines`` of the archive it started from, and the record of polls
-from which the next run resumes.
+from which the next run resumes. After late input it resumes from the last version that the input does not
+concern, or from the seed, which must therefore stay as it is.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadledger.jobs.polls import admit_polls
+from roadledger.functions.times import wall_clock
+from roadledger.jobs.polls import admit_polls, first_late_poll, require_polls_since
 from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
 from roadledger.session import checkpoint
@@ -22,10 +25,15 @@ from roadledger.sources.store import Draft, Store, Version, every_partition
 def update_archive(seed: DataFrame, capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Apply the earliest accepted poll that ``output`` has not seen. Without one, nothing changes.
 
-    ``seed`` holds the CSV records to start from while the output has no archive.
+    ``seed`` holds the CSV records to start from while the output has no archive. Late input counts as that
+    poll: the run then ends at the same poll as the last one did.
     """
     with output.commit() as draft:
-        advance(draft, seed, capture, landed, max_polls=1)
+        reached = draft.noted_time("last_poll")
+        if go_back_for_late_input(draft, output, landed):
+            advance(draft, seed, capture, landed.where(F.col("poll_ts") <= wall_clock(reached)))
+        else:
+            advance(draft, seed, capture, landed, max_polls=1)
     return draft
 
 
@@ -39,6 +47,7 @@ def catch_up_archive(
     """
     while True:
         with output.commit() as draft:
+            go_back_for_late_input(draft, output, landed)
             applied = advance(draft, seed, capture, landed, polls_per_version)
         if polls_per_version is None or applied.last is None:
             return draft
@@ -53,7 +62,7 @@ def export_archive(archive: DataFrame, output: Store) -> Version:
 
 def archive_records(version: Version) -> DataFrame:
     """The CSV records of a version's archive."""
-    return archive_csv.read_files(version.spark, version.folder("archive"))
+    return archive_csv.read_written(version.spark, version.folder("archive"))
 
 
 def typed_rows(version: Version) -> DataFrame:
@@ -73,6 +82,22 @@ def load_good_rows(draft: Draft, records: DataFrame, columns: Sequence[str] = AR
     return archive_csv.good_rows(parsed)
 
 
+def go_back_for_late_input(draft: Draft, output: Store, landed: DataFrame) -> bool:
+    """If rows have landed for polls that the draft has passed, restore the last version that lacks none."""
+    if not (late_poll := first_late_poll(draft, landed)):
+        return False
+
+    def is_sound(version: Version) -> bool:
+        # A version from before an earlier correction may lack rows of yet another poll.
+        last_poll = version.noted_time("last_poll")
+        return bool(last_poll and last_poll < late_poll and version.is_intact() and not first_late_poll(version, landed))
+
+    versions = map(output.version, reversed(output.numbers()))
+    draft.restore(next(filter(is_sound, versions), Version(output.spark, output.root)))
+    require_polls_since(draft, output.current(), landed)
+    return True
+
+
 def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
     """Put the next archive into ``draft``, and return the polls that were applied."""
     admitted = admit_polls(draft, capture, landed, max_polls)

@@ -1,49 +1,84 @@
 """Which polls a batch job applies, and the record that lets its next run resume.
 
-Each version notes its ``last_poll`` and lists the verdicts up to it in ``past_polls``. A poll that lands
-after a later one was applied is set aside as late, because ends that were published never change.
+Each version notes its ``last_poll`` and lists in ``past_polls`` how many rows each poll up to it had. If a poll
+has more rows at the next run, or is new although it is earlier, the job goes back and applies the polls again
+from there. Runs in any number of steps therefore end like a single run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
-from roadledger.session import checkpoint
 from roadledger.sources.sightings import Assessment, Capture, rejected_polls, rows_of_polls
-from roadledger.sources.store import Draft, PartitionTest, no_partition
+from roadledger.sources.store import Draft, Version, every_partition, no_partition
+
+
+def first_late_poll(version: Version, landed: DataFrame) -> datetime | None:
+    """The earliest poll of which rows have landed that ``version`` should have taken in but has not."""
+    if "last_poll" not in version.notes:
+        return None
+    compared = _sizes(landed.where(~_is_after(version))).join(_sizes_then(version), "poll_ts", "left")
+    return compared.where(F.col("n_rows") > F.zeroifnull("n_rows_then")).agg(F.min("poll_ts")).first()[0]
+
+
+def forget_polls(draft: Draft, since: datetime) -> None:
+    """Strike the polls from ``since`` on from the record. The caller must undo what they did."""
+    past = draft.write("past_polls", draft.read("past_polls").where(F.col("poll_ts") < wall_clock(since)))
+    del draft.notes["last_poll"]
+    draft.note_time("last_poll", past.agg(F.max("poll_ts")).first()[0])
+
+
+def require_polls_since(earlier: Version, latest: Version, landed: DataFrame) -> None:
+    """Refuse to go back to ``earlier`` if rows that were taken in since have been cleared from the landing area."""
+    compared = _sizes_then(latest).where(_is_after(earlier)).join(_sizes(landed), "poll_ts", "left")
+    if gone := compared.where(F.zeroifnull("n_rows") < F.col("n_rows_then")).agg(F.min("poll_ts")).first()[0]:
+        raise ValueError(f"late rows require the poll of {gone} to be applied again, but it is no longer all there")
 
 
 def admit_polls(draft: Draft, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Assessment:
     """Assess the polls after the last one applied; the caller must apply those that are accepted.
 
-    The rows of rejected and late polls are added, once, to ``rejected_<table>``.
+    The rows of the rejected ones are kept, once, in ``rejected_<table>``.
     """
-    last_poll = draft.noted_time("last_poll")
-    is_new = F.lit(True) if last_poll is None else F.col("poll_ts") > wall_clock(last_poll)
-    pending = landed.where(is_new)
+    pending = landed.where(_is_after(draft))
     admitted = capture.assess(pending) if max_polls is None else capture.assess_earliest(pending, max_polls)
-
-    quarantine, refused = f"rejected_{capture.table}", rejected_polls(admitted.verdicts)
-    if "past_polls" in draft:
-        late = _not_in(landed.where(~is_new).select("poll_ts").distinct(), draft.read("past_polls"))
-        refused = checkpoint(refused.union(late.select("poll_ts", F.lit("late"), F.array())))
-    if quarantine in draft:
-        refused = _not_in(refused, draft.read(quarantine))
-    if not refused.isEmpty():
-        draft.set_aside(quarantine, rows_of_polls(landed, refused))
+    _quarantine(draft, f"rejected_{capture.table}", pending, rejected_polls(admitted.verdicts))
     if admitted.polls.last is not None:
-        note_polls(draft, admitted)
+        note_polls(draft, pending, admitted.polls.last)
     return admitted
 
 
-def note_polls(draft: Draft, assessed: Assessment, replacing: PartitionTest = no_partition) -> None:
-    """Record that the draft holds everything up to the last accepted poll."""
-    passed = assessed.verdicts.where(F.col("poll_ts") <= wall_clock(assessed.polls.last))
-    draft.write("past_polls", passed.select("poll_ts", "verdict"), replacing=replacing)
-    draft.note_time("last_poll", assessed.polls.last)
+def note_polls(draft: Draft, landed: DataFrame, last_poll: datetime | None) -> None:
+    """Record that the draft holds the landed rows up to ``last_poll``."""
+    draft.write("past_polls", _sizes(landed.where(F.col("poll_ts") <= wall_clock(last_poll))), replacing=no_partition)
+    draft.note_time("last_poll", last_poll)
+
+
+def _quarantine(draft: Draft, name: str, pending: DataFrame, rejected: DataFrame) -> None:
+    if name in draft:
+        # A poll that has grown since it was rejected has other rows, and perhaps another verdict.
+        held = draft.read(name)
+        compared = _sizes(pending).join(_sizes(held).toDF("poll_ts", "n_held"), "poll_ts")
+        grown = compared.where(F.col("n_rows") > F.col("n_held"))
+        if not grown.isEmpty():
+            held = draft.set_aside(name, held.join(grown, "poll_ts", "left_anti"), replacing=every_partition)
+        rejected = rejected.join(_sizes(held), "poll_ts", "left_anti")
+    if not rejected.isEmpty():
+        draft.set_aside(name, rows_of_polls(pending, rejected))
+
+
+def _is_after(version: Version) -> Column:
+    last_poll = version.noted_time("last_poll")
+    return F.lit(True) if last_poll is None else F.col("poll_ts") > wall_clock(last_poll)
+
+
+def _sizes(landed: DataFrame) -> DataFrame:
+    return landed.groupBy("poll_ts").agg(F.count("*").alias("n_rows"))
 
 
-def _not_in(polls: DataFrame, known: DataFrame) -> DataFrame:
-    return polls.join(known.select("poll_ts").distinct(), "poll_ts", "left_anti")
+def _sizes_then(version: Version) -> DataFrame:
+    return version.read("past_polls").withColumnRenamed("n_rows", "n_rows_then")

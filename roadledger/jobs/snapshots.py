@@ -6,6 +6,7 @@ A run replaces the polls that it is given and leaves the others, so a rerun neve
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ def build_snapshots(capture: Capture, landed: DataFrame, output: Store) -> Versi
     return _store(assessed.snapshots(), assessed.verdicts, output, format_date)
 
 
-def build_popup_snapshots(pages: DataFrame, output: Store) -> Version:
+def build_popup_snapshots(pages: DataFrame, output: Store, time_format: str | None = None) -> Version:
     """Store every popup of each accepted poll of map pages, repeats included, in one sorted partition per poll."""
-    assessed = MAP_PAGES.assess(pages)
+    assessed = replace(MAP_PAGES, time_format=time_format).assess(pages)
     return _store(assessed.sightings(), assessed.verdicts, output, _poll_name, published_order(MAP_PAGES.order))
 
 

@@ -56,6 +56,7 @@ def refresh_outputs(seed: DataFrame, capture: Capture, landed: DataFrame, output
     A rerun with the same polls and the same ``now`` commits nothing.
     """
     with output.commit() as draft:
+        csv_archive.go_back_for_late_input(draft, output, landed)
         csv_archive.advance(draft, seed, capture, landed)
         summarised = [draft.datasets["archive"]["folders"], now.isoformat(" ")]
         if draft.notes.get("summarised") != summarised:

@@ -5,7 +5,8 @@ applied in one pass, with the result of applying them one by one. Whatever is ga
 holds one entry per poll at most, so it grows with the calendar and not with the number of rows.
 
 A snapshot or replay that is matched with an archive is read more than once, and should be checkpointed.
-Its keys are broadcast when they are few, so that the archive is not shuffled for a small change.
+Its keys are broadcast when they are few, so that the archive is not shuffled for a small change. A caller
+that knows a bound on their number passes it as ``n_keys``, which spares counting them.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
 from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.keys import first_per_key, join_on_key
 from roadledger.operators.layout import Layout
-from roadledger.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,20 @@ class Polls:
 
     @classmethod
     def of(cls, times: DataFrame) -> Polls:
-        """From one column of distinct times. ``table`` has ``poll_ts``, ``poll_no`` and ``next_poll``."""
-        # The list of polls grows with the calendar, so one task can number it.
-        in_order = Window.orderBy("poll_ts")
-        table = checkpoint(
-            times.toDF("poll_ts").withColumns(
-                {"poll_no": F.row_number().over(in_order), "next_poll": F.lead("poll_ts").over(in_order)}
-            )
-        )
-        count, first, last = table.agg(F.count("*"), F.min("poll_ts"), F.max("poll_ts")).first()
-        return cls(broadcast_if_small(table, count), first, last)
+        """From one column of distinct times. They grow with the calendar, a dozen for each day."""
+        return cls.listed(times.sparkSession, [time for (time,) in times.dropna().collect()])
+
+    @classmethod
+    def listed(cls, spark: SparkSession, times: Sequence[datetime]) -> Polls:
+        """From distinct times. ``table`` has ``poll_ts``, ``poll_no`` and ``next_poll``."""
+        times = sorted(times)
+        columns = {
+            "poll_ts": pa.array(times, pa.timestamp("us")),
+            "poll_no": pa.array(range(1, len(times) + 1), pa.int32()),
+            "next_poll": pa.array([*times, None][1:], pa.timestamp("us")),
+        }
+        table = spark.createDataFrame(pa.table(columns), "poll_ts timestamp_ntz, poll_no int, next_poll timestamp_ntz")
+        return cls(broadcast_if_small(table, len(times)), min(times, default=None), max(times, default=None))
 
     def attach(self, sightings: DataFrame, layout: Layout) -> DataFrame:
         """The sightings of these polls, with ``poll_no`` and ``next_poll``."""
@@ -52,28 +57,30 @@ class Polls:
         return in_range.join(self.table.withColumnRenamed("poll_ts", layout.seen), layout.seen)
 
 
-def match_persisting(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
-    """Archive rows whose key is in the snapshot."""
-    return join_on_key(archive, broadcast_if_small(snapshot.select(*layout.key)), layout.key, "left_semi")
+def match_persisting(archive: DataFrame, snapshot: DataFrame, layout: Layout, poll_ts: datetime | None) -> DataFrame:
+    """Archive rows whose key is in the snapshot. If ``poll_ts`` is None there was no poll, and all persist."""
+    return archive if poll_ts is None else with_keys_of(archive, snapshot, layout)
 
 
-def match_expired(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
-    """Archive rows whose key is not in the snapshot, whether or not they are closed already."""
+def match_expired(archive: DataFrame, snapshot: DataFrame, layout: Layout, poll_ts: datetime | None) -> DataFrame:
+    """Archive rows whose key is not in the snapshot, closed already or not. Without a poll there are none."""
+    if poll_ts is None:
+        return archive.limit(0)
     return join_on_key(archive, broadcast_if_small(snapshot.select(*layout.key)), layout.key, "left_anti")
 
 
-def match_new(archive: DataFrame, snapshot: DataFrame, layout: Layout) -> DataFrame:
+def match_new(archive: DataFrame, snapshot: DataFrame, layout: Layout, n_keys: int | None = None) -> DataFrame:
     """Rows of a snapshot, one per key, whose key is nowhere in the archive."""
-    start = F.col(layout.start)
-    n_keys, earliest = snapshot.agg(F.count("*"), F.min(start)).first()
-    if layout.start in layout.key:
-        # Older history cannot match, and the scan skips it by its statistics.
-        archive = archive.where(start.isNull() | (start >= wall_clock(earliest)))
-    shown = broadcast_if_small(snapshot.select(*layout.key), n_keys)
-    known = join_on_key(archive.select(*layout.key), shown, layout.key, "left_semi").distinct()
+    n_keys = snapshot.count() if n_keys is None else n_keys
+    known = with_keys_of(archive.select(*layout.key), snapshot, layout, n_keys).distinct()
     return join_on_key(snapshot, broadcast_if_small(known, n_keys), layout.key, "left_anti")
 
 
+def with_keys_of(rows: DataFrame, snapshot: DataFrame, layout: Layout, n_keys: int | None = None) -> DataFrame:
+    """The rows whose key is in the snapshot."""
+    return join_on_key(rows, broadcast_if_small(snapshot.select(*layout.key), n_keys), layout.key, "left_semi")
+
+
 def close_expired(expired: DataFrame, layout: Layout, at: Column) -> DataFrame:
     """Give open rows the end ``at``. An end that is set never changes."""
     return expired.withColumn(layout.end, F.coalesce(F.col(layout.end), at))
@@ -107,22 +114,25 @@ def replay(sightings: DataFrame, polls: Polls, layout: Layout, order: Sequence[s
     return firsts.withColumn(layout.end, F.col("_gone")).drop("_gone", "poll_no", "next_poll", *order)
 
 
-def advance_open_rows(open_rows: DataFrame, replayed: DataFrame, polls: Polls, layout: Layout) -> DataFrame:
+def advance_open_rows(
+    open_rows: DataFrame, replayed: DataFrame, polls: Polls, layout: Layout, n_keys: int | None = None
+) -> DataFrame:
     """Rows that were open before the polls, each ended by the first poll that lacks its key, if any."""
     first_poll = wall_clock(polls.first)
     carried_on = replayed.where(F.col(layout.seen) == first_poll).select(
         *layout.key, F.lit(True).alias("_shown"), F.col(layout.end).alias("_gone")
     )
-    matched = join_on_key(open_rows, broadcast_if_small(carried_on), layout.key, "left")
+    matched = join_on_key(open_rows, broadcast_if_small(carried_on, n_keys), layout.key, "left")
     ended = close_expired(matched, layout, F.when(F.col("_shown"), F.col("_gone")).otherwise(first_poll))
     return ended.drop("_shown", "_gone")
 
 
 def apply_replayed(archive: DataFrame, replayed: DataFrame, polls: Polls, layout: Layout) -> DataFrame:
     """The archive after the polls whose ``replay`` is given. Columns that only it has are null in new rows."""
-    is_open = F.col(layout.end).isNull()
-    stored = archive.where(~is_open).unionByName(advance_open_rows(archive.where(is_open), replayed, polls, layout))
-    return stored.unionByName(match_new(archive, replayed, layout), allowMissingColumns=True)
+    is_open, n_keys = F.col(layout.end).isNull(), replayed.count()
+    was_open = advance_open_rows(archive.where(is_open), replayed, polls, layout, n_keys)
+    new = match_new(archive, replayed, layout, n_keys)
+    return archive.where(~is_open).unionByName(was_open).unionByName(new, allowMissingColumns=True)
 
 
 def as_of(archive: DataFrame, layout: Layout, moment: datetime) -> DataFrame:

@@ -21,6 +21,7 @@ _SNAPSHOT = f"""
         SELECT {sql.COLUMNS} FROM ({BUILD_SNAPSHOTS_SQL}) QUALIFY fecha_consulta = min(fecha_consulta) OVER ())"""
 _POLL_TIME = "(SELECT min(fecha_consulta) FROM snapshot)"
 _IS_SHOWN = f"EXISTS (FROM snapshot s WHERE {sql.same_key('a', 's')})"
+_HAS_EXPIRED = f"({_POLL_TIME} IS NOT NULL AND NOT {_IS_SHOWN})"
 _IS_STORED = f"EXISTS (FROM incident_archive a WHERE {sql.same_key('a', 's')})"
 _NUMBERED_POLLS = f"""
     shown AS MATERIALIZED (
@@ -44,20 +45,20 @@ def _stacked(spark: SparkSession, tables: str) -> DataFrame:
 
 def match_persisting(spark: SparkSession, tables: str) -> DataFrame:
     """The stored rows that the earliest accepted poll still shows, with their stored values."""
-    snapshot, _ = _earliest_snapshot(spark, tables)
-    return lifetimes.match_persisting(stored_archive(spark, tables), snapshot, INCIDENT)
+    snapshot, poll_ts = _earliest_snapshot(spark, tables)
+    return lifetimes.match_persisting(stored_archive(spark, tables), snapshot, INCIDENT, poll_ts)
 
 
-MATCH_PERSISTING_SQL = f"WITH {_SNAPSHOT} SELECT * FROM incident_archive a WHERE {_IS_SHOWN}"
+MATCH_PERSISTING_SQL = f"WITH {_SNAPSHOT} SELECT * FROM incident_archive a WHERE NOT {_HAS_EXPIRED}"
 
 
 def match_expired(spark: SparkSession, tables: str) -> DataFrame:
     """The stored rows that the earliest accepted poll does not show, closed or not."""
-    snapshot, _ = _earliest_snapshot(spark, tables)
-    return lifetimes.match_expired(stored_archive(spark, tables), snapshot, INCIDENT)
+    snapshot, poll_ts = _earliest_snapshot(spark, tables)
+    return lifetimes.match_expired(stored_archive(spark, tables), snapshot, INCIDENT, poll_ts)
 
 
-MATCH_EXPIRED_SQL = f"WITH {_SNAPSHOT} SELECT * FROM incident_archive a WHERE NOT {_IS_SHOWN}"
+MATCH_EXPIRED_SQL = f"WITH {_SNAPSHOT} SELECT * FROM incident_archive a WHERE {_HAS_EXPIRED}"
 
 
 def match_new(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,13 +73,13 @@ MATCH_NEW_SQL = f"WITH {_SNAPSHOT} SELECT * FROM snapshot s WHERE NOT {_IS_STORE
 def close_expired(spark: SparkSession, tables: str) -> DataFrame:
     """The rows of ``match_expired``, of which the open ones end at the time of that poll."""
     snapshot, poll_ts = _earliest_snapshot(spark, tables)
-    expired = lifetimes.match_expired(stored_archive(spark, tables), snapshot, INCIDENT)
+    expired = lifetimes.match_expired(stored_archive(spark, tables), snapshot, INCIDENT, poll_ts)
     return lifetimes.close_expired(expired, INCIDENT, wall_clock(poll_ts))
 
 
 CLOSE_EXPIRED_SQL = f"""
     WITH {_SNAPSHOT}
-    SELECT * REPLACE (coalesce(fecha_fin, {_POLL_TIME}) AS fecha_fin) FROM incident_archive a WHERE NOT {_IS_SHOWN}"""
+    SELECT * REPLACE (coalesce(fecha_fin, {_POLL_TIME}) AS fecha_fin) FROM incident_archive a WHERE {_HAS_EXPIRED}"""
 
 
 def reconcile_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,7 +91,7 @@ def reconcile_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 RECONCILE_SNAPSHOT_SQL = f"""
     WITH {_SNAPSHOT},
-    stored AS (SELECT *, {_POLL_TIME} IS NOT NULL AND NOT {_IS_SHOWN} AS expired FROM incident_archive a)
+    stored AS (SELECT *, {_HAS_EXPIRED} AS expired FROM incident_archive a)
     SELECT row_id, if(expired, 'expired', 'persisting') AS outcome, expired AND fecha_fin IS NULL AS closed_now,
            * EXCLUDE (row_id, expired) REPLACE (coalesce(fecha_fin, if(expired, {_POLL_TIME}, NULL)) AS fecha_fin)
     FROM stored

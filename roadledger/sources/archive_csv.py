@@ -1,6 +1,6 @@
 """The archive in its published CSV form.
 
-Both readers give *records*: ``line_no`` in file order, the ``line`` for a quarantine, ``well_formed``,
+All readers give *records*: ``line_no`` in file order, the ``line`` for a quarantine, ``well_formed``,
 and the archive columns as text. Header lines are left out wherever they stand.
 """
 
@@ -25,6 +25,7 @@ from roadledger.schema import (
     declare,
     published_name,
 )
+from roadledger.sources.csv_files import read_csv_lines
 from roadledger.sources.sightings import coerce_schema
 
 _WRITE_OPTIONS = {
@@ -47,10 +48,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Records from a CSV file, or from a folder of them in the order of their names.
+    """Records from a CSV file of any size, or from a folder of them in the order of their names.
 
-    Fields may hold line breaks, so one task reads a whole file; keep a large archive in many.
+    They are judged as ``split_lines`` judges them, and a damaged line costs no other record.
     """
+    return split_lines(read_csv_lines(spark, path, len(ARCHIVE_COLUMNS)))
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """Records from a folder that ``write_archive`` filled. Its quoting is sound, so no shuffle is needed."""
     file_path = F.col("_metadata.file_path").alias("file")
     listing = spark.read.format("binaryFile").load(path)
     file_numbers = listing.select(file_path).distinct().withColumn(

@@ -5,15 +5,18 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadledger.functions.formats import parse_json
 from roadledger.functions.text import join_labels, or_empty
 from roadledger.functions.times import EPOCH, wall_clock, whole_seconds
-from roadledger.operators.hints import built_once, computed_once
+from roadledger.operators.hints import broadcast_if_small, built_once, computed_once
+from roadledger.operators.keys import join_on_key
 from roadledger.schema import ARCHIVE_COLUMNS, FEED_FIELDS, FEED_OBJECTS, FEED_PLAIN_FIELDS, FEED_SCHEMA, START
+from roadledger.session import checkpoint
 from roadledger.sources.sightings import (
     RECORD_FAULTS,
     Capture,
@@ -37,31 +40,56 @@ _DESCRIBED_BY = {
 
 _PAYLOAD_FILE = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(?:-(\d{1,8}))?\.json\z"
 _PAYLOAD_FILES_PER_POLL = 10**8
+_PAYLOAD_LISTING = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
-def read_payload_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``20240301T020000.json`` or ``20240301T020000-3.json``, as a payload table.
 
-    The name gives the poll and the place within it. Pass ``spark.read`` or ``spark.readStream``.
-    Spark skips empty files, so a failed request must be saved as some text for its poll to be rejected.
+    The name gives the poll and the place within it. A file of zero bytes is an unreadable response.
     """
-    texts = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    name = F.col("_metadata.file_name")
+    return _filled_payload_files(spark.read, folder).union(empty_payload_files(spark, folder))
+
+
+def stream_payload_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Those files as they land. A stream cannot deliver ``empty_payload_files``, so its batches must add them."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return _filled_payload_files(reader, folder)
+
+
+def empty_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The payloads of the files of zero bytes, which Spark lists but leaves out of every scan."""
+    scanned = spark.read.format("binaryFile").options(**_PAYLOAD_LISTING).load(folder)
+    names = pa.array((path.rpartition("/")[2] for path in scanned.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(scanned.select("_metadata.file_name"), "file_name", "left_anti")
+    return _as_payloads(empty, F.col("file_name"), F.lit(None).cast("timestamp_ltz"), F.lit(""))
+
+
+def _filled_payload_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    texts = reader.options(**_PAYLOAD_LISTING).text(folder, wholetext=True)
+    return _as_payloads(texts, F.col("_metadata.file_name"), F.col("_metadata.file_modification_time"), F.col("value"))
+
+
+def _as_payloads(files: DataFrame, name: Column, landed_at: Column, body: Column) -> DataFrame:
     named_time = F.regexp_replace(name, _PAYLOAD_FILE, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
     poll_ts = F.coalesce(named_time, F.raise_error(F.concat(F.lit("no poll time in the file name "), name)))
     place = F.coalesce(F.regexp_extract(name, _PAYLOAD_FILE, 7).try_cast("long"), F.lit(0))
-    return texts.select(
+    return files.select(
         (whole_seconds(wall_clock(EPOCH), poll_ts) * _PAYLOAD_FILES_PER_POLL + place).alias("payload_id"),
         poll_ts.alias("poll_ts"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        landed_at.alias("landed_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        body.alias("body"),
     )
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, however often it was delivered."""
-    return payloads.dropDuplicates(["payload_id"])
+    """Each payload once, however often it was delivered. The copies are found from the ids, without the bodies."""
+    key = ["payload_id"]
+    repeated = broadcast_if_small(checkpoint(payloads.groupBy(*key).count().where("count > 1").select(*key)))
+    copies = join_on_key(payloads, repeated, key, "left_semi")
+    return join_on_key(payloads, repeated, key, "left_anti").unionByName(copies.dropDuplicates(key))
 
 
 def with_records(payloads: DataFrame) -> DataFrame:
@@ -90,11 +118,11 @@ def leaf_fields() -> list[Column]:
     return [*map(F.col, FEED_PLAIN_FIELDS), *nested]
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
+def flatten_records(records: DataFrame, time_format: str | None = None) -> DataFrame:
     """Replace the feed's fields by the archive columns, their text still as reported, and the faults."""
     carried = [name for name in records.columns if name not in (*FEED_FIELDS, "poll_ts")]
     flat = records.select(*carried, "poll_ts", *_flat_columns())
-    return coerce_schema(stamp_poll(flat)).select(*carried, *ARCHIVE_COLUMNS, *RECORD_FAULTS)
+    return coerce_schema(stamp_poll(flat), time_format=time_format).select(*carried, *ARCHIVE_COLUMNS, *RECORD_FAULTS)
 
 
 @built_once
@@ -113,21 +141,21 @@ def _flat_columns() -> tuple[Column, ...]:
     )
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, time_format: str | None = None) -> DataFrame:
     """Flagged sightings from records that are already out of their payloads."""
-    return flatten_records(records).withColumns({"has_record": F.lit(True), "unreadable": F.lit(False)})
+    return flatten_records(records, time_format).withColumns({"has_record": F.lit(True), "unreadable": F.lit(False)})
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, time_format: str | None = None) -> DataFrame:
     """Flagged sightings from landed payloads. A payload delivered twice gives its sightings twice."""
-    return decode_exploded(explode_records(with_records(payloads)))
+    return decode_exploded(explode_records(with_records(payloads)), time_format)
 
 
-def decode_exploded(exploded: DataFrame) -> DataFrame:
+def decode_exploded(exploded: DataFrame, time_format: str | None = None) -> DataFrame:
     """Flagged sightings from the rows of ``explode_records``."""
     has_record = F.col("pos").isNotNull()
     faults = {fault: has_record & F.col(fault) for fault in RECORD_FAULTS}
-    return flatten_records(exploded).withColumns({"has_record": has_record, **faults})
+    return flatten_records(exploded, time_format).withColumns({"has_record": has_record, **faults})
 
 
 def invalid_records(records: DataFrame) -> DataFrame:

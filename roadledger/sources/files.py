@@ -42,13 +42,22 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
     system, path = _locate(spark, file)
     _, pending = _locate(spark, f"{file}.{uuid.uuid4().hex}.pending")
-    stream = system.create(pending, False)
+    _write(system.create(pending, False), text)
+    if system.exists(path) or not system.rename(pending, path):
+        raise FileExistsError(file)
+
+
+def rewrite_text(spark: SparkSession, file: str, text: str) -> None:
+    """Give a small file new content. Outside object stores, a reader may find it empty for a moment."""
+    system, path = _locate(spark, file)
+    _write(system.create(path, True), text)
+
+
+def _write(stream: JavaObject, text: str) -> None:
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(pending, path):
-        raise FileExistsError(file)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

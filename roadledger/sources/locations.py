@@ -2,52 +2,88 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadledger.operators.ordering import number_rows
+from roadledger.schema import ARCHIVE_COLUMNS
 from roadledger.sources import archive_csv
-from roadledger.sources.feed import FEED_PAYLOADS, read_payload_files
+from roadledger.sources.feed import FEED_PAYLOADS, empty_payload_files, read_payload_files, stream_payload_files
 from roadledger.sources.sightings import Capture
-from roadledger.sources.store import Store
+from roadledger.sources.store import Store, Version
 from roadledger.sources.tables import read_table, stream_table
+from roadledger.streaming.ledger import current_archive
 
 
 def open_csv_archive(spark: SparkSession, location: str) -> DataFrame:
-    """CSV records from a ``.parquet`` table of lines, a job's output, or a CSV file or folder."""
+    """CSV records from the output of a job or stream, a ``.parquet`` table of lines, or a CSV file or folder."""
+    version = Store(spark, location).current()
+    if "archive" in version:
+        return archive_csv.read_written(spark, version.folder("archive"))
+    if version.datasets:
+        rows = number_rows(_whole_archive(version), archive_csv.published_order(["row_id"]), "line_no")
+        return archive_csv.split_lines(rows.select("line_no", archive_csv.csv_line().alias("line")))
     if _is_parquet(location):
         return archive_csv.split_lines(read_table(spark, location, "archive_lines"))
-    version = Store(spark, location).current()
-    return archive_csv.read_files(spark, version.folder("archive") if "archive" in version else location)
+    return archive_csv.read_files(spark, location)
 
 
 def open_archive_table(spark: SparkSession, location: str) -> DataFrame:
-    """The archive table in a job's output, or in a Parquet file or folder."""
+    """The archive table from the output of a job or stream, or from a Parquet file or folder."""
     version = Store(spark, location).current()
-    return version.read("incidents") if "incidents" in version else read_table(spark, location, "incident_archive")
+    return _whole_archive(version) if version.datasets else read_table(spark, location, "incident_archive")
 
 
-@dataclass(frozen=True)
+@dataclass
 class LandedPolls:
     """Where polls land, and in which form. Payloads whose location does not end in ``.parquet`` are JSON files."""
 
     polls: str
     capture: Capture = FEED_PAYLOADS
+    time_format: str | None = None
+
+    def __post_init__(self) -> None:
+        self.capture = replace(self.capture, time_format=self.time_format or self.capture.time_format)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All that has landed."""
         if self._are_json_files():
-            return read_payload_files(spark.read, self.polls)
+            return read_payload_files(spark, self.polls)
         return read_table(spark, self.polls, self.capture.table)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The same, and all that lands from now on."""
+    def _are_json_files(self) -> bool:
+        return self.capture.table == FEED_PAYLOADS.table and not _is_parquet(self.polls)
+
+
+@dataclass
+class ArrivingPolls(LandedPolls):
+    """The same for a stream. ``files_per_batch`` splits a backlog, so that a stop loses little work."""
+
+    files_per_batch: int | None = None
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         if self._are_json_files():
-            return read_payload_files(spark.readStream, self.polls)
-        return stream_table(spark, self.polls, self.capture.table)
+            self.capture = replace(self.capture, unstreamed=lambda spark: empty_payload_files(spark, self.polls))
 
-    def _are_json_files(self) -> bool:
-        return self.capture is FEED_PAYLOADS and not _is_parquet(self.polls)
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All that has landed, and all that lands from now on."""
+        if self._are_json_files():
+            return stream_payload_files(spark, self.polls, self.files_per_batch)
+        return stream_table(spark, self.polls, self.capture.table, self.files_per_batch)
+
+
+def _whole_archive(version: Version) -> DataFrame:
+    if "incidents" in version:
+        return version.read("incidents")
+    if "base" in version:
+        return current_archive(version)
+    if "archive" in version:
+        parsed = archive_csv.parse_records(archive_csv.read_written(version.spark, version.folder("archive")))
+        return archive_csv.good_rows(parsed).select(F.col("line_no").alias("row_id"), *ARCHIVE_COLUMNS)
+    raise ValueError(f"{version.root} holds no whole archive, only {', '.join(version.datasets)}")
 
 
 def _is_parquet(location: str) -> bool:

@@ -71,9 +71,9 @@ def popup_records(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame
     return records_to_columns(with_label_values(extract_fragments(pages, keep_empty_pages)), POPUP_COLUMNS)
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
+def decode_pages(pages: DataFrame, time_format: str | None = None) -> DataFrame:
     """Flagged sightings from map pages. Only a junk time or coordinate is a fault; a missing label is not."""
-    typed = coerce_schema(stamp_poll(popup_records(pages, keep_empty_pages=True)))
+    typed = coerce_schema(stamp_poll(popup_records(pages, keep_empty_pages=True)), time_format=time_format)
     never = {flag: F.lit(False) for flag in ("unreadable", "null_description", "null_status")}
     flagged = typed.withColumns({"has_record": F.col("pos").isNotNull(), **never})
     landed_at = F.lit(None).cast("timestamp_ltz").alias("landed_at")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.parsing import is_junk_double, is_junk_timestamp, parse_coordinate, parse_timestamp
@@ -38,16 +38,23 @@ _MAX_LISTED_POLLS = 200
 class Capture:
     """One form in which polls land.
 
-    ``decode`` turns landed rows into the archive columns, ``landed_at``, the ``FLAGS`` and the columns
+    ``decoder`` turns landed rows into the archive columns, ``landed_at``, the ``FLAGS`` and the columns
     of ``order``, which give the order of a poll's records. It may leave the text as reported, because
     cleaning is put off until the rows that will be kept are known. If it ``parses_documents``, keeping
-    its result costs less than running it twice.
+    its result costs less than running it twice. ``time_format`` is the layout of the reported starts, as for
+    ``parse_timestamp``, and ``unstreamed`` reads any landed rows that a stream leaves out.
     """
 
     table: str
-    decode: Callable[[DataFrame], DataFrame]
+    decoder: Callable[[DataFrame, str | None], DataFrame]
     order: tuple[str, ...]
     parses_documents: bool
+    time_format: str | None = None
+    unstreamed: Callable[[SparkSession], DataFrame] | None = None
+
+    def decode(self, landed: DataFrame) -> DataFrame:
+        """Flagged sightings from landed rows."""
+        return self.decoder(landed, self.time_format)
 
     def sightings(self, landed: DataFrame) -> DataFrame:
         """The sound records, whatever the verdict on their polls."""
@@ -59,18 +66,23 @@ class Capture:
         return Assessment(decoded, verdicts, accepted_polls(verdicts), self.order)
 
     def assess_earliest(self, landed: DataFrame, n_polls: int) -> Assessment:
-        """Accept only the earliest ``n_polls`` that can be accepted.
+        """Assess the polls up to the ``n_polls``-th that is accepted, or all if there are fewer.
 
-        The stretch of time looked at grows until it suffices, so a long backlog is not decoded in vain.
+        Ever longer slices of the backlog are decoded until that poll is found, each of them once.
         """
-        first, last = landed.agg(F.min("poll_ts"), F.max("poll_ts")).first()
-        for share in (1 / 256, 1 / 16, 1):
-            until = first and first + (last - first) * share
-            decoded, verdicts = self._decode_and_assess(landed.where(F.col("poll_ts") <= wall_clock(until)))
-            accepted = verdicts.where(F.col("verdict") == ACCEPTED)
-            if until == last or accepted.count() >= n_polls:
-                break
-        return Assessment(decoded, verdicts, accepted_polls(accepted.orderBy("poll_ts").limit(n_polls)), self.order)
+        # The list of polls grows with the calendar, a dozen for each day.
+        waiting = sorted(poll_ts for (poll_ts,) in landed.select("poll_ts").dropna().distinct().collect()) or [None]
+        slices, accepted, size = [], [], 2 * n_polls
+        while waiting and len(accepted) < n_polls:
+            taken, waiting, size = waiting[:size], waiting[size:], 4 * size
+            in_slice = F.col("poll_ts").between(wall_clock(taken[0]), wall_clock(taken[-1]))
+            decoded, verdicts = self._decode_and_assess(landed.where(in_slice))
+            slices.append((decoded, verdicts))
+            accepted += sorted(poll.poll_ts for poll in verdicts.where(F.col("verdict") == ACCEPTED).collect())
+        decoded, verdicts = (reduce(lambda earlier, later: earlier.union(later), parts) for parts in zip(*slices))
+        if len(accepted) >= n_polls:
+            verdicts = verdicts.where(F.col("poll_ts") <= wall_clock(accepted[n_polls - 1]))
+        return Assessment(decoded, verdicts, Polls.listed(landed.sparkSession, accepted[:n_polls]), self.order)
 
     def _decode_and_assess(self, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         decoded = checkpoint(self.decode(landed)) if self.parses_documents else self.decode(landed)
@@ -130,16 +142,16 @@ def stamp_poll(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("poll_ts", SEEN).withColumn(END, wall_clock(None))
 
 
-def coerce_schema(rows: DataFrame, times: Sequence[str] = (START,)) -> DataFrame:
+def coerce_schema(rows: DataFrame, times: Sequence[str] = (START,), time_format: str | None = None) -> DataFrame:
     """Parse the text in ``times`` and in the coordinates, adding ``bad_time`` and ``bad_coordinate``."""
-    texts, values, flags = _coercions(tuple(times))
+    texts, values, flags = _coercions(tuple(times), time_format)
     return computed_once(rows.withColumns(texts).withColumns(values), **flags).drop(*texts)
 
 
 @built_once
-def _coercions(times: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
+def _coercions(times: tuple[str, ...], time_format: str | None) -> tuple[dict[str, Column], ...]:
     texts = {f"{name}_text": F.col(name) for name in (*times, *POSITION)}
-    values = {name: parse_timestamp(F.col(name)) for name in times}
+    values = {name: parse_timestamp(F.col(name), time_format) for name in times}
     values |= {name: parse_coordinate(F.col(name)) for name in POSITION}
     flags = {name: F.col(name) for name in values}
     flags["bad_time"] = reduce(or_, (is_junk_timestamp(F.col(f"{name}_text"), F.col(name)) for name in times))
@@ -153,7 +165,7 @@ def is_invalid() -> Column:
 
 
 def reasons() -> Column:
-    """The names of all that is wrong with a decoded row or a assessed poll, in alphabetical order."""
+    """The names of all that is wrong with a decoded row or an assessed poll, in alphabetical order."""
     return names_where({name: F.col(name) for name in (*RECORD_FAULTS, "unreadable")}).alias("reasons")
 
 

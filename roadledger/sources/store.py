@@ -1,9 +1,12 @@
 """Output locations whose content changes in one step or not at all.
 
 A job writes into new folders and then creates one numbered JSON file that lists the folders of the new
-version. Nothing is overwritten or removed, so a job can read what it replaces, a failed run leaves the
+version. No data is overwritten or removed, so a job can read what it replaces, a failed run leaves the
 previous version intact, and folders that did not change are shared between versions. One job at a time
 may write to a location.
+
+For readers without this library, ``latest.json`` names the folders of the current version. It is rewritten
+after each commit, and jobs never rely on it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from roadledger.sources import files
 
 PartitionTest = Callable[[str], bool]
 
+POINTER = "latest.json"
+
 _PARTITION = "part"
 
 
@@ -86,6 +91,10 @@ class Version:
         """Over how many folders each partition of a table is spread."""
         return Counter(partition for partition, _ in self.datasets[name]["folders"])
 
+    def is_intact(self) -> bool:
+        """Whether all of the version is still there, which a retention policy may have ended."""
+        return all(files.list_names(self.spark, folder) for name in self.datasets for folder in self.folders(name))
+
     def folder(self, name: str) -> str:
         """The one folder of an export."""
         (only,) = self.folders(name)
@@ -106,6 +115,10 @@ class Version:
 class Draft(Version):
     """The next version of a store. Readers see none of it until it is committed."""
 
+    def restore(self, earlier: Version) -> None:
+        """Carry on from an earlier version instead of the latest."""
+        self.notes, self.datasets = copy.deepcopy(earlier.notes), copy.deepcopy(earlier.datasets)
+
     def note_time(self, name: str, moment: datetime | None) -> None:
         """Note a time for the next run. None leaves the earlier note."""
         if moment is not None:
@@ -183,13 +196,17 @@ class Store:
     def commit(self) -> Iterator[Draft]:
         """Draft the next version, and commit it if the block changes something and ends without error."""
         base = self.current()
-        draft = Draft(self.spark, self.root, base.number + 1, copy.deepcopy(base.notes), copy.deepcopy(base.datasets))
+        draft = Draft(self.spark, self.root, base.number + 1)
+        draft.restore(base)
         yield draft
         if (draft.notes, draft.datasets) == (base.notes, base.datasets):
             draft.number = base.number
         else:
             listing = json.dumps({"notes": draft.notes, "datasets": draft.datasets}, indent=1)
             files.create_text(self.spark, self._listing(draft.number), listing)
+        if draft.number:
+            # Also after a run that changed nothing, in case the one before stopped just short of this.
+            self._point_to(draft)
 
     def superseded_folders(self, keep: int = 1) -> list[str]:
         """Folders that the latest ``keep`` versions do not use, for a retention policy to remove.
@@ -209,6 +226,11 @@ class Store:
         }
         return sorted(set().union(*used[:-keep]).difference(*used[-keep:]) | (attempted - committed))
 
+    def _point_to(self, version: Version) -> None:
+        folders = {name: [path for _, path in dataset["folders"]] for name, dataset in version.datasets.items()}
+        pointer = json.dumps({"version": version.number, "folders": folders}, indent=1)
+        files.rewrite_text(self.spark, f"{self.root}/{POINTER}", pointer)
+
     def _listing(self, number: int) -> str:
         return f"{self.root}/_versions/{number:06d}.json"
 

@@ -1,6 +1,6 @@
 """Streams that keep the archive, or one of its summaries, current as polls arrive.
 
-The archive that a stream starts from must stay as it is for as long as the stream's output is in use.
+The first batch copies what the stream needs of the archive that it starts from; later ones do not read it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from roadledger.operators import timeline
 from roadledger.operators.counts import merge_partial_counts
 from roadledger.plans.activity import noon_grid, six_hour_grid, tick_date
 from roadledger.schema import (
+    ARCHIVE_COLUMNS,
     CLASSES,
     END,
     INCIDENT,
@@ -28,12 +29,13 @@ from roadledger.schema import (
     incident_class,
     mentions_conflict,
 )
+from roadledger.sources.history import dated_partition, given_partition
 from roadledger.sources.sightings import FLAGS, Capture, rejected_polls
 from roadledger.sources.store import Draft, Version, among, every_partition, onwards, partitions_of
 from roadledger.sources.summaries import write_counts_json
 from roadledger.sources.tables import ready_to_parse
 from roadledger.streaming.batches import StreamRun
-from roadledger.streaming.ledger import Revision, current_archive, end_partition, follow_polls
+from roadledger.streaming.ledger import Revision, current_archive, follow_polls
 
 _SUMMARY_COLUMNS = (SEEN, END, *KEY, "estado")
 
@@ -46,9 +48,9 @@ def reconcile(seed: DataFrame, capture: Capture, stream: DataFrame, run: StreamR
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
         if "base" not in draft:
-            draft.write("base", load_good_rows(draft, seed).drop("line_no"))
+            draft.write("base", load_good_rows(draft, seed).withColumnRenamed("line_no", "row_id"), given_partition())
         decoded = capture.decode(ready_to_parse(batch, capture.table))
-        follow_polls(draft, draft.read("base"), decoded, capture.order, set_aside_late=True)
+        follow_polls(draft, "base", capture, decoded, set_aside_late=True)
         draft.write("polls_set_aside", rejected_polls(draft.read("polls")))
 
     return run.process(stream, take_in)
@@ -56,7 +58,7 @@ def reconcile(seed: DataFrame, capture: Capture, stream: DataFrame, run: StreamR
 
 def read_reconciled(version: Version) -> DataFrame:
     """The archive of a version of ``reconcile``, with missing text as empty."""
-    return current_archive(version, version.read("base")).fillna("", subset=TEXT_COLUMNS)
+    return current_archive(version).select(*ARCHIVE_COLUMNS).fillna("", subset=TEXT_COLUMNS)
 
 
 def open_counts(base: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
@@ -94,7 +96,7 @@ def daily_summary(
 
     def publish(draft: Draft, revision: Revision) -> None:
         grid = noon_grid(now or revision.latest_poll or EPOCH)
-        rows = revision.after.select(*_SUMMARY_COLUMNS, end_partition().alias("ended"))
+        rows = revision.after.select(*_SUMMARY_COLUMNS, dated_partition(F.col(END)).alias("ended"))
         if "count_changes" not in draft:
             rows = rows.union(base.where(F.col(END).isNotNull()).select(*_SUMMARY_COLUMNS, F.lit("")))
         changes = timeline.count_changes(rows, INCIDENT, grid, class_flags(), ["ended"], since=F.col(START))
@@ -130,12 +132,15 @@ def conflict_timeline(
             (back_dated_to,) = added_or_withdrawn.agg(F.min(START)).first()
             earliest = min(revision.since, back_dated_to or datetime.max, horizon, draft.noted_time("horizon"))
             redo_from = max(first_tick, datetime.combine(earliest.date(), time.min))
+        else:
+            ended = base.where(mentions_conflict() & (F.col(END) >= wall_clock(first_tick)))
+            draft.write("ended_conflicts", ended.select(*_SUMMARY_COLUMNS), format_date(F.col(END)))
 
         redone = onwards(redo_from.date())
         conflicts = (
-            draft.read("incidents", redone)
+            draft.read("followed", redone)
             .select(*_SUMMARY_COLUMNS)
-            .union(base.where(F.col(END) >= wall_clock(redo_from)).select(*_SUMMARY_COLUMNS))
+            .union(draft.read("ended_conflicts", redone))
             .where(mentions_conflict())
         )
         pairs = timeline.interval_grid_join(conflicts, INCIDENT, six_hour_grid(horizon), since=redo_from)
@@ -152,7 +157,9 @@ def _summarise(
     """Follow the polls with only the columns that summaries need, and publish after each batch."""
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        publish(draft, follow_polls(draft, base.select(*_SUMMARY_COLUMNS), batch, capture.order))
+        if "base_summary" not in draft:
+            draft.write("base_summary", base.select(*_SUMMARY_COLUMNS), given_partition())
+        publish(draft, follow_polls(draft, "base_summary", capture, batch))
 
     return run.process(capture.decode(stream).select(*capture.order, "landed_at", *FLAGS, *_SUMMARY_COLUMNS), take_in)
 

@@ -4,8 +4,8 @@ The rows of one poll may arrive in any batches and in any order. A late row can
 already applied, or show that an incident never vanished. So each batch winds the archive back to the
 earliest poll that it affects and applies the polls from there again, which is normally just its own.
 
-The state is three tables: ``sightings`` by date, the ``polls`` with their verdicts, and ``incidents``,
-which holds the rows that were open in the base archive or have been added since, by date of their end.
+The state is three tables: ``sightings`` by date, the ``polls`` with their verdicts, and ``followed``, which
+holds only the rows that were open in the base archive or have been added since, by date of their end.
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from roadledger.functions.times import format_date, wall_clock
 from roadledger.operators import lifetimes
 from roadledger.operators.lifetimes import Polls
-from roadledger.schema import END, INCIDENT, KEY, SEEN
+from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, SEEN
 from roadledger.session import checkpoint
-from roadledger.sources.sightings import ACCEPTED, FLAGS, accepted_polls, assess_polls, normalize_texts
-from roadledger.sources.store import Draft, Version, no_partition, onwards
+from roadledger.sources.history import OPEN, dated_partition, unknown_rows
+from roadledger.sources.sightings import ACCEPTED, FLAGS, Capture, accepted_polls, assess_polls, normalize_texts
+from roadledger.sources.store import Draft, PartitionTest, Version, among, no_partition, onwards
 
 
 class Revision(NamedTuple):
     """What one batch did. Nothing changed before ``since``, which is the end of time if nothing did at all.
 
-    ``before`` and ``after`` are the rewritten partitions of ``incidents``, ``polls`` those applied from
+    ``before`` and ``after`` are the rewritten partitions of ``followed``, ``polls`` those applied from
     ``since`` on, and ``latest_poll`` the last one applied overall.
     """
 
@@ -40,19 +41,15 @@ class Revision(NamedTuple):
     latest_poll: datetime | None
 
 
-def end_partition() -> Column:
-    """The partition of ``incidents`` that a row lies in."""
-    return F.coalesce(format_date(F.col(END)), F.lit("open"))
-
-
 def follow_polls(
-    draft: Draft, base: DataFrame, decoded: DataFrame, order: Sequence[str], set_aside_late: bool = False
+    draft: Draft, base: str, capture: Capture, decoded: DataFrame, set_aside_late: bool = False
 ) -> Revision:
-    """Take in a batch of decoded rows that have ``landed_at`` and the columns of ``base``.
+    """Take in a batch of decoded rows, on top of the table ``base``, which is stored by ``given_partition``.
 
     With ``set_aside_late``, a poll that was complete only after a later accepted one gets the verdict
     ``late`` and is not applied.
     """
+    decoded = _with_unstreamed(draft, capture, decoded)
     landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition, clustered=True)
     verdicts = _assess(draft, landed, set_aside_late)
     since, latest_poll = verdicts.agg(
@@ -62,31 +59,46 @@ def follow_polls(
     since = since or datetime.max
     recent, turning_point = onwards(since.date()), wall_clock(since)
 
-    if "incidents" in draft:
-        before = draft.read("incidents", recent)
-        settled = base.select(*KEY).union(draft.read("incidents", lambda day: not recent(day)).select(*KEY))
+    if "followed" in draft:
+        before = draft.read("followed", recent)
     else:
-        before = base.where(F.col(END).isNull()).withColumn("from_base", F.lit(True))
-        settled = base.select(*KEY)
+        before = draft.read(base, among({OPEN})).withColumn("from_base", F.lit(True))
     rewound = before.where(F.col("from_base") | (F.col(SEEN) < turning_point)).withColumn(
         END, F.when(F.col(END) < turning_point, F.col(END))
     )
 
-    polls = accepted_polls(verdicts.where(F.col("poll_ts") >= turning_point))
-    sightings = draft.read("sightings", recent).where("has_record").select(*order, *base.columns)
-    replayed = checkpoint(normalize_texts(lifetimes.replay(sightings, polls, INCIDENT, order)))
-    new = lifetimes.match_new(settled.union(rewound.select(*KEY)), replayed, INCIDENT)
-    after = (
-        rewound.where(F.col(END).isNotNull())
-        .unionByName(lifetimes.advance_open_rows(rewound.where(F.col(END).isNull()), replayed, polls, INCIDENT))
-        .unionByName(new.withColumn("from_base", F.lit(False)))
-    )
-    return Revision(since, before, draft.write("incidents", after, end_partition(), recent), polls, latest_poll)
+    def older_keys(wanted: PartitionTest) -> DataFrame:
+        keys = draft.read(base, wanted).select(*KEY)
+        if "followed" in draft:
+            return keys.union(draft.read("followed", lambda name: wanted(name) and not recent(name)).select(*KEY))
+        return keys
 
-
-def current_archive(version: Version, base: DataFrame) -> DataFrame:
-    """The whole archive after the polls followed so far."""
-    return base.where(F.col(END).isNotNull()).unionByName(version.read("incidents").drop("from_base"))
+    polls = accepted_polls(verdicts.where(F.col("poll_ts") >= turning_point))
+    columns = [name for name in before.columns if name in ARCHIVE_COLUMNS]
+    sightings = draft.read("sightings", recent).where("has_record").select(*capture.order, *columns)
+    replayed = checkpoint(normalize_texts(lifetimes.replay(sightings, polls, INCIDENT, capture.order)))
+    n_keys = replayed.count()
+    was_open = lifetimes.advance_open_rows(rewound.where(F.col(END).isNull()), replayed, polls, INCIDENT, n_keys)
+    new = unknown_rows(replayed, n_keys, rewound, older_keys).withColumn("from_base", F.lit(False))
+    rows = rewound.where(F.col(END).isNotNull()).unionByName(was_open).unionByName(new, allowMissingColumns=True)
+    after = draft.write("followed", rows, dated_partition(F.col(END)), recent)
+    return Revision(since, before, after, polls, latest_poll)
+
+
+def current_archive(version: Version) -> DataFrame:
+    """The whole archive after the polls followed so far, for a stream that stored all of it as ``base``."""
+    closed = version.read("base", lambda partition: partition != OPEN)
+    return closed.unionByName(version.read("followed").drop("from_base"))
+
+
+def _with_unstreamed(draft: Draft, capture: Capture, decoded: DataFrame) -> DataFrame:
+    """Add the unreadable responses that the stream cannot deliver, unless their poll is known to have one."""
+    if not capture.unstreamed:
+        return decoded
+    missed = capture.unstreamed(draft.spark)
+    if "polls" in draft:
+        missed = missed.join(draft.read("polls").where("unreadable"), "poll_ts", "left_anti")
+    return decoded.union(capture.decode(missed).select(decoded.columns))
 
 
 def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import format_date
+from roadledger.functions.times import EPOCH, format_date, wall_clock
 from roadledger.operators import lifetimes
 from roadledger.plans.activity import six_hour_grid
 from roadledger.schema import FEED_FIELDS, INCIDENT, KEY, SEEN, is_conflict
 from roadledger.session import checkpoint
 from roadledger.sources import feed
+from roadledger.sources.history import dated_partition, settled_partition, that_may_hold, unknown_rows
 from roadledger.sources.sightings import Capture, is_invalid, normalize_texts, reasons, sound_records
-from roadledger.sources.store import Draft, Version, among, no_partition, partitions_of
+from roadledger.sources.store import Draft, PartitionTest, Version, among, no_partition, onwards, partitions_of
 from roadledger.streaming.batches import StreamRun
 
 LATEST_COLUMNS = ("estado", "clima", "trabajos_de_conservacion_vial")
 
+# Keys seen this shortly before the latest poll are looked for first. It changes only what is read.
+_LATELY = timedelta(days=1)
 
-def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
+
+def ingest_payloads(payloads: DataFrame, run: StreamRun, capture: Capture = feed.FEED_PAYLOADS) -> Version:
     """Append each payload's sound records to ``sightings`` once, however often and late it is delivered.
 
     Unreadable payloads and invalid records go to ``quarantine``, with their reasons and their text.
@@ -28,13 +32,19 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
     poll_date = format_date(F.col("poll_ts"))
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
+        if capture.unstreamed:
+            missed = capture.unstreamed(draft.spark)
+            if "quarantine" in draft:
+                missed = missed.join(draft.read("quarantine"), "payload_id", "left_anti")
+            batch = batch.unionByName(missed)
         if "payloads" in draft:
             # Copies share their poll time, so only the dates in this batch need to be looked at.
             known = draft.read("payloads", among(partitions_of(batch, poll_date)))
             batch = batch.join(known, "payload_id", "left_anti")
         parsed = feed.with_records(feed.distinct_payloads(batch))
         fresh = checkpoint(parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body"))))
-        decoded = feed.decode_exploded(feed.explode_records(fresh).withColumn("record", F.struct(*FEED_FIELDS)))
+        records = feed.explode_records(fresh).withColumn("record", F.struct(*FEED_FIELDS))
+        decoded = feed.decode_exploded(records, capture.time_format)
 
         unreadable = fresh.where(F.col("records").isNull()).select(
             "payload_id",
@@ -53,14 +63,27 @@ def ingest_payloads(payloads: DataFrame, run: StreamRun) -> Version:
 
 
 def new_conflict_alerts(archive: DataFrame, capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
-    """Append to ``alerts`` the key of each conflict that neither the archive nor an earlier alert has."""
+    """Append to ``alerts`` the key of each conflict that neither the archive nor an earlier alert has.
+
+    The first batch stores the ``archive_keys``. ``lately`` has the conflicts of the last day, which are
+    known without looking any further.
+    """
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        known = draft.read_with("alerts", archive.select(*KEY))
-        unknown = lifetimes.match_new(known, checkpoint(batch.distinct()), INCIDENT)
-        draft.write("alerts", unknown, replacing=no_partition)
+        def older_keys(wanted: PartitionTest) -> DataFrame:
+            return draft.read_with("alerts", draft.read("archive_keys", wanted), wanted)
 
-    return run.process(capture.sightings(stream).where(is_conflict()).select(*KEY), take_in)
+        if "archive_keys" not in draft:
+            draft.write("archive_keys", archive.select(*KEY), settled_partition())
+        polled = checkpoint(_last_seen(batch))
+        n_keys, latest = polled.agg(F.count("*"), F.max(SEEN)).first()
+        unknown = unknown_rows(polled, n_keys, draft.read_with("lately", polled.limit(0)), older_keys)
+        draft.write("alerts", unknown.select(*KEY), settled_partition(), no_partition)
+        _note_latest_poll(draft, latest)
+        is_recent = F.col(SEEN) >= wall_clock(_lately(draft))
+        draft.write("lately", _last_seen(draft.read_with("lately", polled)).where(is_recent))
+
+    return run.process(capture.sightings(stream).where(is_conflict()).select(*KEY, SEEN), take_in)
 
 
 def section_activity(capture: Capture, stream: DataFrame, run: StreamRun) -> Version:
@@ -101,7 +124,7 @@ def latest_incident_state(capture: Capture, stream: DataFrame, run: StreamRun) -
 
     The table is partitioned by the date last seen, so incidents that have left the feed are not rewritten.
     """
-    day = format_date(F.col("last_seen"))
+    partition = dated_partition(F.col("last_seen"))
     # Within the latest poll the first record wins, so places count downwards.
     precedence = F.array(*(F.bitwise_not(name) for name in capture.order))
     sightings = capture.sightings(stream).select(
@@ -122,11 +145,27 @@ def latest_incident_state(capture: Capture, stream: DataFrame, run: StreamRun) -
         return merged.select("*", "latest.*").select(rows.columns)
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        state, days = per_incident(batch), no_partition
+        fresh, touched = checkpoint(per_incident(batch)), no_partition
+        n_keys, latest = fresh.agg(F.count("*"), F.max("last_seen")).first()
         if "state" in draft:
-            fresh = checkpoint(state)
-            days = among(partitions_of(lifetimes.match_persisting(draft.read("state"), fresh, INCIDENT), day))
-            state = per_incident(draft.read_with("state", fresh, days))
-        draft.write("state", state, day, days)
+            recent = onwards(_lately(draft).date())
+            older = that_may_hold(lifetimes.match_new(draft.read("state", recent), fresh, INCIDENT, n_keys))
+            candidates = draft.read("state", lambda name: recent(name) or older(name))
+            touched = among(partitions_of(lifetimes.with_keys_of(candidates, fresh, INCIDENT, n_keys), partition))
+            fresh = per_incident(draft.read_with("state", fresh, touched))
+        draft.write("state", fresh, partition, touched)
+        _note_latest_poll(draft, latest)
 
     return run.process(sightings, take_in)
+
+
+def _last_seen(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*KEY).agg(F.max(SEEN).alias(SEEN))
+
+
+def _note_latest_poll(draft: Draft, poll_ts: datetime | None) -> None:
+    draft.note_time("latest_poll", max(filter(None, (poll_ts, draft.noted_time("latest_poll"))), default=None))
+
+
+def _lately(version: Version) -> datetime:
+    return (version.noted_time("latest_poll") or EPOCH) - _LATELY

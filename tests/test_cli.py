@@ -50,6 +50,54 @@ def test_a_table_built_from_polls_can_be_exported_and_followed(spark, run, tmp_p
     assert json.loads(published(spark, tmp_path / "counts", "now")) == {"conflicto": 1, "no_conflicto": 1}
 
 
+def test_the_streams_whole_archive_can_be_exported_and_summarised(spark, run, tmp_path):
+    history = incident(0, at(-40), at(-10), estado=CONFLICT)
+    (tmp_path / "longer.csv").write_text(f"{csv_line(history)}\n{csv_line(incident(0, at(-5)))}\n")
+    run("stream-reconcile --archive @longer.csv --polls @polls --output @kept --progress @p --files-per-batch 1")
+    assert Store(spark, str(tmp_path / "kept")).numbers() == [1, 2]
+
+    run("export-csv --table @kept --output @export")
+    run("catch-up-archive --archive @longer.csv --polls @polls --output @batch")
+    exported = published(spark, tmp_path / "export", "archive")
+    assert exported == published(spark, tmp_path / "batch", "archive") and len(exported.splitlines()) == 4
+    run("daily-summary --archive @kept --output @summary --now 2024-03-01T13:00")
+    assert published(spark, tmp_path / "summary", "daily").split()[1:] == ["2024-02-28,1,0", "2024-02-29,1,0", "2024-03-01,1,0"]
+    with pytest.raises(ValueError, match="holds no whole archive"):
+        run("export-csv --table @summary --output @refused")
+
+
+@pytest.mark.parametrize(
+    ("line", "dataset"),
+    [
+        ("catch-up-archive --archive @archive.csv", "rejected_feed_payloads"),
+        ("stream-reconcile --archive @archive.csv --progress @progress", "polls_set_aside"),
+        ("stream-ingest --progress @progress", "quarantine"),
+    ],
+)
+def test_a_response_of_zero_bytes_is_unreadable(spark, run, tmp_path, line, dataset):
+    (tmp_path / "polls" / "20240301T040000-1.json").touch()
+    run(f"{line} --polls @polls --output @output")
+    set_aside = Store(spark, str(tmp_path / "output")).current().read(dataset)
+    assert set_aside.select("poll_ts", "reasons").distinct().collect() == [(at(4), ["unreadable"])]
+
+
+def test_a_feed_may_report_its_starts_in_another_layout(spark, run, tmp_path):
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "20240301T020000.json").write_text(body_of([record(0, at(2), "29/02/2024-19h00")]))
+    run("catch-up-archive --archive @archive.csv --polls @other --output @kept --time-format dd/MM/yyyy-HH'h'mm")
+    latest = json.loads((tmp_path / "kept" / "latest.json").read_text())["folders"]
+    assert "rejected_feed_payloads" not in latest
+    assert read_parts(tmp_path / "kept" / latest["archive"][0])[0].splitlines()[1:] == [csv_line(incident(0, at(-5)))]
+
+
+def test_repaired_incidents_count_again(spark, run, tmp_path):
+    sound, faulty = incident(0, at(-100), at(-80)), [incident(number, at(1), at(1)) for number in range(1, 6)]
+    write_parquet(tmp_path / "table.parquet", "incident_archive", [sound, *faulty])
+    run("repair-ends --table @table.parquet --output @repaired")
+    run("daily-summary --archive @repaired --output @summary --now 2024-03-02T13:00")
+    assert published(spark, tmp_path / "summary", "daily").split()[-2:] == ["2024-03-01,0,5", "2024-03-02,0,0"]
+
+
 def test_queries_can_be_listed_and_run(spark, run, awkward_tables, tmp_path, capsys):
     run("list-queries")
     assert "daily_active_counts: The conflicts" in capsys.readouterr().out
@@ -64,7 +112,7 @@ def test_queries_can_be_listed_and_run(spark, run, awkward_tables, tmp_path, cap
         ("stream-ingest --polls @polls --progress @progress", "sightings", 2),
         (
             "stream-reconcile --archive @archive.csv --polls @pages.parquet --capture pages --progress @p",
-            "incidents",
+            "followed",
             2,
         ),
     ],

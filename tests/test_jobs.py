@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
 from roadledger.jobs import archive_table, compaction, csv_archive, intake, snapshots, summaries
+from roadledger.jobs.polls import first_late_poll
 from roadledger.plans.archive import with_row_ids
 from roadledger.queries import addresses as address_queries
 from roadledger.queries import feed as feed_queries
@@ -17,6 +19,7 @@ from roadledger.queries import jobs as job_queries
 from roadledger.queries.common import csv_records, stored_archive, table
 from roadledger.sources import archive_csv
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
+from roadledger.sources.history import OPEN
 from roadledger.sources.store import Store
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -106,7 +109,7 @@ def test_merges_leave_closed_history_in_place_and_add_up_to_one_merge(spark, awk
     first = archive_table.upsert_polls(seed, FEED_RECORDS, up_to(records, awkward.POLLS[3]), store)
     second = archive_table.upsert_polls(seed, FEED_RECORDS, records, store)
 
-    history = first.folders("incidents", lambda partition: partition != archive_table.OPEN)
+    history = first.folders("incidents", lambda partition: partition != OPEN)
     assert set(history) < set(second.folders("incidents"))
     expected = f"SELECT * EXCLUDE (action) FROM ({job_queries.UPSERTED_ARCHIVE})"
     assert_matches_sql(second.read("incidents"), awkward_tables, expected)
@@ -117,16 +120,89 @@ def test_merges_leave_closed_history_in_place_and_add_up_to_one_merge(spark, awk
     assert_matches_sql(compacted.read("incidents"), awkward_tables, expected)
 
 
-def test_a_poll_that_lands_too_late_is_set_aside_once_and_closes_nothing(spark, store):
-    on_time = [record(1, at(2), "ayer"), record(2, at(6), at(1))]
-    rebuilt = archive_table.rebuild(FEED_RECORDS, frame(spark, "feed_records", on_time), store)
-    landed = frame(spark, "feed_records", [*on_time, record(3, at(4), at(3))])
-    merged, repeated = (
-        archive_table.upsert_polls(rebuilt.read("incidents"), FEED_RECORDS, landed, store) for _ in range(2)
-    )
-    assert merged.read("rejected_feed_records").select("record_id", "verdict").collect() == [(3, "late")]
-    assert merged.folders("incidents") == rebuilt.folders("incidents")
-    assert repeated.number == merged.number
+# The stored incident -5 is open. Each step lists the polls, by hour, and the starts that land for them.
+LANDINGS = [
+    {2: [-5], 4: [-5, 1]},
+    {8: [1, 7], 10: [7, 9], 12: ["ayer"]},
+    {6: [-5, 5], 12: [7]},  # a whole poll is late, and a rejected one grows
+    {8: [-5], 10: ["ayer"], 14: [7]},  # a late row shows that -5 lasted, and another spoils its poll
+    {2: [0]},  # a late row of the very first poll
+]
+# Start, first poll and end, as one run over all of that finds them.
+LIFETIMES = [(at(-5), at(-5), at(14)), (at(0), at(2), at(4)), (at(1), at(4), at(6)), (at(5), at(6), at(8)), (at(7), at(8), None)]
+LIFETIME = ("fecha_reporte", "fecha_consulta", "fecha_fin")
+
+
+def landings(spark, capture):
+    """All that has landed after each step."""
+    rows = []
+    for step in LANDINGS:
+        for hour, starts in step.items():
+            for start in starts:
+                shown = record(len(rows), at(hour), start if isinstance(start, str) else at(start))
+                rows.append(shown if capture is FEED_RECORDS else payload(len(rows), at(hour), [shown]))
+        yield frame(spark, capture.table, rows)
+
+
+def assert_quarantined_whole(version, capture):
+    held = version.read(f"rejected_{capture.table}").select("poll_ts", "verdict")
+    assert_same_rows(held, [(at(10), "invalid")] * 3 + [(at(12), "invalid")] * 2)
+
+
+@pytest.mark.parametrize("job", [csv_archive.catch_up_archive, partial(summaries.refresh_outputs, now=at(20))])
+def test_the_csv_archive_takes_in_late_polls_and_late_rows(spark, store, job):
+    for landed in landings(spark, FEED_PAYLOADS):
+        version = job(lines(spark, csv_line(incident(1, at(-5)))), FEED_PAYLOADS, landed, store)
+    assert_same_rows(csv_archive.read_archive(version).select(*LIFETIME), LIFETIMES)
+    assert_quarantined_whole(version, FEED_PAYLOADS)
+    if "daily" in version:
+        assert read_parts(version.folder("daily"))[0].endswith("2024-03-01,0,2\n")
+
+
+def test_the_table_takes_in_late_input_and_leaves_history_and_imports_alone(spark, store):
+    seed = frame(spark, "incident_archive", [incident(1, at(-5)), incident(2, at(-9), at(10))])
+    imported = lines(spark, csv_line(incident(0, at(3), at(9))), csv_line(incident(0, at(11))))
+    for step, landed in enumerate(landings(spark, FEED_RECORDS)):
+        version = archive_table.upsert_polls(seed, FEED_RECORDS, landed, store)
+        if step == 1:
+            archive_table.import_csv(seed, imported, store)
+    others = [(at(-9), at(-9), at(10)), (at(3), at(3), at(9)), (at(11), at(11), at(2))]
+    assert_same_rows(version.read("incidents").select(*LIFETIME), [*LIFETIMES, *others])
+    assert_quarantined_whole(version, FEED_RECORDS)
+    assert store.version(1).folders("incidents")[0] in version.folders("incidents")
+    assert archive_table.upsert_polls(seed, FEED_RECORDS, landed, store).number == version.number
+
+
+def test_an_update_spends_its_turn_on_a_late_poll_and_refuses_if_later_ones_are_gone(spark, store):
+    def update(*hours):
+        landed = frame(spark, "feed_records", [record(hour, at(hour), at(hour - 1)) for hour in hours])
+        return csv_archive.update_archive(lines(spark), FEED_RECORDS, landed, store)
+
+    update(4)
+    with pytest.raises(ValueError, match="no longer all there"):
+        update(2, 6)
+    archive = csv_archive.read_archive(update(2, 4, 6)).select(*LIFETIME)
+    assert_same_rows(archive, [(at(1), at(2), at(4)), (at(3), at(4), None)])
+
+
+def test_an_update_quarantines_nothing_beyond_its_poll_however_long_the_backlog(spark, store):
+    starts = {2: "ayer", 4: "ayer", 6: at(1), 8: "ayer", 9000: at(1)}
+    landed = frame(spark, "feed_records", [record(hour, at(hour), start) for hour, start in starts.items()])
+    version = csv_archive.update_archive(lines(spark), FEED_RECORDS, landed, store)
+    assert_same_rows(version.read("rejected_feed_records").select("record_id"), [(2,), (4,)])
+
+
+def test_sample_polls_taken_in_as_they_landed_equal_one_run(spark, data_dir, store):
+    tables = str(data_dir / "sf0.01")
+    records = table(spark, tables, "feed_records")
+    last_straggler = """
+        SELECT max(epoch_us(landed_at)) FROM (
+            FROM feed_records QUALIFY landed_at > min(landed_at) OVER (PARTITION BY poll_ts) + INTERVAL 2 HOUR)"""
+    _, ((cut,),) = run_sql(tables, last_straggler)
+    for landed in (records.where(F.unix_micros("landed_at") < cut), records):
+        version = archive_table.upsert_polls(stored_archive(spark, tables), FEED_RECORDS, landed, store)
+    assert first_late_poll(store.version(1), records)
+    assert_matches_sql(version.read("incidents"), tables, f"SELECT * EXCLUDE (action) FROM ({job_queries.UPSERTED_ARCHIVE})")
 
 
 def test_rows_that_merges_added_can_be_given_ids(spark):

@@ -69,6 +69,13 @@ def test_one_bad_record_keeps_its_poll_from_closing_anything(spark):
     assert result.collect() == [(1, at(1), "persisting", False, None, SLOW)]
 
 
+def test_without_an_accepted_poll_every_row_persists_and_none_expires(spark):
+    archive = frame(spark, "incident_archive", [incident(1, at(1)), incident(2, at(2), at(3))])
+    snapshot, poll_ts = earliest_snapshot(FEED_RECORDS, frame(spark, "feed_records", [record(1, POLL, "ayer")]))
+    assert_same_rows(lifetimes.match_persisting(archive, snapshot, INCIDENT, poll_ts), archive)
+    assert lifetimes.match_expired(archive, snapshot, INCIDENT, poll_ts).isEmpty()
+
+
 def one_by_one(archive: list[tuple], polls: list[list]) -> list[tuple]:
     for number, names in enumerate(polls):
         archive = [

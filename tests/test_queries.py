@@ -6,6 +6,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from roadledger.queries.catalog import Query, named_queries
 from tests import awkward
@@ -14,9 +16,13 @@ from tests.compare import assert_matches_sql, physical_plan
 QUERIES = named_queries()
 
 
+def with_sound_plan(rows: DataFrame) -> DataFrame:
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(rows))
+    return rows
+
+
 def check(spark, query: Query, tables: str) -> None:
-    result = query.run(spark, tables)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
+    result = with_sound_plan(query.run(spark, tables))
     if query.sql:
         assert_matches_sql(result, tables, query.sql)
     else:
@@ -32,7 +38,11 @@ def outcomes(request, spark, data_dir, awkward_tables, tmp_path_factory):
         "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward.TABLES}),
     }
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        # A checkpoint or a write hides its plan from the result's, so each is checked on the way.
+        checkpoint = DataFrame.checkpoint
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(with_sound_plan(rows)))
+        patch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(with_sound_plan(rows))))
         yield {
             (case["name"], case["tables"]): pool.submit(check, spark, QUERIES[case["name"]], folders[case["tables"]])
             for case in selected

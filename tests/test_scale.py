@@ -117,7 +117,8 @@ def test_the_polls_that_are_wanted_reach_the_scan(spark, awkward_tables, configu
     earliest = FEED_RECORDS.assess_earliest(records, n_polls=2)
     accepted = "GreaterThanOrEqual(poll_ts,2024-03-01T04:00), LessThanOrEqual(poll_ts,2024-03-01T06:00)"
     assert accepted in physical_plan(earliest.replay())
-    assert "In(poll_ts, [2024-03-01T02:00" in physical_plan(rows_of_polls(records, rejected_polls(earliest.verdicts)))
+    rejected = rejected_polls(FEED_RECORDS.assess(records).verdicts)
+    assert "In(poll_ts, [2024-03-01T02:00" in physical_plan(rows_of_polls(records, rejected))
 
 
 def test_polls_too_many_to_list_are_joined(spark):

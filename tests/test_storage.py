@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadledger.schema import ARCHIVE_COLUMNS
 from roadledger.session import shared_folder
-from roadledger.sources import archive_csv
+from roadledger.sources import archive_csv, files
 from roadledger.sources.feed import read_payload_files
 from roadledger.sources.store import among, no_partition
 from tests import awkward
@@ -44,6 +45,17 @@ def test_a_failed_run_leaves_the_previous_version(spark, store):
     assert store.superseded_folders(keep=2) == draft.folders("t")
 
 
+def test_a_pointer_with_a_fixed_name_follows_the_commits_and_heals(spark, store):
+    pointer = Path(store.root, "latest.json")
+    for n_rows in (2, 3):
+        with store.commit() as draft:
+            draft.write("t", spark.range(n_rows))
+    with store.commit():
+        files.rewrite_text(spark, str(pointer), "")
+    latest = json.loads(pointer.read_text())
+    assert latest["version"] == 2 and ids(spark.read.parquet(f"{store.root}/{latest['folders']['t'][0]}")) == [0, 1, 2]
+
+
 def test_a_run_that_changes_nothing_commits_nothing(store):
     with store.commit() as draft:
         pass
@@ -102,8 +114,9 @@ def test_the_csv_export_is_sorted_has_headers_and_reads_back(spark, tmp_path, un
     lines = [csv_line(row) for row in sorted(rows, key=place)]
     assert "".join(part.removeprefix(f"{HEADER}\n") for part in parts) == "".join(f"{line}\n" for line in lines)
 
-    read_back = archive_csv.read_files(spark, folder).orderBy("line_no").select(*ARCHIVE_COLUMNS).collect()
-    assert [list(row) for row in read_back] == [next(csv.reader(io.StringIO(line, newline=""))) for line in lines]
+    for read in (archive_csv.read_files, archive_csv.read_written):
+        read_back = read(spark, folder).orderBy("line_no").select(*ARCHIVE_COLUMNS).collect()
+        assert [list(row) for row in read_back] == [next(csv.reader(io.StringIO(line, newline=""))) for line in lines]
 
 
 def test_bad_lines_in_a_csv_file_are_found_with_their_text(spark, tmp_path):
@@ -113,13 +126,31 @@ def test_bad_lines_in_a_csv_file_are_found_with_their_text(spark, tmp_path):
     file.write_text("\n".join([HEADER, sound, *bad, HEADER, sound]), encoding="utf-8")
     parsed = archive_csv.parse_records(archive_csv.read_files(spark, str(file)))
     assert {row.line: row.problem for row in archive_csv.bad_lines(parsed).collect()} == bad
-    assert [(row.line_no, row.evento) for row in archive_csv.good_rows(parsed).collect()] == [(2, None), (7, None)]
+    assert sorted((row.line_no, row.evento) for row in archive_csv.good_rows(parsed).collect()) == [(2, None), (10, None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_split_file_and_a_table_agree_on_damaged_lines(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    plain = csv_line(incident(1, at(1), sector="@"))
+    # Made-up damage: quotes that never close, stand inside a field, or close too early.
+    damaged = [plain.replace("@", field) for field in ('"open', 'a"b', '"a"b', '"open again', '"last')]
+    sectors = ["km 1", "km 2", 'a, "b"', "x\n", "\n\n", f"quoting\r\n{plain}\nwhole", '"\n,', "km 3\r"]
+    sound = [csv_line(incident(1, at(1), sector=sector)) for sector in sectors]
+    records = [record for line in damaged for record in (line, *sound)]
+    file = tmp_path / "archive.csv"
+    file.write_bytes("".join(record + line_end for record in records).encode())
+
+    from_file = archive_csv.read_files(spark, str(file)).orderBy("line_no").drop("line_no").collect()
+    from_table = archive_csv.split_lines(frame(spark, "archive_lines", list(enumerate(records)))).drop("line_no")
+    assert from_file == from_table.collect()
+    assert [row.line for row in from_file if not row.well_formed] == damaged
 
 
 def test_payload_files_take_their_poll_and_order_from_their_names(spark, tmp_path):
     for name in ("20240301T040000.json", "20240301T020000-10.json", "20240301T020000-9.json", "notes.txt"):
         Path(tmp_path, name).write_text(f"[\n{name}")
-    payloads = read_payload_files(spark.read, str(tmp_path)).orderBy("payload_id")
+    payloads = read_payload_files(spark, str(tmp_path)).orderBy("payload_id")
     assert payloads.select("poll_ts", "body").collect() == [
         (at(2), "[\n20240301T020000-9.json"),
         (at(2), "[\n20240301T020000-10.json"),
@@ -130,4 +161,4 @@ def test_payload_files_take_their_poll_and_order_from_their_names(spark, tmp_pat
 def test_a_payload_file_without_a_poll_time_is_an_error(spark, tmp_path):
     Path(tmp_path, "latest.json").write_text("[]")
     with pytest.raises(Exception, match="no poll time in the file name latest.json"):
-        read_payload_files(spark.read, str(tmp_path)).collect()
+        read_payload_files(spark, str(tmp_path)).collect()
