@@ -61,7 +61,9 @@ def near_duplicate_groups(
     return named.select("doc_id", F.col("size").alias("n_shingles"), component_id.alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the row with the smallest id. Null ids come last, and equal ids are ordered by a digest of the text.
@@ -113,8 +115,9 @@ def _components(sets: DataFrame, threshold: Fraction, n_fragments: int, tile_row
 
     open_prefixes = prefixes.join(broadcast_if_small(contested, n_contested), "shingle")
     pairs = checkpoint_and_release(_pairs_across_groups(open_prefixes, threshold, tile_rows))
-    n_pairs = pairs.count()
-    return connected_components(links.union(_linked(pairs, n_pairs, sets, pivots, threshold))) if n_pairs else components
+    if not (n_pairs := pairs.count()):
+        return components
+    return connected_components(links.union(_linked(pairs, n_pairs, sets, pivots, threshold)))
 
 
 def _pivots(sets: DataFrame, n_fragments: int) -> list[int]:

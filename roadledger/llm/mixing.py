@@ -121,7 +121,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     stretches = (
         mix.spans.withColumn("skipped", skipped)
         .groupBy("doc_key", "start", "epoch", "size", "skipped")
-        .agg(F.struct(F.min("first_token").cast("int").alias("first"), F.sum("n_tokens").cast("int").alias("n")).alias("one"))
+        .agg(F.struct(F.min("first_token").alias("first"), F.sum("n_tokens").alias("n")).alias("one"))
         .groupBy("doc_key", "start", "epoch", "size")
         .agg(F.collect_list("one").alias("stretches"))
     )
@@ -157,7 +157,8 @@ def _document_key() -> Column:
 def _with_targets(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """One row per source. The tokens per unit of weight rise until no further source reaches its limit."""
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    numbered = number_rows(totals, [F.asc_nulls_last("source")], "source_no").withColumn("source_no", F.col("source_no") - 1)
+    numbered = number_rows(totals, [F.asc_nulls_last("source")], "source_no")
+    numbered = numbered.withColumn("source_no", F.col("source_no") - 1)
     sources = numbered.withColumn("weight", weights(F.col("source"), F.col("source_no")).cast("double"))
     weight, limit = F.col("weight"), F.col("source_size") * max_epochs
     unfit = weight.isNull() | ~weight.between(0, 1e300)
@@ -236,7 +237,10 @@ def _permuted_slots(counts: DataFrame, sources: DataFrame, seed: int) -> DataFra
     piece = floor_div(F.col("shard"), _ROWS_PER_PIECE // 64)
     summed = running_totals(counts, ["source_no"], ["shard"], piece, n_so_far=F.size("slots"))
     slots = summed.select(
-        "source_no", "shard", (F.col("n_so_far") - F.size("slots")).alias("n_before"), F.posexplode("slots").alias("nth", "slot")
+        "source_no",
+        "shard",
+        (F.col("n_so_far") - F.size("slots")).alias("n_before"),
+        F.posexplode("slots").alias("nth", "slot"),
     ).join(sources, "source_no")
     turn, n_blocks = F.col("n_before") + F.col("nth"), F.col("n_blocks")
     keyed = slots.withColumn("epoch", floor_div(turn, n_blocks))

@@ -88,7 +88,8 @@ def assemble_sequences(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", F.struct(*described).alias("piece"), "ids"))).alias("parts"),
     )
-    padding = F.repeat(F.lit(np.array(pad_id, dtype).tobytes().hex()), (sequence_length - F.col("n_tokens")).cast("int"))
+    pad = F.lit(np.array(pad_id, dtype).tobytes().hex())
+    padding = F.repeat(pad, (sequence_length - F.col("n_tokens")).cast("int"))
     ids = F.concat(F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)), F.unhex(padding))
     return gathered.select("sequence_id", "n_tokens", F.col("parts.piece").alias("pieces"), ids.alias("ids"))
 

@@ -17,7 +17,8 @@ from roadledger.llm.columns import boxed, unboxed
 from roadledger.llm.pii_parsers import PARSERS, Span
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "adjoined_card", "adjoined_phone", "url_user", "national_phone", "account", "ssn", "iban", "street")
+FURTHER_KINDS = ("adjoined_card", "adjoined_phone", "url_user", "national_phone", "account", "ssn", "iban", "street")
+KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -74,10 +74,11 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
     return substrings.remove_repeats(documents(spark, tables).select("doc_id", "text"), min_length=200).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -191,7 +191,11 @@ def _find_repeats(min_length: int, bucket_windows: int, batches: Iterator[pa.Rec
         firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         owner = np.searchsorted(bounds, firsts, side="right") - 1
         yield pa.record_batch(
-            {"segment": segments["segment"].take(owner), "first": firsts - bounds[owner], "last": ends - 1 - bounds[owner]}
+            {
+                "segment": segments["segment"].take(owner),
+                "first": firsts - bounds[owner],
+                "last": ends - 1 - bounds[owner],
+            }
         )
 
 

@@ -53,4 +53,5 @@ def frame(spark: SparkSession, docs: Iterable[tuple], columns: str = "doc_id lon
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("tags"))
+    unhashable = F.create_map(F.lit(1), F.lit(2)).alias("tags")
+    return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING), unhashable)

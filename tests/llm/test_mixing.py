@@ -19,7 +19,9 @@ N_DOCS = {"Z": 4, "a": 100, "é": 60, None: 36}
 TARGETS = {"Z": 600.0, "a": 2666 + 2 / 3, "é": 1333 + 1 / 3, None: 5400.0}
 SOURCES = list(Counter(N_DOCS).elements())
 # Documents have 50 words on average, and every word tells where it is from.
-DOCS = [(at, " ".join(f"{at}:{word}" for word in range(17 + 66 * (at % 2))), source) for at, source in enumerate(SOURCES)]
+DOCS = [
+    (at, " ".join(f"{at}:{word}" for word in range(17 + 66 * (at % 2))), source) for at, source in enumerate(SOURCES)
+]
 
 
 def planned(docs, **options):
@@ -47,7 +49,8 @@ def test_slots_are_gapless_and_a_block_recurs_only_after_all_others(mix):
         slots[span.shard, span.slot].append(span)
     assert sorted(slots) == [divmod(place, 20) for place in range(len(slots))]
     for source, n_docs in N_DOCS.items():
-        blocks, n_blocks = [spans[0].block for _, spans in sorted(slots.items()) if spans[0].source == source], -(-50 * n_docs // 7)
+        blocks = [spans[0].block for _, spans in sorted(slots.items()) if spans[0].source == source]
+        n_blocks = -(-50 * n_docs // 7)
         epochs = [blocks[at : at + n_blocks] for at in range(0, len(blocks), n_blocks)]
         assert all(len(set(epoch)) == len(epoch) and epoch != sorted(epoch) for epoch in epochs)
         assert len(set(map(tuple, epochs))) == len(epochs)
@@ -77,7 +80,8 @@ def test_mixed_documents_hold_exactly_the_words_of_the_spans(spark, mix):
 
 
 def test_odd_rows_each_count_and_unnamed_sources_give_nothing(spark):
-    docs = with_clashing_columns(frame(spark, [*((*doc, None) for doc in ODD_DOCS), (1, "left out", "other"), (2, "", "void")], COLUMNS))
+    rows = [*((*doc, None) for doc in ODD_DOCS), (1, "left out", "other"), (2, "", "void")]
+    docs = with_clashing_columns(frame(spark, rows, COLUMNS))
     mix = mixing.plan_mix(docs, mixing.named_weights({None: 1, "void": 9}), share=10, max_epochs=2)
     expected = [(doc_id, len(brute.words(text)), 2 * len(brute.words(text))) for doc_id, text in ODD_DOCS]
     assert_same_rows(mixing.tokens_taken(mix).select("doc_id", "size", "taken"), [*expected, (1, 2, 0), (2, 0, 0)])

@@ -56,13 +56,15 @@ def test_sequences_give_back_every_token_once(spark):
             offset += piece.length
         assert offset == sequence.n_tokens and ids[offset:] == [777] * (128 - offset)
     encoded = [(doc_id, brute.token_ids(text, 1)) for doc_id, text in docs]
-    assert_same_rows(found, [(doc_id, at, ids[at : at + 128]) for doc_id, ids in encoded for at in range(0, len(ids), 128)])
+    expected = [(doc_id, at, ids[at : at + 128]) for doc_id, ids in encoded for at in range(0, len(ids), 128)]
+    assert_same_rows(found, expected)
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
     assert sum(sequence.n_tokens for sequence in sequences) > 0.99 * 128 * len(sequences)
 
 
 def test_a_hot_length_fills_its_sequences_whatever_the_partitioning(spark):
-    pieces = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 10, 1 + id % 50) AS length", "'theirs' AS rank", "0 AS offset")
+    length = "IF(id % 3 = 0, 10, 1 + id % 50) AS length"
+    pieces = spark.range(6000).selectExpr("id", length, "'theirs' AS rank", "0 AS offset")
     packed = packing.pack_pieces(pieces, 100).collect()
     filled = defaultdict(int)
     for piece in sorted(packed, key=lambda piece: piece.offset):

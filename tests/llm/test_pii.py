@@ -12,7 +12,8 @@ from tests.llm import brute
 from tests.llm.corpus import ODD_DOCS, frame, with_clashing_columns
 
 FINDER = pii.Finder()
-PARTS = [*"@..--  +()_%a0159é😀٣\n", "255", "256", "0007", "1.2", "a.b", "4111111111111111", "4111 1111 ", "+1 555", "555-0100"]
+PARTS = [*"@..--  +()_%a0159é😀٣\n", "255", "256", "0007", "1.2", "a.b"]
+PARTS += ["4111111111111111", "4111 1111 ", "+1 555", "555-0100"]
 
 
 @settings(max_examples=3000, deadline=None)
@@ -26,17 +27,22 @@ def test_base_kinds_equal_their_patterns(text):
     ("text", "expected"),
     [
         ("😀 to a.b+c@mail.example.org.", [("email", "a.b+c@mail.example.org")]),
-        ("a@b.example@c.example x@y.z_w@example.org", [("email", "a@b.example"), ("email", "x@y.z"), ("email", "_w@example.org")]),
+        ("a@b.example@c.example", [("email", "a@b.example")]),
+        ("x@y.z_w@example.org", [("email", "x@y.z"), ("email", "_w@example.org")]),
         ("192.0.2.1.5 and 999.192.0.2.1", [("ip", "192.0.2.1")]),
         ("4111-1111-1111-1111, 4111 1111 1111 1112", [("card", "4111-1111-1111-1111")]),
         ("call +1 (202) 555-0100.", [("phone", "+1 (202) 555-0100")]),
-        ("+1 (202) 555-0100 4111111111111111", [("adjoined_phone", "+1 (202) 555-0100"), ("adjoined_card", "4111111111111111")]),
+        (
+            "+1 (202) 555-0100 4111111111111111",
+            [("adjoined_phone", "+1 (202) 555-0100"), ("adjoined_card", "4111111111111111")],
+        ),
         ("ftp://ann:made-up@host/ https://example.org/a", [("url_user", "ann:made-up")]),
         ("Phone: (202) 555-0100, saxophone 12345678", [("national_phone", "(202) 555-0100")]),
         ("telephone number 2025550100", [("national_phone", "2025550100")]),
         ("Account no. 0012-345678- or account 12", [("account", "0012-345678")]),
         ("SSN: 078-05-1120, ssn 000-05-1120", [("ssn", "078-05-1120")]),
-        ("IBAN GB82 WEST 1234 5698 7654 32 BIC, IBAN GB83WEST12345698765432", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("IBAN GB82 WEST 1234 5698 7654 32 BIC", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("IBAN GB83WEST12345698765432", []),
         ("at 12 Old Example Road, not the Long Road or 3 Big Roadsters", [("street", "12 Old Example Road")]),
         ("Version 1.2.3 came on 2024-03-01 @ noon, +5 more", []),
     ],
@@ -66,4 +72,5 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert pii.find_personal_data(frame(spark, [])).collect() == pii.redact_personal_data(frame(spark, [])).collect() == []
+    assert pii.find_personal_data(frame(spark, [])).collect() == []
+    assert pii.redact_personal_data(frame(spark, [])).collect() == []

@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows
 from tests.llm import brute
 from tests.llm.corpus import ODD_DOCS, frame, with_clashing_columns
 
-PARTS = [*"=:\"'  \né😀g", "password", "PassWd", "secret", "toKen", "token", "API_KEY", "apikey", "AKIA", "EXAMPLE0", "0123abcd4567"]
+PARTS = [*"=:\"'  \né😀g", "password", "PassWd", "secret", "toKen", "token", "API_KEY", "apikey"]
+PARTS += ["AKIA", "EXAMPLE0", "0123abcd4567"]
 VERSIONS = "path string, revision int, text string"
 LEAK, OTHER_LEAK = "token = made-up-value", "AKIA" + "EXAMPLE0" * 2
 
@@ -55,8 +56,8 @@ def test_only_unseen_blobs_are_scanned_and_findings_reach_every_path(spark, stor
 
     later = frame(spark, [*first, ("c", 3, LEAK), ("a", 3, OTHER_LEAK)], VERSIONS)
     found = findings(scan_history(later, store, BASE_RULES), "path", "revision")
-    leak = [("assign", 0, 21)]
-    assert_same_rows(found, [("a", 1, leak), ("a", 2, []), ("b", 1, leak), ("c", 3, leak), ("a", 3, [("access", 0, 20)])])
+    leak, other_leak = [("assign", 0, 21)], [("access", 0, 20)]
+    assert_same_rows(found, [("a", 1, leak), ("a", 2, []), ("b", 1, leak), ("c", 3, leak), ("a", 3, other_leak)])
     assert scanned_pairs(store) == 3 * 3
 
     assert_same_rows(findings(scan_history(later, store, BASE_RULES), "path", "revision"), found)

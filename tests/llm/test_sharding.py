@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.llm.sharding import assign_shards, write_shards
+from roadledger.session import checkpoint
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_DOCS, frame, prose, with_clashing_columns
 
@@ -41,11 +42,12 @@ def test_small_groups_of_copies_stay_together(spark):
 def test_documents_are_exchanged_once_and_a_shard_is_not_one_task(spark, uncoalesced):
     placed = assign_shards(frame(spark, SKEWED), 2)
     assert physical_plan(placed).count("Exchange") == 1
-    assert max(n for _, n in placed.groupBy(F.spark_partition_id(), F.col("slot") >= 0).count().drop("(slot >= 0)").collect()) < 1000
+    assert max(n for _, n in checkpoint(placed).groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
 def test_the_result_does_not_depend_on_the_input_order(spark):
-    assert_same_rows(assign_shards(frame(spark, SKEWED), 5), assign_shards(frame(spark, SKEWED[::-1]).repartition(3), 5))
+    reordered = frame(spark, SKEWED[::-1]).repartition(3)
+    assert_same_rows(assign_shards(frame(spark, SKEWED), 5), assign_shards(reordered, 5))
 
 
 def test_odd_rows_each_get_a_slot_and_survive_writing(spark, tmp_path):
@@ -53,7 +55,8 @@ def test_odd_rows_each_get_a_slot_and_survive_writing(spark, tmp_path):
     write_shards(placed, str(tmp_path / "shards"))
     shards = by_shard(spark.read.parquet(str(tmp_path / "shards")))
     assert set(shards) <= set(range(16))
-    assert_same_rows([(*row[:2], row.key) for rows in shards.values() for row in rows], [(*doc, "theirs") for doc in ODD_DOCS])
+    written = [(*row[:2], row.key) for rows in shards.values() for row in rows]
+    assert_same_rows(written, [(*doc, "theirs") for doc in ODD_DOCS])
 
 
 def test_an_empty_table_gives_no_rows(spark):
