@@ -89,8 +89,8 @@ def go_back_for_late_input(draft: Draft, output: Store, landed: DataFrame) -> bo
 
     def is_sound(version: Version) -> bool:
         # A version from before an earlier correction may lack rows of yet another poll.
-        last_poll = version.noted_time("last_poll")
-        return bool(last_poll and last_poll < late_poll and version.is_intact() and not first_late_poll(version, landed))
+        is_earlier = (version.noted_time("last_poll") or late_poll) < late_poll
+        return is_earlier and version.is_intact() and not first_late_poll(version, landed)
 
     versions = map(output.version, reversed(output.numbers()))
     draft.restore(next(filter(is_sound, versions), Version(output.spark, output.root)))

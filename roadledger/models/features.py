@@ -22,6 +22,7 @@ def vectorizer() -> Pipeline:
 
     Only the buckets that training fills become features, so that empty ones do not dilute smoothed counts.
     """
-    hashed = f"SELECT *, transform(tokens, token -> string(pmod(xxhash64(token), {HASH_BUCKETS}))) AS buckets FROM __THIS__"
+    buckets = f"transform(tokens, token -> string(pmod(xxhash64(token), {HASH_BUCKETS})))"
+    hashed = SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__")
     filled = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASH_BUCKETS, binary=True)
-    return Pipeline(stages=[SQLTransformer(statement=hashed), filled])
+    return Pipeline(stages=[hashed, filled])

@@ -144,7 +144,8 @@ def test_identity_chains(query):
 
 def test_survival_curve(query):
     spans = [(0, 0.5), (0, 1), (11, None), (9, None), (0, 4), (5, 4), (None, 4), (13, None)]
-    archive = incidents(*(("a - b", *span, None) for span in spans), ("a - b", 3, 3, CONFLICT), ("a - b", 10, None, CONFLICT))
+    conflicts = [("a - b", 3, 3, CONFLICT), ("a - b", 10, None, CONFLICT)]
+    archive = incidents(*(("a - b", *span, None) for span in spans), *conflicts)
     assert_same_rows(
         query("resolution_survival_curve", incident_archive=archive),
         [
@@ -222,7 +223,8 @@ def test_compare_map_with_feed(query):
     def shown(start, estado=SLOW, weather=(("Clima:", "Dato"),)):
         return popup([("Fecha Reporte:", start), ("Estado:", estado), *weather])
 
-    popups = [shown(at(1)), shown(at(1), DAMAGE), shown(at(2), CONFLICT), shown("", weather=()), shown(at(8)), shown(at(9))]
+    popups = [shown(at(1)), shown(at(1), DAMAGE), shown(at(2), CONFLICT), shown("", weather=())]
+    popups += [shown(at(8)), shown(at(9))]
     pages = [(1, at(10), "u", "\n".join(popups)), (2, at(12), "u", shown(at(1))), (3, at(14), "u", "<p>no popups</p>")]
     records = [record(0, at(10), start) for start in (at(1), at(2), None, at(3))]
     payloads = [payload(1, at(10), records), payload(2, at(12), "<html>"), payload(3, at(14), records)]

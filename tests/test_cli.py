@@ -61,7 +61,8 @@ def test_the_streams_whole_archive_can_be_exported_and_summarised(spark, run, tm
     exported = published(spark, tmp_path / "export", "archive")
     assert exported == published(spark, tmp_path / "batch", "archive") and len(exported.splitlines()) == 4
     run("daily-summary --archive @kept --output @summary --now 2024-03-01T13:00")
-    assert published(spark, tmp_path / "summary", "daily").split()[1:] == ["2024-02-28,1,0", "2024-02-29,1,0", "2024-03-01,1,0"]
+    _, *days = published(spark, tmp_path / "summary", "daily").split()
+    assert days == ["2024-02-28,1,0", "2024-02-29,1,0", "2024-03-01,1,0"]
     with pytest.raises(ValueError, match="holds no whole archive"):
         run("export-csv --table @summary --output @refused")
 

@@ -124,7 +124,7 @@ def test_models_learn_from_every_token_however_many_there_are(spark):
         return incident(number, start, end, evento="ab"[number % 2], sector=words, clima=word(number))
 
     taught = frame(spark, "incident_archive", [described(number, at(-3000)) for number in range(1000)])
-    single_words = [incident(number, at(0), evento="ab"[number // 30 % 2], sector=word(number)) for number in range(30_000)]
+    single_words = [incident(n, at(0), evento="ab"[n // 30 % 2], sector=word(n)) for n in range(30_000)]
     inferred = causes.predict(causes.fit(taught), frame(spark, "incident_archive", single_words))
     assert inferred.where("evento = predicted_evento").count() > 0.95 * 30_000
     hours = resolution.predict(resolution.fit(taught, TRAINING_CUTOFF), taught).collect()

@@ -184,7 +184,8 @@ def test_json_numbers_keep_their_text(spark):
 
 def test_times_in_another_layout_ignore_the_sessions_zone_and_fractions(spark):
     # The session's clocks skip this half hour.
-    cases = {" 10/03/2024 02:30:00.750 ": datetime(2024, 3, 10, 2, 30), "10/03/2024 02:30:05": datetime(2024, 3, 10, 2, 30, 5)}
+    cases = {" 10/03/2024 02:30:00.750 ": datetime(2024, 3, 10, 2, 30)}
+    cases |= {"10/03/2024 02:30:05": datetime(2024, 3, 10, 2, 30, 5)}
     cases |= dict.fromkeys(["2024-03-10 02:30:00", "31/02/2024 00:00:00", "", None])
     check(spark, lambda x: parsing.parse_timestamp(x, "dd/MM/yyyy HH:mm:ss[.SSS]"), cases)
 

@@ -54,9 +54,10 @@ def months_read(monkeypatch) -> set[str]:
         (streamed(sightings.new_conflict_alerts), "alerts", 1),
     ],
 )
-def test_a_year_old_open_incident_does_not_make_a_batch_read_the_year(spark, tmp_path, monkeypatch, job, dataset, n_rows):
+def test_a_year_old_open_incident_costs_no_year_of_reading(spark, tmp_path, monkeypatch, job, dataset, n_rows):
     write_parquet(tmp_path / "base.parquet", "incident_archive", HISTORY)
-    base, feed = read_table(spark, str(tmp_path / "base.parquet"), "incident_archive"), Feed(spark, tmp_path, "feed_records")
+    base = read_table(spark, str(tmp_path / "base.parquet"), "incident_archive")
+    feed = Feed(spark, tmp_path, "feed_records")
     feed.land(conflict(1, at(2), YEAR_OLD))
     job(base, FEED_RECORDS, feed)
 
@@ -70,7 +71,8 @@ def test_a_year_old_open_incident_does_not_make_a_batch_read_the_year(spark, tmp
 
 def test_the_latest_state_looks_for_a_returning_key_only_in_its_month(spark, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "feed_records")
-    feed.land(*(conflict(month, at(0), datetime(2023, month, 1)) for month in range(2, 13)), conflict(0, at(100), YEAR_OLD))
+    long_gone = [conflict(month, at(0), datetime(2023, month, 1)) for month in range(2, 13)]
+    feed.land(*long_gone, conflict(0, at(100), YEAR_OLD))
     sightings.latest_incident_state(FEED_RECORDS, feed.stream, feed.run)
 
     months = months_read(monkeypatch)

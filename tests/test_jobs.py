@@ -129,7 +129,13 @@ LANDINGS = [
     {2: [0]},  # a late row of the very first poll
 ]
 # Start, first poll and end, as one run over all of that finds them.
-LIFETIMES = [(at(-5), at(-5), at(14)), (at(0), at(2), at(4)), (at(1), at(4), at(6)), (at(5), at(6), at(8)), (at(7), at(8), None)]
+LIFETIMES = [
+    (at(-5), at(-5), at(14)),
+    (at(0), at(2), at(4)),
+    (at(1), at(4), at(6)),
+    (at(5), at(6), at(8)),
+    (at(7), at(8), None),
+]
 LIFETIME = ("fecha_reporte", "fecha_consulta", "fecha_fin")
 
 
@@ -202,7 +208,8 @@ def test_sample_polls_taken_in_as_they_landed_equal_one_run(spark, data_dir, sto
     for landed in (records.where(F.unix_micros("landed_at") < cut), records):
         version = archive_table.upsert_polls(stored_archive(spark, tables), FEED_RECORDS, landed, store)
     assert first_late_poll(store.version(1), records)
-    assert_matches_sql(version.read("incidents"), tables, f"SELECT * EXCLUDE (action) FROM ({job_queries.UPSERTED_ARCHIVE})")
+    expected = f"SELECT * EXCLUDE (action) FROM ({job_queries.UPSERTED_ARCHIVE})"
+    assert_matches_sql(version.read("incidents"), tables, expected)
 
 
 def test_rows_that_merges_added_can_be_given_ids(spark):

@@ -126,7 +126,7 @@ def test_bad_lines_in_a_csv_file_are_found_with_their_text(spark, tmp_path):
     file.write_text("\n".join([HEADER, sound, *bad, HEADER, sound]), encoding="utf-8")
     parsed = archive_csv.parse_records(archive_csv.read_files(spark, str(file)))
     assert {row.line: row.problem for row in archive_csv.bad_lines(parsed).collect()} == bad
-    assert sorted((row.line_no, row.evento) for row in archive_csv.good_rows(parsed).collect()) == [(2, None), (10, None)]
+    assert sorted(archive_csv.good_rows(parsed).select("line_no", "evento").collect()) == [(2, None), (10, None)]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
