@@ -7,13 +7,15 @@ rows keep all their columns.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import jaccard, mixing, packing, pii, quality
 from roadledger.llm.tokens import SharedTokenizer, default_tokenizer_path
 from roadledger.operators.hints import use_all_cores
-from roadledger.session import checkpoint, scratch_folder
+from roadledger.session import build_session, checkpoint, scratch_folder
 from roadledger.sources.tables import table_path
 
 # The sources take these weights in turn, in the order of their names.
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with the text, if the table has that column."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
