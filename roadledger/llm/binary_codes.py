@@ -2,41 +2,86 @@
 
 A vector is turned by a random rotation, and its code is the signs of the result. The correction factor is the
 inner product of the vector with the unit vector that the code stands for. Dividing by it makes the estimate
-unbiased, and the estimate's error then has a known bound.
+unbiased, and its error then has a known bound. The other vector of a pair is given by a sketch of four bits per
+part, rounded at random so that it adds no bias either.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from typing import NamedTuple
 
 import numpy as np
 
+MIN_CODE_BITS = 256
+
+_MIDDLE_LEVEL = 7.5
+
+
+class Coded(NamedTuple):
+    """Vectors as they are stored and shuffled: each with its packed code and factor, and its sketch and step."""
+
+    code: np.ndarray
+    factor: np.ndarray
+    sketch: np.ndarray
+    step: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Coded:
+        """Some of the vectors."""
+        return Coded(*(part[rows] for part in self))
+
 
 class Quantizer:
-    """The rotation that a seed selects, into a space whose dimension is a multiple of 64."""
+    """The rotation and the rounding that a seed selects for vectors of one length."""
 
     def __init__(self, dimension: int, seed: int) -> None:
-        self.n_bits = 64 * math.ceil(dimension / 64)
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((self.n_bits, dimension)))
-        self._rotation = (basis * np.sign(np.diag(triangle))).T.astype(np.float32)
+        self.n_bits = max(64 * math.ceil(dimension / 64), MIN_CODE_BITS)
+        draw = np.random.default_rng(seed)
+        basis, triangle = np.linalg.qr(draw.standard_normal((self.n_bits, dimension)))
+        self._rotation = (basis * np.sign(np.diag(triangle))).astype(np.float32)
+        self._dither = draw.random(dimension)
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed code and the correction factor of each unit vector."""
-        rotated = self._rotated(units)
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(self.n_bits)
+    def encode(self, units: np.ndarray) -> Coded:
+        """The stored form of unit vectors."""
+        rotated = units.astype(np.float32) @ self._rotation.T
+        factors = np.abs(rotated).sum(axis=1) / math.sqrt(self.n_bits)
+        steps = np.abs(units).max(axis=1) / _MIDDLE_LEVEL
+        levels = np.clip(units / steps[:, None] + _MIDDLE_LEVEL + self._dither, 0, 15).astype(np.uint8)
+        levels = np.pad(levels, ((0, 0), (0, levels.shape[1] % 2)))
+        sketches = levels[:, ::2] << 4 | levels[:, 1::2]
+        return Coded(np.packbits(rotated > 0, axis=1), factors, sketches, steps.astype(np.float32))
 
-    def estimates(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """The estimated inner product of every coded vector with every unit vector in ``queries``."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        return (signs / (factors[:, None] * math.sqrt(self.n_bits))) @ self._rotated(queries).T
+    def from_codes(self, coded: Coded) -> np.ndarray:
+        """Rows whose inner product with any vector estimates that of the coded vectors."""
+        signs = np.unpackbits(coded.code, axis=1).astype(np.float32) * 2 - 1
+        return signs @ self._rotation / (coded.factor[:, None] * math.sqrt(self.n_bits))
 
-    def error_bounds(self, factors: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
-        """How far an estimate may fall short where the true inner product is ``cosine`` or more.
+    def from_sketches(self, coded: Coded) -> np.ndarray:
+        """The vectors as their sketches give them."""
+        levels = np.stack([coded.sketch >> 4, coded.sketch & 15], axis=2).reshape(len(coded.step), -1)
+        return (levels[:, : len(self._dither)] - np.float32(_MIDDLE_LEVEL)) * coded.step[:, None]
+
+    def error_bounds(self, factors: np.ndarray, steps: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
+        """How far the estimate from a code and a sketch may fall short if the truth is ``cosine`` or more.
 
         It falls further with a probability below exp(-deviations ** 2 / 2).
         """
-        spread = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - cosine**2) / (self.n_bits - 1)) / factors
-        return deviations * spread + self.n_bits * np.finfo(np.float32).eps
+        of_code = np.maximum(1 - factors**2, 0) * (1 - cosine**2) / (self.n_bits - 1)
+        return deviations * np.sqrt(of_code + steps**2 / 4) / factors
+
+
+def sampled_bits(n_bits: int, key_bits: int, table: int, seed: int) -> np.ndarray:
+    """The places in a code whose bits make up its key in one hash table."""
+    return np.random.default_rng([seed, table + 1]).integers(n_bits, size=key_bits)
+
+
+def tables_needed(key_bits: int, cosine: float, miss_rate: float) -> int:
+    """With how many tables two vectors at this cosine share a key in one, but for a chance of ``miss_rate``.
 
-    def _rotated(self, units: np.ndarray) -> np.ndarray:
-        return units.astype(np.float32) @ self._rotation
+    Each bit of their codes differs with a probability of their angle over pi (Charikar, 2002).
+    """
+    chance, n = math.acos(cosine) / math.pi, MIN_CODE_BITS
+    differing = np.array([math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)])
+    one_misses = 1 - (1 - np.arange(n + 1) / n) ** key_bits
+    return bisect_left(range(1 << 31), True, key=lambda n_tables: differing @ one_misses**n_tables <= miss_rate)

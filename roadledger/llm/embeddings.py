@@ -1,10 +1,10 @@
 """Near-duplicate embeddings: binary codes decide which pairs are worth an exact cosine.
 
-Each distinct vector is stored with its code and correction factor, and lives in the cell of its nearest pivot.
-Of two vectors that link across cells, one lies within half the linking distance of the plane between the two
-pivots, so a vector visits just the cells that it is that close to, and no link is lost. Each cell is worked in
-tiles of bounded size. A tile estimates its pairs from the codes, recomputes those whose confidence bound reaches
-the threshold, and returns one row per linked vector, never the pairs.
+Each distinct vector is stored as a code with its correction factor. Samples of a code's bits are its keys in a
+number of hash tables, so that it meets a thousand or two others in each, however many vectors there are. Only
+codes are shuffled for that. A bucket is worked in tiles of bounded size, which estimate their pairs and keep the
+vectors for which a confidence bound reaches the threshold. Those alone get their embeddings back, and their
+undecided pairs are recomputed exactly. A tile returns one row per vector, never the pairs.
 """
 
 from __future__ import annotations
@@ -17,64 +17,70 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadledger.llm.batches import binaries, flat_bytes, lists
-from roadledger.llm.binary_codes import Quantizer
-from roadledger.llm.columns import ceil_div
-from roadledger.llm.tiles import TILE, dealt_to_tiles
+from roadledger.llm.binary_codes import Coded, Quantizer, sampled_bits, tables_needed
+from roadledger.llm.columns import digest_of
+from roadledger.llm.tiles import TILE, paired_in_tiles
 from roadledger.operators.components import lowest_reachable, with_component
 from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.keys import with_group_totals
-from roadledger.session import checkpoint
+from roadledger.session import checkpoint, checkpoint_and_release
 
 THRESHOLD = 0.93
-# A pair at the threshold is then missed with a probability below 2 in 100 million, and a closer one more rarely.
+MISS_RATE = 0.001
+# An estimate then breaks its bound less than twice in 100 million times.
 DEVIATIONS = 6.0
-TILE_ROWS = 1024
-MAX_PIVOTS = 2048
+BUCKET_ROWS = 2048
 
-_NUMBERS_AT_ONCE = 1 << 20
+_NUMBERS_AT_ONCE = 1 << 19
+_BUCKET = ("space", "table", "key")
+_CODED = "space long, dimension int, key_bits int, node long, code binary, factor float, sketch binary, step float"
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    deviations: float = DEVIATIONS,
+    miss_rate: float = MISS_RATE,
     seed: int = 0,
-    tile_rows: int = TILE_ROWS,
-    max_pivots: int = MAX_PIVOTS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if their labels are equal and their cosine, in double precision, is at least ``threshold``. The
-    component is named by the smallest id that links lead to, and the row with that id is kept. The pivots are
-    a sample of at most ``max_pivots`` vectors; like ``tile_rows``, they change only the cost.
+    component is named by the smallest id that links lead to, and the row with that id is kept. No pair below
+    the threshold links. At any size, one right at it is missed with a chance of at most ``miss_rate``, and a
+    closer one far more rarely.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite part. Vectors of different lengths do not link. A repeated row is another vector, a null id
     never names a component, and an empty table gives no rows.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie between 0 and 1")
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    distinct = checkpoint(
-        rows.where(_comparable())
+    if not (0 < threshold < 1 and 0 < miss_rate < 1):
+        raise ValueError("threshold and miss_rate must lie between 0 and 1")
+    # Grouping takes -0.0 for 0.0, and adding zero makes the digest do the same.
+    parts = F.transform("embedding", lambda part: part + F.lit(0).cast("float"))
+    digest = F.when(_comparable(), digest_of("label", parts)).alias("digest")
+    distinct = checkpoint_and_release(
+        vectors.where(_comparable())
         .groupBy("label", "embedding")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("embedding")})
+        .select("*", digest, F.monotonically_increasing_id().alias("node"), F.size("embedding").alias("dimension"))
+    )
+    search = _Search(threshold, miss_rate, seed)
+    undecided = _screened(_encoded(distinct, search, bucket_rows), search, bucket_rows)
+    linked = checkpoint_and_release(
+        undecided.join(distinct.select("node", "copies", "embedding"), "node")
+        .groupBy(*_BUCKET, *TILE)
+        .applyInArrow(lambda tile: search.link(tile), "node long, n_links long, leader long")
     )
-    sample = distinct.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(max_pivots).select("dimension", "embedding")
-    search = _Search(sample.toArrow(), threshold, deviations, seed)
-    linked = checkpoint(_linked_in_tiles(_encoded(distinct, search, tile_rows), search, tile_rows))
 
-    nodes = distinct.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    totals = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    nodes = distinct.select("digest", "node", "copies").join(totals, "node", "left")
     nodes = with_component(nodes, F.col("node"), linked.select("node", "leader"))
-    labelled = checkpoint(
-        rows.join(nodes, ["label", "embedding"], "left").select(
-            "vec_id", "component", (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")
-        )
-    )
+    rows = vectors.select(F.col("vec_id").cast("long"), digest).join(nodes, "digest", "left")
+    n_links = F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)
+    labelled = checkpoint(rows.select("vec_id", "component", n_links.alias("n_links")))
     named = with_group_totals(labelled, ["component"], first_id=F.min("vec_id"))
     component_id = F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("first_id"))
     return named.select(
@@ -87,115 +93,111 @@ def _comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
 
 
-def _encoded(distinct: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
-    """The stored index. A ``space`` is the vectors that may be compared, and has a cell per tile of them."""
-    spaced = with_group_totals(
-        distinct, ["label", "dimension"], space=F.min("node"), n_cells=ceil_div(F.count("*"), tile_rows)
-    ).drop("label")
-    added = StructType.fromDDL("code binary, factor float, home long, visits array<long>")
-    return checkpoint(spaced.mapInArrow(search.encode, StructType([*spaced.schema, *added])))
-
-
-def _linked_in_tiles(encoded: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
-    """For each tile in which a vector has links: their number, and the ``leader`` of all that they connect there."""
-    guests = encoded.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-    at_home = F.col("cell") == F.col("home")
-    sizes = guests.groupBy("space", "cell").agg(F.count_if(at_home).alias("n_residents"), F.count("*").alias("n_guests"))
-    guests = guests.join(broadcast_if_small(checkpoint(sizes.where("n_residents > 0"))), ["space", "cell"])
-    sides = dealt_to_tiles(guests.where(at_home), F.col("n_residents"), guests, F.col("n_guests"), "node", tile_rows)
-    coded, queries = sides[0], sides[1].drop("code", "factor", "visits")
-    tiles = coded.unionByName(queries, allowMissingColumns=True).groupBy("space", "cell", *TILE)
-    return tiles.applyInArrow(lambda tile: search.link(tile), "node long, n_links long, leader long")
+def _encoded(distinct: DataFrame, search: _Search, bucket_rows: int) -> DataFrame:
+    """The stored index. A ``space`` is the vectors that may be compared; a larger one has longer keys."""
+    key_bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_rows)), F.lit(0)).cast("int")
+    spaces = distinct.groupBy("label", "dimension").agg(F.min("node").alias("space"), key_bits.alias("key_bits"))
+    spaced = distinct.join(broadcast_if_small(checkpoint(spaces)), ["label", "dimension"])
+    plain = spaced.select("space", "dimension", "key_bits", "node", "embedding")
+    return checkpoint(plain.mapInArrow(search.encode, f"{_CODED}, keys array<long>"))
+
+
+def _screened(encoded: DataFrame, search: _Search, bucket_rows: int) -> DataFrame:
+    """The coded vectors, once for each tile in which one of their pairs is undecided."""
+    entries = encoded.select("*", F.posexplode("keys").alias("table", "key")).drop("keys")
+    tile_rows = 2 * bucket_rows
+    crowded = checkpoint(entries.groupBy(*_BUCKET).count().where(F.col("count") > tile_rows))
+    sized = entries.join(broadcast_if_small(crowded), list(_BUCKET), "left")
+    tiled = paired_in_tiles(sized, F.coalesce("count", F.lit(1)), "node", tile_rows).drop("count")
+    return checkpoint_and_release(
+        tiled.groupBy(*_BUCKET, *TILE).applyInArrow(lambda tile: search.screen(tile), tiled.schema)
+    )
 
 
 class _Search:
-    """The work inside tasks, with the pivots and rotations that all tasks share."""
+    """The work inside tasks."""
 
-    def __init__(self, sample: pa.Table, threshold: float, deviations: float, seed: int) -> None:
-        self._threshold, self._deviations, self._seed = threshold, deviations, seed
+    def __init__(self, threshold: float, miss_rate: float, seed: int) -> None:
+        self._threshold, self._miss_rate, self._seed = threshold, miss_rate, seed
         self._quantizers: dict[int, Quantizer] = {}
-        self._pivots = {}
-        for dimension, rows in _by_dimension(sample):
-            units = _units(rows)
-            # A plane between two near copies would run through their whole group.
-            self._pivots[dimension] = units[~np.tril(units @ units.T >= min(threshold, 0.99), -1).any(axis=1)]
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's code and correction factor, its home cell and the cells that it visits."""
+        """Replace each embedding by its coded form and its key in each table."""
         for batch in batches:
-            for dimension, same_length in _by_dimension(batch):
-                pivots = self._pivots.get(dimension, np.zeros((1, dimension)))[: pc.max(batch["n_cells"]).as_py()]
-                at_once = math.ceil(_NUMBERS_AT_ONCE / (len(pivots) + dimension))
-                for first in range(0, len(same_length), at_once):
-                    rows = same_length.slice(first, at_once)
-                    units = _units(rows)
-                    codes, factors = self._quantizer(dimension).encode(units)
-                    homes, visited = self._cells(units, pivots, rows["n_cells"].to_numpy())
-                    added = {
-                        "code": binaries(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1]),
-                        "factor": factors,
-                        "home": homes,
-                        "visits": lists(np.nonzero(visited)[1], visited.sum(axis=1)),
-                    }
-                    yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+            shapes = np.stack([batch["dimension"].to_numpy(), batch["key_bits"].to_numpy()], axis=1)
+            for dimension, key_bits in np.unique(shapes, axis=0).tolist():
+                alike = batch.filter((shapes == (dimension, key_bits)).all(axis=1))
+                at_once = math.ceil(_NUMBERS_AT_ONCE / dimension)
+                for first in range(0, len(alike), at_once):
+                    yield self._encode_alike(alike.slice(first, at_once), key_bits)
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that are part of an undecided pair."""
+        needed = np.zeros(len(tile), bool)
+        for left, right in self._undecided_pairs(tile):
+            needed[left] = needed[right] = True
+        return tile.filter(needed)
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Compare the coded residents of a tile with its guests."""
-        is_coded = pc.is_valid(tile["code"])
-        coded, guests = tile.filter(is_coded), tile.filter(pc.invert(is_coded))
-        left, right = self._links(coded, guests) if len(coded) and len(guests) else np.empty((2, 0), np.int64)
-        nodes = np.concatenate([coded["node"].to_numpy(), guests["node"].to_numpy()])
-        nodes, numbers = np.unique(nodes, return_inverse=True)
-        a, b = numbers[left], numbers[len(coded) + right]
-        n_links = np.zeros(len(nodes), np.int64)
-        np.add.at(n_links, a, guests["copies"].to_numpy()[right])
-        np.add.at(n_links, b, coded["copies"].to_numpy()[left])
-        leaders = nodes[lowest_reachable(len(nodes), a, b)]
-        return pa.table({"node": nodes, "n_links": n_links, "leader": leaders}).filter(n_links > 0)
-
-    def _quantizer(self, dimension: int) -> Quantizer:
-        if dimension not in self._quantizers:
+        """For each vector with links in a screened tile: their number, and the ``leader`` of all they connect."""
+        units, copies = _units(tile), tile["copies"].to_numpy()
+        n_links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        at_once = math.ceil(_NUMBERS_AT_ONCE / units.shape[1])
+        for pairs in self._undecided_pairs(tile):
+            for first in range(0, len(pairs[0]), at_once):
+                left, right = (side[first : first + at_once] for side in pairs)
+                links = np.einsum("ij,ij->i", units[left], units[right]) >= self._threshold
+                left, right = left[links], right[links]
+                np.add.at(n_links, left, copies[right])
+                np.add.at(n_links, right, copies[left])
+                leaders = lowest_reachable(len(tile), leaders[left], leaders[right])[leaders]
+        found = pa.table({"node": tile["node"], "n_links": n_links, "leader": tile["node"].take(leaders)})
+        return found.filter(n_links > 0)
+
+    def _quantizer(self, rows: pa.Table | pa.RecordBatch) -> Quantizer:
+        if (dimension := rows["dimension"][0].as_py()) not in self._quantizers:
             self._quantizers[dimension] = Quantizer(dimension, self._seed)
         return self._quantizers[dimension]
 
-    def _cells(self, units: np.ndarray, pivots: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.arange(len(pivots))
-        nearness = np.where(cells < n_cells[:, None], units @ pivots.T, -np.inf)
-        homes = nearness.argmax(axis=1)
-        pivots_apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
-        half_reach = math.sqrt(2 - 2 * self._threshold) / 2 + 1e-7
-        near_plane = nearness.max(axis=1, keepdims=True) - nearness <= half_reach * pivots_apart
-        return homes, near_plane & (cells != homes[:, None])
-
-    def _links(self, coded: pa.Table, guests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        units, queries = _units(coded), _units(guests)
-        quantizer = self._quantizer(units.shape[1])
-        codes, factors = flat_bytes(coded["code"])[0].reshape(len(coded), -1), coded["factor"].to_numpy()
-        lowest = self._threshold - quantizer.error_bounds(factors, self._threshold, self._deviations)
-        undecided = quantizer.estimates(codes, factors, queries) >= lowest[:, None]
-        left, right = np.nonzero(undecided & _counted_here(coded, guests))
-
-        cosines = np.empty(len(left))
-        at_once = math.ceil(_NUMBERS_AT_ONCE / units.shape[1])
-        for first in range(0, len(left), at_once):
-            some = slice(first, first + at_once)
-            cosines[some] = np.einsum("ij,ij->i", units[left[some]], queries[right[some]])
-        return left[cosines >= self._threshold], right[cosines >= self._threshold]
-
-
-def _counted_here(coded: pa.Table, guests: pa.Table) -> np.ndarray:
-    """Two residents meet twice, as do two vectors that visit each other's cells. This picks one of the meetings."""
-    cell, homes = coded["cell"][0].as_py(), guests["home"].to_numpy()
-    visitors, visited = pc.list_parent_indices(coded["visits"]).to_numpy(), pc.list_flatten(coded["visits"]).to_numpy()
-    met_earlier = np.zeros((len(coded), max(cell, homes.max()) + 1), bool)
-    met_earlier[visitors[visited < cell], visited[visited < cell]] = True
-    ascending = coded["node"].to_numpy()[:, None] < guests["node"].to_numpy()
-    return np.where(homes == cell, ascending, ~met_earlier[:, homes])
-
-
-def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
-    for dimension in pc.unique(rows["dimension"]):
-        yield dimension.as_py(), rows.filter(pc.equal(rows["dimension"], dimension))
+    def _encode_alike(self, rows: pa.RecordBatch, key_bits: int) -> pa.RecordBatch:
+        coded = self._quantizer(rows).encode(_units(rows))
+        keys = self._keys(coded, key_bits, tables_needed(key_bits, self._threshold, self._miss_rate))
+        columns = {name: rows[name] for name in ("space", "dimension", "key_bits", "node")}
+        for name, part in coded._asdict().items():
+            columns[name] = part if part.ndim == 1 else binaries(part.ravel(), np.arange(len(rows) + 1) * part.shape[1])
+        return pa.record_batch(columns | {"keys": lists(np.stack(keys, axis=1).ravel(), np.full(len(rows), len(keys)))})
+
+    def _keys(self, coded: Coded, key_bits: int, n_tables: int) -> list[np.ndarray]:
+        bits = np.unpackbits(coded.code, axis=1)
+        samples = (sampled_bits(bits.shape[1], key_bits, table, self._seed) for table in range(n_tables))
+        return [bits[:, sample] @ (1 << np.arange(key_bits)) for sample in samples]
+
+    def _undecided_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time, the pairs that no earlier table has and whose bound reaches the threshold."""
+        key_bits, table, row, column = (tile[name][0].as_py() for name in ("key_bits", "table", *TILE))
+        lefts, rights = (np.flatnonzero(tile["tile_side"].to_numpy() == side) for side in (row, column))
+        if not (len(lefts) and len(rights)):
+            return
+        codes, sketches = (flat_bytes(tile[name])[0].reshape(len(tile), -1) for name in ("code", "sketch"))
+        coded = Coded(codes, tile["factor"].to_numpy(), sketches, tile["step"].to_numpy())
+        nodes = tile["node"].to_numpy()
+        quantizer, earlier_keys = self._quantizer(tile), self._keys(coded, key_bits, table)
+        queries = quantizer.from_sketches(coded.take(rights)).T
+
+        def lowest(factors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+            return self._threshold - quantizer.error_bounds(factors, steps, self._threshold, DEVIATIONS)
+
+        for some in np.array_split(lefts, math.ceil(len(lefts) * len(rights) / _NUMBERS_AT_ONCE)):
+            estimates = quantizer.from_codes(coded.take(some)) @ queries
+            # The widest bound of each row settles nearly all of its pairs with one comparison.
+            near = np.flatnonzero(estimates >= lowest(coded.factor[some, None], coded.step.max()))
+            left, right = some[near // len(rights)], rights[near % len(rights)]
+            undecided = estimates.ravel()[near] >= lowest(coded.factor[left], coded.step[right])
+            undecided &= (row != column) | (nodes[left] < nodes[right])
+            for keys in earlier_keys:
+                left, right = left[undecided], right[undecided]
+                undecided = keys[left] != keys[right]
+            yield left[undecided], right[undecided]
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

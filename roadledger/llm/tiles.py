@@ -26,3 +26,16 @@ def dealt_to_tiles(
 
     row, column = TILE
     return dealt(left, row, n_rows, column, n_columns), dealt(right, column, n_columns, row, n_rows)
+
+
+def paired_in_tiles(rows: DataFrame, n_rows: Column, identity: str, tile_rows: int) -> DataFrame:
+    """The same for a group and itself: any two rows meet in exactly one tile.
+
+    A row's ``tile_side`` is the tile's row or its column. On the diagonal it is both.
+    """
+    n_sides = ceil_div(n_rows, tile_rows)
+    dealt = rows.withColumn("tile_side", F.pmod(F.xxhash64(identity), n_sides))
+    facing = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), n_sides - 1)))
+    row, column = TILE
+    placed = facing.withColumns({row: F.least("tile_side", "facing"), column: F.greatest("tile_side", "facing")})
+    return placed.drop("facing")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from roadledger.llm.binary_codes import Quantizer
+from roadledger.llm.binary_codes import Quantizer, tables_needed
 from roadledger.llm.embeddings import DEVIATIONS, near_duplicate_vectors
 from tests.compare import assert_same_rows
 from tests.llm import brute
@@ -26,6 +26,8 @@ ODD_VECTORS = [
     (5302, [1.0, 2.0, 0.0], 1),
     (5303, [1.0, 2.0], 2),
     (None, [1.0, -2.0], 1),
+    (5400, [-0.0, 1.0], 3),
+    (5401, [0.0, 1.0], 3),
 ]
 
 
@@ -33,6 +35,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def pairs_at(cosine: float, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    vectors, noise = unit(np.random.default_rng(2).standard_normal((2, n_pairs, 64)))
+    across = unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    return vectors, cosine * vectors + math.sqrt(1 - cosine**2) * across
+
+
+def estimates(quantizer: Quantizer, vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return quantizer.from_codes(quantizer.encode(vectors)) @ quantizer.from_sketches(quantizer.encode(queries)).T
+
+
 def all_pairs(rows: list[tuple], threshold: float) -> list[tuple]:
     units = {
         at: np.array(vector) / math.hypot(*vector)
@@ -50,17 +62,30 @@ def all_pairs(rows: list[tuple], threshold: float) -> list[tuple]:
 
 
 @pytest.mark.parametrize("dimension", [5, 64, 100])
-def test_links_equal_those_of_all_pairs_across_cells_and_tiles(spark, dimension):
+def test_links_equal_those_of_all_pairs_across_tables_and_tiles(spark, dimension):
     draw = np.random.default_rng(dimension)
     centres = unit(draw.standard_normal((60, dimension)))[np.maximum(draw.integers(-30, 60, 700), 0)]
     vectors = centres + draw.uniform(0.1, 0.4, (700, 1)) * unit(draw.standard_normal((700, dimension)))
     rows = [*((at, vector.tolist(), at % 5 // 3) for at, vector in enumerate(vectors)), *ODD_VECTORS]
-    found = near_duplicate_vectors(with_clashing_columns(frame(spark, rows, COLUMNS)), tile_rows=24)
+    found = near_duplicate_vectors(with_clashing_columns(frame(spark, rows, COLUMNS)), miss_rate=1e-9, bucket_rows=16)
     expected = all_pairs(rows, 0.93)
     assert sum(row[1] for row in expected) > 5000
     assert_same_rows(found, expected)
 
 
+def test_pairs_right_at_the_threshold_are_missed_no_more_often_than_promised(spark):
+    vectors, partners = pairs_at(0.9301, 5000)
+    rows = [(at, vector.tolist(), 1) for at, vector in enumerate([*vectors, *partners])]
+    found = near_duplicate_vectors(frame(spark, rows, COLUMNS), miss_rate=0.02, bucket_rows=64).collect()
+    assert all(row.component_id == (row.vec_id % 5000 if row.n_links else row.vec_id) for row in found)
+    assert 0.98 <= sum(row.n_links for row in found) / len(rows) <= 1
+
+
+def test_the_tables_grow_far_more_slowly_than_the_vectors():
+    assert tables_needed(0, 0.93, 0.001) == 1
+    assert tables_needed(20, 0.93, 0.001) < 6 * tables_needed(10, 0.93, 0.001) < 180
+
+
 def test_the_threshold_is_applied_in_double_precision(spark):
     def at_cosine(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
@@ -74,20 +99,17 @@ def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, [], COLUMNS)).isEmpty()
 
 
-def test_estimates_are_unbiased_over_rotations():
-    vector, query = unit(np.random.default_rng(1).standard_normal((2, 1, 40)) + 1)
-    quantizers = (Quantizer(40, seed) for seed in range(600))
-    estimates = [quantizer.estimates(*quantizer.encode(vector), query).item() for quantizer in quantizers]
-    assert np.mean(estimates) == pytest.approx((vector @ query.T).item(), abs=0.01)
+def test_estimates_are_unbiased_over_seeds():
+    vector, query = unit(np.random.default_rng(1).standard_normal((2, 1, 41)) + 1)
+    drawn = [estimates(Quantizer(41, seed), vector, query).item() for seed in range(400)]
+    assert np.mean(drawn) == pytest.approx((vector @ query.T).item(), abs=0.004)
 
 
 def test_bounds_hold_at_the_threshold_and_rule_out_strangers():
-    draw = np.random.default_rng(2)
-    vectors, noise = unit(draw.standard_normal((2, 2000, 64)))
-    across = unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    vectors, partners = pairs_at(0.93, 2000)
     quantizer = Quantizer(64, seed=0)
-    codes, factors = quantizer.encode(vectors)
-    estimates = quantizer.estimates(codes, factors, 0.93 * vectors + math.sqrt(1 - 0.93**2) * across)
-    undecided = estimates >= 0.93 - quantizer.error_bounds(factors, 0.93, DEVIATIONS)[:, None]
+    factors, steps = quantizer.encode(vectors).factor[:, None], quantizer.encode(partners).step
+    bounds = quantizer.error_bounds(factors, steps, 0.93, DEVIATIONS)
+    undecided = estimates(quantizer, vectors, partners) + bounds >= 0.93
     assert undecided.diagonal().all()
-    assert undecided.sum() < 2100
+    assert undecided.sum() < 2010
