@@ -60,7 +60,7 @@ PROSE_POLICY = Policy(
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the text's ``digest``, its measurements and its ``failures``, without a shuffle.
+    """``doc_id``, the text's ``digest`` and measurements, and as bits the rules ``evaluated`` and their ``failures``.
 
     Every row gives one row, also if it is repeated or has no id, and an empty table gives none. A null or
     empty text measures zero throughout and has too few words. A text of n words costs n log n. Store the
@@ -87,17 +87,24 @@ def build_ledger(docs: DataFrame) -> DataFrame:
         parts, digest=text_digest(), **{name: value.cast("long") for name, value in measurements.items()}
     )
     bits = (F.when(F.expr(fails), mask_of([rule])).otherwise(0).cast("long") for rule, fails in RULES.items())
-    return measured.select("doc_id", "digest", *measurements, sum(bits).alias("failures"))
+    evaluated = F.lit(mask_of(RULES)).cast("long").alias("evaluated")
+    return measured.select("doc_id", "digest", *measurements, evaluated, sum(bits).alias("failures"))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
-    """The ledger with a policy's verdict, ``kept``, and its ``policy_version``."""
-    return ledger.withColumns({"kept": policy.keeps(F.col("failures")), "policy_version": F.lit(policy.version)})
+    """The ledger with a policy's verdict, ``kept``, and its ``policy_version``.
+
+    Rows stored before one of the policy's rules existed raise an error, since an unset bit would pass them.
+    """
+    needed = mask_of([*policy.fatal, *policy.minor])
+    outdated = F.raise_error(f"the ledger predates a rule of policy {policy.version}")
+    kept = F.when(F.col("evaluated").bitwiseAND(needed) == needed, policy.keeps(F.col("failures"))).otherwise(outdated)
+    return ledger.withColumns({"kept": kept, "policy_version": F.lit(policy.version)})
 
 
 def kept_documents(docs: DataFrame, ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text the policy does not reject in the stored ledger."""
-    rejected = ledger.where(~policy.keeps(F.col("failures"))).select("digest").distinct()
+    rejected = apply_policy(ledger, policy).where("NOT kept").select("digest").distinct()
     return unboxed(boxed(docs, digest=text_digest()).join(broadcast_if_small(rejected), "digest", "left_anti"))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from roadledger.llm import quality
 from roadledger.llm.quality import Policy, mask_of
 from roadledger.session import checkpoint
@@ -53,6 +57,13 @@ def test_policies_differ_on_one_ledger(spark):
     assert kept(Policy(3, fatal=tuple(quality.RULES))) == [0, 2]
 
 
+def test_a_ledger_from_before_a_rule_serves_only_the_policies_without_it(spark):
+    old = spoilt_ledger(spark).withColumn("evaluated", F.lit(mask_of(quality.BASE_POLICY.fatal)))
+    assert quality.apply_policy(old, quality.BASE_POLICY).where("kept").count() == 8
+    with pytest.raises(PySparkException, match="predates a rule of policy 2"):
+        quality.apply_policy(old, quality.PROSE_POLICY).collect()
+
+
 def test_ablations_tell_what_each_rule_alone_rejects(spark):
     rules = {row.rule: row for row in quality.ablations(spoilt_ledger(spark)).collect()}
     both = mask_of(["repeated_lines", "odd_word_length"])
