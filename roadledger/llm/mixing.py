@@ -109,6 +109,25 @@ def tokens_taken(mix: Mix) -> DataFrame:
     )
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mix as a trainer reads it: the ``source`` and ``tokens`` of each ``shard`` and ``slot``.
+
+    Only the last block of a source can be short.
+    """
+    span = F.struct("shard", "slot", "source", "offset", "first_token", "n_tokens")
+    wanted = mix.spans.groupBy("doc_key", "start").agg(F.collect_list(span).alias("spans"))
+
+    def filled(tokens: Column) -> Column:
+        return F.transform(
+            "spans", lambda one: one.withField("tokens", F.slice(tokens, one.first_token + 1, one.n_tokens))
+        )
+
+    texts = docs.select(_document_key().alias("doc_key"), "text").dropDuplicates(["doc_key"])
+    parts = texts.join(wanted, "doc_key").select(F.inline(let(words(), filled)))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
+    return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
+
+
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as rows of ``docs``: one for each unbroken stretch that an epoch takes of a document.
 

@@ -79,6 +79,15 @@ def test_mixed_documents_hold_exactly_the_words_of_the_spans(spark, mix):
     assert [row.text for row in rows if row.doc_id == 1] == [DOCS[1][1]] * 3
 
 
+def test_mixed_blocks_hold_the_words_of_their_spans_in_order(spark, mix):
+    expected = defaultdict(list)
+    for span in mix.spans.orderBy("offset").collect():
+        places = range(span.first_token, span.first_token + span.n_tokens)
+        expected[span.shard, span.slot, span.source] += [f"{span.doc_id}:{place}" for place in places]
+    blocks = mixing.mixed_blocks(with_clashing_columns(frame(spark, DOCS, COLUMNS)), mix)
+    assert_same_rows(blocks, [(*slot, tokens) for slot, tokens in expected.items()])
+
+
 def test_odd_rows_each_count_and_unnamed_sources_give_nothing(spark):
     rows = [*((*doc, None) for doc in ODD_DOCS), (1, "left out", "other"), (2, "", "void")]
     docs = with_clashing_columns(frame(spark, rows, COLUMNS))
