@@ -6,8 +6,12 @@ because a snapshot that silently lacks an incident would close it for good.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Possessive quantifiers keep Java's matcher off the call stack, however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -21,6 +25,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
+# A name that no document can know. It never reaches a result.
+_SEAL = f"value_{uuid.uuid4().hex}"
+
 # JSON types by the first character of a value, once ``s`` has been put before every string.
 _JSON_TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -49,22 +56,18 @@ def parse_json(document: Column, data_type: str) -> Column:
     The leaves of ``data_type`` are strings, and a number gives its text as written. An object's field of
     another type than declared is null, and does not spoil the rest.
     """
-    # Spark stops reading at the end of the first value, so the document goes into an envelope. Nothing follows
-    # the document if the envelope has just two members and the last is a seal that the document cannot hold.
-    seal = F.xxhash64(document)
-
-    def envelope(value: Column) -> Column:
-        return F.concat(F.lit('{"value":'), value, F.lit(',"seal":'), seal, F.lit("}"))
-
+    # Spark stops reading at the end of the first value, so the document goes into a list before a sealed value
+    # of the same type. That value is the list's second element only if nothing else follows the document.
+    sealed = json.dumps(_sealed(DataType.fromDDL(data_type)), separators=(",", ":"))
     quoted_numbers = F.regexp_replace(document, _NEXT_JSON_NUMBER, '$1"$2"')
-    parsed = F.from_json(envelope(quoted_numbers), f"value {data_type}, seal long, suspect string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), quoted_numbers, F.lit(f",{sealed}]}}"))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{data_type}>, suspect string", _STRICT_JSON)
     # A syntax error and a mistyped field both make the envelope suspect; reading it untyped tells which.
-    syntax_is_sound = F.from_json(envelope(document), "map<string,string>", _STRICT_JSON).isNotNull()
-    n_members = F.size(F.json_object_keys(envelope(document)))
+    syntax_is_sound = F.from_json(envelope, "map<string,string>", _STRICT_JSON).isNotNull()
 
     def value_if_sound(read: Column) -> Column:
-        is_whole = (read["seal"] == seal) & (n_members == 2)
-        return F.when(is_whole & (read["suspect"].isNull() | syntax_is_sound), read["value"])
+        is_whole = F.to_json(F.get(read[_SEAL], 1), {"ignoreNullFields": "true"}) == sealed
+        return F.when(is_whole & (read["suspect"].isNull() | syntax_is_sound), F.get(read[_SEAL], 0))
 
     # Passing the envelope through a one-element array parses it once, however often it is looked at.
     return F.transform(F.array(parsed), value_if_sound)[0]
@@ -92,3 +95,12 @@ def last_entry_per_key(entries: Column) -> Column:
     """Drop each ``(key, value)`` entry of an array whose key comes again later."""
     backwards = F.reverse(entries["key"])
     return F.filter(entries, lambda entry, at: F.array_position(backwards, entry["key"]) == F.size(entries) - at)
+
+
+def _sealed(data_type: DataType) -> list | dict | str:
+    """The smallest value of a type that holds the seal."""
+    if isinstance(data_type, ArrayType):
+        return [_sealed(data_type.elementType)]
+    if isinstance(data_type, StructType):
+        return {data_type[0].name: _sealed(data_type[0].dataType)}
+    return _SEAL

@@ -50,7 +50,7 @@ def screen_polls(payloads: DataFrame, output: Store) -> DataFrame:
     """The verdict on every poll. The payloads of the rejected ones go to ``rejected_payloads``."""
     polls = checkpoint(feed.guard_polls(payloads))
     rejected = polls.where(F.col("verdict") != ACCEPTED).select("poll_ts", "verdict")
-    _quarantine(output, "rejected_payloads", feed.distinct_payloads(rows_of_polls(payloads, rejected)))
+    _quarantine(output, "rejected_payloads", rows_of_polls(payloads, rejected).dropDuplicates(["payload_id"]))
     return polls
 
 

@@ -38,6 +38,9 @@ _DESCRIBED_BY = {
     "trabajos_de_conservacion_vial": "trabajos_conservacion",
 }
 
+# A list of up to this many repeated ids is handed to the scan, which spares two joins.
+_MAX_LISTED_COPIES = 1000
+
 _PAYLOAD_FILE = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(?:-(\d{1,8}))?\.json\z"
 _PAYLOAD_FILES_PER_POLL = 10**8
 _PAYLOAD_LISTING = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
@@ -87,9 +90,17 @@ def _as_payloads(files: DataFrame, name: Column, landed_at: Column, body: Column
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload once, however often it was delivered. The copies are found from the ids, without the bodies."""
     key = ["payload_id"]
-    repeated = broadcast_if_small(checkpoint(payloads.groupBy(*key).count().where("count > 1").select(*key)))
-    copies = join_on_key(payloads, repeated, key, "left_semi")
-    return join_on_key(payloads, repeated, key, "left_anti").unionByName(copies.dropDuplicates(key))
+    repeated = payloads.groupBy(*key).count().where("count > 1").select(*key)
+    listed = [payload_id for (payload_id,) in repeated.take(_MAX_LISTED_COPIES + 1)]
+    if not listed:
+        return payloads
+    if len(listed) > _MAX_LISTED_COPIES or None in listed:
+        repeated = broadcast_if_small(checkpoint(repeated))
+        singles, copies = (join_on_key(payloads, repeated, key, how) for how in ("left_anti", "left_semi"))
+    else:
+        is_repeated = f"(payload_id IN ({', '.join(f'{payload_id}L' for payload_id in listed)}))"
+        singles, copies = payloads.where(f"{is_repeated} IS NOT TRUE"), payloads.where(is_repeated)
+    return singles.unionByName(copies.dropDuplicates(key))
 
 
 def with_records(payloads: DataFrame) -> DataFrame:

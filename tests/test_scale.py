@@ -13,10 +13,11 @@ from roadledger.queries.catalog import named_queries
 from roadledger.queries.common import table
 from roadledger.schema import INCIDENT, KEY
 from roadledger.session import checkpoint
+from roadledger.sources import feed
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
 from roadledger.sources.sightings import rejected_polls, rows_of_polls
 from tests.compare import assert_matches_sql, physical_plan
-from tests.rows import at, frame
+from tests.rows import at, frame, payload, write_parquet
 
 N_ROWS = 60_000
 
@@ -121,6 +122,16 @@ def test_the_polls_that_are_wanted_reach_the_scan(spark, awkward_tables, configu
     assert "In(poll_ts, [2024-03-01T02:00" in physical_plan(rows_of_polls(records, rejected))
 
 
+@pytest.mark.parametrize("max_listed", [0, 1000])
+def test_only_the_bodies_of_repeated_payloads_are_shuffled(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(feed, "_MAX_LISTED_COPIES", max_listed)
+    write_parquet(tmp_path / "landed.parquet", "feed_payloads", [payload(n, at(2), "[]") for n in (1, 2, 2, 3)])
+    distinct = feed.distinct_payloads(spark.read.parquet(str(tmp_path / "landed.parquet")))
+    singles, _ = physical_plan(distinct).split("Aggregate", 1)
+    assert "Scan parquet" in singles and "hashpartitioning" not in singles
+    assert sorted(row.payload_id for row in distinct.collect()) == [1, 2, 3]
+
+
 def test_polls_too_many_to_list_are_joined(spark):
     landed = frame(spark, "poll_ts timestamp_ntz", [(at(hour),) for hour in range(500)])
     assert rows_of_polls(landed, landed.where(F.col("poll_ts") >= wall_clock(at(100)))).count() == 400
