@@ -22,7 +22,7 @@ from roadledger.operators import lifetimes
 from roadledger.operators.keys import first_per_key, join_on_key
 from roadledger.plans.archive import merge_import, with_row_ids
 from roadledger.schema import ARCHIVE_COLUMNS, END, INCIDENT, KEY, SEEN
-from roadledger.session import checkpoint
+from roadledger.session import checkpoint, side_by_side
 from roadledger.sources.history import OPEN, dated_partition, given_partition, unknown_rows
 from roadledger.sources.sightings import Assessment, Capture, rejected_polls
 from roadledger.sources.store import Draft, Store, Version, among, no_partition, onwards
@@ -68,9 +68,12 @@ def rebuild(capture: Capture, landed: DataFrame, output: Store) -> Version:
         draft.restore(Version(output.spark, output.root))
         assessed = capture.assess(landed)
         rows = assessed.replay().select(F.lit(None).cast("long").alias("row_id"), "*")
-        draft.write("incidents", rows, _polled_partition())
-        draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts))
-        note_polls(draft, landed, assessed.polls.last)
+        side_by_side(
+            output.spark,
+            lambda: draft.write("incidents", rows, _polled_partition()),
+            lambda: draft.set_aside("rejected_polls", rejected_polls(assessed.verdicts)),
+            lambda: note_polls(draft, landed, assessed.polls.last),
+        )
     return draft
 
 

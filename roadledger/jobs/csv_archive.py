@@ -16,7 +16,7 @@ from roadledger.functions.times import wall_clock
 from roadledger.jobs.polls import admit_polls, first_late_poll, require_polls_since
 from roadledger.operators.lifetimes import Polls, apply_replayed
 from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, TEXT_COLUMNS
-from roadledger.session import checkpoint
+from roadledger.session import checkpoint, side_by_side
 from roadledger.sources import archive_csv
 from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Draft, Store, Version, every_partition
@@ -100,9 +100,17 @@ def go_back_for_late_input(draft: Draft, output: Store, landed: DataFrame) -> bo
 
 def advance(draft: Draft, seed: DataFrame, capture: Capture, landed: DataFrame, max_polls: int | None = None) -> Polls:
     """Put the next archive into ``draft``, and return the polls that were applied."""
-    admitted = admit_polls(draft, capture, landed, max_polls)
-    if "archive" not in draft or admitted.polls.last is not None:
-        archive = checkpoint(typed_rows(draft)) if "archive" in draft else load_good_rows(draft, seed)
-        updated = apply_replayed(archive, checkpoint(admitted.replay()), admitted.polls, INCIDENT)
-        archive_csv.write_archive(updated, draft.export("archive"))
-    return admitted.polls
+
+    def replay() -> tuple[DataFrame, Polls]:
+        admitted = admit_polls(draft, capture, landed, max_polls)
+        return checkpoint(admitted.replay()), admitted.polls
+
+    if "archive" in draft:
+        replayed, polls = replay()
+        if polls.last is None:
+            return polls
+        archive = checkpoint(typed_rows(draft))
+    else:
+        (replayed, polls), archive = side_by_side(draft.spark, replay, lambda: load_good_rows(draft, seed))
+    archive_csv.write_archive(apply_replayed(archive, replayed, polls, INCIDENT), draft.export("archive"))
+    return polls

@@ -7,6 +7,7 @@ coordinates from another.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from roadledger.jobs import csv_archive
 from roadledger.operators.keys import union_all
 from roadledger.plans import activity
 from roadledger.schema import CONFLICT, END, NO_CONFLICT, POSITION, START
-from roadledger.session import checkpoint
+from roadledger.session import checkpoint, side_by_side
 from roadledger.sources import summaries
 from roadledger.sources.sightings import Capture
 from roadledger.sources.store import Draft, Store, Version
@@ -40,7 +41,9 @@ def publish_conflict_timeline(records: DataFrame, output: Store, now: datetime)
 def publish_coordinates(records: DataFrame, output: Store) -> DataFrame:
     """From CSV records: the ``coordinates`` alone. Returns the numbered conflicts."""
     with output.commit() as draft:
-        return _write_coordinates(draft, csv_archive.load_good_rows(draft, records, _SUMMARY_COLUMNS))
+        conflicts = activity.number_conflicts(csv_archive.load_good_rows(draft, records, _SUMMARY_COLUMNS), ["line_no"])
+        summaries.write_coordinates_csv(conflicts, draft.export("coordinates"))
+    return conflicts
 
 
 def publish_open_counts(archive: DataFrame, output: Store) -> Version:
@@ -89,16 +92,17 @@ def control_totals(version: Version) -> DataFrame:
 
 
 def _write_counts(draft: Draft, archive: DataFrame, now: datetime) -> None:
-    summaries.write_daily_csv(activity.daily_counts(archive, now), draft.export("daily"))
-    summaries.write_counts_json(activity.open_counts(archive), draft.export("now"))
+    side_by_side(
+        draft.spark,
+        partial(summaries.write_daily_csv, activity.daily_counts(archive, now), draft.export("daily")),
+        partial(summaries.write_counts_json, activity.open_counts(archive), draft.export("now")),
+    )
 
 
 def _write_map(draft: Draft, archive: DataFrame, now: datetime) -> None:
-    conflicts = _write_coordinates(draft, archive)
-    summaries.write_timeline_json(activity.conflict_timeline(conflicts, now), draft.export("timeline"))
-
-
-def _write_coordinates(draft: Draft, archive: DataFrame) -> DataFrame:
     conflicts = activity.number_conflicts(archive, ["line_no"])
-    summaries.write_coordinates_csv(conflicts, draft.export("coordinates"))
-    return conflicts
+    side_by_side(
+        draft.spark,
+        partial(summaries.write_coordinates_csv, conflicts, draft.export("coordinates")),
+        partial(summaries.write_timeline_json, activity.conflict_timeline(conflicts, now), draft.export("timeline")),
+    )

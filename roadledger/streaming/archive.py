@@ -29,13 +29,14 @@ from roadledger.schema import (
     incident_class,
     mentions_conflict,
 )
+from roadledger.session import side_by_side
 from roadledger.sources.history import dated_partition, given_partition
 from roadledger.sources.sightings import FLAGS, Capture, rejected_polls
 from roadledger.sources.store import Draft, Version, among, every_partition, onwards, partitions_of
 from roadledger.sources.summaries import write_counts_json
 from roadledger.sources.tables import ready_to_parse
 from roadledger.streaming.batches import StreamRun
-from roadledger.streaming.ledger import Revision, current_archive, follow_polls
+from roadledger.streaming.ledger import Revision, current_archive, follow_polls, record_batch
 
 _SUMMARY_COLUMNS = (SEEN, END, *KEY, "estado")
 
@@ -47,11 +48,18 @@ def reconcile(seed: DataFrame, capture: Capture, stream: DataFrame, run: StreamR
     """
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        if "base" not in draft:
-            draft.write("base", load_good_rows(draft, seed).withColumnRenamed("line_no", "row_id"), given_partition())
+        def keep_base() -> None:
+            if "base" not in draft:
+                rows = load_good_rows(draft, seed).withColumnRenamed("line_no", "row_id")
+                draft.write("base", rows, given_partition())
+
         decoded = capture.decode(ready_to_parse(batch, capture.table))
-        follow_polls(draft, "base", capture, decoded, set_aside_late=True)
-        draft.write("polls_set_aside", rejected_polls(draft.read("polls")))
+        side_by_side(draft.spark, keep_base, lambda: record_batch(draft, capture, decoded, set_aside_late=True))
+        side_by_side(
+            draft.spark,
+            lambda: follow_polls(draft, "base", capture),
+            lambda: draft.write("polls_set_aside", rejected_polls(draft.read("polls"))),
+        )
 
     return run.process(stream, take_in)
 
@@ -157,9 +165,12 @@ def _summarise(
     """Follow the polls with only the columns that summaries need, and publish after each batch."""
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
-        if "base_summary" not in draft:
-            draft.write("base_summary", base.select(*_SUMMARY_COLUMNS), given_partition())
-        publish(draft, follow_polls(draft, "base_summary", capture, batch))
+        def keep_base() -> None:
+            if "base_summary" not in draft:
+                draft.write("base_summary", base.select(*_SUMMARY_COLUMNS), given_partition())
+
+        side_by_side(draft.spark, keep_base, lambda: record_batch(draft, capture, batch))
+        publish(draft, follow_polls(draft, "base_summary", capture))
 
     return run.process(capture.decode(stream).select(*capture.order, "landed_at", *FLAGS, *_SUMMARY_COLUMNS), take_in)
 

@@ -10,11 +10,10 @@ holds only the rows that were open in the base archive or have been added since,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_date, wall_clock
@@ -41,17 +40,20 @@ class Revision(NamedTuple):
     latest_poll: datetime | None
 
 
-def follow_polls(
-    draft: Draft, base: str, capture: Capture, decoded: DataFrame, set_aside_late: bool = False
-) -> Revision:
-    """Take in a batch of decoded rows, on top of the table ``base``, which is stored by ``given_partition``.
+def record_batch(draft: Draft, capture: Capture, decoded: DataFrame, set_aside_late: bool = False) -> None:
+    """Add a batch of decoded rows to ``sightings``, and bring the verdicts in ``polls`` up to date.
 
     With ``set_aside_late``, a poll that was complete only after a later accepted one gets the verdict
     ``late`` and is not applied.
     """
     decoded = _with_unstreamed(draft, capture, decoded)
     landed = draft.write("sightings", decoded, format_date(F.col(SEEN)), replacing=no_partition, clustered=True)
-    verdicts = _assess(draft, landed, set_aside_late)
+    _assess(draft, landed, set_aside_late)
+
+
+def follow_polls(draft: Draft, base: str, capture: Capture) -> Revision:
+    """Apply what ``record_batch`` has just noted, on top of the table ``base``, stored by ``given_partition``."""
+    verdicts = draft.read("polls")
     since, latest_poll = verdicts.agg(
         F.min(F.when(F.col("affected"), F.col("poll_ts"))),
         F.max(F.when(F.col("verdict") == ACCEPTED, F.col("poll_ts"))),
@@ -101,7 +103,7 @@ def _with_unstreamed(draft: Draft, capture: Capture, decoded: DataFrame) -> Data
     return decoded.union(capture.decode(missed).select(decoded.columns))
 
 
-def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
+def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> None:
     """Update ``polls``. A poll is ``affected`` if it entered or left the accepted, or grew while among them."""
     flagged = landed.select(
         F.col(SEEN).alias("poll_ts"), *FLAGS, "landed_at", F.lit(None).cast("string").alias("verdict")
@@ -121,4 +123,4 @@ def _assess(draft: Draft, landed: DataFrame, set_aside_late: bool) -> DataFrame:
         is_late = accepted & (overtaken_at < F.col("landed_at"))
         polls = polls.withColumn("verdict", F.when(is_late, "late").otherwise(F.col("verdict")))
     affected = (accepted != F.col("was_accepted")) | (accepted & F.col("grew"))
-    return draft.write("polls", polls.withColumn("affected", affected).drop("grew", "was_accepted"))
+    draft.write("polls", polls.withColumn("affected", affected).drop("grew", "was_accepted"))
