@@ -142,7 +142,8 @@ def _repeated_passages(segments: DataFrame, min_length: int, bucket_windows: int
     """``(digest, start, end)`` for each run of repeated windows. Equal segments are sorted only once."""
     name = F.unhex(F.sha2("content", 256)).alias("segment")
     distinct = checkpoint_and_release(segments.groupBy("anchor", "content").agg((F.count("*") > 1).alias("recurs")))
-    repeats = (
+    # Spark splits a hot segment in the join below only if no aggregate shares that shuffle.
+    repeats = checkpoint_and_release(
         _in_buckets(distinct, min_length, bucket_windows)
         .select("anchor", "part", name, "content", "recurs", "windows")
         .mapInArrow(partial(_find_repeats, min_length, bucket_windows), "segment binary, first long, last long")
