@@ -87,7 +87,8 @@ def scan_history(versions: DataFrame, ledger: Store, rules: Sequence[Rule] = RUL
             draft.write("findings", findings, replacing=no_partition)
             draft.write("scanned", pending, replacing=no_partition)
 
-    found = boxed(places, blob=F.col("blob")).join(_findings_by_blob(draft, rules), "blob", "left")
+    # Spark splits a much-copied blob in this join only if no aggregate shares its shuffle.
+    found = boxed(places, blob=F.col("blob")).join(checkpoint(_findings_by_blob(draft, rules)), "blob", "left")
     return unboxed(found, findings=F.coalesce("findings", F.array()))
 
 
