@@ -29,7 +29,7 @@ from roadledger.operators.hints import broadcast_if_small
 from roadledger.session import checkpoint, checkpoint_and_release
 
 MIN_LENGTH = 200
-BUCKET_WINDOWS = 200_000
+BUCKET_WINDOWS = 50_000
 
 _SEGMENT_WINDOWS = 256
 # Anchors are found for this many windows at a time, which keeps the arrays in the processor's cache.
