@@ -6,15 +6,16 @@ the partial overlaps are summed per pair.
 
 Only pairs that can matter are counted. Copies are one text, two texts can link only if the prefixes of their
 sets meet, and a pair that is already connected adds nothing. So each text is first held against one leader,
-which connects a large group of near copies with one pair per member. Then every remaining pair is counted
-that lies across two groups and that exact bounds on its overlap cannot rule out.
+and while crowds remain, against its likeliest partner. That connects a large group of near copies with a few
+pairs per member. Last, every pair is counted that still lies across two groups and that exact bounds on its
+overlap cannot rule out, so the earlier steps decide only the cost.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ THRESHOLD = 0.8
 N_FRAGMENTS = 8
 TILE_ROWS = 512
 
-# Leaders are drawn again while the last draw linked this share of its pairs and much comparing is left.
+# Likely partners are drawn while this many comparisons per row are left and a draw links this share of its pairs.
+_CROWDED = 32
 _WORTHWHILE_SHARE = 0.1
-_COMPARISONS_PER_TEXT = 10_000
 
 
 def near_duplicate_groups(
@@ -95,29 +96,25 @@ def _grouped_rows(
 def _components(sets: DataFrame, threshold: Fraction, n_fragments: int, tile_rows: int) -> DataFrame:
     """``(node, component)`` for the texts that have a link."""
     pivots = _pivots(sets, n_fragments)
-    links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    components = links.toDF("node", "component")
-    draw = 0
-    while True:
-        pairs = checkpoint(_pairs_with_leaders(_prefixes(sets, components, threshold), threshold, draw))
-        n_pairs = pairs.count()
-        found = _linked(pairs, n_pairs, sets, pivots, threshold)
-        links = links.union(found)
+    prefixes = _prefixes(sets, threshold)
+    links, _ = _linked(_pairs_with_leaders(prefixes, threshold), sets, pivots, threshold)
+    linked_share = 1.0
+    for draw in count():
         components = checkpoint(connected_components(links))
-        prefixes = _prefixes(sets, components, threshold)
-        contested = checkpoint(_contested_shingles(prefixes))
-        n_contested, n_comparisons = contested.agg(F.count("*"), F.expr("sum(1D * n_outside * n_texts)")).first()
-        if not n_contested:
-            return components
-        if n_comparisons <= _COMPARISONS_PER_TEXT * n_pairs or found.count() <= _WORTHWHILE_SHARE * n_pairs:
+        contested, _ = _contested(_labelled(prefixes, broadcast_if_small(components)))
+        # A text that overlaps too little even for the smallest that shares a shingle is out of that contest.
+        hopeful = contested.where(_enough(F.col("rest"), F.col("size"), F.col("smallest"), threshold))
+        labelled = checkpoint_and_release(hopeful.select(*prefixes.columns, "component"))
+        (contested, comparisons_per_row), prefixes = _contested(labelled), labelled.drop("component")
+        if comparisons_per_row <= _CROWDED or linked_share < _WORTHWHILE_SHARE:
             break
-        draw += 1
+        found, linked_share = _linked(_likely_pairs(contested, threshold, tile_rows, draw), sets, pivots, threshold)
+        links = links.union(found)
 
-    open_prefixes = prefixes.join(broadcast_if_small(contested, n_contested), "shingle")
-    pairs = checkpoint_and_release(_pairs_across_groups(open_prefixes, threshold, tile_rows))
-    if not (n_pairs := pairs.count()):
+    if not comparisons_per_row:
         return components
-    return connected_components(links.union(_linked(pairs, n_pairs, sets, pivots, threshold)))
+    found, linked_share = _linked(_pairs_across_groups(contested, threshold, tile_rows), sets, pivots, threshold)
+    return connected_components(links.union(found)) if linked_share else components
 
 
 def _pivots(sets: DataFrame, n_fragments: int) -> list[int]:
@@ -130,8 +127,11 @@ def _pivots(sets: DataFrame, n_fragments: int) -> list[int]:
     return sorted({0, *(bins[cut][0] << shift for cut in cuts)})
 
 
-def _linked(pairs: DataFrame, n_pairs: int, sets: DataFrame, pivots: list[int], threshold: Fraction) -> DataFrame:
-    """The pairs whose partial overlaps add up to a link."""
+def _linked(pairs: DataFrame, sets: DataFrame, pivots: list[int], threshold: Fraction) -> tuple[DataFrame, float]:
+    """The pairs whose partial overlaps add up to a link, and their share of all."""
+    pairs = checkpoint_and_release(pairs)
+    if not (n_pairs := pairs.count()):
+        return pairs, 0.0
 
     def segment(first: int, last: int) -> Column:
         return F.filter("shared", lambda rank: rank.between(first, last))
@@ -147,7 +147,8 @@ def _linked(pairs: DataFrame, n_pairs: int, sets: DataFrame, pivots: list[int],
         F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap")
     )
     links = overlaps.where(_enough(F.col("overlap"), F.col("size_a"), F.col("size_b"), threshold))
-    return checkpoint_and_release(links.select("a", "b"))
+    links = checkpoint_and_release(links.select("a", "b"))
+    return links, links.count() / n_pairs
 
 
 def _enough(overlap: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
@@ -158,7 +159,7 @@ def _labelled(texts: DataFrame, components: DataFrame) -> DataFrame:
     return texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _prefixes(sets: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each shingle that can be the first that a text shares with one it links to.
 
     If it is, the overlap is at most ``rest``: the shingles from there on.
@@ -168,62 +169,77 @@ def _prefixes(sets: DataFrame, components: DataFrame, threshold: Fraction) -> Da
     texts = sets.select(
         "node", "size", "bitmap", n_shared.alias("n_shared"), F.slice("shared", 1, length.cast("int")).alias("prefix")
     )
-    listed = _labelled(texts, broadcast_if_small(components)).select("*", F.posexplode("prefix").alias("at", "shingle"))
+    listed = texts.select("*", F.posexplode("prefix").alias("at", "shingle"))
     return listed.withColumn("rest", F.col("n_shared") - F.col("at")).drop("prefix", "at")
 
 
-def _pairs_with_leaders(prefixes: DataFrame, threshold: Fraction, draw: int) -> DataFrame:
-    """At most one pair per text: with the best leader of another group among those of its prefix shingles.
+def _pairs_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """At most one pair per text: with the best of the leaders of its prefix shingles.
 
-    In the first draw, texts with few shingles of their own lead, as they lie in the middle of their group.
+    Texts with few shingles of their own lead, as they lie in the middle of their group.
     """
-    own = F.least(F.col("size") - F.col("n_shared"), F.lit(0 if draw else (1 << 15) - 1))
-    drawn = prefixes.withColumn("lot", F.shiftleft(own, 48) + F.shiftrightunsigned(F.xxhash64("node", F.lit(draw)), 16))
+    own = F.least(F.col("size") - F.col("n_shared"), F.lit((1 << 15) - 1))
+    drawn = prefixes.withColumn("lot", F.shiftleft(own, 48) + F.shiftrightunsigned(F.xxhash64("node"), 16))
     leaders = drawn.groupBy("shingle").agg(
-        *(F.min_by(name, "lot").alias(f"leader_{name}") for name in ("node", "component", "size", "lot"))
+        *(F.min_by(name, "lot").alias(f"leader_{name}") for name in ("node", "size", "lot"))
     )
     size, leader_size = F.col("size"), F.col("leader_size")
+    # Spark splits a hot shingle in this join only if no aggregate shares its shuffle.
     return (
-        drawn.join(leaders, "shingle")
-        .where(F.col("component") != F.col("leader_component"))
+        drawn.join(checkpoint(leaders), "shingle")
+        .where(F.col("node") != F.col("leader_node"))
         .where(_enough(F.least(size, leader_size), size, leader_size, threshold))
         .groupBy(F.col("node").alias("a"))
         .agg(F.min_by("leader_node", "leader_lot").alias("b"))
     )
 
 
-def _contested_shingles(prefixes: DataFrame) -> DataFrame:
-    """The shingles in prefixes of several groups, each with its ``largest`` group and the texts outside it."""
-    return (
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.sum("count").alias("n_texts"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
-        .where("n_outside > 0")
+def _contested(prefixes: DataFrame) -> tuple[DataFrame, float]:
+    """The rows whose shingle several groups have in a prefix, and the comparisons per row that this entails.
+
+    Each gets the shingle's ``largest`` group, its ``n_texts``, the ``n_outside`` that group and the ``smallest`` size.
+    """
+    groups = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+    shingles = groups.groupBy("shingle").agg(
+        F.max_by("component", "n").alias("largest"),
+        F.sum("n").alias("n_texts"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.min("smallest").alias("smallest"),
     )
+    contested = checkpoint(shingles.where("n_outside > 0"))
+    n_shingles, per_row = contested.selectExpr("count(*)", "sum(1D * n_outside * n_texts) / sum(n_texts)").first()
+    return prefixes.join(broadcast_if_small(contested, n_shingles), "shingle"), per_row or 0.0
 
 
-def _pairs_across_groups(prefixes: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
-    """The pairs from two groups that meet at a contested shingle and may overlap enough.
+def _likely_pairs(contested: DataFrame, threshold: Fraction, tile_rows: int, draw: int) -> DataFrame:
+    """At most one pair per text: with the likeliest partner among a tile's worth drawn for each of its shingles."""
+    drawn = contested.where(F.pmod(F.xxhash64("node", F.lit(draw)), ceil_div(F.col("n_texts"), tile_rows)) == 0)
+    met = _meetings(contested, drawn, F.lit(1), threshold, tile_rows)
+    likeness = F.col("at_most") / (F.col("a.size") + F.col("b.size"))
+    return met.groupBy("a.node").agg(F.max_by("b.node", likeness)).toDF("a", "b")
 
-    One of the two lies outside the shingle's largest group, so that group is never compared with itself.
-    Every bit in which two bitmaps differ stands for a shingle that only one of the texts has.
+
+def _pairs_across_groups(contested: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """Every pair that may still link two groups."""
+    met = _meetings(contested, contested, F.col("n_texts"), threshold, tile_rows)
+    once = met.where("b.component = b.largest OR a.component < b.component")
+    return once.select("a.node", "b.node").toDF("a", "b").distinct()
+
+
+def _meetings(
+    contested: DataFrame, partners: DataFrame, n_partners: Column, threshold: Fraction, tile_rows: int
+) -> DataFrame:
+    """Texts ``a`` and ``b`` of two groups that meet at a shingle, if an overlap of ``at_most`` would link them.
+
+    ``a`` lies outside the shingle's largest group, so that group is never compared with itself. Every bit in
+    which two bitmaps differ stands for a shingle that only one of the texts has.
     """
-    outside = prefixes.where(F.col("component") != F.col("largest"))
-    sides = dealt_to_tiles(outside, F.col("n_outside"), prefixes, F.col("n_texts"), "node", tile_rows)
+    outside = contested.where(F.col("component") != F.col("largest"))
+    sides = dealt_to_tiles(outside, F.col("n_outside"), partners, n_partners, "node", tile_rows)
     text = F.struct("node", "component", "size", "n_shared", "rest", "bitmap", "largest")
     left, right = (side.select("shingle", *TILE, text.alias(name)) for side, name in zip(sides, "ab"))
     a, b = F.col("a"), F.col("b")
     differing = sum(F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in range(BITMAP_WORDS))
     at_most = F.least(a.rest, b.rest, F.shiftright(a.n_shared + b.n_shared - differing, 1))
-    return (
-        left.join(right, ["shingle", *TILE])
-        .where((b.component == b.largest) | (a.component < b.component))
-        .where(_enough(at_most, a.size, b.size, threshold))
-        .select(a.node.alias("a"), b.node.alias("b"))
-        .distinct()
-    )
+    met = left.join(right, ["shingle", *TILE]).where(a.component != b.component).withColumn("at_most", at_most)
+    return met.where(_enough(F.col("at_most"), a.size, b.size, threshold))

@@ -39,9 +39,25 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     assert_same_rows(found, [(1, 10, 1), (2, 9, 1), (3, 9, 3), (4, 8, 4)])
 
 
-def test_a_large_group_of_near_copies_costs_one_pair_per_member(spark, monkeypatch):
-    counted, linked = [], jaccard._linked
-    monkeypatch.setattr(jaccard, "_linked", lambda pairs, n, *rest: counted.append(n) or linked(pairs, n, *rest))
+@pytest.fixture
+def counted(monkeypatch) -> list[int]:
+    """Fills with the number of pairs whose overlap each step counts."""
+    sizes, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *rest: sizes.append(pairs.count()) or linked(pairs, *rest))
+    return sizes
+
+
+def test_a_crowd_on_both_sides_of_the_threshold_is_exact_with_a_few_pairs_per_member(spark, counted):
+    base = prose(200, seed=6)
+    # The fixed ends make every edit cost three shingles, so that no leader is near enough to all.
+    texts = (edited(base, 1 + at % 5, at).replace("edit", f"{at}edit") for at in range(900))
+    docs = [(at, f"it begins {text} it ends") for at, text in enumerate(texts)]
+    found = jaccard.near_duplicate_groups(frame(spark, docs), 3, 0.9, tile_rows=128)
+    assert_same_rows(found, brute.jaccard_groups(docs, 3, "0.9"))
+    assert len(counted) > 2 and sum(counted) < 3 * len(docs)
+
+
+def test_a_large_group_of_near_copies_costs_one_pair_per_member(spark, counted):
     base = prose(150, seed=5)
     docs = [(at, f"{base} tail{at % 1000}") for at in range(3000)]
     assert {row.component_id for row in jaccard.near_duplicate_groups(frame(spark, docs)).collect()} == {0}
