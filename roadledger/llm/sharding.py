@@ -50,15 +50,20 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.001, seed
     it ideally lies. Equal texts get neighbouring slots, and are parted only if that balance requires it.
     A shard is sorted in several ranges, so few shards still use all shuffle partitions.
 
-    A null text is empty. Rows equal in id and text, null ids included, get separate slots of one shard and
-    count as one document for the balance. Shards stay empty if rows are too few. Other columns are kept,
-    except those with the three new names.
+    A null text is empty, and every row gets a slot, also if it is repeated or has no id. The order of the input
+    matters only if rows that are equal in id and text must be parted. Shards stay empty if rows are too few.
+    Other columns are kept, except those with the three new names.
     """
     if n_shards < 1 or tolerance < 0:
         raise ValueError("n_shards must be positive and tolerance must not be negative")
     rows = boxed(docs, key=_sort_key(seed), size=F.octet_length(whole_text()).cast("long") + 1)
     ranges_per_shard = math.ceil(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_shards)
-    ranges = _find_ranges(checkpoint(rows.select("key", "size")), n_shards, ranges_per_shard, tolerance)
+    ranges, crowded = _find_ranges(rows, n_shards, ranges_per_shard, tolerance)
+    if crowded:
+        # Only their places tell such rows apart, and those hold still only in a stored table.
+        by_place = F.col("key").bitwiseXOR(_hash_bits(seed, F.monotonically_increasing_id(), _ID_BITS))
+        rows = checkpoint(rows.withColumn("key", F.when(F.col("key").isin(crowded), by_place).otherwise(F.col("key"))))
+        ranges, _ = _find_ranges(rows, n_shards, ranges_per_shard, tolerance)
     low_keys, shards, first_slots = (long_array(column) for column in zip(*ranges))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
     placed = rows.withColumn("range", _last_at_most(low_keys, len(ranges), F.col("key"))).withColumn("place", place)
@@ -76,37 +81,45 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _sort_key(seed: int) -> Column:
-    of_text = F.shiftrightunsigned(F.xxhash64(F.lit(seed), whole_text()), 64 - _TEXT_BITS)
-    of_id = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _ID_BITS)
-    return F.shiftleft(of_text, _ID_BITS) + of_id
+    of_text = _hash_bits(seed, whole_text(), _TEXT_BITS)
+    return F.shiftleft(of_text, _ID_BITS) + _hash_bits(seed, F.col("doc_id"), _ID_BITS)
 
 
-def _find_ranges(keys: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float) -> list[_Range]:
-    """Refine the histogram until every splitter is good enough. Its size follows the splitters, not the rows."""
+def _hash_bits(seed: int, value: Column, n_bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 64 - n_bits)
+
+
+def _find_ranges(
+    rows: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float
+) -> tuple[list[_Range], set[int]]:
+    """The ranges, and any keys whose many rows stand in the way of a splitter.
+
+    The histogram is refined until every splitter is good enough. Its size follows the splitters, not the rows.
+    """
+    keys = checkpoint(rows.select("key", "size"))
     shift = _KEY_BITS - _PROBE_BITS
     cells = _histogram(keys, shift)
     if not cells:
-        return [_Range(0, 0, 0)]
+        return [_Range(0, 0, 0)], set()
     shard_size = sum(cell.size for cell in cells) / n_shards
     range_size = shard_size / ranges_per_shard
     largest_row = max(cell.largest_row for cell in cells)
 
-    def divisible(cell: _Cell) -> bool:
-        one_text = cell.low_key >> _ID_BITS == cell.high_key >> _ID_BITS
-        return cell.low_key < cell.high_key and not (one_text and cell.size <= largest_row)
+    def stays_whole(cell: _Cell) -> bool:
+        return cell.low_key >> _ID_BITS == cell.high_key >> _ID_BITS and cell.size <= largest_row
 
     while True:
         below = list(accumulate((cell.size for cell in cells), initial=0))
-        splitters, coarse = [], set()
+        splitters, in_the_way = [], set()
         for number in range(n_shards * ranges_per_shard):
             target = number * range_size
             at = bisect_right(below, target) - 1
             miss, splitter = min((target - below[at], at), (below[at + 1] - target, at + 1))
             splitters.append(splitter)
             allowed = range_size / 2 if number % ranges_per_shard else tolerance * shard_size
-            if miss > allowed and divisible(cells[at]):
-                coarse.add(cells[at])
-        if not coarse:
+            if miss > allowed and not stays_whole(cells[at]):
+                in_the_way.add(cells[at])
+        if not (coarse := {cell for cell in in_the_way if cell.low_key < cell.high_key}):
             break
         prefixes = ", ".join(f"{cell.low_key >> shift}L" for cell in coarse)
         finer = _histogram(keys.where(f"shiftright(key, {shift}) IN ({prefixes})"), shift - _PROBE_BITS)
@@ -120,7 +133,7 @@ def _find_ranges(keys: DataFrame, n_shards: int, ranges_per_shard: int, toleranc
             shard = number // ranges_per_shard
             first_slot = rows_below[first] - rows_below[splitters[shard * ranges_per_shard]]
             ranges.append(_Range(cells[first].low_key, shard, first_slot))
-    return ranges
+    return ranges, {cell.low_key for cell in in_the_way}
 
 
 def _histogram(keys: DataFrame, shift: int) -> list[_Cell]:

@@ -24,9 +24,9 @@ def by_shard(rows):
     return shards
 
 
-@pytest.mark.parametrize("n_shards", [1, 7, 16])
-def test_splitters_meet_the_tolerance_despite_a_hot_text(spark, n_shards):
-    shards = by_shard(assign_shards(frame(spark, SKEWED), n_shards))
+@pytest.mark.parametrize(("n_shards", "doc_id"), [(1, "doc_id"), (7, "doc_id"), (16, "doc_id"), (16, "NULL")])
+def test_splitters_meet_the_tolerance_despite_a_hot_text(spark, n_shards, doc_id):
+    shards = by_shard(assign_shards(frame(spark, SKEWED).withColumn("doc_id", F.expr(doc_id).cast("long")), n_shards))
     sizes = [sum(row.size for row in shards[shard]) for shard in range(n_shards)]
     share, largest = sum(sizes) / n_shards, max(len(text.encode()) + 1 for _, text in SKEWED)
     assert sum(map(len, shards.values())) == len(SKEWED)
