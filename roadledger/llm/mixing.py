@@ -29,7 +29,9 @@ SHARD_BLOCKS = 1024
 Weights = Callable[[Column, Column], Column]
 
 _SWAPS = 24
+# Long lists of sources, tickets and shards are worked in pieces of these sizes.
 _ROWS_PER_PIECE = 4096
+_SHARDS_PER_PIECE = 64
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
@@ -152,7 +154,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     whole = F.col("stretches")[0].n == F.col("size")
     texts = F.when(whole, F.array("row.text")).otherwise(let(spaced_tokens, excerpts))
     rows = boxed(docs, doc_key=_document_key()).dropDuplicates(["doc_key"]).join(stretches, "doc_key")
-    return unboxed(rows.select("row", F.explode(texts).alias("stretch")), text=F.col("stretch"))
+    # The whole text is left behind first, or a long one would be copied for each of its stretches.
+    cut = rows.select(F.col("row").withField("text", F.lit("")).alias("row"), texts.alias("texts"))
+    return unboxed(cut.select("row", F.explode_outer("texts").alias("stretch")), text=F.col("stretch"))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -253,7 +257,7 @@ def _draw_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int)
 
 def _permuted_slots(counts: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """The ``epoch`` and ``block`` that fill each slot."""
-    piece = floor_div(F.col("shard"), _ROWS_PER_PIECE // 64)
+    piece = floor_div(F.col("shard"), _SHARDS_PER_PIECE)
     summed = running_totals(counts, ["source_no"], ["shard"], piece, n_so_far=F.size("slots"))
     slots = summed.select(
         "source_no",
