@@ -44,7 +44,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     if files.is_file(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(folder)
     tokenizer = SharedTokenizer(spark, tokenizer_path, end_id)
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # The last key lets Spark split even a row that is repeated very often.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy(*order)
     # One row per partition is all that is collected.
     parts = sorted(ordered.mapInArrow(partial(_write_part, tokenizer, files.full_uri(spark, folder)), _PART).collect())
     bases = accumulate((part.n_tokens for part in parts), initial=0)
