@@ -57,12 +57,13 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     """Give each piece a ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
     ``pieces`` has a ``length`` from 1 to ``sequence_length``; any other, null included, raises ``ValueError``.
-    Pieces of one length are ranked by a hash of all their columns, so the result does not depend on how they
+    Pieces of one length are ranked by a hash of their columns, so the result does not depend on how they
     are partitioned, and repeated pieces take separate places. Other columns are kept, except those with the
     two new names. An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = checkpoint(boxed(pieces, length=F.col("length").cast("long"), draw=F.xxhash64(F.struct("*"))))
+    draw = F.xxhash64(*(F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    rows = checkpoint(boxed(pieces, length=F.col("length").cast("long")).withColumn("draw", draw))
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
