@@ -4,11 +4,13 @@ All shingles are put in one global order, rarest first, and the order is cut int
 That cuts each text's set into segments. The overlap of two texts is counted in each fragment separately, and
 the partial overlaps are summed per pair.
 
-Only pairs that can matter are counted. Copies are one text, two texts can link only if the prefixes of their
-sets meet, and a pair that is already connected adds nothing. So each text is first held against one leader,
-and while crowds remain, against its likeliest partner. That connects a large group of near copies with a few
-pairs per member. Last, every pair is counted that still lies across two groups and that exact bounds on its
-overlap cannot rule out, so the earlier steps decide only the cost.
+Only pairs that can matter are counted. Copies are one text, and two texts can link only if the prefixes of their
+sets meet and exact bounds on their overlap allow it. ``jaccard_join`` counts all such pairs and returns every link.
+
+Where only the groups are wanted, a pair that is already connected adds nothing. So each text is first held
+against one leader, and while crowds remain, against its likeliest partner. That connects a large group of near
+copies with a few pairs per member. Last, every possible link is counted that still lies across two groups, so
+the earlier steps decide only the cost.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from fractions import Fraction
 from itertools import accumulate, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,62 @@ _CROWDED = 32
 _WORTHWHILE_SHARE = 0.1
 
 
+class Join(NamedTuple):
+    """All links of a corpus. Rows with equal texts are one class, for which the ``digest`` of the text stands.
+
+    ``members`` has each row's ``doc_id``, ``digest`` and ``n_shingles``. ``pairs`` has each link between two
+    classes once, with its ``overlap`` and ``similarity``. A class is given by its smallest id and its digest, as
+    ``doc_id_a`` and ``digest_a`` for the one that sorts first, null ids last, and likewise ``b`` for the other.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    n_fragments: int = N_FRAGMENTS,
+    block_bytes: int = BLOCK_BYTES,
+    tile_rows: int = TILE_ROWS,
+) -> Join:
+    """Every link between different texts, as ``near_duplicate_groups`` defines links and treats odd rows.
+
+    Exact copies are members of one class and are never expanded into pairs. Near copies all link with each
+    other, so a large group of them gives many pairs, which are made in tiles.
+    """
+    exact = _checked_threshold(threshold, shingle_words, n_fragments)
+    rows, sets = _rows_and_sets(docs, shingle_words, exact, block_bytes)
+    linkable = sets.where(F.size("shared") > 0)
+    contested, _ = _contested(_prefixes(linkable, exact).withColumn("component", F.col("node")))
+    candidates = _pairs_across_groups(contested, exact, tile_rows)
+    links, _ = _linked(candidates, linkable, _pivots(linkable, n_fragments), exact)
+
+    members = checkpoint(rows.join(sets.select("digest", "node", "size"), "digest"))
+    classes = members.groupBy("node", "digest", "size").agg(F.min("doc_id").alias("doc_id"))
+    classes = checkpoint(classes.select("node", F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "size")))
+    named = links.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+    a, b, overlap = F.least("class_a", "class_b"), F.greatest("class_a", "class_b"), F.col("overlap")
+    pairs = named.select(a.doc_id, b.doc_id, a.digest, b.digest, overlap, overlap / (a.size + b.size - overlap))
+    return Join(
+        members.select("doc_id", "digest", F.col("size").alias("n_shingles")),
+        pairs.toDF("doc_id_a", "doc_id_b", "digest_a", "digest_b", "overlap", "similarity"),
+    )
+
+
+def link_counts(join: Join) -> DataFrame:
+    """For each row: ``doc_id`` and ``n_links``, the other rows that it links with directly, its copies included."""
+    with_words = join.members.where("n_shingles > 0")
+    classes = checkpoint(with_words.groupBy("digest").agg(F.count("*").alias("n_rows")))
+    ends = F.array(F.struct("digest_a", "digest_b"), F.expr("struct(digest_b AS digest_a, digest_a AS digest_b)"))
+    partners = join.pairs.select(F.inline(ends)).join(classes.toDF("digest_b", "n_rows"), "digest_b")
+    reached = classes.union(partners.select("digest_a", "n_rows"))
+    # Spark splits a much-copied text in the join below only if no aggregate shares its shuffle.
+    totals = checkpoint(reached.groupBy("digest").agg((F.sum("n_rows") - 1).alias("n_links")))
+    return join.members.join(totals, "digest", "left").select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -82,15 +141,26 @@ def _grouped_rows(
     docs: DataFrame, shingle_words: int, threshold: float, n_fragments: int, block_bytes: int, tile_rows: int
 ) -> DataFrame:
     """``doc_id``, ``digest``, the ``size`` of the set, and a ``component`` that linked rows and copies share."""
+    exact = _checked_threshold(threshold, shingle_words, n_fragments)
+    rows, sets = _rows_and_sets(docs, shingle_words, exact, block_bytes)
+    components = _components(sets.where(F.size("shared") > 0), exact, n_fragments, tile_rows)
+    texts = _labelled(sets.select("digest", "node", "size"), components)
+    return checkpoint(rows.join(texts, "digest").select("doc_id", "digest", "size", "component"))
+
+
+def _checked_threshold(threshold: float, shingle_words: int, n_fragments: int) -> Fraction:
     if not 0 < threshold <= 1 or min(shingle_words, n_fragments) < 1:
         raise ValueError("threshold must lie in (0, 1], and shingles and fragments must be positive")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _rows_and_sets(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and ``digest``, and each distinct text as ``ShingleReader`` describes it."""
     rows = checkpoint(docs.select("doc_id", text_digest().alias("digest"), F.octet_length("text").alias("n_bytes")))
     n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    sets = read_with_counts(docs, n_bytes, ShingleReader(shingle_words, exact), block_bytes)
-    components = _components(sets.where(F.size("shared") > 0), exact, n_fragments, tile_rows)
-    texts = _labelled(sets.select("digest", "node", "size"), components)
-    return checkpoint(rows.join(texts, "digest").select("doc_id", "digest", "size", "component"))
+    return rows.drop("n_bytes"), read_with_counts(docs, n_bytes, ShingleReader(shingle_words, threshold), block_bytes)
 
 
 def _components(sets: DataFrame, threshold: Fraction, n_fragments: int, tile_rows: int) -> DataFrame:
@@ -100,7 +170,7 @@ def _components(sets: DataFrame, threshold: Fraction, n_fragments: int, tile_row
     links, _ = _linked(_pairs_with_leaders(prefixes, threshold), sets, pivots, threshold)
     linked_share = 1.0
     for draw in count():
-        components = checkpoint(connected_components(links))
+        components = checkpoint(connected_components(links.drop("overlap")))
         contested, _ = _contested(_labelled(prefixes, broadcast_if_small(components)))
         # A text that overlaps too little even for the smallest that shares a shingle is out of that contest.
         hopeful = contested.where(_enough(F.col("rest"), F.col("size"), F.col("smallest"), threshold))
@@ -114,7 +184,7 @@ def _components(sets: DataFrame, threshold: Fraction, n_fragments: int, tile_row
     if not comparisons_per_row:
         return components
     found, linked_share = _linked(_pairs_across_groups(contested, threshold, tile_rows), sets, pivots, threshold)
-    return connected_components(links.union(found)) if linked_share else components
+    return connected_components(links.union(found).drop("overlap")) if linked_share else components
 
 
 def _pivots(sets: DataFrame, n_fragments: int) -> list[int]:
@@ -128,10 +198,10 @@ def _pivots(sets: DataFrame, n_fragments: int) -> list[int]:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, pivots: list[int], threshold: Fraction) -> tuple[DataFrame, float]:
-    """The pairs whose partial overlaps add up to a link, and their share of all."""
+    """The pairs whose partial overlaps add up to a link, with that ``overlap``, and their share of all."""
     pairs = checkpoint_and_release(pairs)
     if not (n_pairs := pairs.count()):
-        return pairs, 0.0
+        return pairs.withColumn("overlap", F.lit(0).cast("long")), 0.0
 
     def segment(first: int, last: int) -> Column:
         return F.filter("shared", lambda rank: rank.between(first, last))
@@ -147,7 +217,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, pivots: list[int], threshold: Fra
         F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap")
     )
     links = overlaps.where(_enough(F.col("overlap"), F.col("size_a"), F.col("size_b"), threshold))
-    links = checkpoint_and_release(links.select("a", "b"))
+    links = checkpoint_and_release(links.select("a", "b", "overlap"))
     return links, links.count() / n_pairs
 
 
@@ -220,10 +290,10 @@ def _likely_pairs(contested: DataFrame, threshold: Fraction, tile_rows: int, dra
 
 
 def _pairs_across_groups(contested: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
-    """Every pair that may still link two groups."""
+    """Every pair that may still link two groups, once."""
     met = _meetings(contested, contested, F.col("n_texts"), threshold, tile_rows)
     once = met.where("b.component = b.largest OR a.component < b.component")
-    return once.select("a.node", "b.node").toDF("a", "b").distinct()
+    return once.select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node")).toDF("a", "b").distinct()
 
 
 def _meetings(

@@ -32,20 +32,24 @@ def smallest_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int
     return [min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups]
 
 
-def jaccard_groups(docs: Sequence[Doc], n: int, threshold: str) -> list[tuple]:
-    sets = []
-    for _, text in docs:
-        lowered = [word.encode().lower() for word in words(text)]
-        sets.append({b" ".join(lowered[at : at + n]) for at in range(max(len(lowered) - n + 1, bool(lowered)))})
+def shingles(text: str | None, n: int) -> set[bytes]:
+    lowered = [word.encode().lower() for word in words(text)]
+    return {b" ".join(lowered[at : at + n]) for at in range(max(len(lowered) - n + 1, bool(lowered)))}
+
+
+def jaccard_links(sets: Sequence[set], threshold: str) -> list[tuple[int, int]]:
     above, below = Fraction(threshold).as_integer_ratio()
 
     def link(a: set, b: set) -> bool:
         common = len(a & b)
         return common > 0 and common * below >= above * (len(a) + len(b) - common)
 
-    links = [(a, b) for a, b in combinations(range(len(docs)), 2) if link(sets[a], sets[b])]
-    ids = [doc_id for doc_id, _ in docs]
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    return [(a, b) for a, b in combinations(range(len(sets)), 2) if link(sets[a], sets[b])]
+
+
+def jaccard_groups(docs: Sequence[Doc], n: int, threshold: str) -> list[tuple]:
+    ids, sets = [doc_id for doc_id, _ in docs], [shingles(text, n) for _, text in docs]
+    return list(zip(ids, map(len, sets), smallest_reachable(ids, jaccard_links(sets, threshold))))
 
 
 def measurements(text: str | None) -> tuple[int, ...]:

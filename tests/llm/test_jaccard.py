@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+from itertools import chain
+
 import pytest
 
 from roadledger.llm import jaccard
@@ -30,6 +34,30 @@ def test_groups_equal_those_of_all_pairs(spark, shingle_words, threshold):
     assert_same_rows(found, brute.jaccard_groups(docs, shingle_words, threshold))
 
 
+@pytest.mark.parametrize(("shingle_words", "threshold"), [(5, "0.8"), (1, "0.5")])
+def test_the_join_has_every_link_once_and_counts_copies_without_pairing_them(spark, shingle_words, threshold):
+    docs = [*families(), *ODD_DOCS, (None, f"{families()[0][1]} more")]
+    given = with_clashing_columns(frame(spark, docs))
+    join = jaccard.jaccard_join(given, shingle_words, float(threshold), block_bytes=50_000, tile_rows=8)
+
+    classes = {}
+    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0)):
+        digest = hashlib.sha256((text or "").encode()).digest()
+        classes.setdefault(digest, (doc_id, digest, brute.shingles(text, shingle_words)))
+    ids, digests, sets = zip(*classes.values())
+    expected = [
+        (ids[a], ids[b], digests[a], digests[b], overlap, overlap / len(sets[a] | sets[b]))
+        for a, b in brute.jaccard_links(sets, threshold)
+        for overlap in [len(sets[a] & sets[b])]
+    ]
+    assert len(expected) > 300
+    assert_same_rows(join.pairs, expected)
+
+    links = brute.jaccard_links([brute.shingles(text, shingle_words) for _, text in docs], threshold)
+    n_links = Counter(chain.from_iterable(links))
+    assert_same_rows(jaccard.link_counts(join), [(doc_id, n_links[at]) for at, (doc_id, _) in enumerate(docs)])
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     def text(prefix, n_words):
         return " ".join(f"{prefix}{at}" for at in range(n_words))
@@ -76,3 +104,6 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, docs):
     assert_same_rows(jaccard.near_duplicate_groups(frame(spark, docs)), [(doc_id, 0, doc_id) for doc_id, _ in docs])
+    join = jaccard.jaccard_join(frame(spark, docs))
+    assert join.pairs.collect() == []
+    assert_same_rows(jaccard.link_counts(join), [(doc_id, 0) for doc_id, _ in docs])
