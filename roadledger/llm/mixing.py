@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.columns import SPACE, WORD, boxed, ceil_div, digest_of, floor_div, let, text_digest, unboxed, words
+from roadledger.llm.spreading import in_buckets
 from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.ordering import number_rows, running_totals
-from roadledger.session import checkpoint
+from roadledger.session import checkpoint, checkpoint_and_release
 
 BLOCK_TOKENS = 128
 SHARD_BLOCKS = 1024
@@ -55,11 +56,13 @@ class Mix:
     ``sources`` has each source's ``source_size``, ``weight`` and ``target``. ``documents`` has each row's
     ``size`` and its ``start`` in its source. ``spans`` is the mix: ``slot`` of ``shard`` holds, from
     ``offset`` on, ``n_tokens`` tokens of a document, beginning with its ``first_token``.
+    ``crowded`` tells whether a row is repeated too often for one task.
     """
 
     sources: DataFrame
     documents: DataFrame
     spans: DataFrame
+    crowded: bool
 
 
 def plan_mix(
@@ -88,15 +91,16 @@ def plan_mix(
             digest_of("source").alias("source_key"),
             _document_key().alias("doc_key"),
             F.size(words()).cast("long").alias("size"),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
     sources = _with_quotas(_with_targets(sized, weights, share, max_epochs), block_tokens)
     n_sources, n_slots = sources.agg(F.count("*"), F.sum("quota")).first()
     by_key = broadcast_if_small(sources.select("source_key", "source_no", "n_docs"), n_sources)
-    documents = checkpoint(_laid_end_to_end(sized.join(by_key, "source_key"), seed))
+    documents, crowded = _laid_end_to_end(sized.join(by_key, "source_key"), seed)
     counts = _draw_counts(sources, n_slots or 0, shard_blocks, seed)
     slots = _permuted_slots(counts, broadcast_if_small(sources.select("source_no", "n_blocks"), n_sources), seed)
-    return Mix(sources, documents, slots.join(_blocks(documents, block_tokens), ["source_no", "block"]))
+    return Mix(sources, documents, slots.join(_blocks(documents, block_tokens), ["source_no", "block"]), crowded)
 
 
 def tokens_taken(mix: Mix) -> DataFrame:
@@ -124,7 +128,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
             "spans", lambda one: one.withField("tokens", F.slice(tokens, one.first_token + 1, one.n_tokens))
         )
 
-    texts = docs.select(_document_key().alias("doc_key"), "text").dropDuplicates(["doc_key"])
+    texts = _one_per_key(docs.select(_document_key().alias("doc_key"), "text"), mix)
     parts = texts.join(wanted, "doc_key").select(F.inline(let(words(), filled)))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
     return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
@@ -153,7 +157,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     spaced_tokens = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
     whole = F.col("stretches")[0].n == F.col("size")
     texts = F.when(whole, F.array("row.text")).otherwise(let(spaced_tokens, excerpts))
-    rows = boxed(docs, doc_key=_document_key()).dropDuplicates(["doc_key"]).join(stretches, "doc_key")
+    rows = _one_per_key(boxed(docs, doc_key=_document_key()), mix).join(stretches, "doc_key")
     # The whole text is left behind first, or a long one would be copied for each of its stretches.
     cut = rows.select(F.col("row").withField("text", F.lit("")).alias("row"), texts.alias("texts"))
     return unboxed(cut.select("row", F.explode_outer("texts").alias("stretch")), text=F.col("stretch"))
@@ -177,6 +181,12 @@ def _document_key() -> Column:
     return digest_of("doc_id", "source", text_digest())
 
 
+def _one_per_key(rows: DataFrame, mix: Mix) -> DataFrame:
+    """Spark splits a much-repeated row in a join only if no aggregate shares its shuffle, so these are then stored."""
+    distinct = rows.dropDuplicates(["doc_key"])
+    return checkpoint_and_release(distinct) if mix.crowded else distinct
+
+
 def _with_targets(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """One row per source. The tokens per unit of weight rise until no further source reaches its limit."""
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
@@ -210,13 +220,16 @@ def _with_quotas(sources: DataFrame, block_tokens: int) -> DataFrame:
     return checkpoint(summed.select(*counted.columns, "quota_so_far"))
 
 
-def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``start`` in a random order of its source. A large source is summed in many pieces."""
+def _laid_end_to_end(sized: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+    """Each document's ``start`` in a random order of its source, and whether equal rows had to be parted.
+
+    A large source is summed in many buckets.
+    """
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_key"))
-    piece = F.pmod("draw", F.ceil(F.sqrt("n_docs")))
-    summed = running_totals(drawn, ["source_no"], ["draw", "doc_key"], piece, end=F.col("size"))
+    bucketed, crowded = in_buckets(drawn, "source_no", F.col("n_docs"), F.ceil(F.sqrt("n_docs")))
+    summed = running_totals(bucketed, ["source_no"], ["draw", "doc_key"], F.col("bucket"), end=F.col("size"))
     start = (F.col("end") - F.col("size")).alias("start")
-    return summed.select("doc_id", "source", "source_no", "doc_key", "size", start)
+    return checkpoint(summed.select("doc_id", "source", "source_no", "doc_key", "size", start)), crowded
 
 
 def _blocks(documents: DataFrame, block_tokens: int) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import binaries, bounds_of, owners, ranges, small_batches
 from roadledger.llm.columns import boxed, floor_div, long_array, unboxed
+from roadledger.llm.spreading import MIN_BUCKET_ROWS, in_buckets
 from roadledger.llm.tokens import SharedTokenizer
 from roadledger.session import checkpoint
 
 SEQUENCE_LENGTH = 2048
 
-# A length with more pieces than this is ranked in several buckets.
-_PIECES_PER_BUCKET = 256
+# The pieces of a common length are ranked in up to this many buckets.
 _MAX_BUCKETS = 1 << 16
 
 
@@ -63,7 +63,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> Da
     """
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(*(F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind))
-    rows = checkpoint(boxed(pieces, length=F.col("length").cast("long")).withColumn("draw", draw))
+    numbered = boxed(pieces, length=F.col("length").cast("long"), serial=F.monotonically_increasing_id())
+    rows = checkpoint(numbered.withColumn("draw", draw))
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
@@ -157,11 +158,10 @@ def _places(patterns: list[Pattern]) -> pa.Table:
 
 def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add ``rank``, from 0 within each length. Of a common length, only the sizes of its buckets meet in one task."""
-    n_buckets = long_array(
-        min(histogram.get(length, 0) // _PIECES_PER_BUCKET + 1, _MAX_BUCKETS)
-        for length in range(max(histogram, default=0) + 1)
-    )
-    bucketed = rows.withColumn("bucket", F.pmod("draw", n_buckets[F.col("length").cast("int")]))
+    counts = long_array(histogram.get(length, 0) for length in range(max(histogram, default=0) + 1))
+    n_pieces = counts[F.col("length").cast("int")]
+    n_buckets = F.least(floor_div(n_pieces, MIN_BUCKET_ROWS) + 1, F.lit(_MAX_BUCKETS))
+    bucketed, _ = in_buckets(rows, "length", n_pieces, n_buckets)
     so_far = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     sizes = bucketed.groupBy("length", "bucket").count()
     earlier = sizes.select("length", "bucket", (F.sum("count").over(so_far) - F.col("count")).alias("earlier"))

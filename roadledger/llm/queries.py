@@ -20,8 +20,8 @@ from roadledger.llm import (
     token_files,
 )
 from roadledger.llm.columns import whole_text
+from roadledger.llm.spreading import spread_over_cores
 from roadledger.llm.tokens import SharedTokenizer, default_tokenizer_path
-from roadledger.operators.hints import use_all_cores
 from roadledger.session import checkpoint, scratch_folder
 from roadledger.sources.store import Store
 from roadledger.sources.tables import table_path
@@ -29,7 +29,7 @@ from roadledger.sources.tables import table_path
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus of a folder of tables."""
-    return use_all_cores(spark.read.parquet(table_path(tables, "documents")))
+    return spread_over_cores(spark.read.parquet(table_path(tables, "documents")))
 
 
 def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -98,6 +98,17 @@ def test_odd_rows_each_count_and_unnamed_sources_give_nothing(spark):
     assert_same_rows(mixing.mixed_documents(docs, mix).select("doc_id", "text"), with_words * 2)
 
 
+def test_a_much_repeated_row_is_parted_and_the_partitioning_still_decides_nothing(spark):
+    docs = frame(spark, [*DOCS, *[(None, "always the same row", "a")] * 1500], COLUMNS)
+    mix = planned(docs)
+    assert mix.crowded
+    assert_same_rows(planned(docs.repartition(5)).spans, mix.spans)
+    laid = mix.documents.where("source = 'a'").orderBy("start").collect()
+    assert [row.start for row in laid] == [0, *(row.start + row.size for row in laid[:-1])]
+    n_words = sum(len(row.text.split()) for row in mixing.mixed_documents(docs, mix).collect())
+    assert n_words == sum(row.taken for row in mixing.tokens_taken(mix).collect())
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None, None)]])
 def test_tables_without_words(spark, docs):
     assert_same_rows(mixing.tokens_taken(planned(frame(spark, docs, COLUMNS))), [(1, 0, 0, 0.0, 0, None)] * len(docs))

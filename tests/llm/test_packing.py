@@ -62,9 +62,10 @@ def test_sequences_give_back_every_token_once(spark):
     assert sum(sequence.n_tokens for sequence in sequences) > 0.99 * 128 * len(sequences)
 
 
-def test_a_hot_length_fills_its_sequences_whatever_the_partitioning(spark):
+@pytest.mark.parametrize("identity", ["id", "IF(id % 3 = 0, NULL, id) AS id"], ids=["different", "all equal"])
+def test_a_hot_length_fills_its_sequences_whatever_the_partitioning(spark, identity):
     length = "IF(id % 3 = 0, 10, 1 + id % 50) AS length"
-    pieces = spark.range(6000).selectExpr("id", length, "'theirs' AS rank", "0 AS offset")
+    pieces = spark.range(6000).selectExpr(identity, length, "'theirs' AS rank", "0 AS offset")
     packed = packing.pack_pieces(pieces, 100).collect()
     filled = defaultdict(int)
     for piece in sorted(packed, key=lambda piece: piece.offset):
