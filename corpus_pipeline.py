@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import jaccard, mixing, packing, pii, quality
+from roadledger.llm.spreading import spread_over_cores
 from roadledger.llm.tokens import SharedTokenizer, default_tokenizer_path
-from roadledger.operators.hints import use_all_cores
 from roadledger.session import build_session, checkpoint, scratch_folder
 from roadledger.sources.tables import table_path
 
@@ -25,7 +25,8 @@ END_ID = 1
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the prose policy rejects, which includes those without text."""
-    return quality.kept_documents(docs, checkpoint(quality.build_ledger(use_all_cores(docs))), quality.PROSE_POLICY)
+    ledger = checkpoint(quality.build_ledger(spread_over_cores(docs)))
+    return quality.kept_documents(docs, ledger, quality.PROSE_POLICY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    return _recounted(pii.redact_personal_data(use_all_cores(docs)))
+    return _recounted(pii.redact_personal_data(spread_over_cores(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per sequence of 2,048 token ids, in the narrowest unsigned type that holds the vocabulary."""
     tokenizer = SharedTokenizer(spark, default_tokenizer_path(), END_ID)
-    pieces = packing.token_pieces(use_all_cores(docs), tokenizer, dtype=tokenizer.narrowest_dtype)
+    pieces = packing.token_pieces(spread_over_cores(docs), tokenizer, dtype=tokenizer.narrowest_dtype)
     return packing.assemble_sequences(packing.pack_pieces(pieces), pad_id=END_ID, dtype=tokenizer.narrowest_dtype)
 
 
