@@ -9,18 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from roadledger.schema import TABLE_SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(tables: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows that ``sql`` gives over a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return [(name, _spark_type(str(kind))) for name, kind in zip(result.columns, result.types)], result.fetchall()
 
