@@ -10,8 +10,8 @@ from itertools import accumulate
 import pyarrow.parquet as pq
 import pytest
 
-from roadledger.llm import queries
-from tests.compare import assert_same_rows
+from roadledger.llm import queries, sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute
 from tests.llm.test_embeddings import all_pairs
 
@@ -27,7 +27,9 @@ def docs(tables):
 
 
 def test_near_duplicate_texts(spark, tables, docs):
-    assert_same_rows(queries.near_duplicate_texts(spark, tables), brute.jaccard_groups(docs, 3, "0.9"))
+    groups = queries.near_duplicate_texts(spark, tables)
+    assert_same_rows(groups, brute.jaccard_groups(docs, 3, "0.9"))
+    assert_matches_sql(groups, tables, sql.NEAR_DUPLICATE_TEXTS_SQL)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
@@ -37,6 +39,7 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     assert not any(row.kept for row in rows if row.base_failed)
     judged = [row.kept == bool(row.quality) for row in rows if not row.base_failed]
     assert sum(judged) > 0.99 * len(judged)
+    assert_matches_sql(verdicts, data_dir / "sf0.01", sql.QUALITY_VERDICTS_SQL)
 
 
 def test_token_file_round_trip(spark, tables, docs):
@@ -48,7 +51,9 @@ def test_token_file_round_trip(spark, tables, docs):
 
 def test_near_duplicate_embeddings(spark, tables):
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding", "label").collect()
-    assert_same_rows(queries.near_duplicate_embeddings(spark, tables), all_pairs(rows, 0.93))
+    groups = queries.near_duplicate_embeddings(spark, tables)
+    assert_same_rows(groups, all_pairs(rows, 0.93))
+    assert_matches_sql(groups, tables, sql.NEAR_DUPLICATE_EMBEDDINGS_SQL)
 
 
 @pytest.mark.parametrize(
