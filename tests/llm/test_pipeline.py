@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.compare import assert_same_rows
 from tests.llm import brute
 from tests.llm.corpus import ODD_DOCS, edited, frame, prose, with_clashing_columns
 
@@ -53,6 +56,49 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {len(row.ids) for row in packed} == {2 * 2048}
 
 
+@pytest.fixture
+def on_odd_rows(spark, tmp_path, unbroadcast):
+    """Applies one stage to the odd rows, most of which the quality rules would keep from it."""
+
+    def apply(stage):
+        given = with_clashing_columns(documents(spark, ODD_DOCS).withColumn("n_chars", F.lit(None).cast("long")))
+        stage(spark, given, str(tmp_path)).write.parquet(str(tmp_path / "result"))
+        result = spark.read.parquet(str(tmp_path / "result"))
+        assert stage is corpus_pipeline.pack_sequences or result.dtypes == given.dtypes
+        return result
+
+    return apply
+
+
+def test_of_the_odd_rows_only_the_long_text_has_quality(on_odd_rows):
+    assert_same_rows(on_odd_rows(corpus_pipeline.filter_by_quality).select("doc_id", "text"), ODD_DOCS[-1:])
+
+
+def test_of_the_odd_rows_only_the_repeat_is_a_duplicate(on_odd_rows):
+    assert_same_rows(on_odd_rows(corpus_pipeline.drop_near_duplicates).select("doc_id", "text"), set(ODD_DOCS))
+
+
+def test_redaction_leaves_the_odd_rows_and_counts_their_characters(on_odd_rows):
+    expected = [(doc_id, text, None if text is None else len(text)) for doc_id, text in ODD_DOCS]
+    assert_same_rows(on_odd_rows(corpus_pipeline.redact_personal_data).select("doc_id", "text", "n_chars"), expected)
+
+
+def test_the_mix_of_the_odd_rows_has_no_wordless_text_and_repeats_the_small_sources(on_odd_rows):
+    rows = on_odd_rows(corpus_pipeline.mix_sources).collect()
+    assert all(brute.words(row.text) for row in rows)
+    n_words = sum(len(brute.words(text)) for _, text in ODD_DOCS)
+    assert abs(sum(len(brute.words(row.text)) for row in rows) - n_words) < 192
+    assert Counter(row.text for row in rows if row.doc_id == 903) == {"one": 6, "another text, same id": 3}
+
+
+def test_packing_the_odd_rows_loses_no_token(on_odd_rows):
+    packed = Counter()
+    for row in on_odd_rows(corpus_pipeline.pack_sequences).collect():
+        ids = np.frombuffer(row.ids, "<u2").tolist()
+        packed.update((piece.doc_id, one) for piece in row.pieces for one in ids[piece.offset :][: piece.length])
+    assert packed == Counter((doc_id, one) for doc_id, text in ODD_DOCS for one in brute.token_ids(text, 1))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -79,6 +79,13 @@ def test_kept_documents_keep_their_columns_and_repeats(spark):
     assert_same_rows(kept.select("doc_id", "digest"), [(1, "theirs"), (1, "theirs"), (None, "theirs")])
 
 
+def test_a_shuffled_filter_digests_each_text_once(spark, unbroadcast):
+    given = frame(spark, [(1, CLEAN), (2, CLEAN), (3, "short"), (4, None)])
+    kept = quality.kept_documents(given, checkpoint(quality.build_ledger(given)))
+    assert physical_plan(kept).count("sha2(") == 1
+    assert_same_rows(kept, [(1, CLEAN), (2, CLEAN)])
+
+
 def test_an_empty_table_gives_an_empty_ledger(spark):
     ledger = quality.build_ledger(frame(spark, []))
     assert ledger.isEmpty() and quality.ablations(ledger).isEmpty()
