@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Null values, repeated
-rows, long texts and empty tables have the results that each stage's operator states. Until the last stage,
-rows keep all their columns.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Every stage reads long
+texts whole, treats a row without an id like any other, and turns an empty table into an empty one. Until the last
+stage, rows keep all their columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,18 +24,25 @@ END_ID = 1
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the prose policy rejects, which includes those without text."""
+    """Drop the documents that the prose policy rejects, which includes null and empty texts.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     ledger = checkpoint(quality.build_ledger(spread_over_cores(docs)))
     return quality.kept_documents(docs, ledger, quality.PROSE_POLICY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group, where documents link that share 80% of their five-word shingles."""
+    """Keep the first document of each group, where documents link that share 80% of their five-word shingles.
+
+    Null ids come last, a digest of the text breaks ties, and a repeated row stays at most once. Null and empty
+    texts link with nothing, so they stay.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind. Every row stays, and a null or empty text stays as it is."""
     return _recounted(pii.redact_personal_data(spread_over_cores(docs)))
 
 
@@ -43,12 +50,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take as many words as there are, shared among the sources by weight.
 
     A document may come up to three times, and in a source's last, partial epoch it may come as excerpts.
+    A null source is a source, repeated rows each count, and a text without words is never taken.
     """
     return _recounted(mixing.mixed_documents(docs, mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 2,048 token ids, in the narrowest unsigned type that holds the vocabulary."""
+    """One row per sequence of 2,048 token ids, in the narrowest unsigned type that holds the vocabulary.
+
+    Every row is packed, repeated or not, and a null or empty text is just the end id.
+    """
     tokenizer = SharedTokenizer(spark, default_tokenizer_path(), END_ID)
     pieces = packing.token_pieces(spread_over_cores(docs), tokenizer, dtype=tokenizer.narrowest_dtype)
     return packing.assemble_sequences(packing.pack_pieces(pieces), pad_id=END_ID, dtype=tokenizer.narrowest_dtype)
