@@ -127,14 +127,21 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the row with the smallest id. Null ids come last, and equal ids are ordered by a digest of the text.
-    Wordless texts all stay, but for rows that repeat both the id and the text of another.
+    Wordless texts all stay, but for rows that repeat both the id and the text of another. Dropping the others
+    shuffles the texts only if those are too many to broadcast their keys, or if a row that stays is repeated.
     """
     rows = _grouped_rows(docs, shingle_words, threshold, N_FRAGMENTS, BLOCK_BYTES, TILE_ROWS)
     keyed = rows.withColumn("key", digest_of("doc_id", "digest"))
     first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     kept = keyed.groupBy("component", F.when(F.col("size") == 0, F.col("key"))).agg(first.alias("key"))
-    candidates = boxed(docs, key=digest_of("doc_id", text_digest())).dropDuplicates(["key"])
-    return unboxed(candidates.join(kept, "key", "left_semi"))
+    verdicts = keyed.groupBy("key").count().join(kept.withColumn("stays", F.lit(True)), "key", "left")
+    surplus = checkpoint_and_release(verdicts.where("stays IS NULL OR count > 1"))
+    n_dropped, n_repeated = surplus.selectExpr("count_if(stays IS NULL)", "count(stays)").first()
+    dropped = broadcast_if_small(surplus.where("stays IS NULL").select("key"), n_dropped)
+
+    candidates = boxed(docs, key=digest_of("doc_id", text_digest()))
+    distinct = candidates.dropDuplicates(["key"]) if n_repeated else candidates
+    return unboxed(distinct.join(dropped, "key", "left_anti"))
 
 
 def _grouped_rows(

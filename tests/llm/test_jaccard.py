@@ -9,7 +9,7 @@ from itertools import chain
 import pytest
 
 from roadledger.llm import jaccard
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute
 from tests.llm.corpus import ODD_DOCS, edited, frame, prose, with_clashing_columns
 
@@ -101,6 +101,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text", "key"), [(*docs[at], "theirs") for at in (2, 3, 5, 6, 7)])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    base = prose(200, seed=1)
+    docs = [(3, base), (9, None), (9, prose(200, seed=2)), (5, base), (5, base), (None, edited(base, 1, 0))]
+    kept = jaccard.drop_near_duplicates(frame(spark, docs))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert_same_rows(kept, docs[:3])
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, docs):
     assert_same_rows(jaccard.near_duplicate_groups(frame(spark, docs)), [(doc_id, 0, doc_id) for doc_id, _ in docs])
