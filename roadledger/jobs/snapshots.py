build_snapshots: shuffle the sightings once instead of twice

Symptom: Building the snapshot table shuffled about eleven times the bytes of its input.
Evidence: On 33 MB of records, 1.83 million rows with all ten texts crossed one shuffle to drop repeats (176 MB) and another to be gathered by date (181 MB).
Fix: Deal the rows once by date and incident, with an incident's sightings side by side so that they compress, then drop repeats and write where they land; a narrow count sizes the tasks and finds hot keys, which are still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 948 s, shuffle 5.15 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.90 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3634 -> 3301 s, shuffle 31.99 -> 4.88 GB, spill 2.29 -> 2.02 GB, read 9.27 -> 5.46 GB, longest task 67 -> 54 s, peak JVM execution memory of a task 1242 -> 1510 MB; with hot keys, at 1 GB of input CPU 990 -> 872 s, shuffle 5.16 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.93 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import format_date, format_timestamp
+from roadledger.operators.dealing import is_dealt
 from roadledger.schema import SEEN
 from roadledger.sources.archive_csv import published_order
 from roadledger.sources.popups import MAP_PAGES
 from roadledger.sources.sightings import Capture, rejected_polls
-from roadledger.sources.store import Store, Version, among, every_partition, partitions_of
+from roadledger.sources.store import Store, Version, among, every_partition, no_partition, partitions_of
 
 
 def build_snapshots(capture: Capture, landed: DataFrame, output: Store) -> Version:
     """Store the first row of each incident in each accepted poll, in one partition per date."""
     assessed = capture.assess(landed)
-    return _store(assessed.snapshots(), assessed.verdicts, output, format_date)
+    return _store(assessed.snapshots(partition=format_date(F.col(SEEN))), assessed.verdicts, output, format_date)
 
 
 def build_popup_snapshots(pages: DataFrame, output: Store, time_format: str | None = None) -> Version:
@@ -47,7 +48,13 @@ def _store(
         if "snapshots" in draft:
             touched = among(partitions_of(verdicts, partition_of(F.col("poll_ts"))))
             stored = draft.read("snapshots", touched)
-            rows = rows.unionByName(stored.join(verdicts, F.col(SEEN) == F.col("poll_ts"), "left_anti"))
+            kept = stored.join(verdicts, F.col(SEEN) == F.col("poll_ts"), "left_anti")
+            if is_dealt(rows):
+                # The other polls of these partitions are written apart, so that the new rows need not move again.
+                draft.write("snapshots", kept, partition_of(F.col(SEEN)), touched)
+                touched = no_partition
+            else:
+                rows = rows.unionByName(kept)
             rejected = rejected.unionByName(draft.read("rejected_polls").join(verdicts, "poll_ts", "left_anti"))
         draft.write("snapshots", rows, partition_of(F.col(SEEN)), touched, order)
         draft.set_aside("rejected_polls", rejected, replacing=every_partition)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadledger.operators import dealing
 from roadledger.sources import files
 
 PartitionTest = Callable[[str], bool]
@@ -142,7 +143,7 @@ class Draft(Version):
         """Add ``rows`` to a Parquet table in place of the partitions selected, and return them as written.
 
         The rows of a partition are gathered into files of a good size, and sorted across them by ``order``.
-        Rows that are ``clustered`` by partition already are spared that shuffle.
+        Rows that are ``clustered`` by partition already, or were dealt by it, are spared that shuffle.
         """
         path = self._new_path(name)
         folder = f"{self.root}/{path}"
@@ -150,7 +151,10 @@ class Draft(Version):
             rows.write.parquet(folder)
             written = [["", path]]
         else:
-            placed = rows.withColumn(_PARTITION, _partition_name(partition))
+            if dealing.is_dealt(rows):
+                partition, clustered = F.col(dealing.PARTITION), True
+            placed = rows.withColumn(_PARTITION, _partition_name(partition)).drop(dealing.PARTITION, dealing.TASK)
+            rows = placed.drop(_PARTITION)
             if order:
                 placed = placed.orderBy(_PARTITION, *order)
             elif not clustered:
@@ -236,4 +240,4 @@ class Store:
 
 
 def _partition_name(partition: Column) -> Column:
-    return F.coalesce(partition.cast("string"), F.lit("none"))
+    return F.coalesce(partition.cast("string"), F.lit(dealing.UNNAMED))
