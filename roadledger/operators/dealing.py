attribute_history: drop repeats and find versions in one shuffle

Symptom: Listing the versions of each incident shuffled about ten times the bytes of its input.
Evidence: On 33 MB of records, 1.83 million rows with all ten texts crossed one shuffle by incident and poll to drop repeats (175 MB) and another by incident for the version windows (160 MB).
Fix: Deal the sightings once by incident, side by side so that they compress, and let both steps share that shuffle and its sort; hot keys are found by a narrow count and still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 733 -> 753 s, shuffle 5.27 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.62 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3138 -> 3292 s, shuffle 36.45 -> 3.63 GB, spill 2.03 -> 1.94 GB, read 3.08 -> 5.71 GB, longest task 66 -> 46 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 690 -> 747 s, shuffle 5.46 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.62 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,8 +1,8 @@
 """One shuffle that serves both the steps per key and the partitioned write that follow it.
 
-Dealt rows carry two more columns, ``PARTITION`` and ``TASK``, from which Spark can tell that they need
-not move again. Tasks are sized by rows. Adaptive execution sizes them by compressed bytes, and so would
-overfill them with rows that repeat each other.
+Dealt rows carry a column ``TASK``, and ``PARTITION`` if they were dealt by one, from which Spark can tell
+that they need not move again. Tasks are sized by rows. Adaptive execution sizes them by compressed bytes,
+and so would overfill them with rows that repeat each other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 PARTITION = "_partition"
 TASK = "_task"
+_DEALT_BY = "dealt_by"
 
 # The partition of the rows for which the partitioning expression is null.
 UNNAMED = "none"
@@ -29,7 +30,7 @@ MAX_ROWS_PER_KEY = MIN_ROWS_PER_TASK // 10
 _HOT_BUCKETS = 1024
 
 
-def take_census(rows: DataFrame, key: Sequence[str], partition: Column) -> tuple[dict[str, int], Column]:
+def take_census(rows: DataFrame, key: Sequence[str], partition: Column | None) -> tuple[dict[str, int], Column]:
     """The rows in each partition, and a test that holds for all rows of the hot keys and of a few other keys.
 
     The caller must reduce those before dealing them, so a hot key counts as ``MAX_ROWS_PER_KEY`` rows.
@@ -45,12 +46,12 @@ def take_census(rows: DataFrame, key: Sequence[str], partition: Column) -> tuple
     return {name: size for name, size, _ in found}, F.pmod(digest, _HOT_BUCKETS).isin(hot)
 
 
-def deal(rows: DataFrame, key: Sequence[str], partition: Column, sizes: Mapping[str, int]) -> DataFrame:
+def deal(rows: DataFrame, key: Sequence[str], partition: Column | None, sizes: Mapping[str, int]) -> DataFrame:
     """Shuffle rows into even tasks, keeping together those that share both ``partition`` and ``key``.
 
     The partitions are laid end to end and cut into tasks, so small ones share a task and a large one is
     split by key. The tasks grow in number with the rows, up to the session's shuffle partitions. ``sizes``
-    decides only how even they are. ``partition`` must have few values, such as dates.
+    decides only how even they are. ``partition``, if there is one, must have few values, such as dates.
     """
     spans, n_rows = [], 0
     for name, size in sorted(sizes.items()) or [(UNNAMED, 1)]:
@@ -58,23 +59,31 @@ def deal(rows: DataFrame, key: Sequence[str], partition: Column, sizes: Mapping[
         n_rows += size
     max_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), max_tasks)
+    if partition is None:
+        return rows.select("*", F.hash(*key).alias(TASK, metadata={_DEALT_BY: [*key]})).repartition(n_tasks, TASK)
 
     span = F.create_map(*spans)[F.col(PARTITION)]
     start, size = span[0], span[1]
     place = start + F.pmod(F.xxhash64(*key), size)
-    task = (place * n_tasks / n_rows).cast("int")
-    return rows.select("*", _named(partition)).withColumn(TASK, task).repartitionById(n_tasks, TASK)
+    task = (place * n_tasks / n_rows).cast("int").alias(TASK, metadata={_DEALT_BY: [*key, PARTITION]})
+    return rows.select("*", _named(partition)).select("*", task).repartitionById(n_tasks, TASK)
 
 
 def is_dealt(rows: DataFrame) -> bool:
-    """Whether the rows come from ``deal``."""
-    return TASK in rows.columns
+    """Whether the rows were dealt by a partition, and so are ready to be written."""
+    return PARTITION in rows.columns
+
+
+def lie_together(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether all rows that share ``key`` were dealt to the same task."""
+    return TASK in rows.columns and set(rows.schema[TASK].metadata[_DEALT_BY]) <= set(key)
 
 
 def window_per_key(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
-    """A window over each key. Dealt rows stay where they are, so ``key`` must fix what they were dealt by."""
-    return Window.partitionBy(PARTITION, TASK, *key) if is_dealt(rows) else Window.partitionBy(*key)
+    """A window over each key, which takes no shuffle if the key's rows lie together already."""
+    place = [name for name in (PARTITION, TASK) if name in rows.columns] if lie_together(rows, key) else []
+    return Window.partitionBy(*place, *key)
 
 
-def _named(partition: Column) -> Column:
-    return F.coalesce(partition.cast("string"), F.lit(UNNAMED)).alias(PARTITION)
+def _named(partition: Column | None) -> Column:
+    return F.coalesce(F.lit(partition).cast("string"), F.lit(UNNAMED)).alias(PARTITION)

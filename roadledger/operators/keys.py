@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.dealing import is_dealt, window_per_key
+from roadledger.operators.dealing import lie_together, window_per_key
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,7 +24,7 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The first row of each key by ``order``, with any further aggregates over all its rows."""
-    if is_dealt(rows) and not totals:
+    if lie_together(rows, key) and not totals:
         # With no shuffle ahead, one sort does what takes the aggregate two. Like min_by, it keeps the later of a tie.
         backwards = window_per_key(rows, key).orderBy(*map(F.desc, order))
         outranked = F.lead(F.lit(True), default=False).over(backwards)

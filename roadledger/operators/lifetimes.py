@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import wall_clock
+from roadledger.operators.dealing import window_per_key
 from roadledger.operators.hints import broadcast_if_small
 from roadledger.operators.keys import first_per_key, join_on_key
 from roadledger.operators.layout import Layout
@@ -183,12 +184,13 @@ def change_log(snapshot_rows: DataFrame, polls: Polls, layout: Layout, carry: Se
 
 def versions(snapshot_rows: DataFrame, layout: Layout, tracked: Sequence[str]) -> DataFrame:
     """One row for each stretch of a key's sightings in which the ``tracked`` columns stay the same."""
-    history = Window.partitionBy(*layout.key).orderBy(layout.seen)
+    same_key = window_per_key(snapshot_rows, layout.key)
+    history = same_key.orderBy(layout.seen)
     values = F.struct(*tracked)
     beginnings = snapshot_rows.withColumns(
         {
             "_changed": ~values.eqNullSafe(F.lag(values).over(history)),
-            "_remaining": F.count("*").over(Window.partitionBy(*layout.key)) - F.row_number().over(history) + 1,
+            "_remaining": F.count("*").over(same_key) - F.row_number().over(history) + 1,
         }
     ).where("_changed")
     return beginnings.select(

@@ -18,7 +18,7 @@ from roadledger.functions.parsing import is_junk_double, is_junk_timestamp, pars
 from roadledger.functions.text import names_where, normalize_field
 from roadledger.functions.times import wall_clock
 from roadledger.operators import lifetimes
-from roadledger.operators.dealing import deal, take_census
+from roadledger.operators.dealing import PARTITION, deal, is_dealt, take_census
 from roadledger.operators.hints import broadcast_if_small, built_once, computed_once
 from roadledger.operators.keys import first_per_key
 from roadledger.operators.lifetimes import Polls
@@ -107,16 +107,19 @@ class Assessment:
     def snapshots(self, columns: Sequence[str] = ARCHIVE_COLUMNS, partition: Column | None = None) -> DataFrame:
         """The first record of each key in each accepted poll.
 
-        Given a ``partition`` that follows from the poll time, the rows come dealt by it, ready to be written.
+        Rows that repeat all their texts from poll to poll come dealt by key, so following a key takes no further
+        shuffle; narrower ones would not repay the census. Given a ``partition`` that follows from the poll time,
+        any rows come dealt for writing instead. Dealt rows have the further columns of ``operators.dealing``.
         """
         rows, key = self.sightings().select(*self.order, *columns), [*INCIDENT.key, SEEN]
-        if partition is not None:
+        repeats_texts = self.polls.first != self.polls.last and set(TEXT_COLUMNS) <= set(columns)
+        if partition is not None or repeats_texts:
             sizes, is_hot = take_census(self.polls.attach(self.decoded, INCIDENT), INCIDENT.key, partition)
             reduced = first_per_key(rows.where(is_hot), key, self.order)
             # An incident's sightings repeat its texts, so they compress well in the shuffle if they are neighbours.
             others = rows.where(~is_hot).sortWithinPartitions(*key)
             rows = deal(others.unionByName(reduced), INCIDENT.key, partition, sizes)
-        return first_per_key(rows, key, self.order)
+        return first_per_key(rows, [*key, PARTITION] if is_dealt(rows) else key, self.order)
 
     def replay(self) -> DataFrame:
         """The archive that the accepted polls give on their own."""

@@ -11,9 +11,10 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from roadledger.functions.times import format_date
 from roadledger.jobs.snapshots import build_snapshots
-from roadledger.operators import dealing
+from roadledger.operators import dealing, lifetimes
 from roadledger.operators.keys import first_per_key
-from roadledger.schema import ARCHIVE_COLUMNS, KEY, SEEN
+from roadledger.queries.history import attribute_history
+from roadledger.schema import ARCHIVE_COLUMNS, INCIDENT, KEY, SEEN, TEXT_COLUMNS
 from roadledger.sources import sightings
 from roadledger.sources.feed import FEED_PAYLOADS, FEED_RECORDS
 from tests.compare import assert_same_rows, physical_plan
@@ -91,7 +92,8 @@ def test_dealing_changes_no_snapshot_of_odd_records(spark, store, small_tasks, m
     assert_same_rows(stored, first_per_key(FEED_RECORDS.assess(records).sightings(), [*KEY, SEEN], ["record_id"]))
 
 
-def test_a_hot_key_is_reduced_before_it_is_dealt(spark, small_tasks, monkeypatch):
+@pytest.mark.parametrize("by_date", [False, True])
+def test_a_hot_key_is_reduced_before_it_is_dealt(spark, small_tasks, monkeypatch, by_date):
     dealt = []
 
     def deal(*arguments) -> DataFrame:
@@ -100,8 +102,9 @@ def test_a_hot_key_is_reduced_before_it_is_dealt(spark, small_tasks, monkeypatch
 
     monkeypatch.setattr(dealing, "MAX_ROWS_PER_KEY", 10)
     monkeypatch.setattr(sightings, "deal", deal)
-    records = frame(spark, "feed_records", [record(n, at(2), at(-n) if n % 2 else None) for n in range(800)])
-    assert FEED_RECORDS.assess(records).snapshots(partition=format_date(F.col(SEEN))).count() == 401
+    records = [record(n, at(2), at(-n) if n % 2 else None) for n in range(800)]
+    assessed = FEED_RECORDS.assess(frame(spark, "feed_records", [*records, record(800, at(4), None)]))
+    assert assessed.snapshots(partition=format_date(F.col(SEEN)) if by_date else None).count() == 402
     assert max(task_sizes(dealt[0])) < 100
 
 
@@ -111,3 +114,22 @@ def test_runs_of_one_poll_or_none_do_not_pile_up_files(spark, store):
         version = build_snapshots(FEED_PAYLOADS, frame(spark, "feed_payloads", payloads), store)
     assert_same_rows(version.read("snapshots").select(SEEN, "pos"), [(at(2), 0), (at(4), 0), (at(6), 0)])
     assert len(version.read("snapshots").inputFiles()) <= 2
+
+
+def test_the_history_of_attributes_takes_one_shuffle(spark, awkward_tables):
+    assert shuffles_and_sorts(physical_plan(attribute_history(spark, awkward_tables))) == ["Sort", "Exchange", "Sort"]
+
+
+@pytest.mark.parametrize("max_rows_per_key", [3, 100])
+def test_dealing_changes_no_history_of_odd_records(spark, small_tasks, monkeypatch, max_rows_per_key):
+    monkeypatch.setattr(dealing, "MAX_ROWS_PER_KEY", max_rows_per_key)
+    assessed = FEED_RECORDS.assess(frame(spark, "feed_records", ODD_RECORDS).coalesce(1))
+    both = assessed.snapshots(), first_per_key(assessed.sightings(), [*KEY, SEEN], ["record_id"])
+    assert_same_rows(*(lifetimes.versions(rows, INCIDENT, TEXT_COLUMNS) for rows in both))
+
+
+def test_rows_that_were_dealt_by_something_else_are_shuffled_again(spark, small_tasks):
+    assessed = FEED_RECORDS.assess(frame(spark, "feed_records", [record(n, at(6 * n), at(n % 2)) for n in range(12)]))
+    by_date = assessed.snapshots(partition=format_date(F.col(SEEN)))
+    assert_same_rows(lifetimes.versions(by_date, INCIDENT, ["estado"]).select("n_polls"), [(6,), (6,)])
+    assert_same_rows(first_per_key(assessed.snapshots(), ["seccion"], ["record_id"]).select("record_id"), [(0,)])
