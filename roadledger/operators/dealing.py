stream_section_activity: shuffle totals per day, not per period

Symptom: Counting section activity shuffled about four times the bytes of its input.
Evidence: On 33 MB of records, 0.7 million rows of period and incident crossed three shuffles (110 MB), one of them a merge with nothing stored, and the section counts two more (30 MB), each row repeating its section name.
Fix: Aggregate a day's four periods as columns of one row, merge only when a day of the batch is already stored, and size the writing tasks by rows, since neighbouring periods now compress well; the stored tables keep their schemas.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 511 -> 491 s, shuffle 1.43 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.34 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 134 -> 75 MB; at 6 GB of input CPU 1534 -> 1564 s, shuffle 8.70 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.10 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 511 -> 529 s, shuffle 1.92 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.39 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -30,6 +30,11 @@ MAX_ROWS_PER_KEY = MIN_ROWS_PER_TASK // 10
 _HOT_BUCKETS = 1024
 
 
+def partition_sizes(rows: DataFrame, partition: Column) -> dict[str, int]:
+    """The rows in each partition, which is all that ``deal`` needs to know where no key can be hot."""
+    return dict(rows.groupBy(_named(partition)).count().collect())
+
+
 def take_census(rows: DataFrame, key: Sequence[str], partition: Column | None) -> tuple[dict[str, int], Column]:
     """The rows in each partition, and a test that holds for all rows of the hot keys and of a few other keys.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.times import EPOCH, format_date, wall_clock
+from roadledger.functions.times import EPOCH, add_seconds, at_midnight, format_date, wall_clock
 from roadledger.operators import lifetimes
+from roadledger.operators.dealing import deal, partition_sizes
 from roadledger.plans.activity import six_hour_grid
 from roadledger.schema import FEED_FIELDS, INCIDENT, KEY, SEEN, is_conflict
 from roadledger.session import checkpoint
@@ -23,6 +25,9 @@ LATEST_COLUMNS = ("estado", "clima", "trabajos_de_conservacion_vial")
 # Keys seen this shortly before the latest poll are looked for first. It changes only what is read.
 _LATELY = timedelta(days=1)
 
+# The hours at which the periods of ``six_hour_grid`` begin.
+_PERIOD_HOURS = (0, 6, 12, 18)
+
 
 def ingest_payloads(payloads: DataFrame, run: StreamRun, capture: Capture = feed.FEED_PAYLOADS) -> Version:
     """Append each payload's sound records to ``sightings`` once, however often and late it is delivered.
@@ -101,20 +106,21 @@ def section_activity(capture: Capture, stream: DataFrame, run: StreamRun) -> Ver
     )
 
     def per_incident(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period_start", "seccion", *KEY).agg(
-            F.sum("n_sightings").alias("n_sightings"), F.bool_or("conflict").alias("conflict")
-        )
+        return _totals_per_period(rows, ["seccion", *KEY], n_sightings=F.sum, conflict=F.bool_or)
+
+    def per_section(incidents: DataFrame) -> DataFrame:
+        rows = incidents.withColumns({"n_incidents": F.lit(1), "n_conflicts": F.col("conflict").cast("int")})
+        return _totals_per_period(rows, ["seccion"], n_sightings=F.sum, n_incidents=F.sum, n_conflicts=F.sum)
 
     def take_in(draft: Draft, batch: DataFrame) -> None:
         fresh = checkpoint(per_incident(batch))
         days = among(partitions_of(fresh, day))
-        merged = per_incident(draft.read_with("period_incidents", fresh, days))
-        counts = draft.write("period_incidents", merged, day, days).groupBy("period_start", "seccion").agg(
-            F.sum("n_sightings").alias("n_sightings"),
-            F.count("*").alias("n_incidents"),
-            F.count_if("conflict").alias("n_conflicts"),
-        )
-        draft.write("activity", counts, day, days)
+        rows = draft.read_with("period_incidents", fresh, days)
+        sizes = partition_sizes(rows, day)
+        if "period_incidents" in draft and draft.folders("period_incidents", days):
+            rows = per_incident(rows)
+        incidents = draft.write("period_incidents", deal(rows, ["seccion", *KEY], day, sizes), day, days)
+        draft.write("activity", deal(per_section(incidents), ["seccion"], day, sizes), day, days)
 
     return run.process(sightings, take_in)
 
@@ -159,6 +165,29 @@ def latest_incident_state(capture: Capture, stream: DataFrame, run: StreamRun) -
     return run.process(sightings, take_in)
 
 
+def _totals_per_period(rows: DataFrame, by: Sequence[str], **totals: Callable[[Column], Column]) -> DataFrame:
+    """Aggregate the columns named, ``n_sightings`` among them, for each ``period_start`` and ``by``.
+
+    Incidents tend to outlast a period. A day's periods therefore cross the shuffle as columns of one row,
+    which carries ``by`` once instead of once for each.
+    """
+    start = F.col("period_start")
+    # Rows without a period take the first columns of a day that is null.
+    dated = rows.withColumns({"day": at_midnight(start), "hour": F.coalesce(F.hour(start), F.lit(0))})
+    columns, periods = [], []
+    for hour in _PERIOD_HOURS:
+        for name, total in totals.items():
+            columns.append(total(F.when(F.col("hour") == hour, F.col(name))).alias(f"{name}_{hour}"))
+        periods += [F.lit(hour), *(F.col(f"{name}_{hour}") for name in totals)]
+    return (
+        dated.groupBy("day", *by)
+        .agg(*columns)
+        .select("day", *by, F.stack(F.lit(len(_PERIOD_HOURS)), *periods).alias("hour", *totals))
+        .where(F.col("n_sightings").isNotNull())
+        .select(add_seconds(F.col("day"), F.col("hour") * 3600).alias("period_start"), *by, *totals)
+    )
+
+
 def _last_seen(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*KEY).agg(F.max(SEEN).alias(SEEN))
 

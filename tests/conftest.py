@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from roadledger.session import build_session, shared_folder
 from roadledger.sources.store import Store
 from tests import awkward
+from tests.compare import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +53,19 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all that is written during a test."""
+    written = []
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        written.append(physical_plan(rows))
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(writer))
+    return written
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -143,6 +144,36 @@ def test_a_timeline_follows_the_polls_and_rewrites_only_the_days_that_change(spa
     assert_same_rows(second.read("timeline").select("tick", "fecha_reporte"), expected)
 
 
+def test_section_activity_is_totalled_by_day_and_new_days_are_not_merged(spark, tmp_path, plans):
+    feed = Feed(spark, tmp_path, "feed_records")
+    feed.land(record(1, at(2), at(1)), record(2, at(8), at(1)))
+    feed.land(record(3, at(26), at(1)))
+    sightings.section_activity(FEED_RECORDS, feed.stream, feed.run)
+    assert [plan.count("- Exchange ") for plan in plans] == [1, 2, 1, 2]
+    assert re.findall(r"hashpartitioning\((\w+)#", "".join(plans)) == ["day", "day"]
+
+
+def test_section_activity_counts_odd_and_late_records_in_their_own_periods(spark, tmp_path):
+    feed, long_ago = Feed(spark, tmp_path, "feed_records"), -24 * 30_000
+    nowhere = record(1, at(0), None, None, longitud_inicio_seccion=None, inicio_seccion=None)
+    feed.land(nowhere, nowhere, record(2, at(5.999), at(1)), record(3, at(6), at(1)), conflict(4, at(23.999), at(1)))
+    feed.land(record(5, at(12), "ayer"))
+    feed.land(record(6, at(0), at(1), poll_ts=None), record(7, at(24), at(1)), record(8, at(long_ago + 13), at(1)))
+    feed.land(conflict(3, at(8), at(1)), record(9, at(8), at(2)), record(6, at(0), at(1), poll_ts=None), nowhere)
+    assert_same_rows(
+        sightings.section_activity(FEED_RECORDS, feed.stream, feed.run).read("activity"),
+        [
+            (at(0), "none - b", 3, 1, 0),
+            (at(0), "a - b", 1, 1, 0),
+            (at(6), "a - b", 3, 2, 1),
+            (at(18), "a - b", 1, 1, 1),
+            (at(24), "a - b", 1, 1, 0),
+            (at(long_ago + 12), "a - b", 1, 1, 0),
+            (None, "a - b", 2, 1, 0),
+        ],
+    )
+
+
 def test_late_and_rejected_polls_are_set_aside_with_the_reason(spark, awkward_tables, tmp_path):
     feed, sound = Feed(spark, tmp_path, "feed_payloads"), [record(0, at(0), at(1))]
     feed.land(payload(1, at(2), sound, landed_at=landing(at(5))), payload(2, at(4), sound), payload(3, at(6), "[]"))
